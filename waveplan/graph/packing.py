@@ -1,0 +1,43 @@
+"""Placing a bounded number of blocks into waves: the coarsest level of `plan_waves_min_crossing`."""
+
+import numpy as np
+
+# Exceeding the tolerance by a tenth of a wave costs as much as splitting this share of all delegations.
+_IMBALANCE_COST = 0.25
+
+
+def place_blocks(loads: np.ndarray, ties: np.ndarray, start: np.ndarray, waves: int, tolerance: float) -> np.ndarray:
+    """Improve each block's wave index in `start` by moves and swaps, until none is an improvement.
+
+    `loads` has a row per block and a column per resource, in units of an even wave. `ties` is the symmetric
+    matrix of delegations between blocks. The cost is the ties across waves, plus a penalty on every load
+    that is further than `tolerance` from even.
+    """
+    placement, blocks = start.copy(), np.arange(len(start))
+    weight = 10 * _IMBALANCE_COST * max(ties.sum() / 2, 1)
+
+    def penalty(wave_loads: np.ndarray) -> np.ndarray:
+        excess = np.maximum(np.abs(wave_loads - 1) - tolerance, 0)
+        return weight * (excess + excess**2).sum(axis=-1)
+
+    while True:
+        members = np.eye(waves)[placement]
+        wave_loads, pull = members.T @ loads, ties @ members
+        newly_split = pull[blocks, placement][:, None] - pull
+        penalties = penalty(wave_loads)
+        vacated = wave_loads[placement] - loads
+
+        leaving = penalty(vacated) - penalties[placement]
+        moves = newly_split + leaving[:, None] + penalty(wave_loads + loads[:, None]) - penalties
+        moves[blocks, placement] = 0
+        block, wave = np.unravel_index(moves.argmin(), moves.shape)
+        if moves[block, wave] < -weight * 1e-12:
+            placement[block] = wave
+            continue
+
+        halves = newly_split[:, placement] + ties + penalty(vacated[:, None] + loads) - penalties[placement, None]
+        swaps = np.where(placement[:, None] == placement, 0, halves + halves.T)
+        first, second = np.unravel_index(swaps.argmin(), swaps.shape)
+        if swaps[first, second] >= -weight * 1e-12:
+            return placement
+        placement[[first, second]] = placement[[second, first]]
