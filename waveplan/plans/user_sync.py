@@ -5,13 +5,15 @@ from that log alone. Both tables record the number of their last sync, so a log
 means that a sync stopped in between, and says exactly how to finish it.
 """
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
 
 from waveplan import schemas
-from waveplan.operators.constraints import REASON, screen, valid_rows
+from waveplan.operators.constraints import screen, valid_rows
 from waveplan.operators.merge import KeyCheck, apply_changes, changed_attributes, check_keys, sync_changes
 from waveplan.plans import feeds, overviews
 from waveplan.plans.parallel import run_together
@@ -20,6 +22,8 @@ from waveplan.sources.exports import Source, read_table
 from waveplan.sources.loads import load_initial, load_replace, load_screened
 from waveplan.sources.warehouse import Target, Version, Warehouse, open_warehouse
 
+log = logging.getLogger(__name__)
+
 CHANGE_LOG = "user_changes"
 
 
@@ -47,7 +51,7 @@ def log_changes(warehouse: Warehouse, snapshot: DataFrame, allow_empty: bool = F
 
     sync_no = master.notes.get("sync_no", 0) + 1
     changes = sync_changes(users, screen(snapshot, master.schema), last_id).withColumn("sync_no", F.lit(sync_no))
-    change_log = warehouse.create(CHANGE_LOG, changes.drop(REASON).schema)
+    change_log = warehouse.create(CHANGE_LOG, _log_schema(master))
     notes = {"sync_no": sync_no, "first_folder": len(change_log.folders), "last_id_before": last_id}
     return load_screened(warehouse, change_log, changes, keep=change_log.folders, notes=notes)
 
@@ -91,27 +95,44 @@ def seed_master(warehouse: Warehouse, source: Source) -> Version:
     )
 
 
-def sync_directory(warehouse: Warehouse, source: Source) -> None:
-    """Stage the directory export and sync the master to it. A run after a stop only finishes that sync."""
-    if not finish_sync(warehouse):
-        steps = [partial(seed_master, warehouse, source), partial(load_feed, warehouse, source, feeds.DIRECTORY_USERS)]
-        run_together(warehouse.spark, steps)
+def sync_directory(warehouse: Warehouse, source: Source, strict: bool = True) -> bool:
+    """Stage the directory export and sync the master to it. A run after a stop only finishes that sync.
+
+    A refused snapshot raises `SnapshotRefused` if `strict`; otherwise it is logged and the result is false.
+    """
+    if finish_sync(warehouse):
+        return True
+    steps = [partial(seed_master, warehouse, source), partial(load_feed, warehouse, source, feeds.DIRECTORY_USERS)]
+    run_together(warehouse.spark, steps)
+    try:
         sync_snapshot(warehouse, staged_snapshot(warehouse))
+    except SnapshotRefused as refusal:
+        log.error("%s; the master is unchanged", refusal)
+        if strict:
+            raise
+        return False
+    return True
 
 
-def sync_users(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """Update matches, insert joiners with new ids and delete leavers; returns the new master."""
+def sync_users(spark: SparkSession, source: Source, target: Target = None, strict: bool = False) -> DataFrame:
+    """Update matches, insert joiners with new ids and delete leavers; returns the master as it then is.
+
+    An empty snapshot, or one with null or repeated keys, changes nothing. With `strict` it is also an error.
+    """
     warehouse = open_warehouse(spark, target)
-    sync_directory(warehouse, source)
+    sync_directory(warehouse, source, strict)
     return warehouse.read(MASTER_TABLE).selectExpr(*overviews.MASTER_USERS)
 
 
-def sync_user_changes(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """Run a sync and return its change log: the action and the main old and new values of every key."""
+def sync_user_changes(spark: SparkSession, source: Source, target: Target = None, strict: bool = False) -> DataFrame:
+    """Like `sync_users`, but returns the change log: the action and the main old and new values of every key."""
     warehouse = open_warehouse(spark, target)
-    sync_directory(warehouse, source)
+    if sync_directory(warehouse, source, strict):
+        changes = latest_changes(warehouse)
+    else:
+        changes = warehouse.scan(_log_schema(warehouse.current(MASTER_TABLE)), [])
     shown = ("user_principal_name", "department", "city", "enabled", "when_changed")
-    return latest_changes(warehouse).selectExpr(
+    return changes.selectExpr(
         "object_guid",
         "merge_action",
         "old.id AS old_id",
@@ -127,6 +148,14 @@ def user_attribute_changes(spark: SparkSession, source: Source) -> DataFrame:
     return changed_attributes(read_table(spark, source, "master_users"), snapshot, attributes)
 
 
+def _log_schema(master: Version) -> StructType:
+    return schemas.table(
+        schemas.columns(IntegerType(), "sync_no"),
+        schemas.columns(schemas.TEXT, "object_guid merge_action"),
+        schemas.columns(master.schema.toNullable(), "old new"),
+    )
+
+
 def _last_id(master: Version, users: DataFrame) -> int:
     """The highest id ever issued. After the first sync, the user who had it may have been deleted."""
     if "last_id" in master.notes:

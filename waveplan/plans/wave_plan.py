@@ -12,6 +12,9 @@ from waveplan.sources.exports import Source, read_table
 from waveplan.sources.loads import load_initial, load_replace, load_screened
 from waveplan.sources.warehouse import Target, Version, Warehouse, open_warehouse
 
+# A GUID is stored as the planner spelled it, trailing spaces and all.
+_ASSIGNMENT = schemas.table(schemas.columns(schemas.TEXT, "object_guid", required=True), [schemas.WAVE_MEMBERS["wave"]])
+
 
 def seed_plan(warehouse: Warehouse, source: Source) -> Version:
     """Take over the source's `wave_members`, unless the warehouse has its own plan by now."""
@@ -45,7 +48,7 @@ def set_wave(
 def add_wave_members(
     spark: SparkSession, source: Source, target: Target = None, assignments: DataFrame | None = None
 ) -> DataFrame:
-    """Append assignments to the stored plan and return it. Those that do not fit go to its quarantine.
+    """Append assignments to the stored plan and return it. Those whose wave does not fit are quarantined.
 
     `assignments` has `object_guid` and `wave`; by default it is the planners' `add` edits, each once. Nothing
     checks that a user exists or is unassigned, so every call appends again.
@@ -54,7 +57,7 @@ def add_wave_members(
         assignments = _edits(spark, source, "add").select("edit_id", "object_guid", "wave").distinct()
     warehouse = open_warehouse(spark, target)
     plan = seed_plan(warehouse, source)
-    screened = screen(assignments.withColumn("requested_wave", F.col("wave")), plan.schema)
+    screened = screen(assignments.withColumn("requested_wave", F.col("wave")), _ASSIGNMENT)
     return warehouse.read(load_screened(warehouse, plan, screened, keep=plan.folders))
 
 

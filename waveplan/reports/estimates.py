@@ -70,8 +70,11 @@ def approx_heavy_trustees(spark: SparkSession, source: Source, one_in: int = 100
         .groupBy("group")
         .agg(F.expr(f"approx_top_k_accumulate(trustee, {tracked}) AS sketch"), F.count("*").alias("grants"))
     )
-    merged = sketches.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(grants) AS total_grants")
-    frequent = merged.where("total_grants > 0").selectExpr(
+    # Grouping by a constant gives no row for an empty scan, whose sketches Spark cannot combine.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("grants").alias("total_grants")
+    )
+    frequent = merged.selectExpr(
         f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (trustee_object_guid, estimated_grants)",
         "total_grants",
     )

@@ -1,12 +1,12 @@
 """Running a stream into warehouse tables, each batch exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waveplan.session import default_settings
 from waveplan.sources.scratch import Stored
 from waveplan.sources.warehouse import Version, Warehouse
 
@@ -54,7 +54,7 @@ def run_stream(
         .option("checkpointLocation", warehouse.path(f"_streams/{name}"))
         .trigger(**{"processingTime": interval} if interval else {"availableNow": True})
     )
-    with _state_on_disk(warehouse.spark):
+    with default_settings(warehouse.spark, _STATE_SETTINGS):
         query = writer.start()
     query.awaitTermination()
 
@@ -68,16 +68,3 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
     seen = stamped.groupBy(*stream.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
     return seen.where("_is_new").drop("_is_new")
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A query copies the settings when it starts, so the session gets its own back right afterwards."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
