@@ -108,11 +108,12 @@ def fails_to_convert(value: str, source: DataType, target: DataType) -> str:
 
 def utf16_length(text: str) -> str:
     """The length as relational databases count it: a character beyond U+FFFF takes two units."""
-    return f"(octet_length(encode({text}, 'UTF-16LE')) DIV 2)"
+    is_ascii = f"length({text}) <=> octet_length({text})"
+    return f"IF({is_ascii}, octet_length({text}), octet_length(encode({text}, 'UTF-16LE')) DIV 2)"
 
 
 def wider_than(text: str, width: int) -> str:
-    """Whether text has more than `width` UTF-16 units. Text with fewer bytes than that is not encoded."""
+    """Whether text has more than `width` UTF-16 units. Text with fewer bytes than that is not even read."""
     return f"(octet_length({text}) > {width} AND {utf16_length(text)} > {width})"
 
 
@@ -123,6 +124,8 @@ def value_length(value: str, kind: DataType) -> str:
             return f"coalesce({utf16_length(value)}, 0L)"
         case BinaryType():
             return f"coalesce(octet_length({value}), 0L)"
+        case ArrayType(elementType=StringType()):
+            return value_length(f"concat_ws('', {value})", StringType())
         case ArrayType(elementType=element):
             step = f"(total, element) -> total + {value_length('element', element)}"
             return f"coalesce(aggregate({value}, 0L, {step}), 0L)"

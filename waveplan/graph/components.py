@@ -6,17 +6,19 @@ from pyspark.sql import functions as F
 from waveplan.operators.frames import skew_join
 from waveplan.sources.scratch import Stored, materialize
 
+_MAX_EXTRA_LINKS = 3
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each `guid` of symmetric `guid`-`peer` links, with its `cluster_id` (the smallest) and `cluster_size`.
 
-    At each level, nodes merge into a neighbour chosen by a seeded hash. The graph shrinks by a constant
+    At each level, nodes merge into a nearby one chosen by a seeded hash. The graph shrinks by a constant
     factor whatever its shape, so a chain of n links takes about log n levels, and a hub costs one aggregate.
     """
     edges = Stored(links, links=F.count("*"))
     levels: list[DataFrame] = []
     while edges.metrics["links"] or not levels:
-        leaders = materialize(_choose_leaders(edges.rows, seed=len(levels)))
+        leaders = materialize(_choose_leaders(edges.rows, level=len(levels)))
         levels.append(leaders)
         edges = Stored(_contract(edges.rows, leaders), replaces=edges, links=F.count("*"))
     edges.discard()
@@ -31,10 +33,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     return skew_join(labels, clusters, "leader").drop("leader")
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
-    tickets = (F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node")) for end in edges.columns)
-    return edges.groupBy("guid").agg(F.min(F.least(*tickets))["node"].alias("leader"))
+def _choose_leaders(edges: DataFrame, level: int) -> DataFrame:
+    """For each node, the one with the lowest hash within a few links. Smaller levels can afford to look further."""
+
+    def lowest(candidates: DataFrame, *columns: str) -> DataFrame:
+        tickets = (F.struct(F.xxhash64(F.lit(level), name).alias("draw"), F.col(name).alias("node")) for name in columns)
+        return candidates.groupBy("guid").agg(F.min(F.least(*tickets))["node"].alias("leader"))
+
+    leaders = lowest(edges, "guid", "peer")
+    for _ in range(min(level + 1, _MAX_EXTRA_LINKS)):
+        leaders = lowest(skew_join(edges, leaders.toDF("peer", "leader"), "peer"), "guid", "leader")
+    return leaders
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -1,76 +1,94 @@
 """Algorithms in which every node repeatedly sends a value along its edges: PageRank and label propagation."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waveplan.operators.frames import skew_join
-from waveplan.sources.scratch import Stored
+from waveplan.sources.scratch import Stored, materialize
 
-# A node with more outgoing edges than this has them spread over several partitions.
+# A sender with more edges than this is a hub, and its edges are spread over several partitions.
 EDGES_PER_SHARD = 50_000
 
-# Label propagation stores its labels after this many iterations.
-_ITERATIONS_PER_STEP = 2
+# In a graph so large that there could be more hubs than this, the shards grow instead.
+_MAX_HUBS = 100_000
 
+# The state is stored after this many iterations, which is the most that a lost executor can cost.
+_ITERATIONS_PER_STEP = 5
 
-@contextmanager
-def delivery(edges: DataFrame, nodes: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a function that joins each node's state to its edges, and to a loop from the node to itself.
+# PageRank's extra node. Keys never end in a space, so no GUID has this name.
+_POOL = " "
 
-    Stored `edges` have `sender` and `receiver`. Stored `nodes`, and every state, have `guid` and the `degree`
-    that it sends to. The edges are partitioned once and cached, so that an iteration shuffles only the much
-    smaller state. A hub's edges are salted into shards, each of which gets a copy of its state.
-    """
-    shards = F.expr(f"int(degree DIV {EDGES_PER_SHARD}) + 1")
-    senders = nodes.selectExpr("guid AS sender", "degree")
-    sharded = (
-        skew_join(edges, senders, "sender")
-        .unionByName(senders.withColumn("receiver", F.col("sender")))
-        .select("sender", "receiver", F.pmod(F.hash("receiver"), shards).alias("shard"))
-        .repartition("sender", "shard")
-        .sortWithinPartitions("sender", "shard")
-        .persist()
-    )
 
-    def deliver(state: DataFrame) -> DataFrame:
-        copies = state.withColumnRenamed("guid", "sender").withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-        return sharded.join(copies, ["sender", "shard"])
+def iterate(edges: DataFrame, state: DataFrame, gather: Callable[[DataFrame], DataFrame], iterations: int) -> DataFrame:
+    """Repeatedly join each `guid`'s state to the edges of which it is the `sender`, and `gather` the next state.
 
+    The edges are partitioned, sorted and cached once, so an iteration shuffles only what `gather` has
+    pre-aggregated. A hub's edges are salted by `receiver`, and each of its shards gets a copy of its state.
+    """
+    stored = Stored(edges, count=F.count("*"))
+    shard_size = max(EDGES_PER_SHARD, stored.metrics["count"] // _MAX_HUBS)
+    shards = stored.rows.groupBy("sender").agg(F.ceil(F.count("*") / shard_size).cast("int").alias("shards"))
+    hubs = Stored(shards.where("shards > 1"), count=F.count("*")) if stored.metrics["count"] > shard_size else None
+    has_hubs = bool(hubs and hubs.metrics["count"])
+    keys = ["sender", "shard"] if has_hubs else ["sender"]
+
+    def salted(rows: DataFrame, shard: str) -> DataFrame:
+        if not has_hubs:
+            return rows
+        known = rows.join(F.broadcast(hubs.rows), "sender", "left").fillna(1, ["shards"])
+        return known.withColumn("shard", F.expr(shard)).drop("shards")
+
+    cached = salted(stored.rows, "pmod(hash(receiver), shards)").repartition(*keys).sortWithinPartitions(*keys).persist()
     try:
-        yield deliver
+        cached.count()
+        step = None
+        for remaining in reversed(range(iterations)):
+            senders = salted(state.withColumnRenamed("guid", "sender"), "explode(sequence(0, shards - 1))")
+            state = gather(cached.join(senders.hint("merge"), keys))
+            if remaining % _ITERATIONS_PER_STEP == 0:
+                step = Stored(state, replaces=step)
+                state = step.rows
     finally:
-        sharded.unpersist()
+        cached.unpersist()
+    stored.discard()
+    return state
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Each `guid` on distinct `sender`-`receiver` edges without loops: `in_degree`, `out_degree` and `score`.
+    """Each `guid` on distinct `sender`-`receiver` edges, with `in_degree`, `out_degree` and `score`.
 
-    Scores add up to 1, so what does not flow along edges, from teleports and from dead ends, is the remainder.
-    It is shared equally, and measured while an iteration is written.
+    Every node gets an equal share of the teleports and of the scores at dead ends. That share is kept in an
+    extra node, the pool, which sends it to all nodes and is told about every flow into a dead end as it
+    happens. An iteration is then one weighted sum, with no total to compute in between.
     """
-    edges = Stored(edges).rows
+    edges = materialize(edges)
     ends = edges.selectExpr("stack(2, sender, 1, receiver, 0) AS (guid, sends)")
-    degrees = ends.groupBy("guid").agg(F.expr("sum(1 - sends) AS in_degree"), F.sum("sends").alias("degree"))
-    nodes = Stored(degrees, count=F.count("*"))
-    count = max(nodes.metrics["count"], 1)
-
-    scores, step = nodes.rows.select("guid", "degree", F.lit(1 / count).alias("score")), None
-    with delivery(edges, nodes.rows) as deliver:
-        for _ in range(iterations):
-            inflow = (
-                deliver(scores)
-                .groupBy(F.col("receiver").alias("guid"))
-                .agg(
-                    F.expr("max(IF(sender = receiver, degree, 0)) AS degree"),
-                    F.expr(f"{damping}D * sum(IF(sender = receiver, 0, score / degree)) AS score"),
-                )
-            )
-            step = Stored(inflow, replaces=step, flowed=F.zeroifnull(F.sum("score")))
-            scores = step.rows.withColumn("score", F.col("score") + (1 - step.metrics["flowed"]) / count)
-    return nodes.rows.withColumnRenamed("degree", "out_degree").join(scores.drop("degree"), "guid")
+    degrees = ends.groupBy("guid").agg(F.expr("sum(1 - sends) AS in_degree"), F.sum("sends").alias("out_degree"))
+    stored = Stored(degrees, count=F.count("*"), dead_ends=F.expr("count_if(out_degree = 0)"))
+    nodes, count = stored.rows, max(stored.metrics["count"], 1)
+
+    along_edges = skew_join(edges, nodes.withColumnRenamed("guid", "sender"), "sender")
+    flows = along_edges.select("sender", "receiver", (damping / F.col("out_degree")).alias("weight")).union(
+        nodes.select(F.lit(_POOL), "guid", F.lit(1.0))
+    )
+    stranded = F.when(F.col("out_degree") == 0, F.col("weight") * damping / count).otherwise(0.0)
+    to_pool = (
+        skew_join(flows, nodes.withColumnRenamed("guid", "receiver"), "receiver")
+        .groupBy("sender")
+        .agg(F.lit(_POOL).alias("receiver"), F.sum(stranded).alias("weight"))
+    )
+    teleport = (1 - damping) / count
+
+    def gather(sent: DataFrame) -> DataFrame:
+        received = sent.groupBy(F.col("receiver").alias("guid")).agg(F.expr("sum(weight * score) AS score"))
+        return received.selectExpr("guid", f"score + IF(guid = '{_POOL}', {teleport}D, 0) AS score")
+
+    first_share = teleport + damping * stored.metrics["dead_ends"] / count**2
+    pool = edges.sparkSession.range(1).select(F.lit(_POOL), F.lit(first_share))
+    start = nodes.select("guid", F.lit(1 / count).alias("score")).union(pool)
+    return nodes.join(iterate(flows.union(to_pool), start, gather, iterations), "guid")
 
 
 def propagate_labels(links: DataFrame, iterations: int = 10) -> DataFrame:
@@ -79,15 +97,10 @@ def propagate_labels(links: DataFrame, iterations: int = 10) -> DataFrame:
     A node starts with its own GUID and takes the label most frequent among itself and its peers, the
     smallest on ties. Votes are counted per label before the best is picked, so a hub needs no task of its own.
     """
-    nodes = Stored(links.groupBy("guid").agg(F.count("*").alias("degree"))).rows
-    labels, step = nodes.withColumn("label", F.col("guid")), None
-    with delivery(links.selectExpr("guid AS sender", "peer AS receiver"), nodes) as deliver:
-        for remaining in reversed(range(iterations)):
-            votes = deliver(labels).groupBy("receiver", "label").agg(F.count("*").alias("votes"))
-            labels = votes.groupBy(F.col("receiver").alias("guid")).agg(
-                F.expr("sum(votes) - 1 AS degree"), F.expr("min(struct(-votes, label)).label AS label")
-            )
-            if remaining % _ITERATIONS_PER_STEP == 0:
-                step = Stored(labels, replaces=step)
-                labels = step.rows
-    return labels.drop("degree")
+
+    def gather(sent: DataFrame) -> DataFrame:
+        votes = sent.groupBy(F.col("receiver").alias("guid"), "label").count()
+        return votes.groupBy("guid").agg(F.expr("min(struct(-count, label)).label AS label"))
+
+    start = links.selectExpr("guid", "guid AS label").distinct()
+    return iterate(links.union(start).toDF("sender", "receiver"), start, gather, iterations)

@@ -1,18 +1,14 @@
 """Merging a later scan of some mailboxes into the stored permissions."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waveplan import schemas
 from waveplan.functions.text import key
 from waveplan.operators.frames import skew_join
 from waveplan.plans import feeds
-from waveplan.plans.parallel import run_together
 from waveplan.plans.staging import load_feed
 from waveplan.sources.exports import Source, read_table
-from waveplan.sources.loads import load_initial, load_replace
+from waveplan.sources.loads import load_replace
 from waveplan.sources.warehouse import Target, open_warehouse
 
 GRANT_TABLE = "mailbox_permissions"
@@ -51,13 +47,13 @@ def rescan_differences(stored: DataFrame, rescan: DataFrame) -> DataFrame:
 
 
 def permission_rescan_merge(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """Replace the grants of the mailboxes in the delivered permission files, and report what changed."""
+    """Replace the grants of the mailboxes in the delivered permission files, and report what changed.
+
+    The first merge starts from the source's full scan, and later ones from the table that the last one stored.
+    """
     warehouse = open_warehouse(spark, target)
-    read_scan = partial(read_table, spark, source, "mailbox_permissions")
-    steps = [
-        partial(load_initial, warehouse, GRANT_TABLE, schemas.PERMISSIONS, read_scan),
-        partial(load_feed, warehouse, source, feeds.PERMISSIONS),
-    ]
-    stored, rescan = map(warehouse.read, run_together(spark, steps))
+    version = warehouse.find(GRANT_TABLE)
+    stored = warehouse.read(version) if version else read_table(spark, source, "mailbox_permissions")
+    rescan = warehouse.read(load_feed(warehouse, source, feeds.PERMISSIONS))
     load_replace(warehouse, GRANT_TABLE, merge_rescan(stored, rescan))
     return rescan_differences(stored, rescan)

@@ -18,6 +18,7 @@ from waveplan.operators.merge import KeyCheck, apply_changes, changed_attributes
 from waveplan.plans import feeds, overviews
 from waveplan.plans.parallel import run_together
 from waveplan.plans.staging import MASTER_TABLE, load_feed
+from waveplan.session import WIDE_TABLE_SETTINGS, default_settings
 from waveplan.sources.exports import Source, read_table
 from waveplan.sources.loads import load_initial, load_replace, load_screened
 from waveplan.sources.warehouse import Target, Version, Warehouse, open_warehouse
@@ -50,7 +51,8 @@ def log_changes(warehouse: Warehouse, snapshot: DataFrame, allow_empty: bool = F
         raise SnapshotRefused(check)
 
     sync_no = master.notes.get("sync_no", 0) + 1
-    changes = sync_changes(users, screen(snapshot, master.schema), last_id).withColumn("sync_no", F.lit(sync_no))
+    with default_settings(warehouse.spark, WIDE_TABLE_SETTINGS):
+        changes = sync_changes(users, screen(snapshot, master.schema), last_id).withColumn("sync_no", F.lit(sync_no))
     change_log = warehouse.create(CHANGE_LOG, _log_schema(master))
     notes = {"sync_no": sync_no, "first_folder": len(change_log.folders), "last_id_before": last_id}
     return load_screened(warehouse, change_log, changes, keep=change_log.folders, notes=notes)

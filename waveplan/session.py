@@ -14,8 +14,15 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a Python call site for every column expression is much of the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets the iterations of a graph job share their generated code, which is then compiled once.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+# Whole-stage code generation puts the checks of all columns into one method. Beyond a few dozen columns that
+# is too large to compile, and Spark finds out only by trying. Plain generated projections are split up.
+WIDE_TABLE_SETTINGS = {"spark.sql.codegen.maxFields": "40"}
+
 _borrowers: Counter[tuple[SparkSession, str]] = Counter()
 _borrowers_lock = threading.Lock()
 

@@ -86,15 +86,20 @@ def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """
     lists = [field.name for field in schema if field.dataType == LIST]
     line = F.col("line_text")
-    parsed = lines.where(line != "").withColumn("texts", _parse_object(line, columns(TEXT, " ".join(schema.names))))
-    if lists:
-        parsed = parsed.withColumn("lists", _parse_object(line, columns(LIST, " ".join(lists))))
-
     # Spark stops reading after the first value. Only a line with nothing behind that value is valid both
     # as the member of an object and as the sole element of an array.
-    is_one_value = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))).eqNullSafe(1)
-    is_object = F.col("texts.record").isNotNull() & F.col("texts.unread").isNull()
-    parsed = parsed.withColumn("is_corrupt", ~(is_object & is_one_value))
+    readings = [
+        _parse_object(line, columns(TEXT, " ".join(schema.names))).alias("texts"),
+        F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))).alias("elements"),
+    ]
+    if lists:
+        readings.append(_parse_object(line, columns(LIST, " ".join(lists))).alias("lists"))
+    # Behind a generator, a line is parsed once. A projection would be copied into every later filter.
+    parsed = (
+        lines.where(line != "")
+        .select("*", F.inline(F.array(F.struct(*readings))))
+        .withColumn("is_corrupt", F.expr("texts.record IS NULL OR texts.unread IS NOT NULL OR NOT elements <=> 1"))
+    )
 
     def member(name: str) -> Column:
         value = F.col("texts.record")[name]

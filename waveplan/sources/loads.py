@@ -7,17 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from waveplan.operators.constraints import REASON
-from waveplan.session import default_settings
+from waveplan.session import WIDE_TABLE_SETTINGS, default_settings
 from waveplan.sources.files import exists
 from waveplan.sources.warehouse import Version, Warehouse
 
 # An upserted table is rewritten as one folder when it has more than this, which bounds the cost of a read.
 MAX_LAYERS = 16
 
-# Whole-stage code generation puts the checks of all columns into one method. Beyond a few dozen columns that
-# is too large to compile, and Spark finds out only by trying. Plain generated projections are split up.
-_WIDE_TABLE_SETTINGS = {"spark.sql.codegen.maxFields": "40"}
-
 
 class ColumnMismatch(ValueError):
     """A load and its table disagree on column names.
@@ -112,7 +108,7 @@ def load_screened(
         {name: F.when(~is_accepted, F.col(name)) for name in evidence} | {"accepted": is_accepted}
     )
     folder = warehouse.new_data_folder(version.table)
-    with default_settings(warehouse.spark, _WIDE_TABLE_SETTINGS):
+    with default_settings(warehouse.spark, WIDE_TABLE_SETTINGS):
         split.write.partitionBy("accepted").parquet(warehouse.path(folder))
 
     def written(accepted: str) -> list[str]:
