@@ -1,10 +1,13 @@
 """Staging loads: quarantine, replacement, logging and restarts."""
 
+from collections import Counter
+
 import pytest
 
 from tests.builders import account, guid, lines, recipient, tables, write_tables
 from tests.comparison import assert_same_rows, tuples
 from waveplan import schemas
+from waveplan.audits.quality import quarantine_preview
 from waveplan.plans import feeds, staging
 from waveplan.plans.drills import Stopped, StoppingWarehouse
 from waveplan.plans.extracts import RECORD_TABLE, ingest_json_records
@@ -107,3 +110,15 @@ def test_a_rescan_is_stored_as_reported_and_merging_it_again_changes_nothing(spa
     again = permission_rescan_merge(spark, messy, warehouse)
     assert again.where("granted + revoked > 0 OR rows_before <> rows_after").count() == 0
     assert_same_rows(warehouse.read(GRANT_TABLE), merged)
+
+
+def test_the_preview_counts_what_a_run_then_quarantines(spark, warehouse, messy):
+    staging.run_staging(warehouse, messy)
+    breaches = Counter(
+        (feed.name, *breach.split(": "))
+        for feed in feeds.ALL
+        for (reason,) in tuples(warehouse.quarantine(feed.table).select("reason"))
+        for breach in reason.split("; ")
+    )
+    assert len({feed for feed, _, _ in breaches}) > 4
+    assert_same_rows(quarantine_preview(spark, messy), [(*breach, count) for breach, count in breaches.items()])

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waveplan.functions.text import DELIMITER, key
+from waveplan.graph.lineage import nested_group_members
 from waveplan.operators.frames import skew_join
-from waveplan.operators.grants import EXCLUDED_NAME, delegation_edges, eligibility_rules
+from waveplan.operators.grants import EXCLUDED_NAME, delegation_edges, delegation_pairs, eligibility_rules
 from waveplan.operators.mailboxes import ONPREM_ORG, in_organization
 from waveplan.sources.exports import Source, read_table, read_tables
+from waveplan.sources.scratch import materialize
 
 
 def eligibility_funnel(spark: SparkSession, source: Source, excluded_name: str = EXCLUDED_NAME) -> DataFrame:
@@ -69,3 +71,22 @@ def send_on_behalf_reconciliation(spark: SparkSession, source: Source, organizat
         F.expr("CASE WHEN every(is_listed) THEN 'mailbox' WHEN NOT any(is_listed) THEN 'scan' END AS found_in")
     )
     return pairs.where("found_in IS NOT NULL").toDF("target_object_guid", "trustee_object_guid", "found_in")
+
+
+def unscanned_group_access(spark: SparkSession, source: Source) -> DataFrame:
+    """Accounts that can use a mailbox through a group, at any depth, although the scan has no such delegation.
+
+    The reports cannot see these ties, so a wave may split them unnoticed. `group_guid` is the group with the
+    grant that is the fewest steps, `depth`, above the account.
+    """
+    permissions = read_table(spark, source, "mailbox_permissions")
+    pairs = materialize(delegation_pairs(permissions, self_grants=True).drop("grant_count"))
+    members = nested_group_members(spark, source).where("is_account").withColumnRenamed("member_guid", "trustee")
+    implied = skew_join(members, pairs.withColumnRenamed("trustee", "group_guid"), "group_guid")
+    return (
+        implied.where("trustee <> target")
+        .join(pairs, ["trustee", "target"], "left_anti")
+        .groupBy(F.col("trustee").alias("trustee_object_guid"), F.col("target").alias("target_object_guid"))
+        .agg(F.min(F.struct("depth", "group_guid")).alias("nearest"))
+        .select("trustee_object_guid", "target_object_guid", "nearest.group_guid", "nearest.depth")
+    )

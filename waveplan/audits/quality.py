@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waveplan import schemas
-from waveplan.operators.constraints import count_violations
+from waveplan.operators.constraints import REASON, count_violations, screen, valid_rows
 from waveplan.operators.frames import union_all
 from waveplan.operators.mailboxes import keyed_users, onprem_guids
 from waveplan.operators.normalize import user_accounts
 from waveplan.operators.profile import max_lengths
-from waveplan.operators.waves import assignment_counts
+from waveplan.operators.waves import assignment_counts, first_waves
+from waveplan.plans import feeds
 from waveplan.sources.exports import Source, read_table, read_tables
 from waveplan.sources.lines import feed_lines, parse_json_lines
 
@@ -62,3 +63,31 @@ def wave_membership_conflicts(spark: SparkSession, source: Source) -> DataFrame:
         .where("row_count > 1 OR unknown_user OR nothing_to_move")
         .withColumnRenamed("guid", "object_guid")
     )
+
+
+def quarantine_preview(spark: SparkSession, source: Source) -> DataFrame:
+    """How many rows of each feed a staging run would set aside, and why, without writing anything."""
+    reasons = union_all(
+        screen(feed.rows(spark, source), feed.schema).groupBy(REASON).agg(F.lit(feed.name).alias("feed"), F.count("*"))
+        for feed in feeds.ALL
+    )
+    breaches = reasons.toDF(REASON, "feed", "rows").selectExpr("*", f"explode(split({REASON}, '; ')) AS breach")
+    return breaches.groupBy(
+        "feed", F.substring_index("breach", ": ", 1).alias("column_name"), F.substring_index("breach", ": ", -1).alias("rule")
+    ).agg(F.sum("rows").alias("row_count"))
+
+
+def batch_plan_differences(spark: SparkSession, source: Source) -> DataFrame:
+    """The users whom the delivered batch files would have `added` to, `dropped` from or `moved` in the plan."""
+    proposed = first_waves(valid_rows(feeds.BATCHES.rows(spark, source), schemas.BATCHES)).toDF("guid", "proposed_wave")
+    current = first_waves(read_table(spark, source, "wave_members")).toDF("guid", "current_wave")
+    return (
+        current.join(proposed, "guid", "full")
+        .where("NOT current_wave <=> proposed_wave")
+        .selectExpr(
+            "guid AS object_guid",
+            "current_wave",
+            "proposed_wave",
+            "CASE WHEN current_wave IS NULL THEN 'added' WHEN proposed_wave IS NULL THEN 'dropped' ELSE 'moved' END change",
+        )
+    )

@@ -4,7 +4,10 @@ from pyspark.sql.types import ArrayType, StructField
 
 from waveplan import schemas
 from waveplan.audits.quality import RAW_EXPORTS
+from waveplan.graph.sql import NESTED_GROUP_MEMBERS
+from waveplan.plans.sql import LOADED_BATCHES
 from waveplan.sql_fragments import (
+    DELEGATIONS,
     FIRST_WAVES,
     IS_ACCOUNT,
     JSON_RECORDS,
@@ -67,6 +70,13 @@ FROM (SELECT guid AS object_guid, count(*) AS row_count, count(DISTINCT wave) AS
 WHERE row_count > 1 OR unknown_user OR nothing_to_move
 """
 
+BATCH_PLAN_DIFFERENCES = f"""
+WITH {FIRST_WAVES}, proposed AS (SELECT {k("object_guid")} AS guid, min(wave) AS wave FROM ({LOADED_BATCHES}) GROUP BY 1)
+SELECT guid AS object_guid, c.wave AS current_wave, p.wave AS proposed_wave,
+       CASE WHEN c.wave <> p.wave THEN 'moved' WHEN p.wave IS NULL THEN 'dropped' ELSE 'added' END AS change
+FROM first_waves c FULL JOIN proposed p USING (guid) WHERE c.wave IS DISTINCT FROM p.wave
+"""
+
 _ACTIVE = f"active AS (FROM cloud_users WHERE {k('listing')} = 'active')"
 
 CLOUD_IDENTITY_MATCHES = rf"""
@@ -198,3 +208,12 @@ WITH settings AS (
 SELECT *, 'mailbox' AS found_in FROM (FROM listed EXCEPT FROM scanned)
 UNION ALL SELECT *, 'scan' FROM (FROM scanned EXCEPT FROM listed)
 """
+
+UNSCANNED_GROUP_ACCESS = f"""
+WITH {DELEGATIONS}
+SELECT DISTINCT ON (member_guid, target) member_guid AS trustee_object_guid, target AS target_object_guid, group_guid, depth
+FROM ({NESTED_GROUP_MEMBERS}) JOIN (SELECT trustee, target FROM delegations) g ON trustee = group_guid
+WHERE is_account AND member_guid <> target
+  AND NOT EXISTS (FROM delegations d WHERE d.trustee = member_guid AND d.target = g.target)
+ORDER BY member_guid, target, depth, group_guid
+"""

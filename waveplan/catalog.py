@@ -41,6 +41,7 @@ TOPICS = {
         top.top_targets,
         top.top_trustees,
         crossings.wave_crossing_matrix,
+        crossings.wave_outage_timeline,
         crossings.wave_move_suggestions,
         crossings.wave_edit_impact,
         crossings.group_grant_wave_spread,
@@ -52,6 +53,7 @@ TOPICS = {
         progress.manager_rollup,
         storage.largest_mailboxes_per_database,
         storage.dormant_mailboxes,
+        storage.ownerless_mailboxes,
         storage.recoverable_quota_usage,
         estimates.approx_wave_reach,
         estimates.approx_size_percentiles,
@@ -60,7 +62,9 @@ TOPICS = {
     "Audits": (
         quality.profile_max_lengths,
         quality.check_constraints,
+        quality.quarantine_preview,
         quality.wave_membership_conflicts,
+        quality.batch_plan_differences,
         cloud.cloud_identity_match,
         cloud.cloud_twin_audit,
         cloud.wave_license_readiness,
@@ -69,6 +73,7 @@ TOPICS = {
         addresses.unaccepted_address_domains,
         grants.eligibility_funnel,
         grants.stale_grants,
+        grants.unscanned_group_access,
         grants.send_on_behalf_reconciliation,
     ),
     "Graphs": (

@@ -1,6 +1,6 @@
 """How well the plan keeps delegations together, and what would improve it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waveplan.functions.text import key
@@ -27,6 +27,30 @@ def wave_crossing_matrix(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def wave_outage_timeline(spark: SparkSession, source: Source) -> DataFrame:
+    """For each wave, the delegation pairs that it breaks and mends, and those out of order once it has moved.
+
+    A pair breaks when its first end moves and works again when the second follows. With an unassigned end,
+    that never happens. `broken_after` is what the help desk has to be staffed for.
+    """
+    permissions, plan = read_tables(spark, source, "mailbox_permissions", "wave_members")
+    waves = first_waves(plan)
+    apart = resolve_both_ends(delegation_pairs(permissions), waves, "left").where("NOT trustee_wave <=> target_wave")
+    events = apart.selectExpr(
+        """stack(2, least(trustee_wave, target_wave), 1, 0,
+                    IF(trustee_wave <> target_wave, greatest(trustee_wave, target_wave), NULL), 0, 1
+           ) AS (wave, broken, mended)"""
+    )
+    totals = (
+        events.where("wave IS NOT NULL")
+        .union(waves.selectExpr("wave", "0", "0"))
+        .groupBy("wave")
+        .agg(F.sum("broken").alias("broken"), F.sum("mended").alias("mended"))
+    )
+    # One row per wave, so this window holds at most 1999.
+    return totals.withColumn("broken_after", F.sum(F.col("broken") - F.col("mended")).over(Window.orderBy("wave")))
+
+
 def wave_move_suggestions(spark: SparkSession, source: Source) -> DataFrame:
     """A better wave for each mailbox that has more linked mailboxes there, assuming nobody else moves."""
     permissions, plan = read_tables(spark, source, "mailbox_permissions", "wave_members")

@@ -127,6 +127,16 @@ SELECT trustee_wave, target_wave, count(*) AS grant_count, count(DISTINCT (trust
 FROM placed WHERE trustee <> target GROUP BY ALL
 """
 
+WAVE_OUTAGE_TIMELINE = f"""
+WITH {_WAVE_PAIRS}, pairs AS (
+    SELECT DISTINCT trustee, target, coalesce(trustee_wave, 10) AS a, coalesce(target_wave, 10) AS b FROM placed
+)
+SELECT wave, (SELECT count(*) FROM pairs WHERE a <> b AND least(a, b) = wave) AS broken,
+       (SELECT count(*) FROM pairs WHERE a <> b AND greatest(a, b) = wave) AS mended,
+       (SELECT count(*) FROM pairs WHERE (a <= wave) <> (b <= wave)) AS broken_after
+FROM (SELECT DISTINCT wave FROM first_waves)
+"""
+
 GROUP_GRANT_WAVE_SPREAD = f"""
 WITH {_WAVE_PAIRS}
 SELECT {k("trustee_group_object_guid")} AS group_guid, count(DISTINCT trustee) AS member_count,
@@ -252,6 +262,17 @@ FROM users u JOIN usage ON mailbox_guid = {k("ms_exch_mailbox_guid")}
 WHERE last_activity IS NULL OR last_activity < TIMESTAMP '2025-04-01'
 """
 
+OWNERLESS_MAILBOXES = f"""
+SELECT {k("mailbox_guid")} AS mailbox_guid, min(display_name) AS display_name,
+       bool_or(is_archive_mailbox IS TRUE) AS is_archive, max({byte_count("total_item_size")}) AS size_bytes,
+       max(last_logon_time) AS last_logon_time
+FROM mailbox_stats s
+WHERE disconnect_reason IS NULL
+  AND NOT EXISTS (FROM master_users WHERE {k("ms_exch_mailbox_guid")} = {k("s.mailbox_guid")})
+  AND NOT EXISTS (FROM master_users WHERE {k("ms_exch_archive_guid")} = {k("s.mailbox_guid")})
+GROUP BY 1
+"""
+
 RECOVERABLE_QUOTA_USAGE = f"""
 WITH {USAGE}
 SELECT * EXCLUDE (on_hold), deleted_bytes / nullif(quota_bytes, 0) AS used_share, on_hold

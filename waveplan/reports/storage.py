@@ -57,6 +57,20 @@ def dormant_mailboxes(spark: SparkSession, source: Source, since: datetime | str
     return dormant.join(delegates, "guid", "left").drop("guid").fillna(0, ["active_delegates"])
 
 
+def ownerless_mailboxes(spark: SparkSession, source: Source) -> DataFrame:
+    """Connected mailboxes and archives that no master user points to. No report lists them, so no wave moves them."""
+    stats, users = read_tables(spark, source, "mailbox_stats", "master_users")
+    claims = F.explode(F.array(key("ms_exch_mailbox_guid"), key("ms_exch_archive_guid")))
+    owned = users.select(claims.alias("mailbox_guid")).distinct()
+    described = mailbox_usage(
+        skew_join(stats.withColumn("mailbox_guid", key("mailbox_guid")), owned, "mailbox_guid", "left_anti"),
+        display_name=F.min("display_name"),
+        is_archive=F.count_if("is_archive_mailbox") > 0,
+        last_logon_time=F.max("last_logon_time"),
+    )
+    return described.select("mailbox_guid", "display_name", "is_archive", "size_bytes", "last_logon_time")
+
+
 def recoverable_quota_usage(spark: SparkSession, source: Source, organization: str = ONPREM_ORG) -> DataFrame:
     """Each mailbox's deleted items against its recoverable-items quota. A mailbox on hold cannot shed them."""
     mailboxes, stats = read_tables(spark, source, "mailboxes", "mailbox_stats")

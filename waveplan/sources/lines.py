@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from waveplan.functions.conversions import quoted
 from waveplan.operators.constraints import REASON
+from waveplan.operators.frames import skew_join
 from waveplan.operators.ordering import number_rows
 from waveplan.schemas import LIST, TEXT, columns, table
 
@@ -31,7 +32,7 @@ def read_lines(spark: SparkSession, path: str, feed: str) -> DataFrame:
     )
     lines = number_rows(text, "line_id", order=["file_name", "block", "in_block"])
     first_lines = lines.groupBy("file_name").agg(F.min("line_id").alias("first_id"))
-    return lines.join(first_lines, "file_name").select(
+    return skew_join(lines, first_lines, "file_name").select(
         "line_id",
         F.lit(feed).alias("feed"),
         "file_name",
