@@ -6,7 +6,11 @@ import logging
 from collections.abc import Callable, Sequence
 
 from waveplan.catalog import JOBS
+from waveplan.plans.staging import with_stored_tables
 from waveplan.session import build_session
+from waveplan.sources.warehouse import Warehouse
+
+_VERBATIM_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 class _KeyValues(argparse.Action):
@@ -31,6 +35,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("source", help="the folder of source tables")
         _add_parameters(command, job)
+        command.add_argument("--stored", help="a migration database whose master and plan replace the source's")
         command.add_argument("--output", help="a new folder for the result; without it, the first rows are shown")
         command.add_argument("--format", default="parquet", choices=("parquet", "csv", "json", "orc"))
     return parser
@@ -39,13 +44,15 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and write or show its result."""
     options = vars(build_parser().parse_args(arguments))
-    job, output, file_format = JOBS[options.pop("job")], options.pop("output"), options.pop("format")
+    job, stored, output, file_format = map(options.pop, ("job", "stored", "output", "format"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("waveplan").setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    spark = build_session()
+    if stored:
+        options["source"] = with_stored_tables(Warehouse(spark, stored), options["source"])
+    result = JOBS[job](spark, **options)
     if output:
-        verbatim_csv = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-        result.write.save(output, file_format, **verbatim_csv if file_format == "csv" else {})
+        result.write.save(output, file_format, **_VERBATIM_CSV if file_format == "csv" else {})
     else:
         result.show()
 

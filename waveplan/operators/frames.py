@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waveplan.functions.conversions import literal
 from waveplan.functions.text import key
 
 
@@ -44,12 +45,16 @@ def count_by_text(rows: DataFrame, texts: Sequence[str], counted: Column, name:
 
 def count_rows(label: str, tables: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
     """Count many tables in one job: a row for each outer key, in column `label`, and a column for each inner."""
-    counts = union_all(
-        rows.agg(F.count("*").alias(name)).withColumn(label, F.lit(value))
+    tagged = [
+        rows.selectExpr(f"{literal(value)} AS {label}", f"{literal(name)} AS counted")
         for value, named in tables.items()
         for name, rows in named.items()
-    )
-    return counts.groupBy(label).agg(*(F.sum(name).alias(name) for name in counts.columns if name != label))
+    ]
+    # These give a row also to a label whose tables are all empty.
+    labels = tagged[0].sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(tables))).alias(label))
+    names = dict.fromkeys(name for named in tables.values() for name in named)
+    counts = (F.count_if(F.col("counted") == name).alias(name) for name in names)
+    return union_all([*tagged, labels]).groupBy(label).agg(*counts)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -15,7 +15,7 @@ from waveplan.operators.frames import count_rows, skew_join
 from waveplan.plans import feeds, overviews
 from waveplan.plans.feeds import Feed
 from waveplan.plans.parallel import run_together
-from waveplan.sources.exports import Source
+from waveplan.sources.exports import Source, available_tables
 from waveplan.sources.loads import load_screened, require_columns, write_rows
 from waveplan.sources.warehouse import Target, Version, Warehouse, open_warehouse
 
@@ -43,6 +43,13 @@ def initialize_database(spark: SparkSession, target: Target, database: str | Non
     return warehouse
 
 
+def with_stored_tables(warehouse: Warehouse, source: Source) -> Source:
+    """The source, but with the warehouse's synced master and edited plan where those have been loaded."""
+    versions = filter(None, map(warehouse.find, (MASTER_TABLE, WAVE_TABLE)))
+    stored = {version.table: warehouse.read(version) for version in versions if version.was_loaded}
+    return available_tables(warehouse.spark, source) | stored
+
+
 def load_feed(warehouse: Warehouse, source: Source, feed: Feed, notes: dict | None = None) -> Version:
     """Read, normalise and validate a feed, and replace its table. Rows that do not fit are quarantined."""
     journal = warehouse.journal(f"{_LOAD_LOG}/{feed.name}")
@@ -110,15 +117,14 @@ def refresh_staging(spark: SparkSession, source: Source, target: Target = None)
     stages = {
         feed.name: {
             "rows_read": feed.read(spark, source),
-            "rows_taken": feed.rows(spark, source),
             "rows_quarantined": warehouse.quarantine(feed.table),
             "rows_loaded": warehouse.read(feed.table),
         }
         for feed in feeds.ALL
     }
-    return count_rows("feed", stages).selectExpr(
-        "feed", "rows_read", "rows_read - rows_taken AS rows_skipped", "rows_quarantined", "rows_loaded"
-    )
+    # A load writes every row that it does not skip to either the table or its quarantine.
+    skipped = "rows_read - rows_quarantined - rows_loaded AS rows_skipped"
+    return count_rows("feed", stages).selectExpr("feed", "rows_read", skipped, "rows_quarantined", "rows_loaded")
 
 
 def stage_directory_users(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:

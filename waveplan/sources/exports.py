@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from waveplan.schemas import SOURCE_TABLES
+from waveplan.sources.files import exists
 
 # A folder that holds each table as `<name>.parquet` (one file or a folder of files), or DataFrames by name.
 Source = str | PathLike | Mapping[str, DataFrame]
@@ -36,10 +37,19 @@ def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFr
     return [read_table(spark, source, name) for name in names]
 
 
+def available_tables(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
+    """All tables that a source has, by name."""
+    if isinstance(source, Mapping):
+        return dict(source)
+    return {name: read_table(spark, source, name) for name in SOURCE_TABLES if exists(spark, f"{source}/{name}.parquet")}
+
+
 def stream_table(
     spark: SparkSession, folder: str | PathLike, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A source table as a stream of the files that are there and that arrive later."""
+    if isinstance(folder, Mapping):
+        raise TypeError("a stream needs a folder in which files can arrive")
     reader = spark.readStream.schema(SOURCE_TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -87,7 +87,7 @@ def load_initial(
 ) -> Version:
     """Give a table its first rows. If it has ever been loaded it is left alone, and nothing is read."""
     version = warehouse.create(table, schema, key)
-    return load_replace(warehouse, table, read()) if version.number == 1 else version
+    return version if version.was_loaded else load_replace(warehouse, table, read())
 
 
 def load_screened(

@@ -46,6 +46,11 @@ class Version:
     quarantine: list[str] = dataclasses.field(default_factory=list)
     notes: dict = dataclasses.field(default_factory=dict)
 
+    @property
+    def was_loaded(self) -> bool:
+        """Whether the table has been loaded since it was created, if only with no rows."""
+        return self.number > 1 or bool(self.folders)
+
 
 _SCHEMA_FIELDS = ("schema", "quarantine_schema")
 
