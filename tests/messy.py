@@ -18,11 +18,17 @@ PEOPLE = 40
 TEXTS = ["", " ", "0", "False", "Sales", "sales ", "SALES", "a|b", "<&>", "Zoë", "x\r\ny", "📦"]
 TOO_WIDE = ["w" * 65, "📦" * 33, "w" * 129, "w" * 257, "w" * 511, "w" * 1025]
 # The second lies in a daylight saving gap, and the third in an overlap, of the tests' time zone.
-TIMES = [datetime(2025, 4, 1), datetime(2025, 3, 9, 2, 30), datetime(2024, 11, 3, 1, 30, 5, 250000), datetime(2025, 6, 1)]
+TIMES = [
+    datetime(2025, 4, 1),
+    datetime(2025, 3, 9, 2, 30),
+    datetime(2024, 11, 3, 1, 30, 5, 250000),
+    datetime(2025, 6, 1),
+]
 SIZES = [0, 500_000, 2_000_000, 67_108_864, 1_078_681_037, 34_568_582_800, 400 * 2**30, 10_000 * 2**30]
 WAVES = [Decimal(text) for text in ("1.00", "2.00", "4.00", "4.00", "4.50", "9.99")]
 TYPES = ["UserMailbox", "UserMailbox", "USERMAILBOX ", "usermailbox", "MailUser", "SecurityGroup "]
 DETAILS = ["UserMailbox", "UserMailbox", "usermailbox ", "SharedMailbox", "RemoteUserMailbox", "REMOTEROOMMAILBOX", ""]
+RIGHTS = ["FullAccess", "FullAccess", "SendOnBehalf", "SendAs", "None"]
 ORGANIZATIONS = ["EMD", "EMD", "EMD", "emd ", "OL", "ol ", "OP", "o" * 37]
 
 
@@ -61,7 +67,8 @@ class Mess(random.Random):
             status = self.maybe(self.spelled(self.choice(["Success", "Disabled"])))
             return {"service_plan": self.maybe({"service_name": name}), "provisioning_status": status}
 
-        return {"account_sku_id": self.maybe(self.spelled(self.choice(["t:e1", "t:e3"]))), "service_status": self.some(plan)}
+        sku = self.maybe(self.spelled(self.choice(["t:e1", "t:e3"])))
+        return {"account_sku_id": sku, "service_status": self.some(plan)}
 
     def row(self, table: str, **given) -> dict:
         """A row with arbitrary values of the right type wherever none is given."""
@@ -149,7 +156,7 @@ class Mess(random.Random):
             "permission_identity": self.randrange(300),
             "parent_permission_identity": self.maybe(self.randrange(330), 0.6),
             "assignment_type": self.spelled(self.choice(["Direct", "Direct", "None", "GroupMembership"])),
-            "permission_type": self.spelled(self.choice(["FullAccess", "FullAccess", "SendOnBehalf", "SendAs", "None"])),
+            "permission_type": self.spelled(self.choice(RIGHTS)),
             "source_exchange_organization": "EMD",
             "trustee_group_object_guid": self.maybe(self.spelled(guid(self.randrange(3))), 0.7),
             "trustee_identity": self.spelled(f"corp\\{self.randrange(6)}"),
@@ -213,7 +220,8 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
     def with_copies(rows: list) -> list:
         return rows + mess.choices(rows, k=len(rows) // 8)
 
-    scan = [mess.csv_line([row[name] for name in schemas.PERMISSIONS.names]) for row in (mess.grant() for _ in range(60))]
+    rescanned = (mess.grant() for _ in range(60))
+    scan = [mess.csv_line([row[name] for name in schemas.PERMISSIONS.names]) for row in rescanned]
     waves = ["1", "4.5", "2.125", "9.994", "9.995", "10", "007", "4,5", "-1", ".5", "1e0"]
     batches = [mess.csv_line([mess.choice(waves), mess.some_guid()]) for _ in range(80)]
     return {

@@ -72,7 +72,8 @@ def test_gigabytes_pass_through_single_precision_and_are_rounded_twice(spark):
 
 
 def test_falsy_values_become_null_but_their_spellings_stay(spark):
-    rows = spark.sql("SELECT '' a, 0 b, 0.0D c, false d, array_remove(array(1), 1) e, '0' f, 'False' g, ' ' h, true i, -1 `j.k`")
+    falsy = "'' a, 0 b, 0.0D c, false d, array_remove(array(1), 1) e"
+    rows = spark.sql(f"SELECT {falsy}, '0' f, 'False' g, ' ' h, true i, -1 `j.k`")
     assert tuples(columns.nullify_falsy(rows)) == [(None, None, None, None, None, "0", "False", " ", True, -1)]
 
 
@@ -97,7 +98,8 @@ def test_attribute_lists_ignore_case_repeats_and_unknown_names(spark):
 
 
 def test_a_directory_can_be_staged_with_its_own_attributes_and_name(spark):
-    directory = frame(spark, "directory_users", [account(GUID, mail="m", ms_exch_mailbox_guid=uuid.UUID(GUID).bytes_le)])
+    row = account(GUID, mail="m", ms_exch_mailbox_guid=uuid.UUID(GUID).bytes_le)
+    directory = frame(spark, "directory_users", [row])
     staged = normalize.normalize_directory_users(directory, "annex", attributes=["MAIL", "pager"])
     assert set(staged.columns) == set(schemas.STAGED_DIRECTORY_USERS.names)
     shown = staged.select("object_guid", "mail", "ms_exch_mailbox_guid", "user_principal_name", "source_organization")
@@ -106,7 +108,12 @@ def test_a_directory_can_be_staged_with_its_own_attributes_and_name(spark):
 
 def test_separate_cloud_listings_are_combined_with_their_licences_flattened(spark):
     plans = [{"service_plan": {"service_name": "MAIL"}, "provisioning_status": "Success"}, None, {}]
-    licenses = [{"account_sku_id": "e1", "service_status": plans}, None, {"account_sku_id": "e3"}, {"service_status": plans[:1]}]
+    licenses = [
+        {"account_sku_id": "e1", "service_status": plans},
+        None,
+        {"account_sku_id": "e3"},
+        {"service_status": plans[:1]},
+    ]
     active = frame(spark, "cloud_users", [{"object_id": GUID, "licenses": licenses}]).drop("soft_deletion_timestamp")
     listed = normalize.union_active_deleted(active, frame(spark, "cloud_users", [{"object_id": GUID}] * 2))
     staged = normalize.normalize_cloud_users(listed, frame(spark, "cloud_domains", [{"domain_name": "a.example"}]))
@@ -117,7 +124,8 @@ def test_separate_cloud_listings_are_combined_with_their_licences_flattened(spar
 
 
 def test_only_cloud_recipients_keep_their_mailbox_guid(spark):
-    rows = frame(spark, "recipients", [recipient(GUID, organization=name, exchange_guid=GUID) for name in ("OL", "sky ")])
+    twins = [recipient(GUID, organization=name, exchange_guid=GUID) for name in ("OL", "sky ")]
+    rows = frame(spark, "recipients", twins)
     staged = normalize.normalize_recipients(rows, cloud_org="SKY")
     assert tuples(staged.select("source_organization", "exchange_guid")) == [("OL", None), ("sky ", GUID)]
 

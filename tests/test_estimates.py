@@ -24,16 +24,16 @@ def assert_heavy_trustees(found: list[tuple], counts: dict) -> None:
 
 
 def test_wave_reach(spark, folder):
-    grants = sql_rows(
-        f"WITH {DELEGATIONS}, {FIRST_WAVES} SELECT wave, trustee FROM delegations JOIN first_waves ON guid = target", folder
-    )
+    planned = "SELECT wave, trustee FROM delegations JOIN first_waves ON guid = target"
+    grants = sql_rows(f"WITH {DELEGATIONS}, {FIRST_WAVES} {planned}", folder)
     found = tuples(approx_wave_reach(spark, folder))
     assert sorted(row[0] for row in found) == sorted({wave for wave, _ in grants})
     for wave, count, trustees, cumulative in found:
         own = [trustee for other, trustee in grants if other == wave]
         assert count == len(own)
         assert trustees == pytest.approx(len(set(own)), rel=0.03, abs=2)
-        assert cumulative == pytest.approx(len({trustee for other, trustee in grants if other <= wave}), rel=0.03, abs=2)
+        so_far = {trustee for other, trustee in grants if other <= wave}
+        assert cumulative == pytest.approx(len(so_far), rel=0.03, abs=2)
 
 
 def test_size_percentiles(spark, folder):

@@ -141,7 +141,7 @@ def test_the_closure_of_a_wave_is_a_breadth_first_search(spark):
     expected, seen, layer = [], set(members), members
     for hops in range(1, len(peers)):
         reached = {node for node in peers if node not in seen and peers[node] & layer}
-        expected += [(node, hops, min(peers[node] & layer), Fraction(9, 2) if node == "g20" else None) for node in reached]
+        expected += [(node, hops, min(peers[node] & layer), {"g20": Fraction(9, 2)}.get(node)) for node in reached]
         seen, layer = seen | reached, reached
     assert_same_rows(wave_closure(spark, source), expected)
     assert wave_closure(spark, source, wave=5).count() == 0
@@ -153,7 +153,7 @@ def test_waves_spread_by_majority_one_hop_at_a_time(spark):
     source = linked_source(spark, peers, [*itertools.starmap(member, waves.items()), member("g0", 9)])
     expected = {node: (None, None, None) for node in peers if node not in waves}
     for step in range(1, len(peers)):
-        votes = {node: sorted(waves[peer] for peer in peers[node] if peer in waves) for node in peers if node not in waves}
+        votes = {node: sorted(map(waves.get, peers[node] & waves.keys())) for node in peers.keys() - waves.keys()}
         taken = {node: max(cast, key=cast.count) for node, cast in votes.items() if cast}
         expected |= {node: (wave, step, votes[node].count(wave)) for node, wave in taken.items()}
         waves |= taken
@@ -193,17 +193,21 @@ def test_rebalancing_evens_out_the_waves_and_splits_fewer_delegations(spark, sam
     for load in (lambda row: 1, lambda row: row.size_bytes):
         totals = np.array([sum(load(row) for row in rows if row.wave == wave) for wave in set(current.values())])
         assert np.abs(totals / totals.mean() - 1).max() < 0.11
-    before, after = (sum(plan[a] != plan[b] for a, b in pairs if a in plan and b in plan) for plan in (current, proposed))
+    planned = [(a, b) for a, b in pairs if a in current and b in current]
+    before, after = (sum(plan[a] != plan[b] for a, b in planned) for plan in (current, proposed))
     assert (2 * before, 2 * after) == (sum(row.split_before for row in rows), sum(row.split_after for row in rows))
     assert after < 0.6 * before
 
 
-@pytest.mark.parametrize("job", [plan_waves_by_cluster, plan_waves_min_crossing, wave_closure, spread_waves_to_unassigned])
+@pytest.mark.parametrize(
+    "job", [plan_waves_by_cluster, plan_waves_min_crossing, wave_closure, spread_waves_to_unassigned]
+)
 def test_an_empty_graph_gives_no_rows(spark, empty, job):
     assert job(spark, empty).count() == 0
 
 
 def test_rebalancing_copes_with_dirty_tables(spark, messy):
     plan = plan_waves_min_crossing(spark, messy)
-    assert_same_rows(plan.select("object_guid", "current_wave"), sql_rows(f"WITH {FIRST_WAVES} FROM first_waves", messy))
+    planned = sql_rows(f"WITH {FIRST_WAVES} FROM first_waves", messy)
+    assert_same_rows(plan.select("object_guid", "current_wave"), planned)
     assert plan.where("wave IS NULL").count() == 0

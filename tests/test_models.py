@@ -17,7 +17,8 @@ from waveplan.sql_fragments import USAGE, k
 def test_failure_risk_ranks_held_out_moves_and_ignores_their_outcomes(spark, sample, warehouse):
     scores = predict_move_failure(spark, sample, warehouse)
     failed, synced = (
-        np.array(tuples(scores.where(f"held_out AND failed = {outcome}").select("failure_risk"))) for outcome in (True, False)
+        np.array(tuples(scores.where(f"held_out AND failed = {outcome}").select("failure_risk")))
+        for outcome in (True, False)
     )
     area = (np.sign(failed - synced.T).mean() + 1) / 2
     assert area > 0.75
@@ -38,7 +39,9 @@ def test_every_dirty_mailbox_gets_its_label_and_a_risk(spark, messy):
     assert_same_rows(scores.drop("failure_risk"), sql_rows(labels, messy))
 
 
-@pytest.mark.parametrize(("statuses", "risk"), [(["None"], 1 / 2), (["Failed", "Failed"], 3 / 4), (["Failed", "Synced"], 1 / 2)])
+@pytest.mark.parametrize(
+    ("statuses", "risk"), [(["None"], 1 / 2), (["Failed", "Failed"], 3 / 4), (["Failed", "Synced"], 1 / 2)]
+)
 def test_without_anything_to_learn_the_risk_is_the_smoothed_rate(spark, statuses, risk):
     mailboxes = [recipient(guid(5 + number), mailbox_move_status=status) for number, status in enumerate(statuses)]
     scores = predict_move_failure(spark, tables(spark, mailboxes=mailboxes, mailbox_stats=[]))
@@ -54,7 +57,8 @@ def test_size_estimates_fit_held_out_mailboxes_and_ignore_their_sizes(spark, sam
 
     resized = F.expr("IF(mailbox_guid < '4', '(1 bytes)', total_item_size)")
     stats = read_table(spark, sample, "mailbox_stats").withColumn("total_item_size", resized)
-    assert_same_rows(estimate_mailbox_size(spark, {"mailbox_stats": stats}).drop("size_bytes"), estimates.drop("size_bytes"))
+    again = estimate_mailbox_size(spark, {"mailbox_stats": stats})
+    assert_same_rows(again.drop("size_bytes"), estimates.drop("size_bytes"))
 
 
 def test_every_dirty_mailbox_gets_a_finite_size(spark, messy):
@@ -90,7 +94,7 @@ def test_a_stranger_is_flagged_but_teams_habits_and_service_accounts_are_not(spa
     grants = [grant(name, f"{team}.{box}") for name, team in people.items() for box in range(3)]
     auditors = [grant(f"0.{number}", f"1.{number}") for number in range(15)]
     service = [grant("11.19", name) for name in people]
-    odd = [grant("5.7", "2.0", permission_type="SendAs"), grant(None, "2.0"), grant("blank", "2.0"), grant("gone", "2.0")]
+    odd = [grant("5.7", "2.0", permission_type="SendAs"), *(grant(name, "2.0") for name in (None, "blank", "gone"))]
     source = tables(spark, master_users=[*users, user("blank")], mailbox_permissions=grants + auditors + service + odd)
     scored = unusual_grants(spark, source).collect()
     assert [(row.trustee_object_guid, row.target_object_guid) for row in scored if row.is_unusual] == [("5.7", "2.0")]

@@ -62,7 +62,10 @@ def test_namesakes_count_once_and_a_peer_in_two_waves_is_listed_twice(spark, esc
     source = tables(
         spark,
         master_users=[user("a"), user("b", user_principal_name="p&l<>"), user("c", user_principal_name="P&L<>")],
-        recipients=[recipient("a", guid="A ", organization="HQ"), recipient("x", organization="sky", primary_smtp_address="A@mail.example")],
+        recipients=[
+            recipient("a", guid="A ", organization="HQ"),
+            recipient("x", organization="sky", primary_smtp_address="A@mail.example"),
+        ],
         wave_members=[member("a", 1), member("b", 2), member("c", 2), member("C", 3), member("c", 1)],
         mailbox_permissions=[grant("b", "a"), grant("c", "A")],
         mailbox_stats=[],
@@ -75,8 +78,13 @@ def test_namesakes_count_once_and_a_peer_in_two_waves_is_listed_twice(spark, esc
 
 
 def test_outsiders_are_listed_per_role_with_the_most_connected_first(spark, office):
-    outsiders = wave_outsiders(spark, office, wave=1).select("object_guid", "connection_type", "connection_count", "wave")
-    assert tuples(outsiders) == [("c", "Trustee", 2, 2), ("c", "Target", 1, 2), ("d", "Target", 1, None), ("d", "Trustee", 1, None)]
+    outsiders = wave_outsiders(spark, office, wave=1)
+    assert tuples(outsiders.select("object_guid", "connection_type", "connection_count", "wave")) == [
+        ("c", "Trustee", 2, 2),
+        ("c", "Target", 1, 2),
+        ("d", "Target", 1, None),
+        ("d", "Trustee", 1, None),
+    ]
 
 
 def test_a_fractional_wave_is_not_rounded_to_a_whole_one(spark, office):
@@ -90,7 +98,8 @@ def test_top_reports_count_eligible_grants_of_users_who_are_not_disabled(spark,
 
 
 def test_ten_grants_make_a_top_target_and_nine_do_not(spark):
-    grants = [grant("t", "nine")] * 9 + [grant("t", "ten")] * 9 + [grant("t", "TEN", target_object_guid="TEN ")] + [grant("requests", "nine")]
+    grants = [grant("t", "nine"), grant("t", "ten")] * 9
+    grants += [grant("t", "TEN", target_object_guid="TEN "), grant("requests", "nine")]
     source = tables(spark, master_users=[user("nine"), user("ten")], mailbox_permissions=grants)
     assert tuples(top_targets(spark, source).select("target_object_guid", "trustee_count")) == [("TEN ", 10)]
     assert top_targets(spark, source, excluded_name="Mover").count() == 2

@@ -45,7 +45,9 @@ def cluster(spark):
 def skewed(cluster) -> DataFrame:
     """A third of the rows have one key, and a few have none."""
     return cluster.range(ROWS, numPartitions=16).selectExpr(
-        "id", "CASE WHEN id % 3 = 0 THEN 'hub' WHEN id % 100 > 0 THEN string(id % 5000) END AS key", "md5(string(id)) AS text"
+        "id",
+        "CASE WHEN id % 3 = 0 THEN 'hub' WHEN id % 100 > 0 THEN string(id % 5000) END AS key",
+        "md5(string(id)) AS text",
     )
 
 

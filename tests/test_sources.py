@@ -64,7 +64,8 @@ def test_malformed_csv_lines_get_a_reason(spark):
 
 def test_only_a_whole_json_object_is_a_record(spark):
     # These corrupted lines are made up for the test.
-    corrupt = ["{'city': 'a'}", '{"city": NaN}', '{"city": 01}', "[{}]", "{}]", "{}}", '{},"z":1', "{},{}", '""', "null"]
+    corrupt = ["{'city': 'a'}", '{"city": NaN}', '{"city": 01}']
+    corrupt += ["[{}]", "{}]", "{}}", '{},"z":1', "{},{}", '""', "null"]
     valid = ["{}", ' {"unread": 1, "record": 2} ', '{"proxy_addresses": {"a": 1}, "city": "x"}']
     parsed = parse_json_lines(frame(spark, "extract_lines", lines("users", corrupt + valid)), schemas.USER_RECORD)
     assert dict(tuples(parsed.select("line_text", "is_corrupt"))) == {text: text in corrupt for text in corrupt + valid}
@@ -153,7 +154,8 @@ def test_intermediate_results_go_to_the_shared_folder_and_replace_each_other(spa
     first = scratch.Stored(spark.range(5), total=F.sum("id"))
     second = scratch.Stored(first.rows.where("id > 2"), replaces=first)
     assert first.metrics == {"total": 10}
-    assert first.folder.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert first.folder.startswith(shared)
     assert not exists(spark, first.folder)
     assert_same_rows(second.rows, [(3,), (4,)])
 
@@ -170,7 +172,8 @@ def test_borrowed_settings_are_given_back_and_never_override_the_session(spark):
 def test_a_database_table_is_emptied_but_keeps_its_key(spark):
     url = embedded_database_url(spark)
     changed = datetime(2025, 3, 9, 2, 30, 0, 123456)
-    users = [user("a", id=1, enabled=False, notes="📦\r\n " * 20_000, when_changed=changed), user("b", id=9, enabled=None)]
+    notes = "📦\r\n " * 20_000
+    users = [user("a", id=1, enabled=False, notes=notes, when_changed=changed), user("b", id=9, enabled=None)]
     load_relational_table(spark, tables(spark, master_users=[user("gone")]), url, "people")
     source = tables(spark, master_users=users)
     stored = load_relational_table(spark, source, url, "people")

@@ -1,6 +1,7 @@
 """Staging loads: quarantine, replacement, logging and restarts."""
 
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 
@@ -36,13 +37,13 @@ def test_wide_values_are_quarantined_with_their_reasons_and_a_second_run_changes
     for _ in range(2):
         assert tuples(staging.stage_directory_users(spark, source, warehouse).select("object_guid")) == [("a",)]
         quarantine = warehouse.quarantine(feeds.DIRECTORY_USERS.table)
-        assert tuples(quarantine.select("object_guid", "city", "reason")) == [("b", "c" * 129, "company: width; city: width")]
+        assert tuples(quarantine.select("city", "reason")) == [(wide["city"], "company: width; city: width")]
 
 
 def test_mailbox_widths(spark, warehouse):
     widths = {"organization": 36, "mail_alias": 64, "department": 64, "object_name": 255, "sam_account_name": 256}
     widths |= {"mail_tip": 1024}
-    rows = [recipient(guid(extra), **{name: "x" * (width + extra)}) for name, width in widths.items() for extra in (0, 1)]
+    rows = [recipient(guid(extra), **{name: "x" * (widths[name] + extra)}) for name in widths for extra in (0, 1)]
     rows.append(recipient(guid(0), legacy_exchange_dn="x" * 5000, languages=["x" * 5000]))
     staged = staging.stage_mailboxes(spark, tables(spark, mailboxes=rows), warehouse)
     assert tuples(staged.select("guid")) == [(guid(0),)] * 7
@@ -51,7 +52,7 @@ def test_mailbox_widths(spark, warehouse):
 def test_bad_lines_are_quarantined_with_their_origin(spark, warehouse):
     # These corrupted lines are made up for the test.
     source = tables(spark, extract_lines=lines("batches", ["wave,object_guid", "2.125,a", "", "10,b", "1,", '1,"c']))
-    assert [(str(wave), name) for wave, name in tuples(staging.load_batch_csv(spark, source, warehouse))] == [("2.13", "a")]
+    assert tuples(staging.load_batch_csv(spark, source, warehouse)) == [(Decimal("2.13"), "a")]
     assert_same_rows(
         warehouse.quarantine("batches").select("file_name", "line_no", "line_text", "reason"),
         [
@@ -71,7 +72,8 @@ def test_corrupt_json_lines_keep_their_text(spark, warehouse):
 def test_loading_one_organization_keeps_the_others(spark, warehouse):
     first = [recipient(guid(1)), recipient(guid(2), organization="OL")]
     staging.stage_recipients(spark, tables(spark, recipients=first), warehouse)
-    staged = staging.stage_recipients(spark, tables(spark, recipients=[recipient(guid(3), organization="ol ")]), warehouse)
+    second = [recipient(guid(3), organization="ol ")]
+    staged = staging.stage_recipients(spark, tables(spark, recipients=second), warehouse)
     assert_same_rows(staged.select("guid", "source_organization"), [(guid(1), "EMD"), (guid(3), "ol ")])
 
 
@@ -86,7 +88,8 @@ def test_a_table_with_other_columns_is_not_touched_and_the_failure_is_logged(spa
 
 
 def test_a_restart_skips_finished_feeds_but_the_next_refresh_loads_all(spark, warehouse, tmp_path):
-    source = write_tables(tmp_path / "source", directory_users=[account("a")], extract_lines=lines("batches", ["", "1,a"]))
+    batches = lines("batches", ["wave,object_guid", "1,a"])
+    source = write_tables(tmp_path / "source", directory_users=[account("a")], extract_lines=batches)
     chosen = (feeds.DIRECTORY_USERS, feeds.BATCHES)
 
     def attempts() -> dict:

@@ -66,8 +66,9 @@ def interrupted_runs(spark, tmp_path_factory):
         for number in (0, 1):
             pq.write_table(parts[number], inbox / f"{number}.parquet")
         for batch, after_publishing in ((0, True), (1, False)):
+            crashing = CrashingWarehouse(spark, location, table, batch, after_publishing)
             with pytest.raises(StreamingQueryException, match="crashed on purpose"):
-                job(spark, str(folder), CrashingWarehouse(spark, location, table, batch, after_publishing), files_per_batch=1)
+                job(spark, str(folder), crashing, files_per_batch=1)
         pq.write_table(parts[2], inbox / "2.parquet")
         return job(spark, str(folder), location, files_per_batch=1), folder
 

@@ -79,7 +79,9 @@ def test_ids_are_gapless_kept_by_survivors_and_never_reused(spark, snapshots):
         assert stored_ids(warehouse) == expected
 
 
-@pytest.mark.parametrize(("names", "counts"), [([], (0, 0, 0)), (["b", None], (2, 1, 0)), (["b", "B ", "b"], (3, 0, 2))])
+@pytest.mark.parametrize(
+    ("names", "counts"), [([], (0, 0, 0)), (["b", None], (2, 1, 0)), (["b", "B ", "b"], (3, 0, 2))]
+)
 def test_a_broken_snapshot_is_refused_as_a_whole(spark, warehouse, names, counts):
     before = with_master(warehouse, a=1).current(MASTER_TABLE)
     with pytest.raises(user_sync.SnapshotRefused) as refusal:

@@ -39,7 +39,8 @@ def stale_grants(spark: SparkSession, source: Source) -> DataFrame:
         key("target_object_guid").alias("target"),
         key("permission_type").alias("permission_type"),
     ).where("permission_type <> 'none'")
-    known = directory.groupBy(key("object_guid").alias("trustee")).agg(F.expr("bool_or(enabled <=> false) AS is_disabled"))
+    is_disabled = F.expr("bool_or(enabled <=> false) AS is_disabled")
+    known = directory.groupBy(key("object_guid").alias("trustee")).agg(is_disabled)
     reason = F.expr(
         """CASE WHEN NOT is_resolved THEN 'unresolved'
                 WHEN is_disabled IS NULL THEN 'deleted'
@@ -55,7 +56,9 @@ def stale_grants(spark: SparkSession, source: Source) -> DataFrame:
 
 def send_on_behalf_reconciliation(spark: SparkSession, source: Source, organization: str = ONPREM_ORG) -> DataFrame:
     """Delegates that only the mailbox's settings name, or that only the permission scan found."""
-    mailboxes, directory, permissions = read_tables(spark, source, "mailboxes", "directory_users", "mailbox_permissions")
+    mailboxes, directory, permissions = read_tables(
+        spark, source, "mailboxes", "directory_users", "mailbox_permissions"
+    )
     settings = in_organization(mailboxes, organization).select(key("guid").alias("target"), "grant_send_on_behalf_to")
     named = settings.select("target", F.explode("grant_send_on_behalf_to").alias("name"))
     objects = directory.select(key("canonical_name").alias("name"), key("object_guid").alias("trustee"))

@@ -72,9 +72,9 @@ def quarantine_preview(spark: SparkSession, source: Source) -> DataFrame:
         for feed in feeds.ALL
     )
     breaches = reasons.toDF(REASON, "feed", "rows").selectExpr("*", f"explode(split({REASON}, '; ')) AS breach")
-    return breaches.groupBy(
-        "feed", F.substring_index("breach", ": ", 1).alias("column_name"), F.substring_index("breach", ": ", -1).alias("rule")
-    ).agg(F.sum("rows").alias("row_count"))
+    parts = F.split("breach", ": ")
+    rules = breaches.groupBy("feed", parts[0].alias("column_name"), parts[1].alias("rule"))
+    return rules.agg(F.sum("rows").alias("row_count"))
 
 
 def batch_plan_differences(spark: SparkSession, source: Source) -> DataFrame:
@@ -88,6 +88,8 @@ def batch_plan_differences(spark: SparkSession, source: Source) -> DataFrame:
             "guid AS object_guid",
             "current_wave",
             "proposed_wave",
-            "CASE WHEN current_wave IS NULL THEN 'added' WHEN proposed_wave IS NULL THEN 'dropped' ELSE 'moved' END change",
+            """CASE WHEN current_wave IS NULL THEN 'added'
+                    WHEN proposed_wave IS NULL THEN 'dropped'
+                    ELSE 'moved' END AS change""",
         )
     )

@@ -71,7 +71,8 @@ WHERE row_count > 1 OR unknown_user OR nothing_to_move
 """
 
 BATCH_PLAN_DIFFERENCES = f"""
-WITH {FIRST_WAVES}, proposed AS (SELECT {k("object_guid")} AS guid, min(wave) AS wave FROM ({LOADED_BATCHES}) GROUP BY 1)
+WITH {FIRST_WAVES},
+proposed AS (SELECT {k("object_guid")} AS guid, min(wave) AS wave FROM ({LOADED_BATCHES}) GROUP BY 1)
 SELECT guid AS object_guid, c.wave AS current_wave, p.wave AS proposed_wave,
        CASE WHEN c.wave <> p.wave THEN 'moved' WHEN p.wave IS NULL THEN 'dropped' ELSE 'added' END AS change
 FROM first_waves c FULL JOIN proposed p USING (guid) WHERE c.wave IS DISTINCT FROM p.wave
@@ -118,8 +119,9 @@ WITH {USERS}, {FIRST_WAVES}, {_ACTIVE}, accounts AS (
 ), held AS (SELECT principal, unnest(licenses) AS license FROM accounts),
 plans AS (SELECT principal, unnest(license.service_status) AS p FROM held)
 SELECT object_guid, wave,
-       CASE WHEN principal IN (SELECT principal FROM plans WHERE starts_with(lower(p.service_plan.service_name), 'mail_')
-                                                             AND {k("p.provisioning_status")} = 'success') THEN 'ready'
+       CASE WHEN principal IN (SELECT principal FROM plans
+                               WHERE starts_with(lower(p.service_plan.service_name), 'mail_')
+                                 AND {k("p.provisioning_status")} = 'success') THEN 'ready'
             WHEN principal IN (SELECT principal FROM held WHERE license IS NOT NULL) THEN 'no_mail_plan'
             WHEN principal IN (SELECT principal FROM accounts) THEN 'unlicensed'
             ELSE 'no_account' END AS readiness
@@ -157,7 +159,8 @@ ELIGIBILITY_FUNNEL = f"""
 WITH texts AS (
     SELECT lower(target_distinguished_name || ' ' || trustee_distinguished_name) AS both_names,
            {k("permission_type")} AS access, {k("assignment_type")} AS assigned, {k("trustee_recipient_type")} AS kind,
-           '<' || {k("target_recipient_type_details")} || '><' || {k("trustee_recipient_type_details")} || '>' AS details,
+           '<' || {k("target_recipient_type_details")} || '><'
+               || {k("trustee_recipient_type_details")} || '>' AS details,
            {k("target_object_guid")} AS target
     FROM mailbox_permissions
 ), judged AS (
@@ -211,7 +214,8 @@ UNION ALL SELECT *, 'scan' FROM (FROM scanned EXCEPT FROM listed)
 
 UNSCANNED_GROUP_ACCESS = f"""
 WITH {DELEGATIONS}
-SELECT DISTINCT ON (member_guid, target) member_guid AS trustee_object_guid, target AS target_object_guid, group_guid, depth
+SELECT DISTINCT ON (member_guid, target)
+       member_guid AS trustee_object_guid, target AS target_object_guid, group_guid, depth
 FROM ({NESTED_GROUP_MEMBERS}) JOIN (SELECT trustee, target FROM delegations) g ON trustee = group_guid
 WHERE is_account AND member_guid <> target
   AND NOT EXISTS (FROM delegations d WHERE d.trustee = member_guid AND d.target = g.target)

@@ -21,6 +21,8 @@ class _KeyValues(argparse.Action):
 # How to parse the parameters whose default, None, does not show their type.
 _UNTYPED_OPTIONS = {
     "guids": {"nargs": "+"},
+    "attributes": {"nargs": "+"},
+    "assignments": {"nargs": "+", "action": _KeyValues, "metavar": "GUID=WAVE"},
     "files_per_batch": {"type": int},
     "options": {"nargs": "+", "action": _KeyValues, "metavar": "KEY=VALUE"},
 }

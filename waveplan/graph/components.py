@@ -37,7 +37,7 @@ def _choose_leaders(edges: DataFrame, level: int) -> DataFrame:
     """For each node, the one with the lowest hash within a few links. Smaller levels can afford to look further."""
 
     def lowest(candidates: DataFrame, *columns: str) -> DataFrame:
-        tickets = (F.struct(F.xxhash64(F.lit(level), name).alias("draw"), F.col(name).alias("node")) for name in columns)
+        tickets = (F.expr(f"struct(xxhash64({level}, {name}) AS draw, {name} AS node)") for name in columns)
         return candidates.groupBy("guid").agg(F.min(F.least(*tickets))["node"].alias("leader"))
 
     leaders = lowest(edges, "guid", "peer")

@@ -23,7 +23,7 @@ def delegation_clusters(spark: SparkSession, source: Source) -> DataFrame:
 def delegation_communities(spark: SparkSession, source: Source, iterations: int = 10) -> DataFrame:
     """Close-knit communities inside the clusters, and how many links each mailbox has to other ones."""
     links = materialize(mailbox_links(read_table(spark, source, "mailbox_permissions")))
-    labels = propagate_labels(links, iterations)
+    labels = materialize(propagate_labels(links, iterations))
     neighbours = resolve_endpoint(links, labels, "peer").groupBy("guid", "peer_label").agg(F.count("*").alias("links"))
     return (
         neighbours.join(with_group_size(labels, "label", "community_size"), "guid")

@@ -71,11 +71,16 @@ def plan_waves_min_crossing(
         waves=F.sort_array(F.collect_set("current_wave")),
     )
     pairs = materialize(resolve_both_ends(delegation_pairs(permissions), people.rows.select("guid"), "left_semi"))
-    placed = _rebalance(people, pairs, tolerance) if people.metrics["heads"] else people.rows.selectExpr("*", "current_wave wave")
+    if people.metrics["heads"]:
+        placed = _rebalance(people, pairs, tolerance)
+    else:
+        placed = people.rows.withColumn("wave", F.col("current_wave"))
 
     ends = resolve_both_ends(pairs, placed.select("guid", "current_wave", "wave"))
     splits = union_directions(
-        ends, "trustee_current_wave <> target_current_wave AS split_before", "trustee_wave <> target_wave AS split_after"
+        ends,
+        "trustee_current_wave <> target_current_wave AS split_before",
+        "trustee_wave <> target_wave AS split_after",
     )
     counts = splits.groupBy("guid").agg(*(F.count_if(name).alias(name) for name in ("split_before", "split_after")))
     proposal = placed.join(counts, "guid", "left").fillna(0, ["split_before", "split_after"])
@@ -85,7 +90,8 @@ def plan_waves_min_crossing(
 
 def _sized_plan(plan: DataFrame, users: DataFrame, stats: DataFrame) -> DataFrame:
     owners = keyed_users(users, key("ms_exch_mailbox_guid").alias("mailbox_guid"))
-    sizes = skew_join(owners, mailbox_usage(stats), "mailbox_guid").groupBy("guid").agg(F.max("size_bytes").alias("size"))
+    mailboxes = skew_join(owners, mailbox_usage(stats), "mailbox_guid")
+    sizes = mailboxes.groupBy("guid").agg(F.max("size_bytes").alias("size"))
     sized = first_waves(plan).join(sizes, "guid", "left")
     return sized.selectExpr("guid", "wave AS current_wave", "coalesce(size, 0) AS size_bytes")
 
@@ -127,8 +133,8 @@ def _bundle(people: Stored, pairs: DataFrame, block_count: int) -> DataFrame:
     )
     tallies = members.groupBy("label", "current_wave").agg(F.count("*").alias("votes"))
     homes = tallies.groupBy("label").agg(F.expr("min(struct(-votes, current_wave)).current_wave AS home"))
-    line = number_rows(skew_join(members, homes, "label"), "rank", ["home", "label", "guid"], sums={"ahead": F.col("load")})
-    line = materialize(line)
+    housed = skew_join(members, homes, "label")
+    line = materialize(number_rows(housed, "rank", ["home", "label", "guid"], sums={"ahead": F.col("load")}))
 
     spans = line.groupBy("label").agg(F.min("ahead").alias("start"), F.sum("load").alias("span"))
     is_small = F.col("span").cast("double") * 2 * len(people.metrics["waves"]) < float(total)

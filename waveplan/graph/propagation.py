@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waveplan.operators.frames import skew_join
+from waveplan.operators.grants import resolve_endpoint
 from waveplan.sources.scratch import Stored, materialize
 
 # A sender with more edges than this is a hub, and its edges are spread over several partitions.
@@ -17,12 +18,12 @@ _MAX_HUBS = 100_000
 # The state is stored after this many iterations, which is the most that a lost executor can cost.
 _ITERATIONS_PER_STEP = 5
 
-# PageRank's extra node. Keys never end in a space, so no GUID has this name.
-_POOL = " "
+# The number of PageRank's extra node.
+_POOL = -1
 
 
 def iterate(edges: DataFrame, state: DataFrame, gather: Callable[[DataFrame], DataFrame], iterations: int) -> DataFrame:
-    """Repeatedly join each `guid`'s state to the edges of which it is the `sender`, and `gather` the next state.
+    """Repeatedly join each `node`'s state to the edges of which it is the `sender`, and `gather` the next state.
 
     The edges are partitioned, sorted and cached once, so an iteration shuffles only what `gather` has
     pre-aggregated. A hub's edges are salted by `receiver`, and each of its shards gets a copy of its state.
@@ -40,12 +41,13 @@ def iterate(edges: DataFrame, state: DataFrame, gather: Callable[[DataFrame], Da
         known = rows.join(F.broadcast(hubs.rows), "sender", "left").fillna(1, ["shards"])
         return known.withColumn("shard", F.expr(shard)).drop("shards")
 
-    cached = salted(stored.rows, "pmod(hash(receiver), shards)").repartition(*keys).sortWithinPartitions(*keys).persist()
+    sharded = salted(stored.rows, "pmod(hash(receiver), shards)")
+    cached = sharded.repartition(*keys).sortWithinPartitions(*keys).persist()
     try:
         cached.count()
         step = None
         for remaining in reversed(range(iterations)):
-            senders = salted(state.withColumnRenamed("guid", "sender"), "explode(sequence(0, shards - 1))")
+            senders = salted(state.withColumnRenamed("node", "sender"), "explode(sequence(0, shards - 1))")
             state = gather(cached.join(senders.hint("merge"), keys))
             if remaining % _ITERATIONS_PER_STEP == 0:
                 step = Stored(state, replaces=step)
@@ -66,29 +68,31 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     edges = materialize(edges)
     ends = edges.selectExpr("stack(2, sender, 1, receiver, 0) AS (guid, sends)")
     degrees = ends.groupBy("guid").agg(F.expr("sum(1 - sends) AS in_degree"), F.sum("sends").alias("out_degree"))
-    stored = Stored(degrees, count=F.count("*"), dead_ends=F.expr("count_if(out_degree = 0)"))
+    stored = Stored(_numbered(degrees), count=F.count("*"), dead_ends=F.expr("count_if(out_degree = 0)"))
     nodes, count = stored.rows, max(stored.metrics["count"], 1)
 
-    along_edges = skew_join(edges, nodes.withColumnRenamed("guid", "sender"), "sender")
-    flows = along_edges.select("sender", "receiver", (damping / F.col("out_degree")).alias("weight")).union(
-        nodes.select(F.lit(_POOL), "guid", F.lit(1.0))
-    )
-    stranded = F.when(F.col("out_degree") == 0, F.col("weight") * damping / count).otherwise(0.0)
-    to_pool = (
-        skew_join(flows, nodes.withColumnRenamed("guid", "receiver"), "receiver")
-        .groupBy("sender")
-        .agg(F.lit(_POOL).alias("receiver"), F.sum(stranded).alias("weight"))
+    flows = (
+        resolve_endpoint(resolve_endpoint(edges, nodes, "sender"), nodes, "receiver")
+        .selectExpr("sender_node", "receiver_node", f"{damping}D / sender_out_degree", "receiver_out_degree = 0")
+        .union(nodes.selectExpr(str(_POOL), "node", "1D", "out_degree = 0"))
+        .toDF("sender", "receiver", "weight", "is_dead_end")
     )
+    # The pool keeps an edge to itself even if there are no dead ends, so that it stays in the state.
+    with_pool = flows.selectExpr(
+        "sender",
+        f"stack(2, receiver, weight, {_POOL}L, IF(is_dead_end, weight * {damping / count}D, 0D)) AS (receiver, weight)",
+    ).where(f"weight > 0 OR sender = {_POOL}")
     teleport = (1 - damping) / count
 
     def gather(sent: DataFrame) -> DataFrame:
-        received = sent.groupBy(F.col("receiver").alias("guid")).agg(F.expr("sum(weight * score) AS score"))
-        return received.selectExpr("guid", f"score + IF(guid = '{_POOL}', {teleport}D, 0) AS score")
+        received = sent.groupBy(F.col("receiver").alias("node")).agg(F.expr("sum(weight * score) AS score"))
+        return received.selectExpr("node", f"score + IF(node = {_POOL}, {teleport}D, 0) AS score")
 
     first_share = teleport + damping * stored.metrics["dead_ends"] / count**2
-    pool = edges.sparkSession.range(1).select(F.lit(_POOL), F.lit(first_share))
-    start = nodes.select("guid", F.lit(1 / count).alias("score")).union(pool)
-    return nodes.join(iterate(flows.union(to_pool), start, gather, iterations), "guid")
+    pool = edges.sparkSession.range(1, numPartitions=1).select(F.lit(_POOL), F.lit(first_share))
+    start = nodes.select("node", F.lit(1 / count).alias("score")).union(pool)
+    weights = with_pool.groupBy("sender", "receiver").agg(F.sum("weight").alias("weight"))
+    return nodes.join(iterate(weights, start, gather, iterations), "node").drop("node")
 
 
 def propagate_labels(links: DataFrame, iterations: int = 10) -> DataFrame:
@@ -99,8 +103,16 @@ def propagate_labels(links: DataFrame, iterations: int = 10) -> DataFrame:
     """
 
     def gather(sent: DataFrame) -> DataFrame:
-        votes = sent.groupBy(F.col("receiver").alias("guid"), "label").count()
-        return votes.groupBy("guid").agg(F.expr("min(struct(-count, label)).label AS label"))
+        votes = sent.groupBy(F.col("receiver").alias("node"), "choice").count()
+        return votes.groupBy("node").agg(F.expr("min(struct(-count, choice)).choice AS choice"))
+
+    nodes = materialize(_numbered(links.select("guid").distinct()))
+    start = nodes.selectExpr("node", "node AS choice")
+    edges = resolve_endpoint(skew_join(links, nodes, "guid"), nodes, "peer").select("node", "peer_node")
+    chosen = iterate(edges.union(start).toDF("sender", "receiver"), start, gather, iterations)
+    return skew_join(nodes.join(chosen, "node"), nodes.toDF("label", "choice"), "choice").select("guid", "label")
+
 
-    start = links.selectExpr("guid", "guid AS label").distinct()
-    return iterate(links.union(start).toDF("sender", "receiver"), start, gather, iterations)
+def _numbered(nodes: DataFrame) -> DataFrame:
+    """Add a `node` number that sorts like the GUID and is a fifth of its size. It is stable once it is stored."""
+    return nodes.orderBy("guid").withColumn("node", F.monotonically_increasing_id())

@@ -39,14 +39,15 @@ def predict_move_failure(
         )
         .withColumn("held_out", is_held_out("guid"))
     )
+    is_example = F.expr("failed IS NOT NULL AND NOT held_out")
     examples = Stored(
         described,
-        base_rate=F.expr("(count_if(failed AND NOT held_out) + 1) / (count_if(failed IS NOT NULL AND NOT held_out) + 2)"),
+        base_rate=(F.count_if(is_example & F.col("failed")) + 1) / (F.count_if(is_example) + 2),
         failed=F.expr("count_if(held_out AND failed)"),
         synced=F.expr("count_if(held_out AND NOT failed)"),
     )
 
-    training = examples.rows.where("failed IS NOT NULL AND NOT held_out").withColumn("label", indicator(F.col("failed")))
+    training = examples.rows.where(is_example).withColumn("label", indicator(F.col("failed")))
     log_odds = fit_linear(training, list(features), GeneralizedLinearRegression(family="binomial", regParam=1e-3))
     risk = F.lit(examples.metrics["base_rate"]) if log_odds is None else 1 / (1 + F.exp(-log_odds))
     scores = examples.rows.select("guid", "failed", "held_out", risk.alias("failure_risk"))

@@ -42,14 +42,15 @@ def unusual_grants(
     people = keyed_users(users, *(key_or_null(trait).alias(trait) for trait in TRAITS))
     pairs = materialize(resolve_both_ends(pairs, people))
 
-    values = ", ".join(f"'{trait}', trustee_{trait}, coalesce(target_{trait}, '')" for trait in TRAITS)
-    sightings = pairs.selectExpr("*", f"stack({len(TRAITS)}, {values}) AS (trait, value, owner_value)")
-    chances = _chances(sightings.where("value IS NOT NULL"))
-    scored = (
-        skew_join(sightings, chances, ["target", "trait", "value"], "left")
-        .groupBy("trustee", "target", "trustee_department", "target_department", "grant_count")
-        .agg(F.zeroifnull(F.avg(-F.log2("chance"))).alias("surprise"))
+    # Trustees with the same traits are equally surprising on a mailbox, so each such profile is scored once.
+    pairs = pairs.withColumn("profile", F.struct(*(f"trustee_{trait}" for trait in TRAITS)))
+    profiles = _by_trait(pairs.groupBy("target", "profile", *(f"target_{trait}" for trait in TRAITS)).count())
+    surprises = (
+        skew_join(profiles, _chances(profiles, _by_trait(pairs)), ["target", "trait", "value"])
+        .groupBy("target", "profile")
+        .agg(F.avg(-F.log2("chance")).alias("surprise"))
     )
+    scored = skew_join(pairs, surprises, ["target", "profile"], "left").fillna(0, ["surprise"])
     breadth = pairs.groupBy("trustee").agg(
         (F.count_distinct("target_department") >= service_departments).alias("is_service_account")
     )
@@ -65,10 +66,16 @@ def unusual_grants(
     )
 
 
-def _chances(sightings: DataFrame) -> DataFrame:
+def _by_trait(rows: DataFrame) -> DataFrame:
+    """A row for each known `trait` of the trustee, with their `value` and the mailbox's `owner_value`."""
+    values = ", ".join(f"'{trait}', profile.trustee_{trait}, coalesce(target_{trait}, '')" for trait in TRAITS)
+    return rows.selectExpr("*", f"stack({len(TRAITS)}, {values}) AS (trait, value, owner_value)").dropna(subset="value")
+
+
+def _chances(profiles: DataFrame, pairs: DataFrame) -> DataFrame:
     """The `chance` of each `value` seen among a `target`'s trustees, leaving out the trustee in question."""
-    on_mailbox = _tally(sightings, ["target", "trait", "owner_value"], "alike_here", "others_here")
-    trustees = sightings.select("trait", "owner_value", "value", "trustee").distinct()
+    on_mailbox = _tally(profiles, ["target", "trait", "owner_value"], "alike_here", "others_here")
+    trustees = pairs.select("trait", "owner_value", "value", "trustee").distinct().withColumn("count", F.lit(1))
     in_general = _tally(trustees, ["trait", "owner_value"], "alike", "others")
     habit = (F.col("alike") + UNSEEN) / (F.col("others") + 1)
     chance = (F.col("alike_here") + HABIT_WEIGHT * habit) / (F.col("others_here") + HABIT_WEIGHT)
@@ -77,7 +84,7 @@ def _chances(sightings: DataFrame) -> DataFrame:
 
 
 def _tally(rows: DataFrame, group: list[str], alike: str, others: str) -> DataFrame:
-    """Per group and `value`: for one of its rows, the other rows with that value and all other rows."""
-    counts = rows.groupBy(*group, "value").agg((F.count("*") - 1).alias(alike))
+    """Per group and `value`: for one of its trustees, the `count` of others with that value and of all others."""
+    counts = rows.groupBy(*group, "value").agg((F.sum("count") - 1).alias(alike))
     totals = counts.groupBy(*group).agg((F.sum(F.col(alike) + 1) - 1).alias(others))
     return skew_join(counts, totals, group)

@@ -87,10 +87,9 @@ def peer_lists(peers: DataFrame, escape: bool = True) -> DataFrame:
 
 def join_peer_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:
     """Attach `peer_counts` or `peer_lists` by user and wave, the null wave included. No peers count as 0."""
-    own_wave = F.coalesce(F.col("wave").cast("string"), F.lit(""))
-    joined = skew_join(
-        rows.withColumn("_wave", own_wave), summary.withColumn("_wave", own_wave).drop("wave"), ["guid", "_wave"], "left"
-    )
+    own_wave = F.coalesce(F.col("wave").cast("string"), F.lit("")).alias("_wave")
+    keyed_summary = summary.select("*", own_wave).drop("wave")
+    joined = skew_join(rows.select("*", own_wave), keyed_summary, ["guid", "_wave"], "left")
     return joined.drop("_wave").fillna(0, ["trustee_count", "target_count"])
 
 

@@ -41,16 +41,16 @@ def refresh_staging_restart(spark: SparkSession, source: Source) -> DataFrame:
     with suppress(Stopped):
         run_staging(StoppingWarehouse(spark, location, feeds.MAILBOXES.table, "run_no"), source, in_parallel=False)
     warehouse = Warehouse(spark, location)
-    after_stop = {feed.name: warehouse.read(feed.table) for feed in feeds.ALL}
+    seen = {feed.name: {"rows_after_stop": warehouse.read(feed.table)} for feed in feeds.ALL}
 
     run_staging(warehouse, source)
-    final = {feed.name: warehouse.current(feed.table) for feed in feeds.ALL}
-    counts = count_rows(
-        "feed",
-        {name: {"rows_after_stop": after_stop[name], "rows_after_restart": warehouse.read(final[name])} for name in final},
-    )
-    runs = F.create_map(*(F.lit(value) for name, version in final.items() for value in (name, version.notes["run_no"])))
-    return counts.select("feed", runs[F.col("feed")].alias("loaded_in_run"), "rows_after_stop", "rows_after_restart")
+    runs = []
+    for feed in feeds.ALL:
+        version = warehouse.current(feed.table)
+        seen[feed.name]["rows_after_restart"] = warehouse.read(version)
+        runs.append(F.when(F.col("feed") == feed.name, version.notes["run_no"]))
+    loaded_in_run = F.coalesce(*runs).alias("loaded_in_run")
+    return count_rows("feed", seen).select("feed", loaded_in_run, "rows_after_stop", "rows_after_restart")
 
 
 def sync_users_restart(spark: SparkSession, source: Source) -> DataFrame:

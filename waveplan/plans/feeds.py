@@ -1,7 +1,7 @@
 """The seven feeds of a staging run: where each comes from, how it is normalised and where it goes."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +30,10 @@ class Feed:
     evidence: tuple[str, ...] = ()
     by_organization: bool = False
 
+    def configured(self, **options) -> "Feed":
+        """The same feed with options for its normaliser."""
+        return replace(self, normalize=partial(self.normalize, **options))
+
     def read(self, spark: SparkSession, source: Source) -> DataFrame:
         """The feed as delivered: the export of its name, or else its lines among the extracts."""
         if self.name in schemas.SOURCE_TABLES:

@@ -161,8 +161,9 @@ _LOGGED = ("user_principal_name", "department", "city", "enabled", "when_changed
 USER_CHANGES = f"""
 WITH {_SNAPSHOT}
 SELECT guid AS object_guid,
-       CASE WHEN m.id IS NULL THEN 'INSERT' WHEN is_valid THEN 'UPDATE' ELSE 'DELETE' END AS merge_action, m.id AS old_id,
-       {select_list({f"old_{name}": f"m.{name}" for name in _LOGGED} | {f"new_{name}": f"o.{name}" for name in _LOGGED})}
+       CASE WHEN m.id IS NULL THEN 'INSERT' WHEN is_valid THEN 'UPDATE' ELSE 'DELETE' END AS merge_action,
+       {select_list({f"old_{name}": f"m.{name}" for name in ("id", *_LOGGED)})},
+       {select_list({f"new_{name}": f"o.{name}" for name in _LOGGED})}
 FROM offered o FULL JOIN known m USING (guid) WHERE is_valid IS NOT FALSE
 """
 
@@ -276,4 +277,6 @@ SELECT object_guid, mail, department, enabled, NULL::VARCHAR AS pager, when_chan
 FROM directory_users WHERE {IS_ACCOUNT}
 """
 
-RELATIONAL_USERS = "SELECT object_guid, id, user_principal_name, display_name, enabled, when_changed, notes FROM master_users"
+RELATIONAL_USERS = """
+SELECT object_guid, id, user_principal_name, display_name, enabled, when_changed, notes FROM master_users
+"""

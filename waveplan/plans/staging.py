@@ -12,6 +12,8 @@ from waveplan import schemas
 from waveplan.functions.text import key
 from waveplan.operators.constraints import screen
 from waveplan.operators.frames import count_rows, skew_join
+from waveplan.operators.mailboxes import CLOUD_ORG, ONPREM_ORG
+from waveplan.operators.normalize import DIRECTORY_ORG
 from waveplan.plans import feeds, overviews
 from waveplan.plans.feeds import Feed
 from waveplan.plans.parallel import run_together
@@ -127,9 +129,19 @@ def refresh_staging(spark: SparkSession, source: Source, target: Target = None)
     return count_rows("feed", stages).selectExpr("feed", "rows_read", skipped, "rows_quarantined", "rows_loaded")
 
 
-def stage_directory_users(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """Stage the directory's accounts with text GUIDs, flat lists and their expected cloud anchor."""
-    return _stage(spark, source, target, feeds.DIRECTORY_USERS).selectExpr(*overviews.DIRECTORY_USERS)
+def stage_directory_users(
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    organization: str = DIRECTORY_ORG,
+    attributes: Sequence[str] | None = None,
+) -> DataFrame:
+    """Stage the directory's accounts with text GUIDs, flat lists and their expected cloud anchor.
+
+    With `attributes`, all other columns are left null.
+    """
+    feed = feeds.DIRECTORY_USERS.configured(organization=organization, attributes=attributes)
+    return _stage(spark, source, target, feed).selectExpr(*overviews.DIRECTORY_USERS)
 
 
 def stage_cloud_users(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
@@ -137,9 +149,12 @@ def stage_cloud_users(spark: SparkSession, source: Source, target: Target = None
     return _stage(spark, source, target, feeds.CLOUD_USERS)
 
 
-def stage_recipients(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+def stage_recipients(
+    spark: SparkSession, source: Source, target: Target = None, cloud_org: str = CLOUD_ORG
+) -> DataFrame:
     """Stage the mail recipients of the delivered organizations as text."""
-    return _stage(spark, source, target, feeds.RECIPIENTS).selectExpr(*overviews.RECIPIENTS)
+    feed = feeds.RECIPIENTS.configured(cloud_org=cloud_org)
+    return _stage(spark, source, target, feed).selectExpr(*overviews.RECIPIENTS)
 
 
 def stage_mailboxes(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
@@ -147,9 +162,11 @@ def stage_mailboxes(spark: SparkSession, source: Source, target: Target = None)
     return _stage(spark, source, target, feeds.MAILBOXES).selectExpr(*overviews.MAILBOXES)
 
 
-def stage_mailbox_stats(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+def stage_mailbox_stats(
+    spark: SparkSession, source: Source, target: Target = None, organization: str = ONPREM_ORG
+) -> DataFrame:
     """Stage the statistics of mounted databases, with size text turned into bytes and gigabytes."""
-    return _stage(spark, source, target, feeds.MAILBOX_STATS)
+    return _stage(spark, source, target, feeds.MAILBOX_STATS.configured(organization=organization))
 
 
 def load_permission_csv(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:

@@ -46,15 +46,21 @@ def set_wave(
 
 
 def add_wave_members(
-    spark: SparkSession, source: Source, target: Target = None, assignments: DataFrame | None = None
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    assignments: DataFrame | dict[str, WaveNumber] | None = None,
 ) -> DataFrame:
     """Append assignments to the stored plan and return it. Those whose wave does not fit are quarantined.
 
-    `assignments` has `object_guid` and `wave`; by default it is the planners' `add` edits, each once. Nothing
-    checks that a user exists or is unassigned, so every call appends again.
+    `assignments` maps GUIDs to waves, or is a table of `object_guid` and `wave`. By default it is the planners'
+    `add` edits, each once. Nothing checks that a user exists or is unassigned, so every call appends again.
     """
     if assignments is None:
         assignments = _edits(spark, source, "add").select("edit_id", "object_guid", "wave").distinct()
+    elif not isinstance(assignments, DataFrame):
+        given = [(guid, str(wave)) for guid, wave in assignments.items()]
+        assignments = spark.createDataFrame(given, "object_guid string, wave string")
     warehouse = open_warehouse(spark, target)
     plan = seed_plan(warehouse, source)
     screened = screen(assignments.withColumn("requested_wave", F.col("wave")), _ASSIGNMENT)

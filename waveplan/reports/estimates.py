@@ -66,7 +66,7 @@ def approx_heavy_trustees(spark: SparkSession, source: Source, one_in: int = 100
     tracked = one_in * _TRACKED_PER_HEAVY_TRUSTEE
     grants = read_table(spark, source, "mailbox_permissions").where("trustee_object_guid IS NOT NULL")
     sketches = (
-        grants.select(key("trustee_object_guid").alias("trustee"), (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
+        grants.withColumns({"trustee": key("trustee_object_guid"), "group": F.spark_partition_id() % _MERGE_GROUPS})
         .groupBy("group")
         .agg(F.expr(f"approx_top_k_accumulate(trustee, {tracked}) AS sketch"), F.count("*").alias("grants"))
     )

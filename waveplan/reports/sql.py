@@ -140,7 +140,8 @@ FROM (SELECT DISTINCT wave FROM first_waves)
 GROUP_GRANT_WAVE_SPREAD = f"""
 WITH {_WAVE_PAIRS}
 SELECT {k("trustee_group_object_guid")} AS group_guid, count(DISTINCT trustee) AS member_count,
-       count(DISTINCT target) AS target_count, list_unique(list(trustee_wave) || list(target_wave))::BIGINT AS wave_count,
+       count(DISTINCT target) AS target_count,
+       list_unique(list(trustee_wave) || list(target_wave))::BIGINT AS wave_count,
        min(least(trustee_wave, target_wave)) AS first_wave, max(greatest(trustee_wave, target_wave)) AS last_wave,
        count(DISTINCT (trustee, target)) FILTER (trustee_wave <> target_wave) AS split_pairs
 FROM placed WHERE trustee_group_object_guid IS NOT NULL GROUP BY 1
@@ -160,7 +161,7 @@ FROM tallies GROUP BY guid, current_wave HAVING peers_in_suggested > peers_in_cu
 
 
 def _state(trustee: str, target: str) -> str:
-    return f"CASE WHEN {trustee} = {target} THEN 'together' WHEN {trustee} <> {target} THEN 'split' ELSE 'unassigned' END"
+    return f"CASE {trustee} = {target} WHEN true THEN 'together' WHEN false THEN 'split' ELSE 'unassigned' END"
 
 
 WAVE_EDIT_IMPACT = f"""
@@ -179,7 +180,8 @@ WITH {EDITS}, flagged AS (
 ), periods AS (
     SELECT guid, version_no, wave, min(edited_at) AS valid_from, first(planner ORDER BY edited_at, edit_id) AS planner,
            count(*) AS edit_count
-    FROM (SELECT *, sum(opens::INT) OVER (PARTITION BY guid ORDER BY edited_at, edit_id)::INT AS version_no FROM flagged)
+    FROM (SELECT *, sum(opens::INT) OVER (PARTITION BY guid ORDER BY edited_at, edit_id)::INT AS version_no
+          FROM flagged)
     GROUP BY ALL
 )
 SELECT guid AS object_guid, version_no, wave, valid_from,

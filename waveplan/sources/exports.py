@@ -41,7 +41,8 @@ def available_tables(spark: SparkSession, source: Source) -> dict[str, DataFrame
     """All tables that a source has, by name."""
     if isinstance(source, Mapping):
         return dict(source)
-    return {name: read_table(spark, source, name) for name in SOURCE_TABLES if exists(spark, f"{source}/{name}.parquet")}
+    present = [name for name in SOURCE_TABLES if exists(spark, f"{source}/{name}.parquet")]
+    return {name: read_table(spark, source, name) for name in present}
 
 
 def stream_table(

@@ -146,8 +146,9 @@ class Warehouse:
         if not version.folders:
             return f"SELECT inline(CAST(NULL AS array<struct<{_ddl(version.schema)}>>))"
         names = ", ".join(map(quoted, version.schema.names))
+        typed = ", ".join(f"{quoted(f.name)}::{f.dataType.simpleString()} AS {quoted(f.name)}" for f in version.schema)
         rows = " UNION ALL ".join(
-            f"SELECT {names}, {position} AS _layer FROM parquet.{quoted(self.path(folder))}"
+            f"SELECT {typed}, {position} AS _layer FROM parquet.{quoted(self.path(folder))}"
             for position, folder in enumerate(version.folders)
         )
         if not version.key:

@@ -24,7 +24,10 @@ SELECT DISTINCT trustee AS trustee_object_guid, target AS target_object_guid, {k
 FROM delegations JOIN first_waves a ON a.guid = trustee JOIN first_waves b ON b.guid = target WHERE a.wave <> b.wave
 """
 
-CURRENT_PLAN = f"WITH {EDITED_PLAN} SELECT guid AS object_guid, wave, count(*) AS row_count FROM edited_plan GROUP BY ALL"
+CURRENT_PLAN = f"""
+WITH {EDITED_PLAN}
+SELECT guid AS object_guid, wave, count(*) AS row_count FROM edited_plan GROUP BY ALL
+"""
 
 DAILY_EDIT_ACTIVITY = f"""
 SELECT edited_at::DATE AS edit_day, wave, count(*) AS edit_count,
