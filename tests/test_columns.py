@@ -161,7 +161,7 @@ def test_lengths_are_profiled_for_any_schema(spark):
 
 
 def test_violations_are_counted_for_every_declared_rule(spark):
-    rows = spark.sql("SELECT * FROM VALUES ('A', 1L, '😀'), ('a ', 1L, '😀a'), (NULL, 2L, 'abc') AS t(object_guid, id, c)")
+    rows = spark.sql("VALUES ('A', 1L, '😀'), ('a ', 1L, '😀a'), (NULL, 2L, 'abc') AS t(object_guid, id, c)")
     assert_same_rows(
         count_violations(rows, schemas.MASTER_USERS),
         [

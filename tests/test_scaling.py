@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from waveplan.catalog import TOPICS
-from waveplan.operators.frames import skew_join, with_group_size
+from waveplan.operators.frames import join_all_matches, skew_join, with_group_size
 from waveplan.operators.ordering import SLICE, number_rows, slice_in_order, with_preceding
 from waveplan.reports.candidates import candidate_list
 from waveplan.reports.history import wave_assignment_history
@@ -68,6 +68,13 @@ def test_a_hot_key_is_split_in_a_join_against_an_aggregate(skewed, how):
     assert_same_rows(skew_join(skewed, totals, "key", how), skewed.join(totals, "key", how))
 
 
+def test_a_hot_key_is_split_on_the_optional_side_of_a_join(cluster, skewed):
+    keys = cluster.range(-2, 9000).selectExpr("CASE id WHEN -1 THEN 'hub' WHEN -2 THEN NULL ELSE string(id) END AS key")
+    assert largest_task_share(keys.join(skewed, "key", "left")) >= 1 / 3
+    assert largest_task_share(join_all_matches(keys, skewed, "key")) < 0.1
+    assert_same_rows(join_all_matches(keys, skewed, "key"), keys.join(skewed, "key", "left"))
+
+
 def test_group_sizes_need_no_task_per_group(skewed):
     assert largest_task_share(with_group_size(skewed, "key", "size")) < 0.06
 

@@ -16,12 +16,13 @@ from tests.builders import frame, lines, tables, user
 from tests.comparison import assert_same_rows, tuples
 from waveplan import schemas
 from waveplan.plans.relational import embedded_database_url, export_users, load_relational_table
+from waveplan.plans.staging import load_batch_csv
 from waveplan.session import default_settings
 from waveplan.sources import loads, scratch
-from waveplan.sources.exports import ingest_records
+from waveplan.sources.exports import ingest_records, read_table
 from waveplan.sources.files import ConcurrentWrite, exists
 from waveplan.sources.jdbc import RelationalTable
-from waveplan.sources.lines import ingest_csv, parse_csv_lines, parse_json_lines, read_lines
+from waveplan.sources.lines import parse_csv_lines, parse_json_lines, read_lines
 from waveplan.sources.warehouse import MissingTable, Warehouse
 
 PAIR = schemas.table(schemas.columns(schemas.TEXT, "a", required=True), schemas.columns(schemas.TEXT, "b"))
@@ -86,12 +87,31 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     assert all(row.line_text == f"{Path(row.file_name).name}{row.line_no}" for row in rows)
 
 
-def test_trusted_csv_files_are_read_strictly(spark, tmp_path):
-    (tmp_path / "good.csv").write_text('wave,object_guid\n4.5,"a,""b"\n')
-    (tmp_path / "swapped.csv").write_text("object_guid,wave\n1,2\n")
-    assert tuples(ingest_csv(spark, str(tmp_path / "good.csv"), schemas.BATCHES)) == [(Decimal("4.50"), 'a,"b')]
+def test_csv_exports_are_read_strictly(spark, tmp_path):
+    (tmp_path / "wave_members.csv").write_text('object_guid,wave\n"a,""b",4.5\n')
+    assert tuples(read_table(spark, tmp_path, "wave_members")) == [('a,"b', Decimal("4.50"))]
+    (tmp_path / "wave_members.csv").write_text("wave,object_guid\n1,2\n")
     with pytest.raises(TASK_FAILURE):
-        ingest_csv(spark, str(tmp_path / "swapped.csv"), schemas.BATCHES).collect()
+        read_table(spark, tmp_path, "wave_members").collect()
+    with pytest.raises(LookupError, match="recipients"):
+        read_table(spark, tmp_path, "recipients")
+
+
+def test_cloud_listings_may_be_separate_exports_in_any_format(spark, messy, tmp_path):
+    accounts = read_table(spark, messy, "cloud_users").withColumn("listing", F.lower(F.rtrim("listing")))
+    for listing, file_format in (("active", "json"), ("deleted", "orc")):
+        listed = accounts.where(F.col("listing") == listing).drop("listing")
+        listed.write.save(str(tmp_path / f"{listing}_cloud_users.{file_format}"), file_format)
+    as_text = F.to_json(F.struct(*accounts.columns))
+    assert_same_rows(read_table(spark, tmp_path, "cloud_users").select(as_text), accounts.select(as_text))
+
+
+def test_a_feed_is_loaded_straight_from_its_delivered_files(spark, tmp_path, warehouse):
+    folder = tmp_path / "extracts" / "batches"
+    folder.mkdir(parents=True)
+    (folder / "plan.csv").write_text("wave,object_guid\r\n1,a\r\nlater,b\r\n", encoding="utf-8-sig")
+    assert tuples(load_batch_csv(spark, tmp_path, warehouse)) == [(1, "a")]
+    assert tuples(warehouse.quarantine("batches").select("line_no", "line_text")) == [(3, "later,b")]
 
 
 def test_loads_match_columns_by_name(spark, warehouse):
@@ -179,11 +199,20 @@ def test_a_database_table_is_emptied_but_keeps_its_key(spark):
     stored = load_relational_table(spark, source, url, "people")
     assert_same_rows(stored, source["master_users"].select(*stored.columns))
 
-    unshifted = f"""(SELECT "id" FROM people WHERE "when_changed" = '{changed}') p"""
-    assert tuples(RelationalTable(spark, url, unshifted).read()) == [(1,)]
     people = RelationalTable(spark, url, "people")
     with pytest.raises(loads.ColumnMismatch):
         people.load(stored.drop("notes"), truncate=True)
     with pytest.raises(TASK_FAILURE, match="duplicate key"):
         export_users(source["master_users"], people, truncate=False)
     assert people.read().count() == 2
+
+
+def test_the_database_itself_holds_unshifted_timestamps(spark):
+    url, moment = embedded_database_url(spark), datetime(2024, 11, 3, 1, 30, 0, 123456)
+    times = RelationalTable(spark, url, "times")
+    times.create_if_missing('"id" BIGINT, "when_changed" TIMESTAMP')
+    rows = frame(spark, "master_users", [user("a", id=1, when_changed=moment), user("b", id=2)])
+    times.load(rows.select("when_changed", "id"))
+    assert_same_rows(times.read(split_by="id"), [(1, moment), (2, None)])
+    matching = f"""(SELECT "id" FROM times WHERE "when_changed" = '{moment}') matching"""
+    assert tuples(RelationalTable(spark, url, matching).read()) == [(1,)]

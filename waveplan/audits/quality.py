@@ -13,8 +13,8 @@ from waveplan.operators.normalize import user_accounts
 from waveplan.operators.profile import max_lengths
 from waveplan.operators.waves import assignment_counts, first_waves
 from waveplan.plans import feeds
-from waveplan.sources.exports import Source, read_table, read_tables
-from waveplan.sources.lines import feed_lines, parse_json_lines
+from waveplan.sources.exports import Source, read_feed_lines, read_table, read_tables
+from waveplan.sources.lines import parse_json_lines
 
 RAW_EXPORTS = ("directory_users", "cloud_users", "recipients", "mailboxes", "mailbox_stats")
 
@@ -32,9 +32,10 @@ def check_constraints(spark: SparkSession, source: Source) -> DataFrame:
 
     Accounts and JSON user records are held against the master's declared schema, edits against the plan's.
     """
-    directory, lines, edits = read_tables(spark, source, "directory_users", "extract_lines", "wave_edits")
+    directory, edits = read_tables(spark, source, "directory_users", "wave_edits")
+    lines = read_feed_lines(spark, source, "users")
     texts = [field.name for field in directory.schema if field.dataType == schemas.TEXT]
-    records = parse_json_lines(feed_lines(lines, "users"), schemas.subset(schemas.USER_RECORD, ["object_guid"]))
+    records = parse_json_lines(lines, schemas.subset(schemas.USER_RECORD, ["object_guid"]))
     checks = {
         "accounts": count_violations(user_accounts(directory).selectExpr(*texts), schemas.MASTER_USERS),
         "extract": count_violations(records.where("NOT is_corrupt"), schemas.MASTER_USERS).where("rule <> 'width'"),

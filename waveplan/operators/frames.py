@@ -24,6 +24,21 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
     return rows.select("*", key_hash).join(other.select("*", key_hash), [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def join_all_matches(rows: DataFrame, other: DataFrame, on: str) -> DataFrame:
+    """A left join on a text key, where one key may hold a large share of either side.
+
+    Spark cannot split the right side of a left join, since no task would know that a row has no match. So
+    that is settled first, against the distinct keys. Rows without a match then take a row of nulls in an
+    inner join, of which both sides can be split.
+    """
+    known = other.select(on).distinct().withColumn("_key", F.col(on))
+    nulls = rows.sparkSession.range(1, numPartitions=1).select(F.lit(None).cast("string").alias("_key"))
+    padded = union_all([other.dropna(subset=on).withColumnRenamed(on, "_key"), nulls])
+    never_null = {"_matched": F.isnotnull("_key"), "_key": F.coalesce("_key", F.lit(""))}
+    marked = skew_join(rows, known, on, "left").withColumns(never_null)
+    return skew_join(marked, padded.withColumns(never_null), list(never_null)).drop(*never_null)
+
+
 def with_group_size(rows: DataFrame, group: str, name: str) -> DataFrame:
     """Add the number of rows in each row's group. Unlike a window, this never puts a group in one task."""
     return skew_join(rows, rows.groupBy(group).agg(F.count("*").alias(name)), group)

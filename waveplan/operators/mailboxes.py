@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from waveplan.functions.sizes import byte_count
 from waveplan.functions.text import empty_to_null, key
-from waveplan.operators.frames import skew_join
+from waveplan.operators.frames import join_all_matches, skew_join
 
 ONPREM_ORG = "EMD"
 CLOUD_ORG = "OL"
@@ -82,4 +82,4 @@ def mailbox_usage(stats: DataFrame, **more: Column) -> DataFrame:
 
 def _attach(rows: DataFrame, text: str, other: DataFrame, other_text: str) -> DataFrame:
     keyed = rows.withColumn("_match", key(text))
-    return skew_join(keyed, other.withColumn("_match", key(other_text)), "_match", "left").drop("_match")
+    return join_all_matches(keyed, other.withColumn("_match", key(other_text)), "_match").drop("_match")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waveplan.functions.text import key
-from waveplan.operators.frames import skew_join
+from waveplan.operators.frames import join_all_matches, skew_join
 from waveplan.schemas import WAVE
 
 MAX_WAVE = Decimal("9.99")
@@ -56,7 +56,7 @@ def wave_members(plan: DataFrame, wave: WaveNumber) -> DataFrame:
 
 def join_waves(keyed: DataFrame, plan: DataFrame) -> DataFrame:
     """One row per assignment of each row's user; unassigned users get a null `wave`."""
-    return skew_join(keyed, keyed_plan(plan), "guid", "left")
+    return join_all_matches(keyed, keyed_plan(plan), "guid")
 
 
 def edges_in_wave(edges: DataFrame, members: DataFrame, end: str) -> DataFrame:

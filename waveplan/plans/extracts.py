@@ -10,8 +10,8 @@ from waveplan.functions.conversions import fails_to_convert
 from waveplan.functions.text import DELIMITER
 from waveplan.operators.columns import conform_types, list_columns, select_attributes, serialize_arrays_xml
 from waveplan.operators.normalize import user_accounts
-from waveplan.sources.exports import Source, read_table
-from waveplan.sources.lines import feed_lines, parse_json_lines
+from waveplan.sources.exports import Source, read_feed_lines, read_table
+from waveplan.sources.lines import parse_json_lines
 from waveplan.sources.loads import load_replace
 from waveplan.sources.warehouse import Target, open_warehouse
 
@@ -24,7 +24,7 @@ PRIVATE_ATTRIBUTES = ("NOTES",)
 
 def user_records(spark: SparkSession, source: Source) -> DataFrame:
     """The JSON lines of the `users` feed, parsed; corrupt ones are flagged."""
-    return parse_json_lines(feed_lines(read_table(spark, source, "extract_lines"), "users"), schemas.USER_RECORD)
+    return parse_json_lines(read_feed_lines(spark, source, "users"), schemas.USER_RECORD)
 
 
 def ingest_json_records(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 
 from waveplan import schemas
 from waveplan.operators import normalize
-from waveplan.sources.exports import Source, read_table, read_tables
-from waveplan.sources.lines import LINE_EVIDENCE, feed_lines, parse_csv_lines
+from waveplan.sources.exports import Source, read_feed_lines, read_table, read_tables
+from waveplan.sources.lines import LINE_EVIDENCE, parse_csv_lines
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,7 @@ class Feed:
         """The feed as delivered: the export of its name, or else its lines among the extracts."""
         if self.name in schemas.SOURCE_TABLES:
             return read_table(spark, source, self.name)
-        return feed_lines(read_table(spark, source, "extract_lines"), self.name)
+        return read_feed_lines(spark, source, self.name)
 
     def rows(self, spark: SparkSession, source: Source) -> DataFrame:
         """The normalised rows, without those that are skipped on purpose."""

@@ -4,32 +4,44 @@ from collections.abc import Mapping
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from waveplan.operators.normalize import union_active_deleted
 from waveplan.schemas import SOURCE_TABLES
 from waveplan.sources.files import exists
+from waveplan.sources.lines import read_lines
 
-# A folder that holds each table as `<name>.parquet` (one file or a folder of files), or DataFrames by name.
+# The file formats of exports, in the order in which they are looked for, with their reader options.
+FORMATS = {
+    "parquet": {"mergeSchema": True},
+    "orc": {"mergeSchema": True},
+    "json": {},
+    "csv": {"header": True, "escape": '"', "enforceSchema": False, "inferSchema": True},
+}
+
+# A folder that holds each table as `<name>.<format>` (one file or a folder of files), or DataFrames by name.
 Source = str | PathLike | Mapping[str, DataFrame]
 
 
 def ingest_records(
     spark: SparkSession, path: str, file_format: str = "parquet", schema: StructType | None = None
 ) -> DataFrame:
-    """Read exported records (Parquet, ORC, JSON lines) as a typed table; a corrupt record is an error.
+    """Read exported records in one of the `FORMATS` as a typed table. A corrupt record or header is an error.
 
     Without a schema, it is inferred from all files and rows, so that types never depend on which
     record comes first.
     """
-    reader = spark.read.format(file_format).options(mode="FAILFAST", mergeSchema=True)
+    reader = spark.read.format(file_format).options(mode="FAILFAST", **FORMATS[file_format])
     return reader.load(path, schema=schema)
 
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """One source table with its declared schema. Columns that the files lack are null."""
-    if isinstance(source, Mapping):
-        return source[name]
-    return ingest_records(spark, f"{source}/{name}.parquet", schema=SOURCE_TABLES[name])
+    rows = _find_table(spark, source, name)
+    if rows is None:
+        raise LookupError(f"the source has no table {name}")
+    return rows
 
 
 def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFrame]:
@@ -37,18 +49,23 @@ def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFr
     return [read_table(spark, source, name) for name in names]
 
 
+def read_feed_lines(spark: SparkSession, source: Source, feed: str) -> DataFrame:
+    """The delivered lines of one feed: its files in `extracts/<feed>`, or else its rows of `extract_lines`."""
+    if not isinstance(source, Mapping) and exists(spark, f"{source}/extracts/{feed}"):
+        return read_lines(spark, f"{source}/extracts/{feed}", feed)
+    return read_table(spark, source, "extract_lines").where(F.col("feed") == feed)
+
+
 def available_tables(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
     """All tables that a source has, by name."""
-    if isinstance(source, Mapping):
-        return dict(source)
-    present = [name for name in SOURCE_TABLES if exists(spark, f"{source}/{name}.parquet")]
-    return {name: read_table(spark, source, name) for name in present}
+    found = {name: _find_table(spark, source, name) for name in SOURCE_TABLES}
+    return {name: rows for name, rows in found.items() if rows is not None}
 
 
 def stream_table(
     spark: SparkSession, folder: str | PathLike, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A source table as a stream of the files that are there and that arrive later."""
+    """A source table as a stream of the Parquet files that are there and that arrive later."""
     if isinstance(folder, Mapping):
         raise TypeError("a stream needs a folder in which files can arrive")
     reader = spark.readStream.schema(SOURCE_TABLES[name])
@@ -56,3 +73,17 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but takes a pattern that matches only that path.
     return reader.parquet(f"{folder}/{name}[.]parquet")
+
+
+def _find_table(spark: SparkSession, source: Source, name: str) -> DataFrame | None:
+    def find(stem: str) -> DataFrame | None:
+        if isinstance(source, Mapping):
+            return source.get(stem)
+        file_format = next((suffix for suffix in FORMATS if exists(spark, f"{source}/{stem}.{suffix}")), None)
+        return file_format and ingest_records(spark, f"{source}/{stem}.{file_format}", file_format, SOURCE_TABLES[name])
+
+    rows = find(name)
+    if rows is None and name == "cloud_users":
+        listings = [find("active_cloud_users"), find("deleted_cloud_users")]
+        return None if None in listings else union_active_deleted(*listings)
+    return rows

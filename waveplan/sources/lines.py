@@ -41,16 +41,6 @@ def read_lines(spark: SparkSession, path: str, feed: str) -> DataFrame:
     )
 
 
-def ingest_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read trusted CSV files straight into `schema`; a wrong header or a bad line is an error."""
-    return spark.read.csv(path, schema, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
-
-
-def feed_lines(lines: DataFrame, feed: str) -> DataFrame:
-    """The lines of one feed."""
-    return lines.where(F.col("feed") == feed)
-
-
 def parse_csv_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Split data lines into the columns of `schema`, as text, followed by `LINE_EVIDENCE`.
 

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waveplan.session import default_settings
@@ -21,11 +21,11 @@ _STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class Sink:
-    """A table that a stream feeds: `rows` turns a batch into what `load`, such as `load_upsert`, is given."""
+    """A table that a stream feeds: `load`, such as `load_upsert`, gets each batch, or what `rows` makes of it."""
 
     table: str
     load: Callable[..., Version]
-    rows: Callable[[DataFrame], DataFrame] = lambda batch: batch
+    rows: Callable[[DataFrame], DataFrame] | None = None
 
 
 def run_stream(
@@ -40,12 +40,16 @@ def run_stream(
     note = f"{name}_batch"
 
     def feed(batch: DataFrame, batch_id: int) -> None:
-        # Stored first: the state is then updated exactly once, even if no sink needs a repeated batch, and the
-        # sinks' joins run with adaptive execution, which a stateful query turns off.
+        due = [sink for sink in sinks if warehouse.current(sink.table).notes.get(note, -1) < batch_id]
+        if len(due) == 1 and due[0].rows is None:
+            due[0].load(warehouse, due[0].table, batch, notes={note: batch_id})
+            return
+        # Storing the batch updates the state exactly once, however many sinks need it, and lets their joins run
+        # with adaptive execution, which a stateful query turns off.
         stored = Stored(batch, read_with=warehouse.spark)
-        for sink in sinks:
-            if warehouse.current(sink.table).notes.get(note, -1) < batch_id:
-                sink.load(warehouse, sink.table, sink.rows(stored.rows), notes={note: batch_id})
+        for sink in due:
+            rows = sink.rows(stored.rows) if sink.rows else stored.rows
+            sink.load(warehouse, sink.table, rows, notes={note: batch_id})
         stored.discard()
 
     writer = (
