@@ -29,8 +29,10 @@ def join_all_matches(rows: DataFrame, other: DataFrame, on: str) -> DataFrame:
 
     Spark cannot split the right side of a left join, since no task would know that a row has no match. So
     that is settled first, against the distinct keys. Rows without a match then take a row of nulls in an
-    inner join, of which both sides can be split.
+    inner join, of which both sides can be split. None of this is needed if all of `other` fits in one task.
     """
+    if _fits_one_task(other):
+        return skew_join(rows, other, on, "left")
     known = other.select(on).distinct().withColumn("_key", F.col(on))
     nulls = rows.sparkSession.range(1, numPartitions=1).select(F.lit(None).cast("string").alias("_key"))
     padded = union_all([other.dropna(subset=on).withColumnRenamed(on, "_key"), nulls])
@@ -75,3 +77,9 @@ def count_rows(label: str, tables: Mapping[str, Mapping[str, DataFrame]]) -> Dat
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, repeats kept. Columns are matched by name; absent ones are null."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
+
+
+def _fits_one_task(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is below what it puts into one input partition. Nothing is computed."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < limit
