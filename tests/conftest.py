@@ -15,19 +15,24 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
+SHORT_JOB_OPTIONS = "-XX:+UseParallelGC -Xms2g -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a time zone with daylight saving, so that nothing passes only because the zone is UTC."""
     folder = tmp_path_factory.mktemp("spark")
-    jvm_options = f"-Duser.timezone=America/New_York -Dderby.system.home={folder} -XX:TieredStopAtLevel=1"
+    jvm_options = f"-Duser.timezone=America/New_York -Dderby.system.home={folder} {SHORT_JOB_OPTIONS}"
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"{jvm_options} -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": jvm_options,
+            "spark.buffer.pageSize": "1m",
+            "spark.shuffle.sort.bypassMergeThreshold": "1",
+            "spark.sql.ui.explainMode": "simple",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

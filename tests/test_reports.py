@@ -5,8 +5,9 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import grant, guid, member, recipient, tables, user
+from tests.builders import grant, member, recipient, tables, user
 from tests.comparison import assert_same_rows, sql_rows, tuples
 from waveplan.cli import build_parser, main
 from waveplan.reports.candidates import candidate_list, read_candidate_list
@@ -126,8 +127,9 @@ def test_the_pilot_takes_two_percent_of_every_stratum(spark, request, name):
 
 
 def test_the_pilot_is_the_lowest_tickets_whatever_the_order_of_rows(spark):
-    rows = [recipient(guid(number)) for number in range(5000)]
-    source = tables(spark, recipients=rows[::-1] + rows[:500], wave_members=[])
+    constants = {name: F.lit(value) for name, value in recipient("any").items()}
+    rows = spark.range(5500, 0, -1).withColumns(constants | {"guid": F.expr("string(id % 5000)")})
+    source = tables(spark, wave_members=[]) | {"recipients": rows}
     tickets = source["recipients"].selectExpr("guid", "xxhash64(7, guid) AS ticket").distinct()
     winners = tuples(tickets.orderBy("ticket").limit(100).select("guid"))
     assert tuples(pilot_sample(spark, source, seed=7).orderBy("pick_no").select("object_guid")) == winners

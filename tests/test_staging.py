@@ -105,6 +105,17 @@ def test_a_restart_skips_finished_feeds_but_the_next_refresh_loads_all(spark, wa
     assert [warehouse.read(feed.table).count() for feed in chosen] == [1, 1]
 
 
+def test_a_stopped_run_can_be_given_up_for_new_exports(spark, warehouse):
+    def run(target, name: str, **options) -> None:
+        source = tables(spark, extract_lines=lines("batches", ["wave,object_guid", f"1,{name}"]))
+        staging.run_staging(target, source, (feeds.BATCHES, feeds.PERMISSIONS), **options)
+
+    with pytest.raises(Stopped):
+        run(StoppingWarehouse(spark, warehouse.location, "permissions", "run_no"), "old")
+    run(warehouse, "new", resume=False)
+    assert tuples(warehouse.read("batches")) == [(1, "new")]
+
+
 def test_a_rescan_is_stored_as_reported_and_merging_it_again_changes_nothing(spark, warehouse, messy):
     report = permission_rescan_merge(spark, messy, warehouse)
     merged = warehouse.read(GRANT_TABLE)

@@ -11,11 +11,11 @@ from tests.comparison import assert_same_rows, tuples
 from waveplan import schemas
 from waveplan.plans import user_sync
 from waveplan.plans.cycle import planning_cycle
-from waveplan.plans.staging import MASTER_TABLE, WAVE_TABLE
+from waveplan.plans.staging import MASTER_TABLE, WAVE_TABLE, initialize_database, with_stored_tables
 from waveplan.plans.wave_plan import add_wave_members, set_wave
 from waveplan.reports.candidates import CANDIDATE_TABLE
 from waveplan.sources.loads import load_initial
-from waveplan.sources.warehouse import Warehouse, open_warehouse
+from waveplan.sources.warehouse import MissingTable, Warehouse, open_warehouse
 
 NARROW_MASTER = schemas.subset(schemas.MASTER_USERS, ["object_guid", "id", "city"])
 
@@ -128,6 +128,24 @@ def test_adding_members_appends_and_reports_what_does_not_fit(spark, warehouse):
     assert tuples(rejected) == [("b", 10, "wave: range")]
 
 
+def test_an_edit_is_added_once_however_often_the_job_runs(spark, warehouse):
+    first, second = (member(name, 1) | {"edit_id": number, "edit_kind": "add"} for number, name in enumerate("ab"))
+    add_wave_members(spark, tables(spark, wave_members=[], wave_edits=[first, first]), warehouse)
+    set_wave(spark, {}, warehouse, wave=2, guids=["a"])
+    add_wave_members(spark, {}, warehouse, {"c": 3.5})
+    plan = add_wave_members(spark, tables(spark, wave_edits=[first, second]), warehouse)
+    assert_same_rows(plan, [("a", 2), ("b", 1), ("c", Decimal("3.50"))])
+
+
+def test_reports_can_read_the_stored_plan_in_place_of_the_exported_one(spark, warehouse, tmp_path):
+    source = write_tables(tmp_path / "source", wave_members=[member("a", 1)], master_users=[user("a")])
+    with pytest.raises(MissingTable):
+        with_stored_tables(initialize_database(spark, warehouse), source)
+    set_wave(spark, source, warehouse, wave=2, guids=["a"])
+    current = with_stored_tables(warehouse, source)
+    assert (tuples(current["wave_members"]), current["master_users"].count()) == ([("a", 2)], 1)
+
+
 def test_the_cycle_stores_no_report_after_a_failed_step(spark, warehouse, tmp_path):
     with pytest.raises(user_sync.SnapshotRefused):
         planning_cycle(spark, write_tables(tmp_path / "source", master_users=[user("a")]), warehouse)

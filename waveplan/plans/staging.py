@@ -19,7 +19,7 @@ from waveplan.plans.feeds import Feed
 from waveplan.plans.parallel import run_together
 from waveplan.sources.exports import Source, available_tables
 from waveplan.sources.loads import load_screened, require_columns, write_rows
-from waveplan.sources.warehouse import Target, Version, Warehouse, open_warehouse
+from waveplan.sources.warehouse import MissingTable, Target, Version, Warehouse, open_warehouse
 
 log = logging.getLogger(__name__)
 
@@ -49,6 +49,8 @@ def with_stored_tables(warehouse: Warehouse, source: Source) -> Source:
     """The source, but with the warehouse's synced master and edited plan where those have been loaded."""
     versions = filter(None, map(warehouse.find, (MASTER_TABLE, WAVE_TABLE)))
     stored = {version.table: warehouse.read(version) for version in versions if version.was_loaded}
+    if not stored:
+        raise MissingTable(f"{warehouse.location} holds neither a master nor a plan")
     return available_tables(warehouse.spark, source) | stored
 
 
@@ -81,9 +83,13 @@ def read_load_log(warehouse: Warehouse) -> DataFrame:
 
 
 def run_staging(
-    warehouse: Warehouse, source: Source, chosen: Sequence[Feed] = feeds.ALL, in_parallel: bool = True
+    warehouse: Warehouse,
+    source: Source,
+    chosen: Sequence[Feed] = feeds.ALL,
+    in_parallel: bool = True,
+    resume: bool = True,
 ) -> None:
-    """Load the chosen feeds. If the last run did not finish, load only the feeds that it had not.
+    """Load the chosen feeds. If the last run did not finish, `resume` loads only the feeds that it had not.
 
     Each table records, in the same step that publishes its rows, which refresh and which run of that
     refresh loaded it. So a feed is either finished and known to be, or invisible.
@@ -93,7 +99,7 @@ def run_staging(
 
     runs = warehouse.journal(_STAGING_RUNS)
     last = runs.latest()[1] or {"refresh_no": 0, "finished": True}
-    if last["finished"]:
+    if last["finished"] or not resume:
         run = {"refresh_no": last["refresh_no"] + 1, "run_no": 1}
     else:
         run = {"refresh_no": last["refresh_no"], "run_no": last["run_no"] + 1}
@@ -112,10 +118,13 @@ def run_staging(
     runs.append(run | {"finished": True})
 
 
-def refresh_staging(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """Load all seven feeds and account for every input row as skipped, quarantined or loaded."""
+def refresh_staging(spark: SparkSession, source: Source, target: Target = None, resume: bool = True) -> DataFrame:
+    """Load all seven feeds and account for every input row as skipped, quarantined or loaded.
+
+    After a run that stopped, only the unfinished feeds are loaded. Turn `resume` off if the exports are new.
+    """
     warehouse = open_warehouse(spark, target)
-    run_staging(warehouse, source)
+    run_staging(warehouse, source, resume=resume)
     stages = {
         feed.name: {
             "rows_read": feed.read(spark, source),

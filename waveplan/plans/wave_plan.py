@@ -12,6 +12,8 @@ from waveplan.sources.exports import Source, read_table
 from waveplan.sources.loads import load_initial, load_replace, load_screened
 from waveplan.sources.warehouse import Target, Version, Warehouse, open_warehouse
 
+_TAKEN_EDITS = "_taken_edits"
+
 # A GUID is stored as the planner spelled it, trailing spaces and all.
 _ASSIGNMENT = schemas.table(schemas.columns(schemas.TEXT, "object_guid", required=True), [schemas.WAVE_MEMBERS["wave"]])
 
@@ -53,18 +55,22 @@ def add_wave_members(
 ) -> DataFrame:
     """Append assignments to the stored plan and return it. Those whose wave does not fit are quarantined.
 
-    `assignments` maps GUIDs to waves, or is a table of `object_guid` and `wave`. By default it is the planners'
-    `add` edits, each once. Nothing checks that a user exists or is unassigned, so every call appends again.
+    `assignments` maps GUIDs to waves, or is a table of `object_guid` and `wave`. Nothing checks that a user exists
+    or is unassigned. The default is the planners' `add` edits. The plan remembers those, in the same step that
+    appends them, so running this again takes only new edits.
     """
+    warehouse = open_warehouse(spark, target)
+    plan, notes = seed_plan(warehouse, source), {}
     if assignments is None:
-        assignments = _edits(spark, source, "add").select("edit_id", "object_guid", "wave").distinct()
+        edits = _edits(spark, source, "add").select("edit_id", "object_guid", "wave").distinct()
+        taken, folder = plan.notes.get("taken_edits", []), warehouse.new_data_folder(_TAKEN_EDITS)
+        edits.join(warehouse.scan(edits.schema, taken), "edit_id", "left_anti").write.parquet(warehouse.path(folder))
+        assignments, notes = warehouse.scan(edits.schema, [folder]), {"taken_edits": [*taken, folder]}
     elif not isinstance(assignments, DataFrame):
         given = [(guid, str(wave)) for guid, wave in assignments.items()]
         assignments = spark.createDataFrame(given, "object_guid string, wave string")
-    warehouse = open_warehouse(spark, target)
-    plan = seed_plan(warehouse, source)
     screened = screen(assignments.withColumn("requested_wave", F.col("wave")), _ASSIGNMENT)
-    return warehouse.read(load_screened(warehouse, plan, screened, keep=plan.folders))
+    return warehouse.read(load_screened(warehouse, plan, screened, keep=plan.folders, notes=notes))
 
 
 def _edits(spark: SparkSession, source: Source, kind: str) -> DataFrame:

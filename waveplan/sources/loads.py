@@ -1,5 +1,6 @@
 """Bulk loads into warehouse tables. Columns are matched by name and checked before anything is written."""
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from waveplan.session import WIDE_TABLE_SETTINGS, default_settings
 from waveplan.sources.files import exists
 from waveplan.sources.warehouse import Version, Warehouse
 
+log = logging.getLogger(__name__)
+
 # An upserted table is rewritten as one folder when it has more than this, which bounds the cost of a read.
 MAX_LAYERS = 16
 
@@ -115,10 +118,8 @@ def load_screened(
         part = f"{folder}/accepted={accepted}"
         return [part] if exists(warehouse.spark, warehouse.path(part)) else []
 
-    return warehouse.publish(
-        version,
-        notes,
-        folders=[*keep, *written("true")],
-        quarantine=written("false"),
-        quarantine_schema=screened.schema,
-    )
+    quarantine = written("false")
+    if quarantine:
+        log.warning("rows that do not fit %s are quarantined in %s", version.table, warehouse.path(quarantine[0]))
+    folders = [*keep, *written("true")]
+    return warehouse.publish(version, notes, folders=folders, quarantine=quarantine, quarantine_schema=screened.schema)
