@@ -20,11 +20,11 @@ SHORT_JOB_OPTIONS = "-XX:+UseParallelGC -Xms2g -XX:MetaspaceSize=512m -XX:Reserv
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a time zone with daylight saving, so that nothing passes only because the zone is UTC."""
+    """A session that retries a failed task once. Its time zone has daylight saving, which UTC would hide."""
     folder = tmp_path_factory.mktemp("spark")
     jvm_options = f"-Duser.timezone=America/New_York -Dderby.system.home={folder} {SHORT_JOB_OPTIONS}"
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "catalog"),

@@ -4,6 +4,7 @@ import inspect
 import re
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +18,8 @@ from waveplan.reports.progress import manager_rollup
 from waveplan.reports.storage import largest_mailboxes_per_database
 from waveplan.reports.top import top_targets
 from waveplan.reports.transfers import wave_transfer_batches
+from waveplan.sources.loads import load_append
+from waveplan.sources.scratch import Stored
 
 ROWS = 60_000
 
@@ -111,3 +114,17 @@ def test_scans_read_only_the_columns_in_use(spark, sample):
 
 def test_the_largest_mailboxes_are_picked_before_the_shuffle(cluster, sample):
     assert re.search(r"row_number\(\), 10, Partial", physical_plan(largest_mailboxes_per_database(cluster, sample)))
+
+
+def test_tasks_that_die_halfway_leave_no_trace(spark, warehouse):
+    def die_on_first_attempt(batches):
+        for number, batch in enumerate(batches):
+            if number and TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("executor lost")
+            yield batch
+
+    flaky = spark.range(ROWS, numPartitions=2).mapInArrow(die_on_first_attempt, "id long")
+    stored = Stored(flaky, rows_seen=F.count("*"))
+    assert (stored.metrics["rows_seen"], stored.rows.count()) == (ROWS, ROWS)
+    assert warehouse.read(load_append(warehouse, "numbers", flaky)).count() == ROWS
+    assert number_rows(flaky, "number", ["id"]).where("number = id + 1").count() == ROWS

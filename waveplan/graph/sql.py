@@ -1,6 +1,6 @@
 """What the graph jobs return, stated in DuckDB SQL. See `waveplan.sql_fragments`."""
 
-from waveplan.sql_fragments import DELEGATIONS, FIRST_WAVES, IS_ACCOUNT, LINKS, k, k_or_null
+from waveplan.sql_fragments import DELEGATIONS, FIRST_WAVES, IS_ACCOUNT, LINKS, PLAN, k, k_or_null
 
 DELEGATION_CLUSTERS = f"""
 WITH RECURSIVE {LINKS}, reach AS (
@@ -48,6 +48,28 @@ WITH {DELEGATIONS}, edges AS (SELECT DISTINCT trustee, target FROM delegations W
 SELECT guid AS object_guid, in_degree, out_degree, score FROM scores_20
 """
 
+WAVE_CLOSURE = f"""
+WITH RECURSIVE {LINKS}, {PLAN}, {FIRST_WAVES}, reached(guid, hops, via_guid) USING KEY (guid) AS (
+    SELECT DISTINCT guid, 0, NULL::VARCHAR FROM plan WHERE wave = 4
+    UNION ALL
+    SELECT l.guid, min(hops) + 1, min(peer) FROM links l JOIN reached r ON r.guid = peer
+    WHERE l.guid NOT IN (SELECT guid FROM recurring.reached) GROUP BY l.guid
+)
+SELECT guid AS object_guid, hops, via_guid, wave FROM reached LEFT JOIN first_waves USING (guid) WHERE hops > 0
+"""
+
+WAVES_FOR_UNASSIGNED = f"""
+WITH RECURSIVE {LINKS}, {FIRST_WAVES}, held(guid, wave, hops, votes) USING KEY (guid) AS (
+    SELECT guid, wave, 0, 0::BIGINT FROM first_waves
+    UNION ALL
+    SELECT l.guid, wave, hops + 1, count(*) FROM links l JOIN held h ON h.guid = peer
+    WHERE l.guid NOT IN (SELECT guid FROM recurring.held) GROUP BY l.guid, wave, hops
+    QUALIFY row_number() OVER (PARTITION BY l.guid ORDER BY count(*) DESC, wave) = 1
+)
+SELECT guid AS object_guid, wave AS proposed_wave, hops AS round_no, votes
+FROM (SELECT guid FROM links EXCEPT SELECT guid FROM first_waves) LEFT JOIN held USING (guid)
+"""
+
 SIMILAR_MAILBOXES = f"""
 WITH {DELEGATIONS}, sets AS (
     SELECT target, trustee, count(*) OVER (PARTITION BY target) AS members

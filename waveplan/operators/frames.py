@@ -17,7 +17,7 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
     own on both sides and whose partitioning no later step relies on. A join against a table that was just
     grouped by the same key has neither, and sends the hot key to one task. Also matching on a hash of the
     key changes no result, and always gives the join the shape that can be split. Spark still broadcasts a
-    side that it measures to be small.
+    side that it measures to be small. The keys must have the same types on both sides.
     """
     keys = [on] if isinstance(on, str) else list(on)
     key_hash = F.hash(*keys).alias("_key_hash")
