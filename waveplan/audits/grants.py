@@ -76,20 +76,23 @@ def send_on_behalf_reconciliation(spark: SparkSession, source: Source, organizat
     return pairs.where("found_in IS NOT NULL").toDF("target_object_guid", "trustee_object_guid", "found_in")
 
 
-def unscanned_group_access(spark: SparkSession, source: Source) -> DataFrame:
-    """Accounts that can use a mailbox through a group, at any depth, although the scan has no such delegation.
+def group_grant_coverage(spark: SparkSession, source: Source) -> DataFrame:
+    """For each delegation to a group, its accounts at any depth and how many of them the scan has missed.
 
-    The reports cannot see these ties, so a wave may split them unnoticed. `group_guid` is the group with the
-    grant that is the fewest steps, `depth`, above the account.
+    The reports see only the delegations that the scan lists account by account, so a wave may split missed
+    ones unnoticed. A mailbox's owner needs no delegation and is not counted.
     """
     permissions = read_table(spark, source, "mailbox_permissions")
-    pairs = materialize(delegation_pairs(permissions, self_grants=True).drop("grant_count"))
-    members = nested_group_members(spark, source).where("is_account").withColumnRenamed("member_guid", "trustee")
-    implied = skew_join(members, pairs.withColumnRenamed("trustee", "group_guid"), "group_guid")
+    pairs = materialize(delegation_pairs(permissions, self_grants=True))
+    members = nested_group_members(spark, source).where("is_account")
+    accounts = members.select(key("group_guid").alias("group_guid"), key("member_guid").alias("trustee"), "depth")
+    implied = skew_join(accounts, pairs.selectExpr("trustee AS group_guid", "target"), "group_guid")
     return (
-        implied.where("trustee <> target")
-        .join(pairs, ["trustee", "target"], "left_anti")
-        .groupBy(F.col("trustee").alias("trustee_object_guid"), F.col("target").alias("target_object_guid"))
-        .agg(F.min(F.struct("depth", "group_guid")).alias("nearest"))
-        .select("trustee_object_guid", "target_object_guid", "nearest.group_guid", "nearest.depth")
+        skew_join(implied.where("trustee <> target"), pairs, ["trustee", "target"], "left")
+        .groupBy("group_guid", F.col("target").alias("target_object_guid"))
+        .agg(
+            F.count("*").alias("account_count"),
+            F.expr("count_if(depth > 1) AS nested_count"),
+            F.expr("count_if(grant_count IS NULL) AS missed_count"),
+        )
     )

@@ -212,12 +212,11 @@ SELECT *, 'mailbox' AS found_in FROM (FROM listed EXCEPT FROM scanned)
 UNION ALL SELECT *, 'scan' FROM (FROM scanned EXCEPT FROM listed)
 """
 
-UNSCANNED_GROUP_ACCESS = f"""
-WITH {DELEGATIONS}
-SELECT DISTINCT ON (member_guid, target)
-       member_guid AS trustee_object_guid, target AS target_object_guid, group_guid, depth
-FROM ({NESTED_GROUP_MEMBERS}) JOIN (SELECT trustee, target FROM delegations) g ON trustee = group_guid
-WHERE is_account AND member_guid <> target
-  AND NOT EXISTS (FROM delegations d WHERE d.trustee = member_guid AND d.target = g.target)
-ORDER BY member_guid, target, depth, group_guid
+GROUP_GRANT_COVERAGE = f"""
+WITH {DELEGATIONS}, pairs AS (SELECT DISTINCT trustee, target FROM delegations)
+SELECT group_guid, g.target AS target_object_guid, count(*) AS account_count,
+       count(*) FILTER (depth > 1) AS nested_count, count(*) - count(own.target) AS missed_count
+FROM ({NESTED_GROUP_MEMBERS}) JOIN pairs g ON g.trustee = group_guid
+LEFT JOIN pairs own ON own.trustee = member_guid AND own.target = g.target
+WHERE is_account AND member_guid <> g.target GROUP BY ALL
 """

@@ -73,7 +73,7 @@ TOPICS = {
         addresses.unaccepted_address_domains,
         grants.eligibility_funnel,
         grants.stale_grants,
-        grants.unscanned_group_access,
+        grants.group_grant_coverage,
         grants.send_on_behalf_reconciliation,
     ),
     "Graphs": (
