@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waveplan.operators.frames import skew_join
+from waveplan.operators.grants import undirected_links
 from waveplan.sources.scratch import Stored, materialize
 
 _MAX_EXTRA_LINKS = 3
@@ -47,6 +48,6 @@ def _choose_leaders(edges: DataFrame, level: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    own = skew_join(edges, leaders, "guid")
+    own = skew_join(edges.where("guid < peer"), leaders, "guid")
     both = skew_join(own, leaders.toDF("peer", "peer_leader"), "peer")
-    return both.where("leader <> peer_leader").selectExpr("leader AS guid", "peer_leader AS peer").distinct()
+    return undirected_links(both, "leader", "peer_leader")

@@ -10,7 +10,13 @@ from waveplan.graph.components import connected_components
 from waveplan.graph.packing import place_blocks
 from waveplan.graph.propagation import propagate_labels
 from waveplan.operators.frames import skew_join
-from waveplan.operators.grants import delegation_pairs, mailbox_links, resolve_both_ends, union_directions
+from waveplan.operators.grants import (
+    delegation_pairs,
+    mailbox_links,
+    resolve_both_ends,
+    undirected_links,
+    union_directions,
+)
 from waveplan.operators.mailboxes import keyed_users, mailbox_usage
 from waveplan.operators.ordering import number_rows
 from waveplan.operators.waves import first_waves
@@ -124,7 +130,7 @@ def _bundle(people: Stored, pairs: DataFrame, block_count: int) -> DataFrame:
     Communities stand in the order of the wave that most of their members have now. One that weighs less than
     half a wave is never cut.
     """
-    links = materialize(union_directions(pairs).select("guid", "peer").distinct())
+    links = materialize(undirected_links(pairs))
     # A head weighs as much as the average mailbox. Whole numbers keep the running sums exact.
     head_load = int(people.metrics["volume"]) // people.metrics["heads"] + 1
     total = int(people.metrics["volume"]) + head_load * people.metrics["heads"]

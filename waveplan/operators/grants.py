@@ -117,12 +117,19 @@ def union_directions(edges: DataFrame, *carried: str) -> DataFrame:
     )
 
 
+def undirected_links(edges: DataFrame, one_end: str = "trustee", other_end: str = "target") -> DataFrame:
+    """The distinct `guid` and `peer` that edges join, in both directions. Only one direction is shuffled."""
+    ends = f"{one_end}, {other_end}"
+    pairs = edges.where(f"{one_end} <> {other_end}").selectExpr(f"least({ends}) AS low", f"greatest({ends}) AS high")
+    return pairs.distinct().selectExpr("stack(2, low, high, high, low) AS (guid, peer)")
+
+
 def mailbox_links(permissions: DataFrame) -> DataFrame:
-    """Mailboxes that depend on each other: distinct `guid` and `peer`, each link in both directions.
+    """The `undirected_links` between mailboxes that depend on each other.
 
     Trustees without a mailbox, such as service accounts, never move and so tie nothing together.
     """
     edges = delegation_edges(permissions).where(
         key("trustee_recipient_type").contains("mailbox") & key("target_recipient_type").contains("mailbox")
     )
-    return union_directions(edges.where("trustee <> target")).select("guid", "peer").distinct()
+    return undirected_links(edges)
