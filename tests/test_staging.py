@@ -75,6 +75,7 @@ def test_loading_one_organization_keeps_the_others(spark, warehouse):
     second = [recipient(guid(3), organization="ol ")]
     staged = staging.stage_recipients(spark, tables(spark, recipients=second), warehouse)
     assert_same_rows(staged.select("guid", "source_organization"), [(guid(1), "EMD"), (guid(3), "ol ")])
+    assert tuples(warehouse.accepted(feeds.RECIPIENTS.table).select("guid")) == [(guid(3),)]
 
 
 def test_a_table_with_other_columns_is_not_touched_and_the_failure_is_logged(spark, warehouse, empty):

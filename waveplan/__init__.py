@@ -1,3 +1 @@
 """Plan mailbox migrations on Spark: stage exports, sync users, keep waves, report on delegations."""
-
-__version__ = "0.1.0"

@@ -129,7 +129,7 @@ def refresh_staging(spark: SparkSession, source: Source, target: Target = None,
         feed.name: {
             "rows_read": feed.read(spark, source),
             "rows_quarantined": warehouse.quarantine(feed.table),
-            "rows_loaded": warehouse.read(feed.table),
+            "rows_loaded": warehouse.accepted(feed.table),
         }
         for feed in feeds.ALL
     }

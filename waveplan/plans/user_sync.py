@@ -54,14 +54,13 @@ def log_changes(warehouse: Warehouse, snapshot: DataFrame, allow_empty: bool = F
     with default_settings(warehouse.spark, WIDE_TABLE_SETTINGS):
         changes = sync_changes(users, screen(snapshot, master.schema), last_id).withColumn("sync_no", F.lit(sync_no))
     change_log = warehouse.create(CHANGE_LOG, _log_schema(master))
-    notes = {"sync_no": sync_no, "first_folder": len(change_log.folders), "last_id_before": last_id}
+    notes = {"sync_no": sync_no, "last_id_before": last_id}
     return load_screened(warehouse, change_log, changes, keep=change_log.folders, notes=notes)
 
 
 def latest_changes(warehouse: Warehouse) -> DataFrame:
     """The change log's rows of the last logged sync."""
-    change_log = warehouse.current(CHANGE_LOG)
-    return warehouse.scan(change_log.schema, change_log.folders[change_log.notes.get("first_folder", 0) :])
+    return warehouse.accepted(CHANGE_LOG)
 
 
 def finish_sync(warehouse: Warehouse) -> bool:

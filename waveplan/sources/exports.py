@@ -20,6 +20,9 @@ FORMATS = {
     "csv": {"header": True, "escape": '"', "enforceSchema": False, "inferSchema": True},
 }
 
+# A stream works off a backlog in batches of this size, so that a failure does not undo all of it.
+BYTES_PER_BATCH = 256 * 2**30
+
 # A folder that holds each table as `<name>.<format>` (one file or a folder of files), or DataFrames by name.
 Source = str | PathLike | Mapping[str, DataFrame]
 
@@ -71,6 +74,8 @@ def stream_table(
     reader = spark.readStream.schema(SOURCE_TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     # A file stream refuses the path of a single file, but takes a pattern that matches only that path.
     return reader.parquet(f"{folder}/{name}[.]parquet")
 

@@ -114,12 +114,18 @@ def load_screened(
     with default_settings(warehouse.spark, WIDE_TABLE_SETTINGS):
         split.write.partitionBy("accepted").parquet(warehouse.path(folder))
 
-    def written(accepted: str) -> list[str]:
-        part = f"{folder}/accepted={accepted}"
+    def written(verdict: str) -> list[str]:
+        part = f"{folder}/accepted={verdict}"
         return [part] if exists(warehouse.spark, warehouse.path(part)) else []
 
-    quarantine = written("false")
+    accepted, quarantine = written("true"), written("false")
     if quarantine:
         log.warning("rows that do not fit %s are quarantined in %s", version.table, warehouse.path(quarantine[0]))
-    folders = [*keep, *written("true")]
-    return warehouse.publish(version, notes, folders=folders, quarantine=quarantine, quarantine_schema=screened.schema)
+    return warehouse.publish(
+        version,
+        notes,
+        folders=[*keep, *accepted],
+        accepted=accepted,
+        quarantine=quarantine,
+        quarantine_schema=screened.schema,
+    )

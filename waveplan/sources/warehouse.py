@@ -32,9 +32,9 @@ class MissingTable(LookupError):
 class Version:
     """One published state of a table.
 
-    `quarantine` names the folders of the rows that the last checked load set aside. `notes` is what a job
-    must remember together with the rows, such as the highest id issued. A table with a `key` takes
-    upserts: for each key, the last folder that has it hides the earlier ones.
+    `accepted` and `quarantine` name the folders of the rows that the last checked load added and set aside.
+    `notes` is what a job must remember together with the rows, such as the highest id issued. A table with a
+    `key` takes upserts: for each key, the last folder that has it hides the earlier ones.
     """
 
     table: str
@@ -42,6 +42,7 @@ class Version:
     schema: StructType
     key: list[str] = dataclasses.field(default_factory=list)
     folders: list[str] = dataclasses.field(default_factory=list)
+    accepted: list[str] = dataclasses.field(default_factory=list)
     quarantine_schema: StructType = dataclasses.field(default_factory=StructType)
     quarantine: list[str] = dataclasses.field(default_factory=list)
     notes: dict = dataclasses.field(default_factory=dict)
@@ -123,15 +124,20 @@ class Warehouse:
         newest_first = Window.partitionBy(*version.key).orderBy(F.desc("_layer"))
         return layers.withColumn("_layer", F.rank().over(newest_first)).where("_layer = 1").drop("_layer")
 
+    def accepted(self, table: str) -> DataFrame:
+        """The rows that the table's last checked load added, without older ones that it kept."""
+        version = self.current(table)
+        return self.scan(version.schema, version.accepted)
+
     def quarantine(self, table: str) -> DataFrame:
         """The rows that the table's last checked load set aside, each with its `reason`."""
         version = self.current(table)
         return self.scan(version.quarantine_schema, version.quarantine)
 
     def superseded_folders(self, table: str) -> list[str]:
-        """Paths of data that the current version does not use, for a retention job to clear."""
+        """Paths of data that the current version does not use, which may be cleared while no job is running."""
         version = self.current(table)
-        used = {folder.split("/")[2] for folder in version.folders + version.quarantine}
+        used = {folder.split("/")[2] for folder in version.folders + version.accepted + version.quarantine}
         data = self.path(f"{table}/data")
         return [f"{data}/{name}" for name in list_names(self.spark, data) if name not in used]
 
