@@ -7,7 +7,7 @@ from waveplan.graph.components import connected_components
 from waveplan.graph.propagation import page_rank, propagate_labels
 from waveplan.graph.similarity import similar_sets
 from waveplan.graph.traversal import spread
-from waveplan.operators.frames import with_group_size
+from waveplan.operators.frames import skew_join, with_group_size
 from waveplan.operators.grants import delegation_pairs, mailbox_links, resolve_endpoint
 from waveplan.operators.waves import DEFAULT_WAVE, WaveNumber, first_waves, wave_members
 from waveplan.sources.exports import Source, read_table, read_tables
@@ -53,14 +53,16 @@ def wave_closure(spark: SparkSession, source: Source, wave: WaveNumber = DEFAULT
 def spread_waves_to_unassigned(spark: SparkSession, source: Source) -> DataFrame:
     """Propose for each unassigned mailbox the wave that most of its nearest planned peers have, hop by hop."""
     permissions, plan = read_tables(spark, source, "mailbox_permissions", "wave_members")
-    links, planned = materialize(mailbox_links(permissions)), first_waves(plan)
+    planned = first_waves(plan)
+    # Most mailboxes have a wave already, so most links need not be kept for the search.
+    links = materialize(skew_join(mailbox_links(permissions), planned, "guid", "left_anti"))
 
     def majority(offers: DataFrame) -> DataFrame:
         tallies = offers.groupBy("guid", F.col("peer_wave").alias("wave")).agg(F.count("*").alias("votes"))
         winners = tallies.groupBy("guid").agg(F.expr("min(struct(-votes, wave, votes)) AS best"))
         return winners.select("guid", "best.wave", "best.votes")
 
-    unassigned = links.select("guid").distinct().join(planned, "guid", "left_anti")
+    unassigned = links.select("guid").distinct()
     return unassigned.join(spread(links, planned, majority), "guid", "left").selectExpr(
         "guid AS object_guid", "wave AS proposed_wave", "hops AS round_no", "votes"
     )

@@ -14,7 +14,7 @@ def spread(links: DataFrame, seeds: DataFrame, settle: Callable[[DataFrame], Dat
 
     For each hop, `settle` gets the links whose `peer` was reached by the hop before, with that peer's columns
     prefixed `peer_`, and reduces them to one row per `guid`. A link leads at most one hop back, so only the
-    last two layers have to be excluded, however long the search runs.
+    last two layers have to be excluded, however long the search runs. Links into a seed may be left out.
     """
     recent = [Stored(seeds).rows]
     layers: list[Stored] = []

@@ -12,7 +12,7 @@ from waveplan.operators.waves import edges_in_wave, edges_outside_wave, wave_set
 ROLES = ("Trustee", "Target")
 
 # A long peer list is sorted in pieces, one for each run of labels that start with this many equal characters.
-_PIECE_KEY_LENGTH = 4
+_PIECE_KEY_LENGTH = 6
 
 
 def planned_users(users: DataFrame, plan: DataFrame, subjects: DataFrame | None = None) -> DataFrame:

@@ -73,7 +73,7 @@ def stream_edit_activity(
     increments = edits.select(
         F.col("edited_at").cast("date").alias("edit_day"),
         "wave",
-        *(test.eqNullSafe(True).cast("long").alias(name) for name, test in tests.items()),
+        *(F.zeroifnull(test.cast("long")).alias(name) for name, test in tests.items()),
         F.col("edited_at").alias("last_edited_at"),
     )
     warehouse = open_warehouse(spark, target)
