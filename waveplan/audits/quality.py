@@ -15,6 +15,7 @@ from waveplan.operators.waves import assignment_counts, first_waves
 from waveplan.plans import feeds
 from waveplan.sources.exports import Source, read_feed_lines, read_table, read_tables
 from waveplan.sources.lines import parse_json_lines
+from waveplan.sources.scratch import materialize_wide
 
 RAW_EXPORTS = ("directory_users", "cloud_users", "recipients", "mailboxes", "mailbox_stats")
 
@@ -24,7 +25,7 @@ def profile_max_lengths(spark: SparkSession, source: Source, tables: Sequence[st
     profiles = union_all(
         max_lengths(read_table(spark, source, name)).select(F.lit(name).alias("table_name"), "*") for name in tables
     )
-    return profiles.orderBy("table_name", "attribute")
+    return materialize_wide(profiles).orderBy("table_name", "attribute")
 
 
 def check_constraints(spark: SparkSession, source: Source) -> DataFrame:
@@ -41,7 +42,8 @@ def check_constraints(spark: SparkSession, source: Source) -> DataFrame:
         "extract": count_violations(records.where("NOT is_corrupt"), schemas.MASTER_USERS).where("rule <> 'width'"),
         "wave_edits": count_violations(edits.select("wave"), schemas.WAVE_MEMBERS).where("rule = 'range'"),
     }
-    return union_all(counts.select(F.lit(name).alias("source"), "*") for name, counts in checks.items())
+    labelled = (counts.select(F.lit(name).alias("source"), "*") for name, counts in checks.items())
+    return materialize_wide(union_all(labelled))
 
 
 def wave_membership_conflicts(spark: SparkSession, source: Source) -> DataFrame:
@@ -67,7 +69,7 @@ def wave_membership_conflicts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def quarantine_preview(spark: SparkSession, source: Source) -> DataFrame:
-    """How many rows of each feed a staging run would set aside, and why, without writing anything."""
+    """How many rows of each feed a staging run would set aside, and why, without loading anything."""
     reasons = union_all(
         screen(feed.rows(spark, source), feed.schema).groupBy(REASON).agg(F.lit(feed.name).alias("feed"), F.count("*"))
         for feed in feeds.ALL
@@ -75,7 +77,7 @@ def quarantine_preview(spark: SparkSession, source: Source) -> DataFrame:
     breaches = reasons.toDF(REASON, "feed", "rows").selectExpr("*", f"explode(split({REASON}, '; ')) AS breach")
     parts = F.split("breach", ": ")
     rules = breaches.groupBy("feed", parts[0].alias("column_name"), parts[1].alias("rule"))
-    return rules.agg(F.sum("rows").alias("row_count"))
+    return materialize_wide(rules.agg(F.sum("rows").alias("row_count")))
 
 
 def batch_plan_differences(spark: SparkSession, source: Source) -> DataFrame:

@@ -21,6 +21,7 @@ from waveplan.plans.staging import MASTER_TABLE, load_feed
 from waveplan.session import WIDE_TABLE_SETTINGS, default_settings
 from waveplan.sources.exports import Source, read_table
 from waveplan.sources.loads import load_initial, load_replace, load_screened
+from waveplan.sources.scratch import materialize_wide
 from waveplan.sources.warehouse import Target, Version, Warehouse, open_warehouse
 
 log = logging.getLogger(__name__)
@@ -146,7 +147,7 @@ def user_attribute_changes(spark: SparkSession, source: Source) -> DataFrame:
     snapshot = valid_rows(feeds.DIRECTORY_USERS.rows(spark, source), schemas.MASTER_USERS)
     from_key = ("object_guid", "id", "expected_immutable_id")
     attributes = [name for name in schemas.MASTER_USERS.names if name not in from_key]
-    return changed_attributes(read_table(spark, source, "master_users"), snapshot, attributes)
+    return materialize_wide(changed_attributes(read_table(spark, source, "master_users"), snapshot, attributes))
 
 
 def _log_schema(master: Version) -> StructType:

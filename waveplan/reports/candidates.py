@@ -11,6 +11,7 @@ from waveplan.operators.peers import join_peer_summary, peer_counts, peer_lists,
 from waveplan.operators.waves import join_waves, keyed_plan
 from waveplan.reports.layout import IDENTITY_COLUMNS, OWNER_COLUMNS, mailbox_identity, order_by_wave
 from waveplan.schemas import STAGED_MAILBOX_STATS
+from waveplan.session import WIDE_TABLE_SETTINGS, default_settings
 from waveplan.sources.exports import Source, read_tables
 from waveplan.sources.loads import load_replace
 from waveplan.sources.warehouse import Target, Warehouse, open_warehouse
@@ -70,7 +71,8 @@ def candidate_list(
     valid_stats = valid_rows(stats, STAGED_MAILBOX_STATS)
     warehouse = open_warehouse(spark, target)
     rows = build_candidate_list(spark, source, valid_stats, onprem_org, cloud_org, escape)
-    load_replace(warehouse, CANDIDATE_TABLE, rows)
+    with default_settings(spark, WIDE_TABLE_SETTINGS):
+        load_replace(warehouse, CANDIDATE_TABLE, rows)
     return read_candidate_list(warehouse)
 
 

@@ -19,9 +19,9 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
-# Whole-stage code generation puts the checks of all columns into one method. Beyond a few dozen columns that
-# is too large to compile, and Spark finds out only by trying. Plain generated projections are split up.
-WIDE_TABLE_SETTINGS = {"spark.sql.codegen.maxFields": "40"}
+# Whole-stage code generation puts the work on all columns into one method. Beyond this many columns that is too
+# large for the JVM's compiler and would be interpreted for ever. Plain generated projections are split up.
+WIDE_TABLE_SETTINGS = {"spark.sql.codegen.maxFields": "15"}
 
 _borrowers: Counter[tuple[SparkSession, str]] = Counter()
 _borrowers_lock = threading.Lock()

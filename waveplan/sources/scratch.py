@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from waveplan.session import WIDE_TABLE_SETTINGS, default_settings
 from waveplan.sources.files import resolve
 
 
@@ -73,6 +74,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Stored(rows).rows
 
 
+def materialize_wide(rows: DataFrame) -> DataFrame:
+    """`materialize` for a small result of work on every column of a wide table, which has settings of its own."""
+    with default_settings(rows.sparkSession, WIDE_TABLE_SETTINGS):
+        return materialize(rows)
+
+
 def read_together(parts: list[Stored]) -> DataFrame:
     """The rows of several stored steps of one schema, as a single scan."""
     first = parts[0].rows
