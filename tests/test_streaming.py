@@ -1,6 +1,7 @@
 """Streams end in the same tables whatever the arrival order, the batches and the restarts."""
 
 import random
+import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
@@ -9,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import account, arrow_table, user
+from tests.builders import account, arrow_table, grant, user
 from tests.comparison import assert_matches_sql, assert_same_rows, sql_rows, tuples
 from tests.messy import messy_tables
 from waveplan.plans.drills import Stopped
@@ -97,3 +98,20 @@ def test_a_late_record_does_not_overwrite_a_newer_one(spark, warehouse, tmp_path
         pq.write_table(arrow_table("directory_users", [record]), inbox / f"{month}.parquet")
         users = directory.stream_directory_upsert(spark, str(tmp_path), warehouse)
         assert tuples(users.select("object_guid", "outcome", "department")) == [("a", "updated", "month 3")]
+
+
+def test_with_an_interval_a_stream_takes_new_files_until_it_is_stopped(spark, tmp_path):
+    session, inbox = spark.newSession(), static_tables(tmp_path, "mailbox_permissions", {})
+    pq.write_table(arrow_table("mailbox_permissions", [grant("a", "b")] * 2), tmp_path / "delivery")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(permissions.stream_permission_ingest, session, str(tmp_path), interval="1 second")
+        while not (session.streams.active or running.done()):
+            time.sleep(0.1)
+        for query in session.streams.active:
+            try:
+                query.processAllAvailable()
+                (tmp_path / "delivery").rename(inbox / "late.parquet")
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert tuples(running.result().select("target_object_guid", "times_seen")) == [("b", 2)]
