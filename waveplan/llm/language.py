@@ -2,7 +2,7 @@
 
 A profile lists the most frequent n-grams of one to three characters in the lower-cased, space-padded words of a
 text. The distance from a document to a language adds up how far each of the document's n-grams is out of place in the
-language's profile. An n-gram is held as one integer of 21 bits per code point, and ties in frequency go to the smaller.
+language's profile. An n-gram is one integer of 21 bits per code point, and ties in frequency go to the smaller.
 """
 
 from collections import defaultdict

@@ -1,13 +1,23 @@
 """The corpus operators with production settings, each a function of a session and a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waveplan.llm.exact_dedup import find_copies
 from waveplan.llm.language import identify_language, learn_profiles
 from waveplan.llm.mixing import mix_sources
+from waveplan.llm.neighbours import nearest_neighbours
 from waveplan.llm.packing import pack_documents
+from waveplan.llm.personal_data import DETECTORS, TERM_KIND, sanitise
+from waveplan.llm.secret_scan import SHAPES, scan_secrets
 from waveplan.llm.simhash import find_near_copies
+from waveplan.llm.spans import format_spans
+from waveplan.llm.substring_dedup import remove_repeats
+from waveplan.llm.token_files import read_token_files, write_token_files
+from waveplan.sources.scratch import new_folder
 
 SOURCE_WEIGHT_CYCLE = (5, 2, 1)
 
@@ -31,6 +41,13 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data and revealing terms, by kind and then by position."""
+    kinds = [detector.kind for detector in DETECTORS]
+    by_kind = F.concat(*(_of_kinds([kind]) for kind in [*kinds, TERM_KIND]))
+    return _span_digest(sanitise(read_documents(spark, folder)).withColumn("spans", by_kind), kinds)
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document go into a mix as large as the corpus, with at most three passes a source."""
     return mix_sources(read_documents(spark, folder), SOURCE_WEIGHT_CYCLE).taken()
@@ -41,6 +58,12 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return find_copies(read_documents(spark, folder)).drop("row")
 
 
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For every 20th id of the table `embeddings`, the 20 other vectors with the largest inner product."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's predicted language. A quarter is `held_out` from learning, to measure the accuracy on."""
     docs = read_documents(spark, folder)
@@ -49,12 +72,50 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", held_out.alias("held_out"), prediction).select("doc_id", "held_out", "prediction.*")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats 100 bytes or more of earlier text, and a hash of what is left."""
+    return remove_repeats(read_documents(spark, folder), min_length=100).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def token_offsets(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the corpus as token files, and read each document's place and checksum back from them."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    target = new_folder(spark, "tokens")
+    write_token_files(read_documents(spark, folder), target, tokenizer, end_id=1, by_word=True)
+    return read_token_files(spark, target).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of each document's words in sequences of 512, 1024, 2048 or 4096 words."""
     return pack_documents(read_documents(spark, folder))
 
 
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets, by position and then by kind."""
+    return _span_digest(scan_secrets(read_documents(spark, folder)), list(SHAPES))
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint in hexadecimal, and its group of near copies."""
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
     return find_near_copies(read_documents(spark, folder)).select("doc_id", digits, "component_id")
+
+
+def _of_kinds(kinds: Sequence[str]) -> Column:
+    return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+
+def _span_digest(marked: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
+    """The count of each kind that a pattern finds, a hash of those spans, and all spans as text."""
+    return marked.select(
+        "doc_id",
+        *(F.size(_of_kinds([kind])).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(format_spans(_of_kinds(base_kinds)), 256).alias("base_sha256"),
+        format_spans(F.col("spans")).alias("spans"),
+    )
