@@ -11,15 +11,16 @@ import pytest
 
 from tests.builders import grant, member, tables
 from tests.comparison import assert_same_rows, sql_rows, tuples
-from waveplan.graph import propagation
+from waveplan.graph import adjacency, propagation
 from waveplan.graph.chains import chain_ends
 from waveplan.graph.closure import transitive_closure
 from waveplan.graph.components import connected_components
 from waveplan.graph.delegations import spread_waves_to_unassigned, wave_closure
 from waveplan.graph.hierarchy import descendant_totals
-from waveplan.graph.packing import place_blocks
 from waveplan.graph.planning import PROPOSAL_TABLE, plan_waves_by_cluster, plan_waves_min_crossing
 from waveplan.graph.similarity import similar_sets
+from waveplan.sources.files import list_names
+from waveplan.sources.scratch import new_folder
 from waveplan.sql_fragments import DELEGATIONS, FIRST_WAVES
 
 
@@ -105,7 +106,7 @@ def test_components_of_a_long_chain_a_star_and_pairs(spark):
 
 
 def test_sharding_hubs_changes_neither_scores_nor_labels(spark, monkeypatch):
-    monkeypatch.setattr(propagation, "EDGES_PER_SHARD", 3)
+    monkeypatch.setattr(adjacency, "EDGES_PER_SHARD", 3)
     peers = sparse_links()
     targets = {a: [b for b in peers[a] if a < b] for a in peers}
     scores, labels = dict.fromkeys(peers, 1 / len(peers)), {node: node for node in peers}
@@ -147,6 +148,15 @@ def test_the_closure_of_a_wave_is_a_breadth_first_search(spark):
     assert wave_closure(spark, source, wave=5).count() == 0
 
 
+def test_a_long_chain_is_followed_to_its_end_and_only_its_layers_stay_stored(spark):
+    peers = {f"g{node:02}": {f"g{node + 1:02}"} for node in range(30)}
+    scratch = new_folder(spark, "any").rpartition("/")[0]
+    before = list_names(spark, scratch)
+    reached = wave_closure(spark, linked_source(spark, peers, [member("g00", 4)]))
+    assert_same_rows(reached, [(f"g{hops:02}", hops, f"g{hops - 1:02}", None) for hops in range(1, 31)])
+    assert set(list_names(spark, scratch)) - set(before) == {uri.split("/")[-2] for uri in reached.inputFiles()}
+
+
 def test_waves_spread_by_majority_one_hop_at_a_time(spark):
     peers = sparse_links()
     waves = {"g0": 3, "g8": 2, "g21": 5, "g22": 5, "g23": 1} | {f"g{n}": n % 4 + 1 for n in range(50, 120, 7)}
@@ -176,11 +186,29 @@ def test_a_plan_by_cluster_isolates_big_clusters_and_evens_out_the_rest(spark, w
     assert_same_rows(warehouse.read(PROPOSAL_TABLE), plan.select("object_guid", "wave"))
 
 
-def test_blocks_that_belong_together_are_swapped_into_one_wave():
-    ties = np.zeros((4, 4))
-    ties[[0, 2, 1, 3], [2, 0, 3, 1]] = 5
-    placement = place_blocks(np.full((4, 2), 0.5), ties, np.array([0, 0, 1, 1]), waves=2, tolerance=0.1)
-    assert placement[0] == placement[2] != placement[1] == placement[3]
+def rebalanced(spark, waves: dict[str, int], pairs: list[tuple], **options) -> tuple[dict, int]:
+    """The new wave of everyone, and the pairs that it splits."""
+    plan, grants = list(itertools.starmap(member, waves.items())), list(itertools.starmap(grant, pairs))
+    source = tables(spark, wave_members=plan, mailbox_permissions=grants, master_users=[], mailbox_stats=[])
+    proposed = dict(tuples(plan_waves_min_crossing(spark, source, **options).select("object_guid", "wave")))
+    even = len(waves) / len(set(waves.values()))
+    assert all(abs(heads - even) <= 0.1 * even for heads in Counter(proposed.values()).values())
+    return proposed, sum(proposed[one] != proposed[other] for one, other in pairs)
+
+
+@pytest.mark.parametrize(("group_users", "moves"), [(2000, 8), (100, 0)])
+def test_a_hub_with_a_grant_on_everyone_does_not_spoil_a_good_plan(spark, group_users, moves):
+    """The hub's wave has room for four more pairs. Shared among five groups, that is too little for any."""
+    waves = {f"u{number}": number // 2 % 4 + 1 for number in range(400)}
+    pairs = [(f"u{number}", f"u{number + 1}") for number in range(0, 400, 2)] + [("hub", name) for name in waves]
+    proposed, splits = rebalanced(spark, waves | {"hub": 1}, pairs, group_users=group_users)
+    assert (splits, sum(proposed[name] != wave for name, wave in waves.items())) == (300 - moves, moves)
+
+
+def test_teams_that_are_scattered_over_the_waves_are_brought_together(spark):
+    waves = {f"{team}.{seat}": (team + seat) % 4 + 1 for team in range(80) for seat in range(6)}
+    pairs = [(f"{team}.{a}", f"{team}.{b}") for team in range(80) for a, b in itertools.combinations(range(6), 2)]
+    assert rebalanced(spark, waves, pairs, group_users=160)[1] == 0
 
 
 def test_rebalancing_evens_out_the_waves_and_splits_fewer_delegations(spark, sample):

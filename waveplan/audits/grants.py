@@ -9,7 +9,7 @@ from waveplan.operators.frames import skew_join
 from waveplan.operators.grants import EXCLUDED_NAME, delegation_edges, delegation_pairs, eligibility_rules
 from waveplan.operators.mailboxes import ONPREM_ORG, in_organization
 from waveplan.sources.exports import Source, read_table, read_tables
-from waveplan.sources.scratch import materialize
+from waveplan.sources.scratch import materialize, tidy
 
 
 def eligibility_funnel(spark: SparkSession, source: Source, excluded_name: str = EXCLUDED_NAME) -> DataFrame:
@@ -76,23 +76,37 @@ def send_on_behalf_reconciliation(spark: SparkSession, source: Source, organizat
     return pairs.where("found_in IS NOT NULL").toDF("target_object_guid", "trustee_object_guid", "found_in")
 
 
+@tidy
 def group_grant_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """For each delegation to a group, its accounts at any depth and how many of them the scan has missed.
 
     The reports see only the delegations that the scan lists account by account, so a wave may split missed
     ones unnoticed. A mailbox's owner needs no delegation and is not counted.
+
+    A group's accounts are counted once, however many mailboxes it may use. What is then taken off for each mailbox
+    comes from the pairs that the scan really has, so accounts are never multiplied by mailboxes.
     """
-    permissions = read_table(spark, source, "mailbox_permissions")
-    pairs = materialize(delegation_pairs(permissions, self_grants=True))
+    pairs = materialize(delegation_pairs(read_table(spark, source, "mailbox_permissions"), self_grants=True))
     members = nested_group_members(spark, source).where("is_account")
-    accounts = members.select(key("group_guid").alias("group_guid"), key("member_guid").alias("trustee"), "depth")
-    implied = skew_join(accounts, pairs.selectExpr("trustee AS group_guid", "target"), "group_guid")
-    return (
-        skew_join(implied.where("trustee <> target"), pairs, ["trustee", "target"], "left")
-        .groupBy("group_guid", F.col("target").alias("target_object_guid"))
-        .agg(
-            F.count("*").alias("account_count"),
-            F.expr("count_if(depth > 1) AS nested_count"),
-            F.expr("count_if(grant_count IS NULL) AS missed_count"),
-        )
+    accounts = materialize(
+        members.select(key("group_guid").alias("group_guid"), key("member_guid").alias("trustee"), "depth")
+    )
+    sizes = accounts.groupBy("group_guid").agg(F.count("*").alias("accounts"), F.expr("count_if(depth > 1) AS nested"))
+    granted = skew_join(pairs.selectExpr("trustee AS group_guid", "target"), sizes, "group_guid")
+
+    owners = granted.selectExpr("group_guid", "target", "target AS trustee")
+    delegates = skew_join(pairs.where("trustee <> target").drop("grant_count"), owners.drop("trustee"), "target")
+    covered = skew_join(owners.unionByName(delegates), accounts, ["group_guid", "trustee"])
+    taken_off = covered.groupBy("group_guid", "target").agg(
+        F.count("*").alias("covered"),
+        F.expr("count_if(trustee = target) AS owners"),
+        F.expr("count_if(trustee = target AND depth > 1) AS nested_owners"),
+    )
+    counts = granted.join(taken_off, ["group_guid", "target"], "left").fillna(0)
+    return counts.where("accounts > owners").selectExpr(
+        "group_guid",
+        "target AS target_object_guid",
+        "accounts - owners AS account_count",
+        "nested - nested_owners AS nested_count",
+        "accounts - covered AS missed_count",
     )

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from waveplan.operators.frames import skew_join
 from waveplan.operators.grants import undirected_links
-from waveplan.sources.scratch import Stored, materialize
+from waveplan.sources.scratch import Stored, materialize, tidy
 
 _MAX_EXTRA_LINKS = 3
 
 
+@tidy
 def connected_components(links: DataFrame) -> DataFrame:
     """Each `guid` of symmetric `guid`-`peer` links, with its `cluster_id` (the smallest) and `cluster_size`.
 

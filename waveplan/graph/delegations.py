@@ -46,7 +46,7 @@ def wave_closure(spark: SparkSession, source: Source, wave: WaveNumber = DEFAULT
     def smallest_peer(offers: DataFrame) -> DataFrame:
         return offers.groupBy("guid").agg(F.min("peer").alias("via_guid"))
 
-    reached = spread(materialize(mailbox_links(permissions)), wave_members(plan, wave), smallest_peer)
+    reached = spread(mailbox_links(permissions), wave_members(plan, wave), smallest_peer)
     return reached.join(first_waves(plan), "guid", "left").selectExpr("guid AS object_guid", "hops", "via_guid", "wave")
 
 

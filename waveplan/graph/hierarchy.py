@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from waveplan.operators.frames import skew_join
 from waveplan.operators.ordering import slice_in_order, with_preceding
-from waveplan.sources.scratch import Stored, materialize
+from waveplan.sources.scratch import Stored, materialize, tidy
 
 
+@tidy
 def descendant_totals(nodes: DataFrame) -> DataFrame:
     """For each node with descendants: its `children`, `descendants`, their `weight` and its `height`.
 

@@ -1,39 +1,26 @@
 """Drawing up wave plans from the delegation graph."""
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waveplan import schemas
 from waveplan.functions.text import key
 from waveplan.graph.components import connected_components
-from waveplan.graph.packing import place_blocks
-from waveplan.graph.propagation import propagate_labels
+from waveplan.graph.rebalancing import coarsen, rebalance
 from waveplan.operators.frames import skew_join
-from waveplan.operators.grants import (
-    delegation_pairs,
-    mailbox_links,
-    resolve_both_ends,
-    undirected_links,
-    union_directions,
-)
+from waveplan.operators.grants import delegation_pairs, mailbox_links, resolve_both_ends, union_directions
 from waveplan.operators.mailboxes import keyed_users, mailbox_usage
 from waveplan.operators.ordering import number_rows
-from waveplan.operators.waves import first_waves
+from waveplan.operators.waves import first_waves, wave_literal
 from waveplan.sources.exports import Source, read_table, read_tables
 from waveplan.sources.loads import load_replace
-from waveplan.sources.scratch import Stored, materialize
+from waveplan.sources.scratch import Stored, materialize, tidy
 from waveplan.sources.warehouse import Target, open_warehouse
 
 PROPOSAL_TABLE = "proposed_wave_members"
 
-# Users are bundled into this many blocks per wave, and never more than MAX_BLOCKS, however many there are.
-BLOCKS_PER_WAVE = 32
-MAX_BLOCKS = 2048
-
-_COMMUNITY_ITERATIONS = 4
-
 
+@tidy
 def plan_waves_by_cluster(spark: SparkSession, source: Source, target: Target = None, waves: int = 9) -> DataFrame:
     """A fresh plan that splits no cluster, stored in the form of `wave_members`.
 
@@ -55,14 +42,21 @@ def plan_waves_by_cluster(spark: SparkSession, source: Source, target: Target =
     return _propose(spark, target, plan.selectExpr("guid AS object_guid", "cluster_id", "cluster_size", "wave"))
 
 
+@tidy
 def plan_waves_min_crossing(
-    spark: SparkSession, source: Source, target: Target = None, tolerance: float = 0.1
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    tolerance: float = 0.1,
+    levels: int = 4,
+    rounds: int = 4,
+    group_users: int = 2000,
 ) -> DataFrame:
     """Rebalance the plan's waves to even head counts and volumes, splitting few delegations.
 
-    This is multilevel graph partitioning. Spark finds communities and bundles them into a fixed number of
-    blocks. Only the blocks' totals are collected and placed, starting from the current plan, so that no one
-    moves without a reason. Waves come within `tolerance` of even wherever whole mailboxes allow it.
+    Starting from the current plan, single users and `levels` sizes of clusters are moved by gain, in up to `rounds`
+    rounds and in tasks of about `group_users` users. Waves come within `tolerance` of even wherever whole mailboxes
+    allow it. A plan that is that even already stays so, and never ends with more split delegations.
 
     Returns each planned user's `current_wave`, new `wave` and `size_bytes`, and how many of their delegations
     are split before and after. The plan is also stored in the form of `wave_members`.
@@ -70,17 +64,15 @@ def plan_waves_min_crossing(
     permissions, plan, users, stats = read_tables(
         spark, source, "mailbox_permissions", "wave_members", "master_users", "mailbox_stats"
     )
-    people = Stored(
-        _sized_plan(plan, users, stats),
-        heads=F.count("*"),
-        volume=F.sum(F.col("size_bytes").cast("decimal(28,0)")),
-        waves=F.sort_array(F.collect_set("current_wave")),
-    )
+    people = Stored(_sized_plan(plan, users, stats), waves=F.sort_array(F.collect_set("current_wave")))
     pairs = materialize(resolve_both_ends(delegation_pairs(permissions), people.rows.select("guid"), "left_semi"))
-    if people.metrics["heads"]:
-        placed = _rebalance(people, pairs, tolerance)
-    else:
-        placed = people.rows.withColumn("wave", F.col("current_wave"))
+    placed = people.rows.withColumn("wave", F.col("current_wave"))
+    if (wave_count := len(people.metrics["waves"])) > 1:
+        waves = F.array(*map(wave_literal, people.metrics["waves"]))
+        at_home = people.rows.withColumn("home", F.array_position(waves, F.col("current_wave")).cast("int") - 1)
+        members = coarsen(at_home, pairs, levels, bundle_users=group_users // 4)
+        placed = rebalance(members, pairs, wave_count, tolerance, rounds, group_users)
+        placed = placed.withColumn("wave", F.get(waves, "wave"))
 
     ends = resolve_both_ends(pairs, placed.select("guid", "current_wave", "wave"))
     splits = union_directions(
@@ -102,53 +94,6 @@ def _sized_plan(plan: DataFrame, users: DataFrame, stats: DataFrame) -> DataFram
     return sized.selectExpr("guid", "wave AS current_wave", "coalesce(size, 0) AS size_bytes")
 
 
-def _rebalance(people: Stored, pairs: DataFrame, tolerance: float) -> DataFrame:
-    """The people with a new `wave`. What is collected is bounded by the numbers of blocks and waves."""
-    waves = people.metrics["waves"]
-    block_count = min(BLOCKS_PER_WAVE * len(waves), MAX_BLOCKS)
-    bundled = materialize(_bundle(people, pairs, block_count))
-
-    heads, volumes = np.zeros((block_count, len(waves))), np.zeros(block_count)
-    shares = bundled.groupBy("block", "current_wave").agg(F.count("*"), F.sum("size_bytes"))
-    for block, wave, count, size in sorted(shares.collect()):
-        heads[block, waves.index(wave)] = count
-        volumes[block] += size
-    between = resolve_both_ends(pairs, bundled.select("guid", "block")).where("trustee_block <> target_block")
-    tallies = between.groupBy("trustee_block", "target_block").count().toArrow()
-    ties = np.zeros((block_count, block_count))
-    ties[tallies["trustee_block"].to_numpy(), tallies["target_block"].to_numpy()] = tallies["count"].to_numpy()
-
-    loads = np.column_stack([load * len(waves) / load.sum() for load in (heads.sum(axis=1), volumes) if load.any()])
-    placement = place_blocks(loads, ties + ties.T, heads.argmax(axis=1), len(waves), tolerance)
-    wave_of_block = F.expr(f"array({', '.join(f'{waves[index]}BD' for index in placement)})")
-    return bundled.withColumn("wave", wave_of_block[F.col("block")].cast(schemas.WAVE))
-
-
-def _bundle(people: Stored, pairs: DataFrame, block_count: int) -> DataFrame:
-    """Line the people up by community and cut the line into `block`s of about equal load.
-
-    Communities stand in the order of the wave that most of their members have now. One that weighs less than
-    half a wave is never cut.
-    """
-    links = materialize(undirected_links(pairs))
-    # A head weighs as much as the average mailbox. Whole numbers keep the running sums exact.
-    head_load = int(people.metrics["volume"]) // people.metrics["heads"] + 1
-    total = int(people.metrics["volume"]) + head_load * people.metrics["heads"]
-    members = people.rows.join(propagate_labels(links, _COMMUNITY_ITERATIONS), "guid", "left").withColumns(
-        {"label": F.coalesce("label", "guid"), "load": F.col("size_bytes").cast("decimal(28,0)") + head_load}
-    )
-    tallies = members.groupBy("label", "current_wave").agg(F.count("*").alias("votes"))
-    homes = tallies.groupBy("label").agg(F.expr("min(struct(-votes, current_wave)).current_wave AS home"))
-    housed = skew_join(members, homes, "label")
-    line = materialize(number_rows(housed, "rank", ["home", "label", "guid"], sums={"ahead": F.col("load")}))
-
-    spans = line.groupBy("label").agg(F.min("ahead").alias("start"), F.sum("load").alias("span"))
-    is_small = F.col("span").cast("double") * 2 * len(people.metrics["waves"]) < float(total)
-    position = F.when(is_small, F.col("start")).otherwise(F.col("ahead")).cast("double") / float(total)
-    block = F.least(F.floor(position * block_count), F.lit(block_count - 1)).cast("int")
-    return skew_join(line, spans, "label").select(*people.rows.columns, block.alias("block"))
-
-
 def _propose(spark: SparkSession, target: Target, plan: DataFrame) -> DataFrame:
     plan = materialize(plan)
     warehouse = open_warehouse(spark, target)

@@ -5,15 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waveplan.graph.adjacency import Adjacency
 from waveplan.operators.frames import skew_join
 from waveplan.operators.grants import resolve_endpoint
-from waveplan.sources.scratch import Stored, materialize
-
-# A sender with more edges than this is a hub, and its edges are spread over several partitions.
-EDGES_PER_SHARD = 50_000
-
-# In a graph so large that there could be more hubs than this, the shards grow instead.
-_MAX_HUBS = 100_000
+from waveplan.sources.scratch import Stored, materialize, tidy
 
 # The state is stored after this many iterations, which is the most that a lost executor can cost.
 _ITERATIONS_PER_STEP = 5
@@ -25,39 +20,19 @@ _POOL = -1
 def iterate(edges: DataFrame, state: DataFrame, gather: Callable[[DataFrame], DataFrame], iterations: int) -> DataFrame:
     """Repeatedly join each `node`'s state to the edges of which it is the `sender`, and `gather` the next state.
 
-    The edges are partitioned, sorted and cached once, so an iteration shuffles only what `gather` has
-    pre-aggregated. A hub's edges are salted by `receiver`, and each of its shards gets a copy of its state.
+    The edges are partitioned once, so an iteration shuffles only what `gather` has pre-aggregated.
     """
-    stored = Stored(edges, count=F.count("*"))
-    shard_size = max(EDGES_PER_SHARD, stored.metrics["count"] // _MAX_HUBS)
-    shards = stored.rows.groupBy("sender").agg(F.ceil(F.count("*") / shard_size).cast("int").alias("shards"))
-    hubs = Stored(shards.where("shards > 1"), count=F.count("*")) if stored.metrics["count"] > shard_size else None
-    has_hubs = bool(hubs and hubs.metrics["count"])
-    keys = ["sender", "shard"] if has_hubs else ["sender"]
-
-    def salted(rows: DataFrame, shard: str) -> DataFrame:
-        if not has_hubs:
-            return rows
-        known = rows.join(F.broadcast(hubs.rows), "sender", "left").fillna(1, ["shards"])
-        return known.withColumn("shard", F.expr(shard)).drop("shards")
-
-    sharded = salted(stored.rows, "pmod(hash(receiver), shards)")
-    cached = sharded.repartition(*keys).sortWithinPartitions(*keys).persist()
-    try:
-        cached.count()
-        step = None
+    step = None
+    with Adjacency(edges, near="sender", far="receiver") as adjacency:
         for remaining in reversed(range(iterations)):
-            senders = salted(state.withColumnRenamed("node", "sender"), "explode(sequence(0, shards - 1))")
-            state = gather(cached.join(senders.hint("merge"), keys))
+            state = gather(adjacency.join(state.withColumnRenamed("node", "sender")))
             if remaining % _ITERATIONS_PER_STEP == 0:
                 step = Stored(state, replaces=step)
                 state = step.rows
-    finally:
-        cached.unpersist()
-    stored.discard()
     return state
 
 
+@tidy
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each `guid` on distinct `sender`-`receiver` edges, with `in_degree`, `out_degree` and `score`.
 

@@ -10,11 +10,12 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waveplan.operators.frames import skew_join, with_group_size
+from waveplan.operators.frames import block_join, skew_join, with_group_size
 from waveplan.operators.ordering import number_rows
-from waveplan.sources.scratch import materialize
+from waveplan.sources.scratch import materialize, tidy
 
 
+@tidy
 def similar_sets(memberships: DataFrame, threshold: float, min_size: int) -> DataFrame:
     """Pairs `owner_a` < `owner_b` whose sets have at least this Jaccard `similarity`, with what is `shared`.
 
@@ -32,9 +33,15 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int) -> Dat
     overlaps = in_both.groupBy("shape_a", "shape_b", "sizes").agg(F.count("*").alias("shared"))
     similar = overlaps.where(f"shared * {share.denominator} >= (sizes - shared) * {share.numerator}")
 
-    pairs = similar.union(shapes.selectExpr("shape", "shape", "2 * size", "size"))
-    for side in "ab":
-        pairs = skew_join(pairs, owners.selectExpr(f"owner AS {side}", f"shape AS shape_{side}"), f"shape_{side}")
+    matches = similar.union(shapes.selectExpr("shape", "shape", "2 * size", "size"))
+    matches = materialize(matches.select(F.struct("*").alias("match"), "shape_a", "shape_b"))
+
+    def owners_at(side: str) -> DataFrame:
+        return skew_join(owners, matches.selectExpr("match", f"shape_{side} AS shape"), "shape").selectExpr(
+            "match", f"owner AS {side}"
+        )
+
+    pairs = block_join(owners_at("a"), owners_at("b"), "match").select("a", "b", "match.*")
     return pairs.where("shape_a <> shape_b OR a < b").selectExpr(
         "least(a, b) AS owner_a", "greatest(a, b) AS owner_b", "shared", "shared / (sizes - shared) AS similarity"
     )
@@ -67,7 +74,7 @@ def _candidates(members: DataFrame, share: Fraction) -> DataFrame:
 
     smaller, larger = (prefixes.toDF("member", *(f"{name}_{side}" for name in prefixes.columns[1:])) for side in "ab")
     return (
-        skew_join(smaller.where(f"rest_a * {p + q} >= size_a * {2 * p}"), larger, "member")
+        block_join(smaller.where(f"rest_a * {p + q} >= size_a * {2 * p}"), larger, "member")
         .withColumn("sizes", F.col("size_a") + F.col("size_b"))
         .where("size_a < size_b OR size_a = size_b AND shape_a < shape_b")
         .where(f"least(rest_a, rest_b) * {p + q} >= sizes * {p}")

@@ -5,23 +5,39 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waveplan.operators.grants import resolve_endpoint
-from waveplan.sources.scratch import Stored, read_together
+from waveplan.graph.adjacency import Adjacency
+from waveplan.operators.frames import skew_join
+from waveplan.sources.scratch import Stored, materialize, read_together, tidy
 
 
+@tidy
 def spread(links: DataFrame, seeds: DataFrame, settle: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Every other `guid` that stored, symmetric links connect to the distinct `seeds`, with its `hops`.
+    """Every other `guid` that symmetric `guid`-`peer` links connect to the distinct `seeds`, with its `hops`.
 
     For each hop, `settle` gets the links whose `peer` was reached by the hop before, with that peer's columns
     prefixed `peer_`, and reduces them to one row per `guid`. A link leads at most one hop back, so only the
-    last two layers have to be excluded, however long the search runs. Links into a seed may be left out.
+    last two layers have to be excluded, however long the search runs.
+
+    A hop shuffles its own layer and the links at it, never all links. Each time that half of the nodes still open
+    have been reached, the links into them are dropped.
     """
-    recent = [Stored(seeds).rows]
-    layers: list[Stored] = []
-    while not layers or layers[-1].metrics["reached"]:
-        offers = settle(resolve_endpoint(links, recent[-1], "peer"))
-        visited = recent[0].select("guid").union(recent[-1].select("guid"))
-        reached = offers.join(visited, "guid", "left_anti").withColumn("hops", F.lit(len(layers) + 1))
-        layers.append(Stored(reached, reached=F.count("*")))
-        recent = [recent[-1], layers[-1].rows]
+    recent, layers = [materialize(seeds)], []
+    adjacency, pruned_layers = _leading_on(links, recent[0]), 0
+    try:
+        while not layers or layers[-1].metrics["reached"]:
+            if 2 * sum(layer.metrics["reached"] for layer in layers[pruned_layers:]) > adjacency.far_nodes:
+                with adjacency as outdated:
+                    adjacency = _leading_on(outdated.edges, read_together(layers[pruned_layers:]))
+                pruned_layers = len(layers)
+            peers = recent[-1].toDF(*("peer" if name == "guid" else f"peer_{name}" for name in recent[-1].columns))
+            visited = recent[0].select("guid").union(recent[-1].select("guid"))
+            reached = settle(adjacency.join(peers)).join(visited, "guid", "left_anti")
+            layers.append(Stored(reached.withColumn("hops", F.lit(len(layers) + 1)), reached=F.count("*")))
+            recent = [recent[-1], layers[-1].rows]
+    finally:
+        adjacency.close()
     return read_together(layers)
+
+
+def _leading_on(links: DataFrame, visited: DataFrame) -> Adjacency:
+    return Adjacency(skew_join(links, visited.select("guid"), "guid", "left_anti"), near="peer", far="guid")

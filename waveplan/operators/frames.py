@@ -24,21 +24,25 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
     return rows.select("*", key_hash).join(other.select("*", key_hash), [*keys, "_key_hash"], how).drop("_key_hash")
 
 
-def join_all_matches(rows: DataFrame, other: DataFrame, on: str) -> DataFrame:
-    """A left join on a text key, where one key may hold a large share of either side.
+def block_join(left: DataFrame, right: DataFrame, on: str, block_rows: int = 256) -> DataFrame:
+    """An inner join in which one key may give far more pairs than it has rows.
 
-    Spark cannot split the right side of a left join, since no task would know that a row has no match. So
-    that is settled first, against the distinct keys. Rows without a match then take a row of nulls in an
-    inner join, of which both sides can be split. None of this is needed if all of `other` fits in one task.
+    Adaptive execution looks at a join's input, so it leaves all those pairs to one task. Here each side's rows of a
+    key are dealt into blocks, and each pair of blocks is a join key of its own. Both sides are read twice.
     """
-    if _fits_one_task(other):
-        return skew_join(rows, other, on, "left")
-    known = other.select(on).distinct().withColumn("_key", F.col(on))
-    nulls = rows.sparkSession.range(1, numPartitions=1).select(F.lit(None).cast("string").alias("_key"))
-    padded = union_all([other.dropna(subset=on).withColumnRenamed(on, "_key"), nulls])
-    never_null = {"_matched": F.isnotnull("_key"), "_key": F.coalesce("_key", F.lit(""))}
-    marked = skew_join(rows, known, on, "left").withColumns(never_null)
-    return skew_join(marked, padded.withColumns(never_null), list(never_null)).drop(*never_null)
+
+    def block_counts(rows: DataFrame, side: str) -> DataFrame:
+        return rows.groupBy(on).agg(F.ceil(F.count("*") / block_rows).alias(side))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        blocked = skew_join(rows, counts, on).withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
+        return blocked.withColumn(other, F.expr(f"explode(sequence(0L, {other} - 1))")).repartition(partitions, *keys)
+
+    keys = [on, "_left", "_right"]
+    # With a given number of partitions, Spark does not merge them again for being small.
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = block_counts(left, "_left").join(block_counts(right, "_right"), on)
+    return dealt(left, "_left", "_right").join(dealt(right, "_right", "_left"), keys).drop(*keys[1:])
 
 
 def with_group_size(rows: DataFrame, group: str, name: str) -> DataFrame:
@@ -77,9 +81,3 @@ def count_rows(label: str, tables: Mapping[str, Mapping[str, DataFrame]]) -> Dat
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, repeats kept. Columns are matched by name; absent ones are null."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
-
-
-def _fits_one_task(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is below what it puts into one input partition. Nothing is computed."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < limit

@@ -11,9 +11,6 @@ from waveplan.operators.waves import edges_in_wave, edges_outside_wave, wave_set
 
 ROLES = ("Trustee", "Target")
 
-# A long peer list is sorted in pieces, one for each run of labels that start with this many equal characters.
-_PIECE_KEY_LENGTH = 6
-
 
 def planned_users(users: DataFrame, plan: DataFrame, subjects: DataFrame | None = None) -> DataFrame:
     """Each master user's `guid`, principal `name` and `waves` (null if unassigned).
@@ -61,7 +58,8 @@ def peer_lists(peers: DataFrame, escape: bool = True) -> DataFrame:
     """`peer_counts` together with `trustee_and_wave` and `target_and_wave`, such as ` c@x 2.00| d@x `.
 
     A list is one value, so one task has to hold its text. Everything before that is spread: labels are made
-    distinct per name, and sorted and joined in pieces. The last step only puts the pieces in order.
+    distinct per name, and a range shuffle cuts a long list into even pieces whatever its names look like. Each piece
+    is sorted and joined where it lies, and the last step only puts the pieces in order.
     """
     label = F.concat_ws("", F.lit("| "), "peer_name", F.lit(" "), F.col("peer_wave").cast("string"))
     names = peers.groupBy("guid", "wave", "peer_role", key("peer_name")).agg(
@@ -70,7 +68,8 @@ def peer_lists(peers: DataFrame, escape: bool = True) -> DataFrame:
     labels = names.select(
         "guid", "wave", "peer_role", F.posexplode(_first_spellings(F.col("spellings"))).alias("nth_of_name", "label")
     )
-    pieces = labels.groupBy("guid", "wave", "peer_role", F.substring("label", 1, _PIECE_KEY_LENGTH)).agg(
+    ranges = labels.repartitionByRange("guid", "wave", "peer_role", "label").withColumn("range", F.spark_partition_id())
+    pieces = ranges.groupBy("guid", "wave", "peer_role", "range").agg(
         F.array_join(F.sort_array(F.collect_list("label")), "").alias("piece"),
         F.count_if(F.col("nth_of_name") == 0).alias("names"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waveplan.functions.text import key
-from waveplan.operators.frames import join_all_matches, skew_join
+from waveplan.operators.frames import skew_join
 from waveplan.schemas import WAVE
 
 MAX_WAVE = Decimal("9.99")
@@ -17,8 +17,8 @@ DEFAULT_WAVE = Decimal("4.00")
 WaveNumber = Decimal | int | float | str
 
 
-def wave_literal(wave: WaveNumber) -> Column:
-    """A wave number as a column. One that the plan cannot hold exactly is refused, not rounded."""
+def wave_number(wave: WaveNumber) -> Decimal:
+    """A wave as given by a caller. One that the plan cannot hold exactly is refused, not rounded."""
     try:
         number = Decimal(str(wave))
         fits = abs(number) <= MAX_WAVE and number == number.quantize(MAX_WAVE)
@@ -26,7 +26,12 @@ def wave_literal(wave: WaveNumber) -> Column:
         fits = False
     if not fits:
         raise ValueError(f"a wave has two decimals and lies within -{MAX_WAVE} to {MAX_WAVE}, unlike {wave!r}")
-    return F.lit(number).cast(WAVE)
+    return number
+
+
+def wave_literal(wave: WaveNumber) -> Column:
+    """A `wave_number` as a column."""
+    return F.lit(wave_number(wave)).cast(WAVE)
 
 
 def keyed_plan(plan: DataFrame) -> DataFrame:
@@ -56,7 +61,7 @@ def wave_members(plan: DataFrame, wave: WaveNumber) -> DataFrame:
 
 def join_waves(keyed: DataFrame, plan: DataFrame) -> DataFrame:
     """One row per assignment of each row's user; unassigned users get a null `wave`."""
-    return join_all_matches(keyed, keyed_plan(plan), "guid")
+    return skew_join(keyed, keyed_plan(plan), "guid", "left")
 
 
 def edges_in_wave(edges: DataFrame, members: DataFrame, end: str) -> DataFrame:

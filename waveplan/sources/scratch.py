@@ -8,12 +8,18 @@ small, and size estimates do not multiply from one iteration to the next.
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from waveplan.session import WIDE_TABLE_SETTINGS, default_settings
 from waveplan.sources.files import resolve
 
+# The steps stored so far by the innermost `tidy` function that is running in this thread.
+_own_steps: ContextVar[list["Stored"]] = ContextVar("own_steps")
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own JVM."""
@@ -60,6 +66,7 @@ class Stored:
         self.folder = new_folder(self._spark, "step")
         self.metrics = write_observed(rows, self.folder, metrics)
         self.rows = self._spark.read.schema(rows.schema).parquet(self.folder)
+        _own_steps.get([]).append(self)
         if replaces:
             replaces.discard()
 
@@ -69,6 +76,28 @@ class Stored:
         file_system.delete(path, True)
 
 
+def tidy(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function discard the steps that it stored itself and that its result does not scan."""
+
+    @wraps(compute)
+    def tidily(*arguments, **options) -> DataFrame:
+        steps: list[Stored] = []
+        outer = _own_steps.set(steps)
+        try:
+            result = compute(*arguments, **options)
+        finally:
+            _own_steps.reset(outer)
+        scanned = {uri.split("/")[-2] for uri in result.inputFiles()}
+        for step in steps:
+            if step.folder.split("/")[-1] in scanned:
+                _own_steps.get([]).append(step)
+            else:
+                step.discard()
+        return result
+
+    return tidily
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """The same rows, computed once and read from shared storage from now on."""
     return Stored(rows).rows
