@@ -88,17 +88,25 @@ def test_equal_mailboxes_share_a_segment(spark, sizes, segments):
     assert [row.segment for row in found.collect()] == segments
 
 
-def test_a_stranger_is_flagged_but_teams_habits_and_service_accounts_are_not(spark):
+def test_strangers_are_flagged_however_wide_their_access_and_no_pair_is_left_out(spark):
     people = {f"{team}.{number}": team for team in range(12) for number in range(20)}
     users = [user(name, department=f"d{team}", company=f"c{team}", city=f"t{team}") for name, team in people.items()]
     grants = [grant(name, f"{team}.{box}") for name, team in people.items() for box in range(3)]
     auditors = [grant(f"0.{number}", f"1.{number}") for number in range(15)]
-    service = [grant("11.19", name) for name in people]
-    odd = [grant("5.7", "2.0", permission_type="SendAs"), *(grant(name, "2.0") for name in (None, "blank", "gone"))]
-    source = tables(spark, master_users=[*users, user("blank")], mailbox_permissions=grants + auditors + service + odd)
-    scored = unusual_grants(spark, source).collect()
-    assert [(row.trustee_object_guid, row.target_object_guid) for row in scored if row.is_unusual] == [("5.7", "2.0")]
-    assert {row.trustee_object_guid for row in scored if row.is_service_account} == {"11.19"}
+    strangers = [("5.7", "2.0"), *(("11.19", f"{team}.1") for team in range(10))]
+    odd = [grant(trustee, target, permission_type="SendAs") for trustee, target in strangers]
+    odd += [grant(name, "2.0") for name in (None, "blank", "gone")]
+    odd += [grant("staff", "2.0", trustee_recipient_type="MailGroup")]
+    source = tables(spark, master_users=[*users, user("blank")], mailbox_permissions=grants + auditors + odd)
+    scored = {(row.trustee_object_guid, row.target_object_guid): row for row in unusual_grants(spark, source).collect()}
+
+    assert len(scored) == len(grants + auditors + odd)
+    assert {pair for pair, row in scored.items() if row.is_unusual} == set(strangers)
+    assert scored["11.19", "2.1"].trustee_departments == 11
+    assert scored["11.19", "2.1"].priority > scored["5.7", "2.0"].priority
+    reasons = [scored[name, "2.0"].unscored_reason for name in (None, "blank", "gone", "staff", "2.0", "2.1")]
+    assert reasons == ["unresolved_trustee", "no_traits", "unknown_trustee", "group_trustee", "own_mailbox", None]
+    assert scored[None, "2.0"].unresolved_identity == "corp\\none"
 
 
 @pytest.mark.parametrize("job", [predict_move_failure, estimate_mailbox_size, mailbox_usage_segments, unusual_grants])

@@ -8,13 +8,16 @@ WITH people AS (
            [{k_or_null("department")}, {k_or_null("company")}, {k_or_null("city")}] AS traits
     FROM master_users
 ), pairs AS (
-    SELECT a.guid AS trustee, b.guid AS target, a.traits AS own, b.traits AS owners, count(*) AS grant_count
+    SELECT {k("trustee_object_guid")} AS trustee, {k("target_object_guid")} AS target,
+           IF(trustee IS NULL, {k("trustee_identity")}, NULL) AS unresolved_identity,
+           a.traits AS own, b.traits AS owners, count(*) AS grant_count,
+           bool_or(ends_with({k("trustee_recipient_type")}, 'group')) AS is_group
     FROM mailbox_permissions
-    JOIN people a ON a.guid = {k("trustee_object_guid")} JOIN people b ON b.guid = {k("target_object_guid")}
-    WHERE {k("permission_type")} <> 'none' AND a.guid <> b.guid GROUP BY ALL
+    LEFT JOIN people a ON a.guid = {k("trustee_object_guid")} LEFT JOIN people b ON b.guid = {k("target_object_guid")}
+    WHERE {k("permission_type")} <> 'none' GROUP BY ALL
 ), sightings AS (
     SELECT trustee, target, trait, own[trait] AS own_value, owners[trait] AS owner_value
-    FROM pairs, range(1, 4) AS traits(trait) WHERE own_value IS NOT NULL
+    FROM pairs, range(1, 4) AS traits(trait) WHERE own_value IS NOT NULL AND trustee <> target
 ), chances AS (
     SELECT trustee, target,
            (count(DISTINCT trustee) OVER (PARTITION BY trait, owner_value, own_value) - 1 + 0.1)
@@ -23,10 +26,13 @@ WITH people AS (
                / (count(*) OVER (PARTITION BY target, trait) - 1 + 2) AS chance
     FROM sightings
 )
-SELECT trustee AS trustee_object_guid, target AS target_object_guid, own[1] AS trustee_department,
-       owners[1] AS target_department, grant_count, coalesce(bits, 0) AS surprise,
-       count(DISTINCT owners[1]) OVER (PARTITION BY trustee) >= 10 AS is_service_account,
-       surprise >= 8 AND NOT is_service_account AS is_unusual
+SELECT trustee AS trustee_object_guid, unresolved_identity, target AS target_object_guid,
+       own[1] AS trustee_department, owners[1] AS target_department, grant_count,
+       IF(trustee IS NULL, NULL, count(DISTINCT owners[1]) OVER (PARTITION BY trustee)) AS trustee_departments,
+       bits AS surprise, bits + log2(greatest(trustee_departments, 1)) AS priority, bits >= 8 AS is_unusual,
+       CASE WHEN trustee IS NULL THEN 'unresolved_trustee' WHEN trustee = target THEN 'own_mailbox'
+            WHEN own IS NULL THEN IF(is_group, 'group_trustee', 'unknown_trustee')
+            WHEN bits IS NULL THEN 'no_traits' END AS unscored_reason
 FROM pairs
 LEFT JOIN (SELECT trustee, target, avg(-log2(chance)) AS bits FROM chances GROUP BY ALL) USING (trustee, target)
 """

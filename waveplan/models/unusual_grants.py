@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waveplan.functions.text import key, key_or_null
-from waveplan.operators.frames import skew_join
+from waveplan.operators.frames import skew_join, union_all
 from waveplan.operators.grants import resolve_both_ends
 from waveplan.operators.mailboxes import keyed_users
 from waveplan.sources.exports import Source, read_tables
@@ -19,50 +19,58 @@ HABIT_WEIGHT = 2
 UNSEEN = 0.1
 
 
-def unusual_grants(
-    spark: SparkSession, source: Source, min_surprise: float = 8.0, service_departments: int = 10
-) -> DataFrame:
+def unusual_grants(spark: SparkSession, source: Source, min_surprise: float = 8.0) -> DataFrame:
     """Score each pair of trustee and mailbox by how unexpected the trustee is there, and flag the odd ones.
 
     For each of department, company and city, the model estimates how likely a trustee of this mailbox is to
     have this trustee's value. It learns from the mailbox's other trustees, smoothed towards the people who
     use other mailboxes with the owner's value; nobody vouches for themselves. `surprise` is the mean in bits,
-    so 8 means about one in 256. It is 0 if nothing is known about the trustee.
+    so 8 means about one in 256. Wide access never excuses a pair: `priority`, by which to order the review, adds a
+    bit for each doubling of the `trustee_departments` that the trustee reaches.
 
-    A trustee with mailboxes in `service_departments` or more is a service account or help desk. Those are
-    unexpected everywhere, so they are marked as such instead of being flagged once for every mailbox.
+    Every pair gets a row. One that cannot be scored, such as that of a group or a leaver, has an `unscored_reason`
+    and a null `is_unusual`. An unresolved trustee has no GUID and is named in `unresolved_identity`.
     """
     permissions, users = read_tables(spark, source, "mailbox_permissions", "master_users")
+    unresolved = F.when(F.isnull("trustee_object_guid"), key("trustee_identity")).alias("unresolved_identity")
+    is_group = F.bool_or(key("trustee_recipient_type").endswith("group")).alias("is_group")
     pairs = (
         permissions.where(key("permission_type") != "none")
-        .groupBy(key("trustee_object_guid").alias("trustee"), key("target_object_guid").alias("target"))
-        .agg(F.count("*").alias("grant_count"))
-        .where("trustee <> target")
+        .groupBy(key("trustee_object_guid").alias("trustee"), unresolved, key("target_object_guid").alias("target"))
+        .agg(F.count("*").alias("grant_count"), is_group)
     )
-    people = keyed_users(users, *(key_or_null(trait).alias(trait) for trait in TRAITS))
-    pairs = materialize(resolve_both_ends(pairs, people))
+    people = keyed_users(users, F.lit(True).alias("known"), *(key_or_null(trait).alias(trait) for trait in TRAITS))
+    own_traits = [f"trustee_{trait}" for trait in TRAITS]
+    reason = F.expr(
+        f"""CASE WHEN trustee IS NULL THEN 'unresolved_trustee'
+                 WHEN trustee = target THEN 'own_mailbox'
+                 WHEN trustee_known IS NULL THEN IF(is_group, 'group_trustee', 'unknown_trustee')
+                 WHEN coalesce({", ".join(own_traits)}) IS NULL THEN 'no_traits' END"""
+    )
+    pairs = materialize(resolve_both_ends(pairs, people, "left").withColumn("unscored_reason", reason))
 
     # Trustees with the same traits are equally surprising on a mailbox, so each such profile is scored once.
-    pairs = pairs.withColumn("profile", F.struct(*(f"trustee_{trait}" for trait in TRAITS)))
-    profiles = _by_trait(pairs.groupBy("target", "profile", *(f"target_{trait}" for trait in TRAITS)).count())
+    scorable = pairs.where("unscored_reason IS NULL").withColumn("profile", F.struct(*own_traits))
+    profiles = _by_trait(scorable.groupBy("target", "profile", *(f"target_{trait}" for trait in TRAITS)).count())
     surprises = (
-        skew_join(profiles, _chances(profiles, _by_trait(pairs)), ["target", "trait", "value"])
+        skew_join(profiles, _chances(profiles, _by_trait(scorable)), ["target", "trait", "value"])
         .groupBy("target", "profile")
         .agg(F.avg(-F.log2("chance")).alias("surprise"))
     )
-    scored = skew_join(pairs, surprises, ["target", "profile"], "left").fillna(0, ["surprise"])
-    breadth = pairs.groupBy("trustee").agg(
-        (F.count_distinct("target_department") >= service_departments).alias("is_service_account")
-    )
-    return skew_join(scored, breadth, "trustee").selectExpr(
+    judged = union_all([skew_join(scorable, surprises, ["target", "profile"]), pairs.dropna(subset="unscored_reason")])
+    breadth = pairs.groupBy("trustee").agg(F.count_distinct("target_department").alias("trustee_departments"))
+    return skew_join(judged, breadth, "trustee", "left").selectExpr(
         "trustee AS trustee_object_guid",
+        "unresolved_identity",
         "target AS target_object_guid",
         "trustee_department",
         "target_department",
         "grant_count",
+        "trustee_departments",
         "surprise",
-        "is_service_account",
-        f"surprise >= {min_surprise} AND NOT is_service_account AS is_unusual",
+        "surprise + log2(greatest(trustee_departments, 1)) AS priority",
+        f"surprise >= {min_surprise} AS is_unusual",
+        "unscored_reason",
     )
 
 
