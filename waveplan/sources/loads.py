@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,9 @@ from waveplan.sources.warehouse import Version, Warehouse
 
 log = logging.getLogger(__name__)
 
-# An upserted table is rewritten as one folder when it has more than this, which bounds the cost of a read.
-MAX_LAYERS = 16
+# Whenever a table that is fed batch by batch has gained this many folders of one generation, they are merged into one
+# of the next. So the folders, and the times that a row is rewritten, grow only with the logarithm of the batches.
+FOLDERS_PER_MERGE = 8
 
 
 class ColumnMismatch(ValueError):
@@ -31,9 +33,9 @@ class ColumnMismatch(ValueError):
 
 
 def require_columns(table: str, declared: Sequence[str], offered: Sequence[str], partial: bool = False) -> None:
-    """Insist on the same names, case-sensitive and in any order. `partial` lets the input lack some."""
+    """Insist on the same names, each once, case-sensitive and in any order. `partial` lets the input lack some."""
     differences = [] if partial else [(name, "table") for name in declared if name not in offered]
-    differences += [(name, "input") for name in offered if name not in declared]
+    differences += [(name, "input") for at, name in enumerate(offered) if name not in declared or name in offered[:at]]
     if differences:
         raise ColumnMismatch(table, differences)
 
@@ -75,14 +77,26 @@ def load_append(
     return warehouse.publish(version, notes, folders=[*version.folders, folder])
 
 
+def load_batch(
+    warehouse: Warehouse, table: str, rows: DataFrame, notes: dict | None = None, sorted_by: str | None = None
+) -> Version:
+    """`load_append` for one of very many batches: now and then, the newest folders are merged into sorted files."""
+    version = warehouse.current(table)
+    folders = [*version.folders, write_rows(warehouse, version, rows)]
+    batches = generations = version.notes.get("batches", 0) + 1
+    while generations % FOLDERS_PER_MERGE == 0:
+        newest = warehouse.read(replace(version, folders=folders[-FOLDERS_PER_MERGE:]))
+        merged = newest.sortWithinPartitions(sorted_by) if sorted_by else newest
+        folders[-FOLDERS_PER_MERGE:] = [write_rows(warehouse, version, merged)]
+        generations //= FOLDERS_PER_MERGE
+    return warehouse.publish(version, (notes or {}) | {"batches": batches}, folders=folders)
+
+
 def load_upsert(warehouse: Warehouse, table: str, rows: DataFrame, notes: dict | None = None) -> Version:
     """Replace the rows of the keys in `rows` and add the rest, writing only what has changed."""
     if not warehouse.current(table).key:
         raise ValueError(f"{table} has no key to upsert on")
-    version = load_append(warehouse, table, rows, notes)
-    if len(version.folders) > MAX_LAYERS:
-        version = load_replace(warehouse, table, warehouse.read(version))
-    return version
+    return load_batch(warehouse, table, rows, notes)
 
 
 def load_initial(

@@ -9,8 +9,10 @@ from waveplan.operators.normalize import user_accounts
 from waveplan.sources.exports import read_table, stream_table
 from waveplan.sources.loads import load_initial, load_upsert
 from waveplan.sources.warehouse import Target, open_warehouse
+from waveplan.streaming.lookup import bucketed, touched
 from waveplan.streaming.runner import Sink, run_stream
 
+SYNCED_USERS = "users_before_stream"
 CURRENT_USERS = "current_users"
 
 _ATTRIBUTES = ("user_principal_name", "distinguished_name", "department", "enabled", "when_changed")
@@ -29,7 +31,9 @@ def stream_directory_upsert(
     if only older records have arrived.
     """
     guid, values = key("object_guid").alias("object_guid"), F.struct(*_ATTRIBUTES)
-    master = read_table(spark, source, "master_users")
+    warehouse = open_warehouse(spark, target)
+    master = bucketed(read_table(spark, source, "master_users").select(guid, values.alias("synced")), "object_guid")
+    synced = warehouse.read(load_initial(warehouse, SYNCED_USERS, master.schema, lambda: master))
     accounts = user_accounts(stream_table(spark, source, "directory_users", files_per_batch))
     newest = (
         nullify_falsy(accounts.select("object_guid", *_ATTRIBUTES))
@@ -44,14 +48,13 @@ def stream_directory_upsert(
                     ELSE 'stale' END"""
         )
         return (
-            batch.join(master.select(guid, values.alias("synced")), "object_guid", "left")
+            batch.join(touched(synced, batch, "object_guid"), "object_guid", "left")
             .withColumn("outcome", outcome)
             .withColumn("kept", F.expr("IF(outcome = 'stale', synced, record)"))
             .select("object_guid", "outcome", "kept.*")
         )
 
-    warehouse = open_warehouse(spark, target)
-    untouched = master.select(guid, F.lit("untouched").alias("outcome"), *_ATTRIBUTES)
+    untouched = synced.select("object_guid", F.lit("untouched").alias("outcome"), "synced.*")
     load_initial(warehouse, CURRENT_USERS, untouched.schema, lambda: untouched, key=["object_guid"])
     run_stream(newest, warehouse, "directory_upsert", [Sink(CURRENT_USERS, load_upsert, merged)], interval)
     return warehouse.read(CURRENT_USERS)

@@ -1,14 +1,16 @@
 """Streams over the planners' edits, which may arrive days late or twice."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waveplan.functions.text import key
-from waveplan.operators.frames import skew_join
 from waveplan.operators.waves import applicable_edits, assignment_counts, edit_problem, replay_edits
 from waveplan.sources.exports import read_table, stream_table
-from waveplan.sources.loads import load_append, load_initial, load_replace, load_upsert
+from waveplan.sources.loads import load_batch, load_initial, load_replace, load_upsert
 from waveplan.sources.warehouse import Target, open_warehouse
+from waveplan.streaming.lookup import BUCKET, bucketed, touched
 from waveplan.streaming.runner import Sink, first_arrivals, run_stream
 
 STARTING_PLAN = "plan_before_edits"
@@ -32,23 +34,25 @@ def stream_wave_edits(
     """
     edits = first_arrivals(stream_table(spark, source, "wave_edits", files_per_batch))
     warehouse = open_warehouse(spark, target)
-    assignments = assignment_counts(read_table(spark, source, "wave_members"))
+    assignments = bucketed(assignment_counts(read_table(spark, source, "wave_members")), "guid")
     start = warehouse.read(load_initial(warehouse, STARTING_PLAN, assignments.schema, lambda: assignments))
-    load_initial(warehouse, CURRENT_PLAN, start.schema, lambda: start, key=["guid"])
+    load_initial(warehouse, CURRENT_PLAN, start.drop(BUCKET).schema, lambda: start.drop(BUCKET), key=["guid"])
 
     def skipped(batch: DataFrame) -> DataFrame:
         return batch.withColumn("reason", edit_problem()).where("reason IS NOT NULL")
 
+    def accepted(batch: DataFrame) -> DataFrame:
+        return bucketed(applicable_edits(batch), "guid")
+
     def replayed(batch: DataFrame) -> DataFrame:
-        touched = batch.select(key("object_guid").alias("guid")).distinct()
-        history = skew_join(warehouse.read(ACCEPTED_EDITS), touched, "guid", "left_semi")
-        return replay_edits(start.join(touched, "guid", "left_semi"), history)
+        users = batch.select(key("object_guid").alias("guid"))
+        return replay_edits(touched(start, users, "guid"), touched(warehouse.read(ACCEPTED_EDITS), users, "guid"))
 
     warehouse.create(SKIPPED_EDITS, skipped(edits).schema)
-    warehouse.create(ACCEPTED_EDITS, applicable_edits(edits).schema)
+    warehouse.create(ACCEPTED_EDITS, accepted(edits).schema)
     sinks = [
-        Sink(SKIPPED_EDITS, load_append, skipped),
-        Sink(ACCEPTED_EDITS, load_append, applicable_edits),
+        Sink(SKIPPED_EDITS, load_batch, skipped),
+        Sink(ACCEPTED_EDITS, partial(load_batch, sorted_by=BUCKET), accepted),
         Sink(CURRENT_PLAN, load_upsert, replayed),
     ]
     run_stream(edits, warehouse, "wave_edits", sinks, interval)

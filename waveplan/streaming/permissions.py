@@ -8,7 +8,7 @@ from waveplan.operators.grants import delegation_edges, eligible_permissions, en
 from waveplan.operators.waves import first_waves
 from waveplan.reports.top import MIN_GRANTS
 from waveplan.sources.exports import read_table, stream_table
-from waveplan.sources.loads import load_append, load_upsert
+from waveplan.sources.loads import load_batch, load_upsert
 from waveplan.sources.warehouse import Target, open_warehouse
 from waveplan.streaming.runner import Sink, first_arrivals, run_stream
 
@@ -94,5 +94,5 @@ def stream_cross_wave_alerts(
 
     warehouse = open_warehouse(spark, target)
     warehouse.create(ALERTS, alerts(arrivals).schema)
-    run_stream(arrivals, warehouse, "cross_wave_alerts", [Sink(ALERTS, load_append, alerts)], interval)
+    run_stream(arrivals, warehouse, "cross_wave_alerts", [Sink(ALERTS, load_batch, alerts)], interval)
     return warehouse.read(ALERTS)
