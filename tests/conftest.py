@@ -39,9 +39,36 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def cluster(spark):
+    """A session that treats kilobytes as a cluster treats gigabytes: nothing is broadcast, partitions are many."""
+    session = spark.newSession()
+    scaled_down = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.files.maxPartitionBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    for name, value in scaled_down.items():
+        session.conf.set(name, value)
+    return session
+
+
+@pytest.fixture(scope="session")
+def shuffling(spark):
+    """An ordinary session, except that no table counts as small enough to be broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     """Realistic tables of about a thousand users."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

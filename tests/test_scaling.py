@@ -2,17 +2,20 @@
 
 import inspect
 import re
+from collections import Counter
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, tuples
 from waveplan.catalog import TOPICS
-from waveplan.operators.frames import join_all_matches, skew_join, with_group_size
+from waveplan.graph.adjacency import Adjacency
+from waveplan.graph.similarity import similar_sets
+from waveplan.operators.frames import skew_join, with_group_size
 from waveplan.operators.ordering import SLICE, number_rows, slice_in_order, with_preceding
-from waveplan.reports.candidates import candidate_list
+from waveplan.reports.candidates import build_candidate_list, candidate_list
 from waveplan.reports.history import wave_assignment_history
 from waveplan.reports.progress import manager_rollup
 from waveplan.reports.storage import largest_mailboxes_per_database
@@ -20,6 +23,7 @@ from waveplan.reports.top import top_targets
 from waveplan.reports.transfers import wave_transfer_batches
 from waveplan.sources.loads import load_append
 from waveplan.sources.scratch import Stored
+from waveplan.streaming.lookup import bucketed, touched
 
 ROWS = 60_000
 
@@ -28,23 +32,6 @@ READ_ONLY_JOBS = [
 ]
 
 
-@pytest.fixture(scope="module")
-def cluster(spark):
-    """A session that treats kilobytes as a cluster treats gigabytes: nothing is broadcast, partitions are many."""
-    session = spark.newSession()
-    settings = {
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.files.maxPartitionBytes": "1k",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-    }
-    for name, value in settings.items():
-        session.conf.set(name, value)
-    return session
-
-
 @pytest.fixture(scope="module")
 def skewed(cluster) -> DataFrame:
     """A third of the rows have one key, and a few have none."""
@@ -72,11 +59,39 @@ def test_a_hot_key_is_split_in_a_join_against_an_aggregate(skewed, how):
     assert_same_rows(skew_join(skewed, totals, "key", how), skewed.join(totals, "key", how))
 
 
-def test_a_hot_key_is_split_on_the_optional_side_of_a_join(cluster, skewed):
-    keys = cluster.range(-2, 9000).selectExpr("CASE id WHEN -1 THEN 'hub' WHEN -2 THEN NULL ELSE string(id) END AS key")
-    assert largest_task_share(keys.join(skewed, "key", "left")) >= 1 / 3
-    assert largest_task_share(join_all_matches(keys, skewed, "key")) < 0.1
-    assert_same_rows(join_all_matches(keys, skewed, "key"), keys.join(skewed, "key", "left"))
+def test_no_task_makes_most_of_the_pairs_of_one_large_equal_set(shuffling):
+    memberships = shuffling.range(3000 * 10).selectExpr("id DIV 10 AS owner", "id % 10 AS member")
+    pairs = similar_sets(memberships, threshold=0.8, min_size=10)
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 3000 * 2999 // 2
+    assert max(per_task) < sum(per_task) / 4
+
+
+def test_the_candidate_list_has_one_lean_plan(shuffling, sample):
+    plan = build_candidate_list(shuffling, sample)._jdf.queryExecution().executedPlan().toString()
+    scans = Counter(re.findall(r"/(\w+)\.parquet", plan))
+    assert scans["mailbox_permissions"] == scans["mailbox_stats"] == 1
+    assert scans.total() <= 13
+    assert plan.count("Exchange") <= 27
+
+
+def test_a_hop_shuffles_its_frontier_but_not_the_links(shuffling):
+    links = shuffling.range(1000).selectExpr("id AS peer", "id + 1 AS guid")
+    with Adjacency(links, near="peer", far="guid") as adjacency:
+        hop = adjacency.join(shuffling.range(3).toDF("peer"))
+        plan = hop._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("ENSURE_REQUIREMENTS") == 1
+        assert_same_rows(hop, [(0, 1), (1, 2), (2, 3)])
+
+
+def test_a_batch_looks_its_users_up_without_shuffling_the_table(shuffling):
+    table = Stored(bucketed(shuffling.range(ROWS).selectExpr("string(id) AS guid"), "guid")).rows
+    found = touched(table, shuffling.range(5, 8).selectExpr("string(id) AS guid"), "guid")
+    assert "PushedFilters: [In(bucket" in physical_plan(found)
+    assert "hashpartitioning(guid" not in physical_plan(found)
+    assert {("5",), ("6",), ("7",)} <= set(tuples(found))
+    assert found.count() < 6
+    assert touched(table, table.limit(0), "guid").isEmpty()
 
 
 def test_group_sizes_need_no_task_per_group(skewed):

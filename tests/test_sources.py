@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame, lines, tables, user
 from tests.comparison import assert_same_rows, tuples
 from waveplan import schemas
-from waveplan.plans.relational import embedded_database_url, export_users, load_relational_table
+from waveplan.plans.relational import embedded_database_url, export_users, load_relational_table, publish_tables
 from waveplan.plans.staging import load_batch_csv
 from waveplan.session import default_settings
 from waveplan.sources import loads, scratch
@@ -78,6 +78,13 @@ def test_json_members_keep_their_spelling(spark):
     assert tuples(parsed.select(*schemas.USER_RECORD.names)) == [(None, None, "true", None, "17", "é\n", ['["lone"]'])]
 
 
+@pytest.mark.parametrize("value", ["10000000.5", "1.50", "12345678901234567890.5", "-1E+2", '{"a":[1.0,"2 \\"3"]}'])
+def test_json_numbers_keep_their_own_digits(spark, value):
+    record = f'{{"city": "4.50 \\"5", "employee_number": {value}, "proxy_addresses": [{value}, null]}}'
+    parsed = parse_json_lines(frame(spark, "extract_lines", lines("users", [record])), schemas.USER_RECORD)
+    assert tuples(parsed.select("city", "employee_number", "proxy_addresses")) == [('4.50 "5', value, [value, None])]
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     for name in "ab":
         (tmp_path / name).write_text("".join(f"{name}{number}\n" for number in range(1, 301)))
@@ -149,14 +156,15 @@ def test_a_table_can_be_replaced_from_itself_while_readers_keep_their_version(sp
         warehouse.publish(first, folders=[])
 
 
-def test_upserts_replace_all_rows_of_a_key_and_are_compacted(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(loads, "MAX_LAYERS", 2)
-    warehouse.create("t", PAIR, key=["a"])
+def test_upserts_replace_all_rows_of_a_key_and_only_the_newest_folders_are_merged(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(loads, "FOLDERS_PER_MERGE", 2)
+    (base,) = loads.load_initial(warehouse, "t", PAIR, lambda: pairs(spark, ("0", "x"), ("3", "w")), key=["a"]).folders
     loads.load_upsert(warehouse, "t", pairs(spark, ("1", "x"), ("1", "y"), ("2", "x")))
     loads.load_upsert(warehouse, "t", pairs(spark, ("1", "z")))
-    assert_same_rows(warehouse.read("t"), [("1", "z"), ("2", "x")])
-    assert len(loads.load_upsert(warehouse, "t", pairs(spark, ("3", "x"))).folders) == 1
-    assert_same_rows(warehouse.read("t"), [("1", "z"), ("2", "x"), ("3", "x")])
+    assert_same_rows(warehouse.read("t"), [("0", "x"), ("1", "z"), ("2", "x"), ("3", "w")])
+    assert len(loads.load_upsert(warehouse, "t", pairs(spark, ("3", "x"))).folders) == 3
+    assert loads.load_upsert(warehouse, "t", pairs(spark, ("2", "y"))).folders[:-1] == [base]
+    assert_same_rows(warehouse.read("t"), [("0", "x"), ("1", "z"), ("2", "y"), ("3", "x")])
 
 
 def test_registered_tables_can_be_queried_in_sql(spark, warehouse):
@@ -207,6 +215,17 @@ def test_a_database_table_is_emptied_but_keeps_its_key(spark):
     assert people.read().count() == 2
 
 
+def test_tables_of_any_schema_are_published_and_none_is_emptied_if_one_does_not_match(spark):
+    url = embedded_database_url(spark)
+    first, second = (RelationalTable(spark, url, name) for name in ("measures", "labels"))
+    rows = spark.sql("SELECT * FROM VALUES (1.50, true, 'x '), (1.50, true, 'x '), (NULL, NULL, NULL) t(a, `order`, c)")
+    for _ in range(2):
+        publish_tables({first: rows, second: pairs(spark, ("1", "2"))})
+    with pytest.raises(loads.ColumnMismatch):
+        publish_tables({first: rows.limit(0), second: rows})
+    assert_same_rows(first.read(), rows)
+
+
 def test_the_database_itself_holds_unshifted_timestamps(spark):
     url, moment = embedded_database_url(spark), datetime(2024, 11, 3, 1, 30, 0, 123456)
     times = RelationalTable(spark, url, "times")

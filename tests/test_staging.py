@@ -78,6 +78,16 @@ def test_loading_one_organization_keeps_the_others(spark, warehouse):
     assert tuples(warehouse.accepted(feeds.RECIPIENTS.table).select("guid")) == [(guid(3),)]
 
 
+def test_mailboxes_are_replaced_as_a_whole_unless_other_organizations_are_to_be_kept(spark, warehouse):
+    def staged(*organizations: str, **options) -> list[str]:
+        source = tables(spark, mailboxes=[recipient(guid(1), organization=name) for name in organizations])
+        rows = staging.stage_mailboxes(spark, source, warehouse, **options).collect()
+        return sorted(row.source_organization for row in rows)
+
+    assert staged("EMD", "OL") == staged("OL", keep_other_organizations=True) == ["EMD", "OL"]
+    assert staged("OL") == ["OL"]
+
+
 def test_a_table_with_other_columns_is_not_touched_and_the_failure_is_logged(spark, warehouse, empty):
     before = warehouse.create("batches", schemas.subset(schemas.BATCHES, ["wave"]))
     with pytest.raises(ColumnMismatch):
@@ -106,15 +116,27 @@ def test_a_restart_skips_finished_feeds_but_the_next_refresh_loads_all(spark, wa
     assert [warehouse.read(feed.table).count() for feed in chosen] == [1, 1]
 
 
-def test_a_stopped_run_can_be_given_up_for_new_exports(spark, warehouse):
+def test_a_stopped_run_can_be_given_up_and_is_for_new_exports(spark, warehouse):
     def run(target, name: str, **options) -> None:
         source = tables(spark, extract_lines=lines("batches", ["wave,object_guid", f"1,{name}"]))
         staging.run_staging(target, source, (feeds.BATCHES, feeds.PERMISSIONS), **options)
 
-    with pytest.raises(Stopped):
-        run(StoppingWarehouse(spark, warehouse.location, "permissions", "run_no"), "old")
+    for name in ("old", "new"):
+        with pytest.raises(Stopped):
+            run(StoppingWarehouse(spark, warehouse.location, "permissions", "run_no"), name)
+        assert tuples(warehouse.read("batches")) == [(1, name)]
     run(warehouse, "new", resume=False)
-    assert tuples(warehouse.read("batches")) == [(1, "new")]
+    assert warehouse.current("batches").notes["refresh_no"] == 2
+
+
+def test_a_run_after_a_stop_and_a_new_export_equals_a_clean_run(spark, warehouse, tmp_path):
+    source = write_tables(tmp_path / "source", directory_users=[account("old")])
+    with pytest.raises(Stopped):
+        staging.refresh_staging(spark, source, StoppingWarehouse(spark, warehouse.location, "batches", "run_no"))
+    delivered = [*map(account, "abcde"), account("wide", city="x" * 129), account("group", sam_account_type=None)]
+    write_tables(tmp_path / "source", directory_users=delivered)
+    counts = staging.refresh_staging(spark, source, warehouse)
+    assert tuples(counts.where("rows_read > 0")) == [("directory_users", 7, 1, 1, 5)]
 
 
 def test_a_rescan_is_stored_as_reported_and_merging_it_again_changes_nothing(spark, warehouse, messy):

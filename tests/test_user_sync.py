@@ -1,17 +1,23 @@
 """The user sync, the wave edits and the planning cycle that runs them."""
 
+import json
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.builders import account, frame, member, tables, user, write_tables
+from tests.builders import account, frame, grant, guid, lines, member, recipient, tables, user, write_tables
 from tests.comparison import assert_same_rows, tuples
 from waveplan import schemas
+from waveplan.cli import main
 from waveplan.plans import user_sync
+from waveplan.plans.consolidation import DIRECTORIES_TABLE, consolidate_directories
 from waveplan.plans.cycle import planning_cycle
-from waveplan.plans.staging import MASTER_TABLE, WAVE_TABLE, initialize_database, with_stored_tables
+from waveplan.plans.drills import Stopped, StoppingWarehouse
+from waveplan.plans.staging import MASTER_TABLE, WAVE_TABLE, initialize_database
+from waveplan.plans.stored import with_stored_tables
 from waveplan.plans.wave_plan import add_wave_members, set_wave
 from waveplan.reports.candidates import CANDIDATE_TABLE
 from waveplan.sources.loads import load_initial
@@ -106,6 +112,66 @@ def test_a_stopped_sync_is_finished_once_from_its_log(spark, warehouse):
     assert restarted.read(user_sync.CHANGE_LOG).count() == 2
 
 
+def test_an_export_that_arrives_after_a_stop_is_synced_too(spark, warehouse, tmp_path):
+    source = write_tables(tmp_path / "source", master_users=[user("z")], directory_users=[account("a")])
+    with pytest.raises(Stopped):
+        user_sync.sync_users(spark, source, StoppingWarehouse(spark, warehouse.location, MASTER_TABLE, "sync_no"))
+    write_tables(tmp_path / "source", directory_users=[account("b"), account("c")])
+    assert_same_rows(user_sync.sync_users(spark, source, warehouse).select("object_guid", "id"), [("b", 3), ("c", 4)])
+
+
+def test_the_command_line_fails_on_a_refused_snapshot(spark, empty):
+    with pytest.raises(user_sync.SnapshotRefused):
+        main(["sync_users", empty])
+
+
+def test_only_real_differences_are_previewed(spark):
+    before = [user("A", city="Oslo", department="x", when_changed=datetime(2025, 1, 2, 3, 4, 5)), user("b"), user("c")]
+    after = [account("a", city="oslo", department="x", enabled=False), account("b"), account("c", city="x" * 65)]
+    source = tables(spark, master_users=before, directory_users=[*after, account("d")])
+    assert_same_rows(
+        user_sync.user_attribute_changes(spark, source),
+        [("A", "city", "Oslo", "oslo"), ("A", "enabled", "True", None), ("A", "user_principal_name", "A@x", "a@x")]
+        + [("A", "when_changed", "2025-01-02T03:04:05", None)],
+    )
+
+
+def test_no_organization_deletes_anothers_users(spark, warehouse):
+    records = [
+        {"object_guid": guid(1), "city": "claimed by the head office"},
+        {"object_guid": guid(2).upper(), "city": "new", "enabled": 1, "last_logon_date": "3/7/2025 12:05:09 AM"},
+        {"object_guid": guid(2), "city": "second claim"},
+        {"object_guid": guid(3), "city": "new", "enabled": "maybe"},
+        {"object_guid": guid(5), "city": "", "enabled": False},
+        {"object_guid": f"{guid(4)} "},
+    ]
+    source = tables(
+        spark,
+        master_users=[user(guid(number), id=number, city="old") for number in range(1, 5)],
+        directory_users=[account(guid(1), city="new")],
+        # The cut-off line is made up for the test.
+        extract_lines=lines("users", [*map(json.dumps, records), "{"]),
+    )
+    shown = ("object_guid", "id", "source_organization", "city", "enabled", "last_logon_date")
+    for _ in range(2):
+        assert_same_rows(
+            consolidate_directories(spark, source, warehouse).select(*shown),
+            [
+                (guid(1), 1, "hq", "new", True, None),
+                (guid(2), 2, "annex", "new", True, datetime(2025, 3, 7, 0, 5, 9)),
+                (guid(3), 3, "corp", "old", True, None),
+                (guid(5), 5, "annex", None, None, None),
+            ],
+        )
+    assert dict(tuples(warehouse.quarantine(DIRECTORIES_TABLE).select("line_no", "reason"))) == {
+        1: "object_guid: already supplied",
+        3: "object_guid: already supplied",
+        4: "enabled: type",
+        6: "object_guid: malformed",
+        7: "line: corrupt",
+    }
+
+
 def test_setting_a_wave_moves_all_rows_of_known_users_only(spark, warehouse):
     source = tables(spark, wave_members=[member("A", 1), member("a", 2), member("b", 1)])
     for _ in range(2):
@@ -128,6 +194,14 @@ def test_adding_members_appends_and_reports_what_does_not_fit(spark, warehouse):
     assert tuples(rejected) == [("b", 10, "wave: range")]
 
 
+def test_given_waves_are_read_as_when_setting_one_and_trailing_spaces_do_not_widen_a_guid(spark, warehouse, empty):
+    plan = add_wave_members(spark, empty, warehouse, {"a": -1, "b" * 36 + "  ": "1.2", "c" * 35 + "📦": 1})
+    assert_same_rows(plan, [("a", -1), ("b" * 36 + "  ", Decimal("1.20"))])
+    assert tuples(warehouse.quarantine(WAVE_TABLE).select("reason")) == [("object_guid: width",)]
+    with pytest.raises(ValueError, match="two decimals"):
+        add_wave_members(spark, empty, warehouse, {"a": 1.234})
+
+
 def test_an_edit_is_added_once_however_often_the_job_runs(spark, warehouse):
     first, second = (member(name, 1) | {"edit_id": number, "edit_kind": "add"} for number, name in enumerate("ab"))
     add_wave_members(spark, tables(spark, wave_members=[], wave_edits=[first, first]), warehouse)
@@ -151,3 +225,18 @@ def test_the_cycle_stores_no_report_after_a_failed_step(spark, warehouse, tmp_pa
         planning_cycle(spark, write_tables(tmp_path / "source", master_users=[user("a")]), warehouse)
     assert warehouse.find(CANDIDATE_TABLE) is None
     assert warehouse.read(MASTER_TABLE).count() == 1
+
+
+def test_a_whole_cycle_runs_under_other_organization_names(spark, warehouse, tmp_path):
+    twin = recipient(guid(9), organization="Sky", primary_smtp_address=f"{guid(1)}@mail.example")
+    source = write_tables(
+        tmp_path / "source",
+        directory_users=[account(guid(1)), account(guid(2))],
+        recipients=[recipient(guid(1), organization="Ground"), recipient(guid(2)), twin],
+        wave_members=[member(guid(2), 4)],
+        mailbox_permissions=[grant(guid(1), guid(2))],
+    )
+    totals = planning_cycle(spark, source, warehouse, directory_org="main", onprem_org="Ground", cloud_org="Sky")
+    assert_same_rows(totals.where("row_count > 0"), [("candidate_list", 1, 1, 0), ("wave_outsiders", 1, 1, 1)])
+    assert tuples(warehouse.read(CANDIDATE_TABLE).select("eol_primary_smtp")) == [(twin["primary_smtp_address"],)]
+    assert tuples(warehouse.read(MASTER_TABLE).select("source_organization")) == [("main",)] * 2

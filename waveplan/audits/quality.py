@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from waveplan import schemas
 from waveplan.operators.constraints import REASON, count_violations, screen, valid_rows
 from waveplan.operators.frames import union_all
-from waveplan.operators.mailboxes import keyed_users, onprem_guids
+from waveplan.operators.mailboxes import ONPREM_ORG, keyed_users, onprem_guids
 from waveplan.operators.normalize import user_accounts
 from waveplan.operators.profile import max_lengths
 from waveplan.operators.waves import assignment_counts, first_waves
@@ -46,7 +46,7 @@ def check_constraints(spark: SparkSession, source: Source) -> DataFrame:
     return materialize_wide(union_all(labelled))
 
 
-def wave_membership_conflicts(spark: SparkSession, source: Source) -> DataFrame:
+def wave_membership_conflicts(spark: SparkSession, source: Source, organization: str = ONPREM_ORG) -> DataFrame:
     """Users whom the plan lists repeatedly, or who are unknown or have nothing to move. They distort reports."""
     plan, users, recipients = read_tables(spark, source, "wave_members", "master_users", "recipients")
     planned = (
@@ -61,7 +61,7 @@ def wave_membership_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     )
     return (
         planned.join(keyed_users(users).distinct().withColumn("unknown_user", F.lit(False)), "guid", "left")
-        .join(onprem_guids(recipients).withColumn("nothing_to_move", F.lit(False)), "guid", "left")
+        .join(onprem_guids(recipients, organization).withColumn("nothing_to_move", F.lit(False)), "guid", "left")
         .fillna(True, ["unknown_user", "nothing_to_move"])
         .where("row_count > 1 OR unknown_user OR nothing_to_move")
         .withColumnRenamed("guid", "object_guid")

@@ -220,3 +220,23 @@ FROM ({NESTED_GROUP_MEMBERS}) JOIN pairs g ON g.trustee = group_guid
 LEFT JOIN pairs own ON own.trustee = member_guid AND own.target = g.target
 WHERE is_account AND member_guid <> g.target GROUP BY ALL
 """
+
+WAVE_PREFLIGHT = f"""
+WITH {PLAN}, {DELEGATIONS}, audited AS MATERIALIZED ({CLOUD_TWIN_AUDIT}), judged AS MATERIALIZED (
+    SELECT guid, (SELECT min(wave) FROM plan WHERE plan.guid = m.guid) AS wave, nullif(concat_ws('|',
+        IF(guid IN (SELECT object_guid FROM ({PROXY_ADDRESS_CONFLICTS})), 'address', NULL),
+        IF(guid IN (SELECT guid FROM ({UNACCEPTED_ADDRESS_DOMAINS})), 'domain', NULL),
+        IF(guid IN (SELECT object_guid FROM ({CLOUD_IDENTITY_MATCHES}) WHERE match_count = 1), NULL, 'identity'),
+        IF(guid IN (SELECT {k("object_guid")} FROM ({WAVE_LICENSE_READINESS}) WHERE readiness <> 'ready')
+           AND guid IN (SELECT {k("guid")} FROM recipients
+                        WHERE {k("organization")} = 'emd' AND {k("recipient_type_details")} = 'usermailbox'),
+           'license', NULL),
+        IF((SELECT count(DISTINCT wave) FROM plan WHERE plan.guid = m.guid) = 1, NULL, 'plan'),
+        IF(guid IN (SELECT guid FROM audited WHERE status <> 'ready'), 'twin', NULL)), '') AS blockers
+    FROM (SELECT DISTINCT guid FROM audited) m
+), links AS (SELECT trustee AS guid, target AS peer FROM delegations UNION SELECT target, trustee FROM delegations)
+SELECT guid, wave, blockers IS NULL AS ready, blockers,
+       (SELECT count(*) FROM links JOIN judged p ON p.guid = links.peer
+        WHERE links.guid = j.guid AND p.guid <> j.guid AND p.wave = j.wave AND p.blockers IS NOT NULL) AS blocked_peers
+FROM judged j
+"""

@@ -1,9 +1,9 @@
 """All jobs, by topic. Each is a function of a session and a source that returns a DataFrame."""
 
-from waveplan.audits import addresses, cloud, grants, quality
+from waveplan.audits import addresses, cloud, grants, preflight, quality
 from waveplan.graph import delegations, lineage, planning
 from waveplan.models import mailbox_size, move_failure, unusual_grants, usage_segments
-from waveplan.plans import cycle, drills, extracts, relational, rescan, staging, user_sync, wave_plan
+from waveplan.plans import consolidation, cycle, drills, extracts, relational, rescan, staging, user_sync, wave_plan
 from waveplan.reports import candidates, crossings, estimates, history, outsiders, progress, storage, top, transfers
 from waveplan.streaming import directory, edits, permissions
 
@@ -23,12 +23,15 @@ TOPICS = {
         extracts.select_attribute_set,
         extracts.serialize_lists_xml,
         relational.load_relational_table,
+        relational.publish_staging_database,
     ),
     "Users and waves": (
         cycle.planning_cycle,
+        cycle.rescan_report_changes,
         user_sync.sync_users,
         user_sync.sync_user_changes,
         user_sync.user_attribute_changes,
+        consolidation.consolidate_directories,
         wave_plan.set_wave,
         wave_plan.add_wave_members,
     ),
@@ -60,6 +63,7 @@ TOPICS = {
         estimates.approx_heavy_trustees,
     ),
     "Audits": (
+        preflight.wave_preflight,
         quality.profile_max_lengths,
         quality.check_constraints,
         quality.quarantine_preview,

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 from waveplan.catalog import JOBS
-from waveplan.plans.staging import with_stored_tables
+from waveplan.plans.stored import with_stored_tables
 from waveplan.session import build_session
 from waveplan.sources.warehouse import Warehouse
 
@@ -23,10 +23,15 @@ _UNTYPED_OPTIONS = {
     "guids": {"nargs": "+"},
     "attributes": {"nargs": "+"},
     "assignments": {"nargs": "+", "action": _KeyValues, "metavar": "GUID=WAVE"},
+    "directories": {"nargs": "+", "action": _KeyValues, "metavar": "ORGANIZATION=EXPORT"},
+    "tables": {"nargs": "+"},
     "files_per_batch": {"type": int},
     "options": {"nargs": "+", "action": _KeyValues, "metavar": "KEY=VALUE"},
 }
 
+# A scheduler sees only the exit status, so here a refused snapshot is an error unless `--no-strict` is given.
+_OWN_DEFAULTS = {"strict": True}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with a subcommand for every job."""
@@ -37,7 +42,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("source", help="the folder of source tables")
         _add_parameters(command, job)
-        command.add_argument("--stored", help="a migration database whose master and plan replace the source's")
+        command.add_argument("--stored", help="a migration database whose loaded tables replace the source's")
         command.add_argument("--output", help="a new folder for the result; without it, the first rows are shown")
         command.add_argument("--format", default="parquet", choices=("parquet", "csv", "json", "orc"))
     return parser
@@ -71,4 +76,5 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
             case _:
                 parsing = _UNTYPED_OPTIONS.get(parameter.name, {})
         flag = "--" + parameter.name.replace("_", "-")
-        command.add_argument(flag, default=parameter.default, help="default: %(default)s", **parsing)
+        default = _OWN_DEFAULTS.get(parameter.name, parameter.default)
+        command.add_argument(flag, default=default, help="default: %(default)s", **parsing)

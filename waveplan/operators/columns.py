@@ -58,12 +58,13 @@ def serialize_arrays_xml(rows: DataFrame, names: Sequence[str] | None = None) ->
     return rows.withColumns({name: list_as_xml(F.col(quoted(name))) for name in names})
 
 
-def nullify_falsy(rows: DataFrame) -> DataFrame:
-    """Store empty text, zero, false and empty lists as null.
+def nullify_falsy(rows: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+    """Store empty text, zero, false and empty lists as null, by default in all columns.
 
     The reports count on this: a disabled account is one whose `enabled` is null.
     """
-    return _rewrite(rows, lambda value, field: falsy_to_null(value, field.dataType))
+    names = rows.columns if names is None else names
+    return _rewrite(rows, lambda value, field: falsy_to_null(value, field.dataType) if field.name in names else value)
 
 
 def conform_types(rows: DataFrame, schema: StructType) -> DataFrame:

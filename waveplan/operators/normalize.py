@@ -6,7 +6,7 @@ to `waveplan.operators.constraints.screen`, which notices values that do not fit
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waveplan.functions.text import key
@@ -25,16 +25,25 @@ def user_accounts(directory: DataFrame) -> DataFrame:
     return directory.where(F.col("sam_account_type") == USER_ACCOUNT_TYPE)
 
 
+def other_objects(directory: DataFrame) -> DataFrame:
+    """The directory objects that staging leaves out: groups, computers, contacts and those of unknown type."""
+    return directory.where(~F.col("sam_account_type").eqNullSafe(USER_ACCOUNT_TYPE))
+
+
 def drop_soft_deleted(stats: DataFrame) -> DataFrame:
     """Leave out the copies that moves leave behind. Connected mailboxes have no reason and stay."""
-    return stats.where(~key("disconnect_reason").eqNullSafe("softdeleted"))
+    return stats.where(~_is_soft_deleted())
 
 
 def stats_in_mounted_databases(stats: DataFrame, databases: DataFrame) -> DataFrame:
     """The statistics of databases that are known to be mounted."""
-    mounted = databases.where("mounted").select(key("database_name").alias("_database"))
-    keyed = stats.withColumn("_database", key("database_name"))
-    return skew_join(keyed, mounted, "_database", "left_semi").drop("_database")
+    return _join_databases(stats, _mounted(databases), "left_semi")
+
+
+def unstaged_stats(stats: DataFrame, databases: DataFrame) -> DataFrame:
+    """The statistics that staging leaves out: those that are soft-deleted or in no mounted database."""
+    placed = _join_databases(stats, _mounted(databases).distinct(), "left")
+    return placed.where(_is_soft_deleted() | F.isnull("mounted")).drop("mounted")
 
 
 def union_active_deleted(active: DataFrame, deleted: DataFrame) -> DataFrame:
@@ -112,5 +121,17 @@ def normalize_mailbox_stats(stats: DataFrame, databases: DataFrame, organization
     )
 
 
+def _is_soft_deleted() -> Column:
+    return key("disconnect_reason").eqNullSafe("softdeleted")
+
+
+def _mounted(databases: DataFrame) -> DataFrame:
+    return databases.where("mounted").select(key("database_name").alias("_database"), "mounted")
+
+
+def _join_databases(stats: DataFrame, mounted: DataFrame, how: str) -> DataFrame:
+    return skew_join(stats.withColumn("_database", key("database_name")), mounted, "_database", how).drop("_database")
+
+
 def _storable(rows: DataFrame) -> DataFrame:
     return columns.nullify_falsy(columns.flatten_multivalued(rows))

@@ -1,4 +1,4 @@
-"""One planning cycle, from raw exports to stored reports."""
+"""Runs that end in the four main reports, all made from stored tables and stored in turn."""
 
 from functools import partial
 
@@ -7,16 +7,21 @@ from pyspark.sql import functions as F
 
 from waveplan.functions.text import key
 from waveplan.operators.frames import union_all
-from waveplan.operators.waves import DEFAULT_WAVE, WaveNumber, wave_literal
+from waveplan.operators.mailboxes import CLOUD_ORG, ONPREM_ORG
+from waveplan.operators.normalize import DIRECTORY_ORG
+from waveplan.operators.waves import DEFAULT_WAVE, WaveNumber, wave_number
 from waveplan.plans import feeds
 from waveplan.plans.parallel import run_together
-from waveplan.plans.staging import MASTER_TABLE, initialize_database, load_feed
+from waveplan.plans.rescan import GRANT_TABLE, permission_rescan_merge, seed_grants
+from waveplan.plans.staging import initialize_database, load_feeds
+from waveplan.plans.stored import stored_tables
 from waveplan.plans.user_sync import seed_master, staged_snapshot, sync_snapshot
 from waveplan.plans.wave_plan import add_wave_members, seed_plan, set_wave
 from waveplan.reports.candidates import CANDIDATE_TABLE, build_candidate_list
 from waveplan.reports.outsiders import wave_outsiders
 from waveplan.reports.top import top_targets, top_trustees
-from waveplan.sources.exports import Source, read_table
+from waveplan.sources.deliveries import read_checked
+from waveplan.sources.exports import Source
 from waveplan.sources.loads import write_rows
 from waveplan.sources.warehouse import Target, Warehouse, open_warehouse
 
@@ -30,35 +35,30 @@ _REPORT_MEASURES = {
 
 
 def planning_cycle(
-    spark: SparkSession, source: Source, target: Target = None, wave: WaveNumber = DEFAULT_WAVE
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    wave: WaveNumber = DEFAULT_WAVE,
+    directory_org: str = DIRECTORY_ORG,
+    onprem_org: str = ONPREM_ORG,
+    cloud_org: str = CLOUD_ORG,
 ) -> DataFrame:
     """Stage the exports, sync the users, apply the wave edits and store the four main reports.
 
-    Each step reads what the earlier ones stored, and a failed step ends the cycle before any report is
-    published. Returns the rows, users and connections of each report.
+    Each step reads what the earlier ones stored, and a failed step ends the cycle before any report is published.
+    The grants are the source's full scan. Returns the rows, users and connections of each report.
     """
-    wave_literal(wave)
+    wave, grants = wave_number(wave), read_checked(spark, source, GRANT_TABLE)
     warehouse = initialize_database(spark, open_warehouse(spark, target))
     staged = (feeds.DIRECTORY_USERS, feeds.RECIPIENTS, feeds.MAILBOX_STATS)
-    loads = [partial(load_feed, warehouse, source, feed) for feed in staged]
-    run_together(spark, [*loads, partial(seed_master, warehouse, source), partial(seed_plan, warehouse, source)])
+    staging = partial(load_feeds, chosen=feeds.for_organizations(staged, directory_org, onprem_org, cloud_org))
+    run_together(spark, [partial(step, warehouse, source) for step in (staging, seed_master, seed_plan)])
     sync_snapshot(warehouse, staged_snapshot(warehouse))
     add_wave_members(spark, source, warehouse)
-    plan = set_wave(spark, source, warehouse, wave)
+    set_wave(spark, source, warehouse, wave)
 
-    tables = {
-        "recipients": warehouse.read(feeds.RECIPIENTS.table).withColumnRenamed("source_organization", "organization"),
-        "master_users": warehouse.read(MASTER_TABLE),
-        "mailbox_permissions": read_table(spark, source, "mailbox_permissions"),
-        "wave_members": plan,
-    }
-    reports = {
-        CANDIDATE_TABLE: build_candidate_list(spark, tables, warehouse.read(feeds.MAILBOX_STATS.table)),
-        "wave_outsiders": wave_outsiders(spark, tables, wave),
-        "top_targets": top_targets(spark, tables),
-        "top_trustees": top_trustees(spark, tables),
-    }
-    _store_reports(warehouse, reports)
+    tables = stored_tables(warehouse) | {GRANT_TABLE: grants}
+    _store_reports(warehouse, _main_reports(spark, tables, wave, onprem_org, cloud_org))
     return union_all(
         warehouse.read(report).agg(
             F.lit(report).alias("report"),
@@ -70,6 +70,50 @@ def planning_cycle(
     )
 
 
+def rescan_report_changes(
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    wave: WaveNumber = DEFAULT_WAVE,
+    onprem_org: str = ONPREM_ORG,
+    cloud_org: str = CLOUD_ORG,
+) -> DataFrame:
+    """Merge the delivered permission files, store the four main reports anew, and show whose figures changed.
+
+    Returns each report's rows and connections for every user who is in it before or after the merge.
+    """
+    wave, warehouse = wave_number(wave), open_warehouse(spark, target)
+    staged = feeds.for_organizations((feeds.RECIPIENTS, feeds.MAILBOX_STATS), DIRECTORY_ORG, onprem_org, cloud_org)
+    steps = (partial(load_feeds, chosen=staged), seed_master, seed_plan, seed_grants)
+    run_together(spark, [partial(step, warehouse, source) for step in steps])
+
+    # These keep reading the tables' present versions, and Spark drops all work on the columns that are not compared.
+    before = _main_reports(spark, stored_tables(warehouse), wave, onprem_org, cloud_org)
+    permission_rescan_merge(spark, source, warehouse)
+    _store_reports(warehouse, _main_reports(spark, stored_tables(warehouse), wave, onprem_org, cloud_org))
+
+    sightings = union_all(
+        rows.select(F.lit(report), key(user), F.lit(run), F.expr(connections)).toDF("report", "object_guid", "run", "n")
+        for report, (user, connections) in _REPORT_MEASURES.items()
+        for run, rows in (("before", before[report]), ("after", warehouse.read(report)))
+    )
+    return sightings.groupBy("report", "object_guid").agg(
+        *(F.expr(f"count_if(run = '{run}') AS rows_{run}") for run in ("before", "after")),
+        *(F.expr(f"sum(IF(run = '{run}', n, 0)) AS connections_{run}") for run in ("before", "after")),
+    )
+
+
+def _main_reports(
+    spark: SparkSession, tables: Source, wave: WaveNumber, onprem_org: str, cloud_org: str
+) -> dict[str, DataFrame]:
+    return {
+        CANDIDATE_TABLE: build_candidate_list(spark, tables, onprem_org, cloud_org),
+        "wave_outsiders": wave_outsiders(spark, tables, wave, onprem_org),
+        "top_targets": top_targets(spark, tables),
+        "top_trustees": top_trustees(spark, tables),
+    }
+
+
 def _store_reports(warehouse: Warehouse, reports: dict[str, DataFrame]) -> None:
     """Publish the reports only once all of them are written."""
     versions = [warehouse.create(name, rows.schema) for name, rows in reports.items()]

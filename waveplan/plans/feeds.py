@@ -1,23 +1,24 @@
 """The seven feeds of a staging run: where each comes from, how it is normalised and where it goes."""
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from waveplan import schemas
 from waveplan.operators import normalize
-from waveplan.sources.exports import Source, read_feed_lines, read_table, read_tables
-from waveplan.sources.lines import LINE_EVIDENCE, parse_csv_lines
+from waveplan.sources.deliveries import fingerprint, read_checked, read_checked_lines
+from waveplan.sources.exports import Source
+from waveplan.sources.lines import LINE_EVIDENCE, is_data_line, parse_csv_lines
 
 
 @dataclass(frozen=True)
 class Feed:
     """One load of a staging run.
 
-    `normalize` takes the feed's rows and then its `lookups` tables. `evidence` names the columns that it
+    `normalize` takes the feed's rows, then its `lookups` tables and its `options`. `skipped` takes the same tables
+    and returns the rows that are left out on purpose, if any are. `evidence` names the columns that `normalize`
     returns besides the table's, for the quarantine. A feed that is `by_organization` may be delivered one
     organization at a time, and replaces only the rows of the organizations that it holds.
     """
@@ -26,27 +27,39 @@ class Feed:
     table: str
     schema: StructType
     normalize: Callable[..., DataFrame]
+    skipped: Callable[..., DataFrame] | None = None
+    options: dict = field(default_factory=dict)
     lookups: tuple[str, ...] = ()
     evidence: tuple[str, ...] = ()
     by_organization: bool = False
 
     def configured(self, **options) -> "Feed":
         """The same feed with options for its normaliser."""
-        return replace(self, normalize=partial(self.normalize, **options))
+        return replace(self, options=self.options | options)
 
-    def read(self, spark: SparkSession, source: Source) -> DataFrame:
-        """The feed as delivered: the export of its name, or else its lines among the extracts."""
+    def inputs(self, spark: SparkSession, source: Source) -> list[DataFrame]:
+        """The export of the feed's name or else its delivered lines, and its lookups. All names are checked."""
         if self.name in schemas.SOURCE_TABLES:
-            return read_table(spark, source, self.name)
-        return read_feed_lines(spark, source, self.name)
+            return [read_checked(spark, source, name) for name in (self.name, *self.lookups)]
+        return [read_checked_lines(spark, source, self.name, self.schema.names)]
 
     def rows(self, spark: SparkSession, source: Source) -> DataFrame:
         """The normalised rows, without those that are skipped on purpose."""
-        return self.normalize(self.read(spark, source), *read_tables(spark, source, *self.lookups))
+        return self.normalize(*self.inputs(spark, source), **self.options)
+
+    def fingerprint(self, spark: SparkSession, source: Source) -> str:
+        """Text that is equal for two loads only if they have the same input and options."""
+        if self.name in schemas.SOURCE_TABLES:
+            return f"{fingerprint(spark, source, (self.name, *self.lookups))} {self.options}"
+        return fingerprint(spark, source, (), feed=self.name)
+
+
+def _headers_and_blanks(lines: DataFrame) -> DataFrame:
+    return lines.where(~is_data_line().eqNullSafe(True))
 
 
 def _csv_feed(name: str, schema: StructType) -> Feed:
-    return Feed(name, name, schema, partial(parse_csv_lines, schema=schema), evidence=LINE_EVIDENCE)
+    return Feed(name, name, schema, parse_csv_lines, _headers_and_blanks, {"schema": schema}, evidence=LINE_EVIDENCE)
 
 
 CLOUD_USERS = Feed(
@@ -57,22 +70,35 @@ CLOUD_USERS = Feed(
     lookups=("cloud_domains",),
 )
 DIRECTORY_USERS = Feed(
-    "directory_users", "staged_directory_users", schemas.STAGED_DIRECTORY_USERS, normalize.normalize_directory_users
+    "directory_users",
+    "staged_directory_users",
+    schemas.STAGED_DIRECTORY_USERS,
+    normalize.normalize_directory_users,
+    normalize.other_objects,
 )
 RECIPIENTS = Feed(
     "recipients", "staged_recipients", schemas.STAGED_RECIPIENTS, normalize.normalize_recipients, by_organization=True
 )
-MAILBOXES = Feed(
-    "mailboxes", "staged_mailboxes", schemas.STAGED_MAILBOXES, normalize.normalize_mailboxes, by_organization=True
-)
+MAILBOXES = Feed("mailboxes", "staged_mailboxes", schemas.STAGED_MAILBOXES, normalize.normalize_mailboxes)
 MAILBOX_STATS = Feed(
     "mailbox_stats",
     "staged_mailbox_stats",
     schemas.STAGED_MAILBOX_STATS,
     normalize.normalize_mailbox_stats,
+    normalize.unstaged_stats,
     lookups=("mailbox_databases",),
 )
 PERMISSIONS = _csv_feed("permissions", schemas.PERMISSIONS)
 BATCHES = _csv_feed("batches", schemas.BATCHES)
 
 ALL = (CLOUD_USERS, DIRECTORY_USERS, RECIPIENTS, MAILBOXES, MAILBOX_STATS, PERMISSIONS, BATCHES)
+
+
+def for_organizations(chosen: tuple[Feed, ...], directory_org: str, onprem_org: str, cloud_org: str) -> list[Feed]:
+    """The chosen feeds, set up for a company's own names of its directory and its two mail organizations."""
+    options = {
+        DIRECTORY_USERS.name: {"organization": directory_org},
+        RECIPIENTS.name: {"cloud_org": cloud_org},
+        MAILBOX_STATS.name: {"organization": onprem_org},
+    }
+    return [feed.configured(**options.get(feed.name, {})) for feed in chosen]

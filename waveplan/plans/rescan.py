@@ -7,9 +7,11 @@ from waveplan.functions.text import key
 from waveplan.operators.frames import skew_join
 from waveplan.plans import feeds
 from waveplan.plans.staging import load_feed
-from waveplan.sources.exports import Source, read_table
-from waveplan.sources.loads import load_replace
-from waveplan.sources.warehouse import Target, open_warehouse
+from waveplan.schemas import PERMISSIONS
+from waveplan.sources.deliveries import read_checked
+from waveplan.sources.exports import Source
+from waveplan.sources.loads import load_initial, load_replace
+from waveplan.sources.warehouse import Target, Version, Warehouse, open_warehouse
 
 GRANT_TABLE = "mailbox_permissions"
 
@@ -46,6 +48,11 @@ def rescan_differences(stored: DataFrame, rescan: DataFrame) -> DataFrame:
     )
 
 
+def seed_grants(warehouse: Warehouse, source: Source) -> Version:
+    """Take over the source's full permission scan, unless the warehouse has its own grants by now."""
+    return load_initial(warehouse, GRANT_TABLE, PERMISSIONS, lambda: read_checked(warehouse.spark, source, GRANT_TABLE))
+
+
 def permission_rescan_merge(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Replace the grants of the mailboxes in the delivered permission files, and report what changed.
 
@@ -53,7 +60,8 @@ def permission_rescan_merge(spark: SparkSession, source: Source, target: Target
     """
     warehouse = open_warehouse(spark, target)
     version = warehouse.find(GRANT_TABLE)
-    stored = warehouse.read(version) if version else read_table(spark, source, "mailbox_permissions")
-    rescan = warehouse.read(load_feed(warehouse, source, feeds.PERMISSIONS))
-    load_replace(warehouse, GRANT_TABLE, merge_rescan(stored, rescan))
+    stored = warehouse.read(version) if version and version.was_loaded else read_checked(spark, source, GRANT_TABLE)
+    staged = load_feed(warehouse, source, feeds.PERMISSIONS)
+    rescan = warehouse.read(staged)
+    load_replace(warehouse, GRANT_TABLE, merge_rescan(stored, rescan), notes={"rescan": staged.number})
     return rescan_differences(stored, rescan)

@@ -4,8 +4,19 @@ from pyspark.sql.types import StructType
 
 from waveplan import schemas
 from waveplan.plans import overviews
+from waveplan.plans.consolidation import SHOWN_ATTRIBUTES
 from waveplan.reports import sql as reports
-from waveplan.sql_fragments import IS_ACCOUNT, JSON_RECORDS, STAGED_STATS, fits, k, select_list, stored, text_guid
+from waveplan.sql_fragments import (
+    IS_ACCOUNT,
+    JSON_RECORDS,
+    STAGED_STATS,
+    fits,
+    k,
+    select_list,
+    stored,
+    text_guid,
+    units,
+)
 
 
 def _widths(schema: StructType) -> dict[str, int]:
@@ -17,6 +28,11 @@ def _swap_bytes(digits: str) -> str:
     return f"({' || '.join(pairs)} || substr({digits}, 17))"
 
 
+def _cloud_anchor() -> str:
+    digits = f"replace({text_guid('object_guid')}, '-', '')"
+    return f"to_base64(unhex({_swap_bytes(digits)}))"
+
+
 def _accounts() -> str:
     values = {field.name: stored(field, (schemas.TIME,)) for field in schemas.DIRECTORY_USERS}
     for field in schemas.DIRECTORY_USERS:
@@ -24,19 +40,19 @@ def _accounts() -> str:
             digits = _swap_bytes(f"lower(hex({field.name}))")
             text = rf"regexp_replace({digits}, '(.{{8}})(....)(....)(....)', '\1-\2-\3-\4-')"
             values[field.name] = f"CASE WHEN octet_length({field.name}) = 16 THEN {text} END"
-    digits = f"replace({text_guid('object_guid')}, '-', '')"
     values |= {
         "object_guid": "nullif(lower(object_guid), '')",
         "source_organization": "'corp'",
-        "expected_immutable_id": f"to_base64(unhex({_swap_bytes(digits)}))",
+        "expected_immutable_id": _cloud_anchor(),
     }
     del values["sam_account_type"]
     return f"accounts AS (SELECT {select_list(values)} FROM directory_users WHERE {IS_ACCOUNT})"
 
 
-def _staged(export: str, table: StructType, shown: list[str], **derived: str) -> str:
+def _staged(export: str, table: StructType, **derived: str) -> str:
     values = {field.name: stored(field) for field in schemas.SOURCE_TABLES[export]} | derived
-    return f"SELECT {', '.join(shown)} FROM (SELECT {select_list(values)} FROM {export}) WHERE {fits(_widths(table))}"
+    rows = f"(SELECT {select_list(values)} FROM {export})"
+    return f"SELECT {', '.join(table.names)} FROM {rows} WHERE {fits(_widths(table))}"
 
 
 def _csv_records(feed: str, names: list[str]) -> str:
@@ -53,15 +69,13 @@ def _csv_records(feed: str, names: list[str]) -> str:
 
 _ACCOUNTS = _accounts()
 
-STAGED_DIRECTORY_USERS = f"""
-WITH {_ACCOUNTS}
-SELECT {", ".join(overviews.DIRECTORY_USERS)} FROM accounts WHERE {fits({"city": 128, "company": 64})}
-"""
+_WHOLE_DIRECTORY_USERS = f"WITH {_ACCOUNTS} FROM accounts WHERE {fits({'city': 128, 'company': 64})}"
+
+STAGED_DIRECTORY_USERS = f"SELECT {', '.join(overviews.DIRECTORY_USERS)} FROM ({_WHOLE_DIRECTORY_USERS})"
 
 STAGED_CLOUD_USERS = _staged(
     "cloud_users",
     schemas.STAGED_CLOUD_USERS,
-    schemas.STAGED_CLOUD_USERS.names,
     object_id=text_guid("object_id"),
     licenses="nullif(list_aggregate([l.account_sku_id FOR l IN licenses], 'string_agg', '|'), '')",
     service_status="""list_aggregate([concat(p.service_plan.service_name, '=', p.provisioning_status)
@@ -69,24 +83,26 @@ STAGED_CLOUD_USERS = _staged(
     source_organization="(SELECT nullif(min(domain_name), '') FROM cloud_domains WHERE is_initial)",
 )
 
-STAGED_RECIPIENTS = _staged(
+_WHOLE_RECIPIENTS = _staged(
     "recipients",
     schemas.STAGED_RECIPIENTS,
-    overviews.RECIPIENTS,
     guid=text_guid("guid"),
     archive_guid=text_guid("archive_guid"),
     exchange_guid=f"CASE WHEN {k('organization')} = 'ol' THEN {text_guid('exchange_guid')} END",
     source_organization="nullif(organization, '')",
 )
 
-STAGED_MAILBOXES = _staged(
+STAGED_RECIPIENTS = f"SELECT {', '.join(overviews.RECIPIENTS)} FROM ({_WHOLE_RECIPIENTS})"
+
+_WHOLE_MAILBOXES = _staged(
     "mailboxes",
     schemas.STAGED_MAILBOXES,
-    overviews.MAILBOXES,
     source_organization="nullif(organization, '')",
     **{name: text_guid(name) for name in ("guid", "archive_guid", "exchange_guid", "disabled_archive_guid")},
 )
 
+STAGED_MAILBOXES = f"SELECT {', '.join(overviews.MAILBOXES)} FROM ({_WHOLE_MAILBOXES})"
+
 STAGED_MAILBOX_STATS = f"WITH {STAGED_STATS} SELECT * FROM staged_stats"
 
 _IDENTITIES = ("permission_identity", "parent_permission_identity")
@@ -144,8 +160,7 @@ _SNAPSHOT = f"""{_ACCOUNTS}, offered AS (
     FROM accounts
 ), known AS (SELECT *, {k("object_guid")} AS guid FROM master_users)"""
 
-_NEW_MASTER = f"""
-WITH {_SNAPSHOT}
+_MERGED = """
 SELECT o.* REPLACE (m.object_guid AS object_guid), m.id FROM offered o JOIN known m USING (guid) WHERE is_valid
 UNION ALL BY NAME
 SELECT *, (SELECT coalesce(max(id), 0) FROM known) + row_number() OVER (ORDER BY guid) AS id
@@ -154,6 +169,8 @@ UNION ALL BY NAME
 SELECT * FROM known WHERE guid IN (SELECT guid FROM offered WHERE NOT is_valid)
 """
 
+_NEW_MASTER = f"WITH {_SNAPSHOT} {_MERGED}"
+
 SYNCED_USERS = f"SELECT {', '.join(overviews.MASTER_USERS)} FROM ({_NEW_MASTER})"
 
 _LOGGED = ("user_principal_name", "department", "city", "enabled", "when_changed")
@@ -202,7 +219,8 @@ PLAN_WITH_ADDED_MEMBERS = f"""
 SELECT object_guid, wave FROM wave_members
 UNION ALL
 SELECT any_value(object_guid), any_value(wave)::DECIMAL(3, 2) FROM wave_edits
-WHERE {k("edit_kind")} = 'add' AND wave BETWEEN -9.99 AND 9.99 GROUP BY edit_id
+WHERE {k("edit_kind")} = 'add' AND wave BETWEEN -9.99 AND 9.99 AND {fits({"rtrim(object_guid, ' ')": 36})}
+GROUP BY edit_id
 """
 
 
@@ -280,3 +298,70 @@ FROM directory_users WHERE {IS_ACCOUNT}
 RELATIONAL_USERS = """
 SELECT object_guid, id, user_principal_name, display_name, enabled, when_changed, notes FROM master_users
 """
+
+
+def _column_counts(feed: str, rows: str, table: StructType) -> str:
+    def each(figure: str) -> str:
+        return f"unnest([{', '.join(figure.format(name) for name in table.names)}])"
+
+    lengths = (f"coalesce(sum({units(f.name)}), 0)" if f.dataType == schemas.TEXT else "NULL" for f in table)
+    return f"""SELECT '{feed}' AS feed, unnest({table.names}) AS column_name, count(*) AS row_count,
+                      {each("count({})")} AS filled_count, {each("count(DISTINCT {})")} AS distinct_count,
+                      unnest([{", ".join(lengths)}])::BIGINT AS text_units FROM ({rows})"""
+
+
+PUBLISHED_COLUMN_COUNTS = " UNION ALL ".join(
+    [
+        _column_counts("cloud_users", STAGED_CLOUD_USERS, schemas.STAGED_CLOUD_USERS),
+        _column_counts("directory_users", _WHOLE_DIRECTORY_USERS, schemas.STAGED_DIRECTORY_USERS),
+        _column_counts("recipients", _WHOLE_RECIPIENTS, schemas.STAGED_RECIPIENTS),
+        _column_counts("mailboxes", _WHOLE_MAILBOXES, schemas.STAGED_MAILBOXES),
+        _column_counts("mailbox_stats", STAGED_MAILBOX_STATS, schemas.STAGED_MAILBOX_STATS),
+        _column_counts("permissions", LOADED_PERMISSIONS, schemas.PERMISSIONS),
+        _column_counts("batches", LOADED_BATCHES, schemas.BATCHES),
+    ]
+)
+
+_ANNEX_TEXTS = ("user_principal_name", "employee_number", "city", "proxy_addresses")
+
+CONSOLIDATED_USERS = f"""
+WITH {_ACCOUNTS}, records AS ({JSON_USER_RECORDS}), annex AS (
+    SELECT lower(object_guid) AS object_guid, 'annex' AS source_organization,
+           {_cloud_anchor()} AS expected_immutable_id, nullif(typed.enabled, false) AS enabled, typed.last_logon_date,
+           {select_list({name: f"nullif({name}, '')" for name in _ANNEX_TEXTS})},
+           bad_enabled OR bad_last_logon_date AS is_bad
+    FROM records r JOIN ({CONFORMED_TEXT_TYPES}) typed USING (line_id)
+    WHERE {text_guid("object_guid")} IS NOT NULL
+      AND NOT EXISTS (FROM accounts a WHERE {k("a.object_guid")} = lower(r.object_guid))
+      AND NOT EXISTS (FROM records e WHERE {k("e.object_guid")} = lower(r.object_guid) AND e.line_id < r.line_id)
+), offered AS (
+    SELECT *, {k("object_guid")} AS guid, {fits(_widths(schemas.MASTER_USERS))} AND is_bad IS NOT TRUE AS is_valid
+    FROM (SELECT * REPLACE (enabled = 'True' AS enabled, 'hq' AS source_organization) FROM accounts
+          UNION ALL BY NAME FROM annex)
+), known AS (SELECT *, {k("object_guid")} AS guid FROM master_users)
+SELECT guid AS object_guid, {", ".join(SHOWN_ATTRIBUTES)} FROM ({_MERGED})
+"""
+
+_REPORT_ROWS = f"""
+SELECT 'candidate_list' AS report, object_guid, trustee_count + target_count AS n FROM ({reports.CANDIDATE_LIST})
+UNION ALL SELECT 'wave_outsiders', object_guid, connection_count FROM ({reports.WAVE_OUTSIDERS})
+UNION ALL SELECT 'top_targets', target_object_guid, trustee_count FROM ({reports.TOP_TARGETS})
+UNION ALL SELECT 'top_trustees', trustee_object_guid, target_count FROM ({reports.TOP_TRUSTEES})
+"""
+
+REPORT_CHANGES_BY_RESCAN = f"""
+WITH staged AS MATERIALIZED (SELECT *, source_organization AS organization FROM ({STAGED_RECIPIENTS})),
+     rescan AS MATERIALIZED ({LOADED_PERMISSIONS}),
+     merged AS MATERIALIZED (
+         FROM rescan UNION ALL BY NAME FROM mailbox_permissions
+         WHERE {k("target_object_guid")} NOT IN (SELECT {k("target_object_guid")} FROM rescan)
+     )
+SELECT report, {k("object_guid")} AS object_guid,
+       count(*) FILTER (NOT is_after) AS rows_before, count(*) FILTER (is_after) AS rows_after,
+       sum(IF(is_after, 0, n))::BIGINT AS connections_before, sum(IF(is_after, n, 0))::BIGINT AS connections_after
+FROM (
+    SELECT *, false AS is_after FROM (WITH recipients AS (FROM staged) {_REPORT_ROWS})
+    UNION ALL
+    SELECT *, true FROM (WITH recipients AS (FROM staged), mailbox_permissions AS (FROM merged) {_REPORT_ROWS})
+) GROUP BY 1, 2
+"""

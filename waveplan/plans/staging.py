@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
 
@@ -17,9 +18,9 @@ from waveplan.operators.normalize import DIRECTORY_ORG
 from waveplan.plans import feeds, overviews
 from waveplan.plans.feeds import Feed
 from waveplan.plans.parallel import run_together
-from waveplan.sources.exports import Source, available_tables
+from waveplan.sources.exports import Source
 from waveplan.sources.loads import load_screened, require_columns, write_rows
-from waveplan.sources.warehouse import MissingTable, Target, Version, Warehouse, open_warehouse
+from waveplan.sources.warehouse import Target, Version, Warehouse, open_warehouse
 
 log = logging.getLogger(__name__)
 
@@ -45,35 +46,15 @@ def initialize_database(spark: SparkSession, target: Target, database: str | Non
     return warehouse
 
 
-def with_stored_tables(warehouse: Warehouse, source: Source) -> Source:
-    """The source, but with the warehouse's synced master and edited plan where those have been loaded."""
-    versions = filter(None, map(warehouse.find, (MASTER_TABLE, WAVE_TABLE)))
-    stored = {version.table: warehouse.read(version) for version in versions if version.was_loaded}
-    if not stored:
-        raise MissingTable(f"{warehouse.location} holds neither a master nor a plan")
-    return available_tables(warehouse.spark, source) | stored
-
-
-def load_feed(warehouse: Warehouse, source: Source, feed: Feed, notes: dict | None = None) -> Version:
+def load_feed(warehouse: Warehouse, source: Source, feed: Feed) -> Version:
     """Read, normalise and validate a feed, and replace its table. Rows that do not fit are quarantined."""
-    journal = warehouse.journal(f"{_LOAD_LOG}/{feed.name}")
+    return _load(warehouse, feed, _receive(warehouse, source, feed))
 
-    def record(event: str, error: str | None = None) -> None:
-        log.log(logging.ERROR if error else logging.INFO, "load of %s %s", feed.name, error or event)
-        journal.append({"feed": feed.name, "event": event, "error": error, "at": datetime.now(UTC).isoformat()})
 
-    record("attempted")
-    try:
-        version = warehouse.create(feed.table, feed.schema)
-        rows = feed.rows(warehouse.spark, source)
-        require_columns(feed.table, version.schema.names, [name for name in rows.columns if name not in feed.evidence])
-        keep = _other_organizations(warehouse, version, rows) if feed.by_organization else []
-        version = load_screened(warehouse, version, screen(rows, version.schema), keep, notes)
-    except Exception as error:
-        record("failed", f"failed: {error}")
-        raise
-    record("succeeded")
-    return version
+def load_feeds(warehouse: Warehouse, source: Source, chosen: Sequence[Feed]) -> None:
+    """Load several feeds side by side. If the column names of one have drifted, none is loaded."""
+    loads = [partial(_load, warehouse, feed, _receive(warehouse, source, feed)) for feed in chosen]
+    run_together(warehouse.spark, loads)
 
 
 def read_load_log(warehouse: Warehouse) -> DataFrame:
@@ -88,14 +69,17 @@ def run_staging(
     chosen: Sequence[Feed] = feeds.ALL,
     in_parallel: bool = True,
     resume: bool = True,
-) -> None:
-    """Load the chosen feeds. If the last run did not finish, `resume` loads only the feeds that it had not.
+) -> dict[str, list[DataFrame]]:
+    """Load the chosen feeds, or none if the column names of one have drifted, and return each one's inputs.
 
-    Each table records, in the same step that publishes its rows, which refresh and which run of that
-    refresh loaded it. So a feed is either finished and known to be, or invisible.
+    If the last run did not finish, `resume` leaves out the feeds that it loaded from the very same input. Each
+    table records, in the same step that publishes its rows, which run of which refresh loaded it and from what.
+    So a feed is either finished and known to be, or invisible.
     """
-    initialize_database(warehouse.spark, warehouse)
-    tables = [(feed, warehouse.create(feed.table, feed.schema)) for feed in chosen]
+    spark = warehouse.spark
+    received = run_together(spark, [partial(_receive, warehouse, source, feed) for feed in chosen])
+    initialize_database(spark, warehouse)
+    notes = {feed.name: warehouse.create(feed.table, feed.schema).notes for feed in chosen}
 
     runs = warehouse.journal(_STAGING_RUNS)
     last = runs.latest()[1] or {"refresh_no": 0, "finished": True}
@@ -104,38 +88,50 @@ def run_staging(
     else:
         run = {"refresh_no": last["refresh_no"], "run_no": last["run_no"] + 1}
 
+    def load_unless_done(feed: Feed, inputs: list[DataFrame], fingerprint: str) -> None:
+        if (notes[feed.name].get("refresh_no"), notes[feed.name].get("input")) != (run["refresh_no"], fingerprint):
+            _load(warehouse, feed, inputs, run | {"input": fingerprint})
+
     runs.append(run | {"finished": False})
-    loads = [
-        partial(load_feed, warehouse, source, feed, run)
-        for feed, version in tables
-        if version.notes.get("refresh_no") != run["refresh_no"]
-    ]
+    inputs = {feed.name: tables for feed, tables in zip(chosen, received, strict=True)}
+    loads = [partial(load_unless_done, feed, inputs[feed.name], feed.fingerprint(spark, source)) for feed in chosen]
     if in_parallel:
-        run_together(warehouse.spark, loads)
+        run_together(spark, loads)
     else:
         for load in loads:
             load()
     runs.append(run | {"finished": True})
+    return inputs
 
 
-def refresh_staging(spark: SparkSession, source: Source, target: Target = None, resume: bool = True) -> DataFrame:
+def refresh_staging(
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    resume: bool = True,
+    directory_org: str = DIRECTORY_ORG,
+    onprem_org: str = ONPREM_ORG,
+    cloud_org: str = CLOUD_ORG,
+) -> DataFrame:
     """Load all seven feeds and account for every input row as skipped, quarantined or loaded.
 
-    After a run that stopped, only the unfinished feeds are loaded. Turn `resume` off if the exports are new.
+    After a run that stopped, a finished feed is loaded again only if its export is new. Each of the four figures is
+    counted on its own, so a lost row shows as a gap. `rows_loaded` is what the table then holds, which for the
+    recipients includes organizations that an earlier load delivered and this one did not.
     """
     warehouse = open_warehouse(spark, target)
-    run_staging(warehouse, source, resume=resume)
+    chosen = feeds.for_organizations(feeds.ALL, directory_org, onprem_org, cloud_org)
+    inputs = run_staging(warehouse, source, chosen, resume=resume)
     stages = {
         feed.name: {
-            "rows_read": feed.read(spark, source),
+            "rows_read": inputs[feed.name][0],
+            "rows_skipped": feed.skipped(*inputs[feed.name]) if feed.skipped else spark.range(0),
             "rows_quarantined": warehouse.quarantine(feed.table),
-            "rows_loaded": warehouse.accepted(feed.table),
+            "rows_loaded": warehouse.read(feed.table),
         }
-        for feed in feeds.ALL
+        for feed in chosen
     }
-    # A load writes every row that it does not skip to either the table or its quarantine.
-    skipped = "rows_read - rows_quarantined - rows_loaded AS rows_skipped"
-    return count_rows("feed", stages).selectExpr("feed", "rows_read", skipped, "rows_quarantined", "rows_loaded")
+    return count_rows("feed", stages)
 
 
 def stage_directory_users(
@@ -166,9 +162,12 @@ def stage_recipients(
     return _stage(spark, source, target, feed).selectExpr(*overviews.RECIPIENTS)
 
 
-def stage_mailboxes(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """Stage the mailbox settings of the delivered organizations as text."""
-    return _stage(spark, source, target, feeds.MAILBOXES).selectExpr(*overviews.MAILBOXES)
+def stage_mailboxes(
+    spark: SparkSession, source: Source, target: Target = None, keep_other_organizations: bool = False
+) -> DataFrame:
+    """Stage the mailbox settings as text, in place of all earlier ones or only those of the same organizations."""
+    feed = replace(feeds.MAILBOXES, by_organization=keep_other_organizations)
+    return _stage(spark, source, target, feed).selectExpr(*overviews.MAILBOXES)
 
 
 def stage_mailbox_stats(
@@ -193,6 +192,37 @@ def _stage(spark: SparkSession, source: Source, target: Target, feed: Feed) -> D
     return warehouse.read(load_feed(warehouse, source, feed))
 
 
+def _receive(warehouse: Warehouse, source: Source, feed: Feed) -> list[DataFrame]:
+    try:
+        return feed.inputs(warehouse.spark, source)
+    except Exception as error:
+        _record(warehouse, feed, "refused", error)
+        raise
+
+
+def _load(warehouse: Warehouse, feed: Feed, inputs: list[DataFrame], notes: dict | None = None) -> Version:
+    """A load outside a staging run clears the note of its input, so that no stopped run takes it for its own."""
+    _record(warehouse, feed, "attempted")
+    try:
+        version = warehouse.create(feed.table, feed.schema)
+        rows = feed.normalize(*inputs, **feed.options)
+        require_columns(feed.table, version.schema.names, [name for name in rows.columns if name not in feed.evidence])
+        keep = _other_organizations(warehouse, version, rows) if feed.by_organization else []
+        version = load_screened(warehouse, version, screen(rows, version.schema), keep, notes or {"input": None})
+    except Exception as error:
+        _record(warehouse, feed, "failed", error)
+        raise
+    _record(warehouse, feed, "succeeded")
+    return version
+
+
+def _record(warehouse: Warehouse, feed: Feed, event: str, error: Exception | None = None) -> None:
+    problem = None if error is None else f"{event}: {error}"
+    log.log(logging.ERROR if problem else logging.INFO, "load of %s %s", feed.name, problem or event)
+    entry = {"feed": feed.name, "event": event, "error": problem, "at": datetime.now(UTC).isoformat()}
+    warehouse.journal(f"{_LOAD_LOG}/{feed.name}").append(entry)
+
+
 def _other_organizations(warehouse: Warehouse, version: Version, delivered: DataFrame) -> list[str]:
     """Copy the stored rows of organizations that are not being delivered; returns the folders to keep."""
     if not version.folders:

@@ -15,10 +15,12 @@ from pyspark.sql.types import IntegerType, StructType
 from waveplan import schemas
 from waveplan.operators.constraints import screen, valid_rows
 from waveplan.operators.merge import KeyCheck, apply_changes, changed_attributes, check_keys, sync_changes
+from waveplan.operators.normalize import DIRECTORY_ORG
 from waveplan.plans import feeds, overviews
 from waveplan.plans.parallel import run_together
 from waveplan.plans.staging import MASTER_TABLE, load_feed
 from waveplan.session import WIDE_TABLE_SETTINGS, default_settings
+from waveplan.sources.deliveries import read_checked
 from waveplan.sources.exports import Source, read_table
 from waveplan.sources.loads import load_initial, load_replace, load_screened
 from waveplan.sources.scratch import materialize_wide
@@ -40,10 +42,13 @@ class SnapshotRefused(ValueError):
         self.check = check
 
 
-def log_changes(warehouse: Warehouse, snapshot: DataFrame, allow_empty: bool = False) -> Version:
+def log_changes(
+    warehouse: Warehouse, snapshot: DataFrame, allow_empty: bool = False, fingerprint: str | None = None
+) -> Version:
     """Validate a snapshot and log how it changes the master. Rows too wide for it are quarantined.
 
-    An empty snapshot would delete every user, so it has to be allowed explicitly.
+    An empty snapshot would delete every user, so it has to be allowed explicitly. The log keeps the `fingerprint`
+    of the export that the snapshot came from.
     """
     master = warehouse.current(MASTER_TABLE)
     users = warehouse.read(master)
@@ -55,7 +60,7 @@ def log_changes(warehouse: Warehouse, snapshot: DataFrame, allow_empty: bool = F
     with default_settings(warehouse.spark, WIDE_TABLE_SETTINGS):
         changes = sync_changes(users, screen(snapshot, master.schema), last_id).withColumn("sync_no", F.lit(sync_no))
     change_log = warehouse.create(CHANGE_LOG, _log_schema(master))
-    notes = {"sync_no": sync_no, "last_id_before": last_id}
+    notes = {"sync_no": sync_no, "last_id_before": last_id, "input": fingerprint}
     return load_screened(warehouse, change_log, changes, keep=change_log.folders, notes=notes)
 
 
@@ -77,37 +82,31 @@ def finish_sync(warehouse: Warehouse) -> bool:
     return True
 
 
-def sync_snapshot(warehouse: Warehouse, snapshot: DataFrame, allow_empty: bool = False) -> None:
+def sync_snapshot(
+    warehouse: Warehouse, snapshot: DataFrame, allow_empty: bool = False, fingerprint: str | None = None
+) -> None:
     """Bring the stored master to the state of a snapshot, which has its columns except `id`."""
     finish_sync(warehouse)
-    log_changes(warehouse, snapshot, allow_empty)
+    log_changes(warehouse, snapshot, allow_empty, fingerprint)
     finish_sync(warehouse)
 
 
-def staged_snapshot(warehouse: Warehouse) -> DataFrame:
+def staged_snapshot(warehouse: Warehouse, table: str = feeds.DIRECTORY_USERS.table) -> DataFrame:
     """The staged accounts, with those that staging quarantined: they still exist and must not be deleted."""
-    table = feeds.DIRECTORY_USERS.table
     return warehouse.read(table).unionByName(warehouse.quarantine(table), allowMissingColumns=True)
 
 
 def seed_master(warehouse: Warehouse, source: Source) -> Version:
     """Take over the source's `master_users`, unless the warehouse has its own by now."""
     return load_initial(
-        warehouse, MASTER_TABLE, schemas.MASTER_USERS, lambda: read_table(warehouse.spark, source, "master_users")
+        warehouse, MASTER_TABLE, schemas.MASTER_USERS, lambda: read_checked(warehouse.spark, source, "master_users")
     )
 
 
-def sync_directory(warehouse: Warehouse, source: Source, strict: bool = True) -> bool:
-    """Stage the directory export and sync the master to it. A run after a stop only finishes that sync.
-
-    A refused snapshot raises `SnapshotRefused` if `strict`; otherwise it is logged and the result is false.
-    """
-    if finish_sync(warehouse):
-        return True
-    steps = [partial(seed_master, warehouse, source), partial(load_feed, warehouse, source, feeds.DIRECTORY_USERS)]
-    run_together(warehouse.spark, steps)
+def try_sync(warehouse: Warehouse, snapshot: DataFrame, strict: bool, fingerprint: str | None = None) -> bool:
+    """`sync_snapshot`, where a refusal raises only if `strict`. Otherwise it is logged and the result is false."""
     try:
-        sync_snapshot(warehouse, staged_snapshot(warehouse))
+        sync_snapshot(warehouse, snapshot, fingerprint=fingerprint)
     except SnapshotRefused as refusal:
         log.error("%s; the master is unchanged", refusal)
         if strict:
@@ -116,20 +115,40 @@ def sync_directory(warehouse: Warehouse, source: Source, strict: bool = True) ->
     return True
 
 
-def sync_users(spark: SparkSession, source: Source, target: Target = None, strict: bool = False) -> DataFrame:
+def sync_directory(
+    warehouse: Warehouse, source: Source, strict: bool = True, organization: str = DIRECTORY_ORG
+) -> bool:
+    """Stage the directory export and `try_sync` the master to it.
+
+    A sync that had stopped is finished first. If it came from this very export, nothing is left to do.
+    """
+    feed = feeds.DIRECTORY_USERS.configured(organization=organization)
+    fingerprint = feed.fingerprint(warehouse.spark, source)
+    if finish_sync(warehouse) and warehouse.current(CHANGE_LOG).notes.get("input") == fingerprint:
+        return True
+    steps = [partial(seed_master, warehouse, source), partial(load_feed, warehouse, source, feed)]
+    run_together(warehouse.spark, steps)
+    return try_sync(warehouse, staged_snapshot(warehouse), strict, fingerprint)
+
+
+def sync_users(
+    spark: SparkSession, source: Source, target: Target = None, strict: bool = False, organization: str = DIRECTORY_ORG
+) -> DataFrame:
     """Update matches, insert joiners with new ids and delete leavers; returns the master as it then is.
 
     An empty snapshot, or one with null or repeated keys, changes nothing. With `strict` it is also an error.
     """
     warehouse = open_warehouse(spark, target)
-    sync_directory(warehouse, source, strict)
+    sync_directory(warehouse, source, strict, organization)
     return warehouse.read(MASTER_TABLE).selectExpr(*overviews.MASTER_USERS)
 
 
-def sync_user_changes(spark: SparkSession, source: Source, target: Target = None, strict: bool = False) -> DataFrame:
+def sync_user_changes(
+    spark: SparkSession, source: Source, target: Target = None, strict: bool = False, organization: str = DIRECTORY_ORG
+) -> DataFrame:
     """Like `sync_users`, but returns the change log: the action and the main old and new values of every key."""
     warehouse = open_warehouse(spark, target)
-    if sync_directory(warehouse, source, strict):
+    if sync_directory(warehouse, source, strict, organization):
         changes = latest_changes(warehouse)
     else:
         changes = warehouse.scan(_log_schema(warehouse.current(MASTER_TABLE)), [])

@@ -4,24 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waveplan import schemas
+from waveplan.functions.conversions import wider_than
 from waveplan.functions.text import key
-from waveplan.operators.constraints import screen
-from waveplan.operators.waves import DEFAULT_WAVE, WaveNumber, move_to_wave, wave_literal
+from waveplan.operators.constraints import REASON, screen
+from waveplan.operators.waves import DEFAULT_WAVE, WaveNumber, move_to_wave, wave_literal, wave_number
 from waveplan.plans.staging import WAVE_TABLE
+from waveplan.sources.deliveries import read_checked
 from waveplan.sources.exports import Source, read_table
 from waveplan.sources.loads import load_initial, load_replace, load_screened
 from waveplan.sources.warehouse import Target, Version, Warehouse, open_warehouse
 
 _TAKEN_EDITS = "_taken_edits"
 
-# A GUID is stored as the planner spelled it, trailing spaces and all.
+# A GUID is stored as the planner spelled it, trailing spaces and all. Those do not count towards its width.
 _ASSIGNMENT = schemas.table(schemas.columns(schemas.TEXT, "object_guid", required=True), [schemas.WAVE_MEMBERS["wave"]])
 
 
 def seed_plan(warehouse: Warehouse, source: Source) -> Version:
     """Take over the source's `wave_members`, unless the warehouse has its own plan by now."""
     return load_initial(
-        warehouse, WAVE_TABLE, schemas.WAVE_MEMBERS, lambda: read_table(warehouse.spark, source, "wave_members")
+        warehouse, WAVE_TABLE, schemas.WAVE_MEMBERS, lambda: read_checked(warehouse.spark, source, "wave_members")
     )
 
 
@@ -53,11 +55,11 @@ def add_wave_members(
     target: Target = None,
     assignments: DataFrame | dict[str, WaveNumber] | None = None,
 ) -> DataFrame:
-    """Append assignments to the stored plan and return it. Those whose wave does not fit are quarantined.
+    """Append assignments to the stored plan and return it. Those whose wave or GUID does not fit are quarantined.
 
-    `assignments` maps GUIDs to waves, or is a table of `object_guid` and `wave`. Nothing checks that a user exists
-    or is unassigned. The default is the planners' `add` edits. The plan remembers those, in the same step that
-    appends them, so running this again takes only new edits.
+    `assignments` is a table of `object_guid` and `wave`, or maps GUIDs to waves that `set_wave` would take. Nothing
+    checks that a user exists or is unassigned. The default is the planners' `add` edits. The plan remembers those, in
+    the same step that appends them, so running this again takes only new edits.
     """
     warehouse = open_warehouse(spark, target)
     plan, notes = seed_plan(warehouse, source), {}
@@ -67,9 +69,10 @@ def add_wave_members(
         edits.join(warehouse.scan(edits.schema, taken), "edit_id", "left_anti").write.parquet(warehouse.path(folder))
         assignments, notes = warehouse.scan(edits.schema, [folder]), {"taken_edits": [*taken, folder]}
     elif not isinstance(assignments, DataFrame):
-        given = [(guid, str(wave)) for guid, wave in assignments.items()]
-        assignments = spark.createDataFrame(given, "object_guid string, wave string")
-    screened = screen(assignments.withColumn("requested_wave", F.col("wave")), _ASSIGNMENT)
+        given = [(guid, wave_number(wave)) for guid, wave in assignments.items()]
+        assignments = spark.createDataFrame(given, _ASSIGNMENT.toNullable())
+    too_wide = F.when(F.expr(wider_than("rtrim(object_guid)", schemas.GUID_WIDTH)), "object_guid: width")
+    screened = screen(assignments.withColumns({"requested_wave": F.col("wave"), REASON: too_wide}), _ASSIGNMENT)
     return warehouse.read(load_screened(warehouse, plan, screened, keep=plan.folders, notes=notes))
 
 

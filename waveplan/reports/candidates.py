@@ -3,15 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from waveplan.operators import mailboxes as mailbox
-from waveplan.operators.constraints import valid_rows
-from waveplan.operators.grants import delegation_edges, delegation_pairs
+from waveplan.operators.grants import delegation_pairs
 from waveplan.operators.mailboxes import CLOUD_ORG, ONPREM_ORG
-from waveplan.operators.normalize import normalize_mailbox_stats
 from waveplan.operators.peers import join_peer_summary, peer_counts, peer_lists, peers_across_waves, planned_users
 from waveplan.operators.waves import join_waves, keyed_plan
+from waveplan.reports.inputs import read_recipients, read_staged_stats
 from waveplan.reports.layout import IDENTITY_COLUMNS, OWNER_COLUMNS, mailbox_identity, order_by_wave
-from waveplan.schemas import STAGED_MAILBOX_STATS
-from waveplan.session import WIDE_TABLE_SETTINGS, default_settings
 from waveplan.sources.exports import Source, read_tables
 from waveplan.sources.loads import load_replace
 from waveplan.sources.warehouse import Target, Warehouse, open_warehouse
@@ -23,21 +20,15 @@ _PEER_COLUMNS = ("trustee_and_wave", "trustee_count", "target_and_wave", "target
 
 
 def build_candidate_list(
-    spark: SparkSession,
-    source: Source,
-    staged_stats: DataFrame,
-    onprem_org: str = ONPREM_ORG,
-    cloud_org: str = CLOUD_ORG,
-    escape: bool = True,
+    spark: SparkSession, source: Source, onprem_org: str = ONPREM_ORG, cloud_org: str = CLOUD_ORG, escape: bool = True
 ) -> DataFrame:
     """The rows of `candidate_list`, in no order and not stored."""
-    recipients, users, permissions, plan = read_tables(
-        spark, source, "recipients", "master_users", "mailbox_permissions", "wave_members"
-    )
+    users, permissions, plan = read_tables(spark, source, "master_users", "mailbox_permissions", "wave_members")
+    recipients, staged_stats = read_recipients(spark, source), read_staged_stats(spark, source)
     candidates = mailbox_identity(mailbox.onprem_mailboxes(recipients, onprem_org)).where("op_recipient_type <> ''")
     # Service accounts have the longest peer lists but no mailbox, so their lists are never built.
     people = planned_users(users, plan, subjects=candidates.select("guid").distinct())
-    lists = peer_lists(peers_across_waves(delegation_edges(permissions).select("trustee", "target"), people), escape)
+    lists = peer_lists(peers_across_waves(delegation_pairs(permissions, self_grants=True), people), escape)
     return (
         candidates.transform(mailbox.join_cloud_twin, mailbox.cloud_recipients(recipients, cloud_org))
         .transform(join_waves, plan)
@@ -67,12 +58,8 @@ def candidate_list(
     can use. Repeated twins, statistics and assignments each give a row, so that they get noticed. The peer
     lists are XML-escaped unless `escape` is false.
     """
-    stats = normalize_mailbox_stats(*read_tables(spark, source, "mailbox_stats", "mailbox_databases"))
-    valid_stats = valid_rows(stats, STAGED_MAILBOX_STATS)
     warehouse = open_warehouse(spark, target)
-    rows = build_candidate_list(spark, source, valid_stats, onprem_org, cloud_org, escape)
-    with default_settings(spark, WIDE_TABLE_SETTINGS):
-        load_replace(warehouse, CANDIDATE_TABLE, rows)
+    load_replace(warehouse, CANDIDATE_TABLE, build_candidate_list(spark, source, onprem_org, cloud_org, escape))
     return read_candidate_list(warehouse)
 
 
@@ -86,7 +73,7 @@ def cross_wave_peers(spark: SparkSession, source: Source) -> DataFrame:
 def candidate_peer_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The candidate list's two peer counts without its long lists, for all users including service accounts."""
     permissions, users, plan = read_tables(spark, source, "mailbox_permissions", "master_users", "wave_members")
-    edges = delegation_edges(permissions).select("trustee", "target")
-    counts = peer_counts(peers_across_waves(edges, planned_users(users, plan)))
+    pairs = delegation_pairs(permissions, self_grants=True)
+    counts = peer_counts(peers_across_waves(pairs, planned_users(users, plan)))
     user_waves = mailbox.keyed_users(users, "object_guid").join(keyed_plan(plan).distinct(), "guid", "left")
     return join_peer_summary(user_waves, counts).select("object_guid", "wave", "trustee_count", "target_count")

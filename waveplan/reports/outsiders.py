@@ -8,10 +8,11 @@ from waveplan.operators.grants import delegation_edges, delegation_pairs, resolv
 from waveplan.operators.mailboxes import ONPREM_ORG, join_mailbox_users, keyed_users, onprem_guids, onprem_mailboxes
 from waveplan.operators.peers import connection_counts
 from waveplan.operators.waves import DEFAULT_WAVE, WaveNumber, assignment_counts, wave_members, wave_sets
+from waveplan.reports.inputs import read_recipients
 from waveplan.reports.layout import IDENTITY_COLUMNS, OWNER_COLUMNS, mailbox_identity, order_by_count
 from waveplan.sources.exports import Source, read_tables
 
-_TABLES = ("mailbox_permissions", "wave_members", "master_users", "recipients")
+_TABLES = ("mailbox_permissions", "wave_members", "master_users")
 
 
 def wave_outsiders(
@@ -22,7 +23,8 @@ def wave_outsiders(
     An outsider's repeated recipient and plan rows multiply `connection_count`. They are counted first and
     the counts multiplied, so that repeats never multiply rows in a join.
     """
-    permissions, plan, users, recipients = read_tables(spark, source, *_TABLES)
+    permissions, plan, users = read_tables(spark, source, *_TABLES)
+    recipients = read_recipients(spark, source)
     connections = connection_counts(delegation_edges(permissions), wave_members(plan, wave))
     identities = mailbox_identity(onprem_mailboxes(recipients, organization))
     mailboxes = count_by_text(identities, identities.columns, F.lit(1), "recipient_rows")
@@ -38,7 +40,8 @@ def wave_outsiders(
 
 def wave_outsiders_all_waves(spark: SparkSession, source: Source, organization: str = ONPREM_ORG) -> DataFrame:
     """The outsiders of every wave in one pass, with the grants and the distinct members that tie them to it."""
-    permissions, plan, users, recipients = read_tables(spark, source, *_TABLES)
+    permissions, plan, users = read_tables(spark, source, *_TABLES)
+    recipients = read_recipients(spark, source)
     waves = wave_sets(plan)
     ties = (
         resolve_endpoint(union_directions(delegation_pairs(permissions), "grant_count"), waves, "peer")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from waveplan.functions.sizes import GIGABYTE
 from waveplan.functions.text import key
 from waveplan.operators.frames import skew_join
-from waveplan.operators.mailboxes import keyed_users, mailbox_usage, onprem_guids, onprem_mailboxes
+from waveplan.operators.mailboxes import ONPREM_ORG, keyed_users, mailbox_usage, onprem_guids, onprem_mailboxes
 from waveplan.operators.ordering import number_rows
 from waveplan.operators.waves import first_waves
 from waveplan.sources.exports import Source, read_tables
@@ -19,24 +19,24 @@ TRANSFER_TABLE = "transfer_lists"
 _TICKET_RANGE_BITS = 12
 
 
-def mailboxes_to_move(spark: SparkSession, source: Source) -> DataFrame:
+def mailboxes_to_move(spark: SparkSession, source: Source, organization: str) -> DataFrame:
     """Each master user with a mailbox on premises, with `wave`, `size_bytes` and `item_count` where known."""
     users, recipients, stats, plan = read_tables(
         spark, source, "master_users", "recipients", "mailbox_stats", "wave_members"
     )
     owners = (
         keyed_users(users, "object_guid", key("ms_exch_mailbox_guid").alias("mailbox_guid"))
-        .join(onprem_guids(recipients), "guid", "left_semi")
+        .join(onprem_guids(recipients, organization), "guid", "left_semi")
         .join(first_waves(plan), "guid", "left")
     )
     sized = skew_join(owners, mailbox_usage(stats), "mailbox_guid", "left")
     return sized.select("object_guid", "wave", "size_bytes", "item_count")
 
 
-def wave_size_summary(spark: SparkSession, source: Source) -> DataFrame:
+def wave_size_summary(spark: SparkSession, source: Source, organization: str = ONPREM_ORG) -> DataFrame:
     """Mailboxes, items and bytes per wave, and the bytes moved by its end. The unassigned come last."""
     totals = (
-        mailboxes_to_move(spark, source)
+        mailboxes_to_move(spark, source, organization)
         .groupBy("wave")
         .agg(
             F.count("*").alias("mailbox_count"),
@@ -51,9 +51,11 @@ def wave_size_summary(spark: SparkSession, source: Source) -> DataFrame:
     return totals.withColumn("cumulative_bytes", F.sum("total_bytes").over(so_far))
 
 
-def wave_transfer_batches(spark: SparkSession, source: Source, target: Target = None, batch_gb: int = 500) -> DataFrame:
+def wave_transfer_batches(
+    spark: SparkSession, source: Source, target: Target = None, batch_gb: int = 500, organization: str = ONPREM_ORG
+) -> DataFrame:
     """Cut each wave into batches of about `batch_gb`, biggest mailboxes first; stores a folder per wave."""
-    planned = mailboxes_to_move(spark, source).where("wave IS NOT NULL")
+    planned = mailboxes_to_move(spark, source, organization).where("wave IS NOT NULL")
     queue = number_rows(
         planned.select("object_guid", "wave", F.zeroifnull("size_bytes").alias("size_bytes")),
         "move_order",
@@ -66,7 +68,9 @@ def wave_transfer_batches(spark: SparkSession, source: Source, target: Target =
     return warehouse.read(load_partitioned(warehouse, TRANSFER_TABLE, batches, "wave")).select(*batches.columns)
 
 
-def pilot_sample(spark: SparkSession, source: Source, percent: int = 2, seed: int = 0) -> DataFrame:
+def pilot_sample(
+    spark: SparkSession, source: Source, percent: int = 2, seed: int = 0, organization: str = ONPREM_ORG
+) -> DataFrame:
     """Draw `percent` of every wave and mailbox type, rounded up, to move ahead of the rest.
 
     Each mailbox's lottery ticket is a seeded hash of its GUID, and the lowest tickets win, so the draw does
@@ -74,7 +78,7 @@ def pilot_sample(spark: SparkSession, source: Source, percent: int = 2, seed: in
     """
     recipients, plan = read_tables(spark, source, "recipients", "wave_members")
     tickets = (
-        onprem_mailboxes(recipients)
+        onprem_mailboxes(recipients, organization)
         .groupBy("guid")
         .agg(F.min(key("recipient_type_details")).alias("recipient_type_details"))
         .join(first_waves(plan), "guid", "left")

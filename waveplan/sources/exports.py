@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping
 from os import PathLike
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waveplan.operators.normalize import union_active_deleted
-from waveplan.schemas import SOURCE_TABLES
+from waveplan.schemas import SOURCE_TABLES, subset
 from waveplan.sources.files import exists
 from waveplan.sources.lines import read_lines
 
@@ -27,6 +28,15 @@ BYTES_PER_BATCH = 256 * 2**30
 Source = str | PathLike | Mapping[str, DataFrame]
 
 
+class Export(NamedTuple):
+    """A table, or one listing of it, as a source holds it. A DataFrame has no `path` or `file_format`."""
+
+    rows: DataFrame
+    schema: StructType
+    path: str | None = None
+    file_format: str | None = None
+
+
 def ingest_records(
     spark: SparkSession, path: str, file_format: str = "parquet", schema: StructType | None = None
 ) -> DataFrame:
@@ -39,12 +49,12 @@ def ingest_records(
     return reader.load(path, schema=schema)
 
 
-def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """One source table with its declared schema. Columns that the files lack are null."""
-    rows = _find_table(spark, source, name)
-    if rows is None:
+def read_table(spark: SparkSession, source: Source, name: str, schema: StructType | None = None) -> DataFrame:
+    """One source table with its declared or the given schema. Columns that the files lack are null."""
+    exports = find_exports(spark, source, name, schema)
+    if not exports:
         raise LookupError(f"the source has no table {name}")
-    return rows
+    return exports[0].rows if len(exports) == 1 else union_active_deleted(*(export.rows for export in exports))
 
 
 def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFrame]:
@@ -52,17 +62,23 @@ def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFr
     return [read_table(spark, source, name) for name in names]
 
 
+def feed_folder(spark: SparkSession, source: Source, feed: str) -> str | None:
+    """The folder `extracts/<feed>` of a feed's delivered files, if the source has one."""
+    if isinstance(source, Mapping) or not exists(spark, f"{source}/extracts/{feed}"):
+        return None
+    return f"{source}/extracts/{feed}"
+
+
 def read_feed_lines(spark: SparkSession, source: Source, feed: str) -> DataFrame:
-    """The delivered lines of one feed: its files in `extracts/<feed>`, or else its rows of `extract_lines`."""
-    if not isinstance(source, Mapping) and exists(spark, f"{source}/extracts/{feed}"):
-        return read_lines(spark, f"{source}/extracts/{feed}", feed)
+    """The delivered lines of one feed: its files in `feed_folder`, or else its rows of `extract_lines`."""
+    if folder := feed_folder(spark, source, feed):
+        return read_lines(spark, folder, feed)
     return read_table(spark, source, "extract_lines").where(F.col("feed") == feed)
 
 
-def available_tables(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
-    """All tables that a source has, by name."""
-    found = {name: _find_table(spark, source, name) for name in SOURCE_TABLES}
-    return {name: rows for name, rows in found.items() if rows is not None}
+def available_tables(spark: SparkSession, source: Source) -> list[str]:
+    """The names of all tables that a source has."""
+    return [name for name in SOURCE_TABLES if find_exports(spark, source, name)]
 
 
 def stream_table(
@@ -80,15 +96,20 @@ def stream_table(
     return reader.parquet(f"{folder}/{name}[.]parquet")
 
 
-def _find_table(spark: SparkSession, source: Source, name: str) -> DataFrame | None:
-    def find(stem: str) -> DataFrame | None:
+def find_exports(spark: SparkSession, source: Source, name: str, schema: StructType | None = None) -> list[Export]:
+    """What makes up a table: its export, the active and the deleted cloud listing, or nothing if it is missing."""
+
+    def find(stem: str, declared: StructType) -> list[Export]:
         if isinstance(source, Mapping):
-            return source.get(stem)
-        file_format = next((suffix for suffix in FORMATS if exists(spark, f"{source}/{stem}.{suffix}")), None)
-        return file_format and ingest_records(spark, f"{source}/{stem}.{file_format}", file_format, SOURCE_TABLES[name])
-
-    rows = find(name)
-    if rows is None and name == "cloud_users":
-        listings = [find("active_cloud_users"), find("deleted_cloud_users")]
-        return None if None in listings else union_active_deleted(*listings)
-    return rows
+            return [Export(source[stem], declared)] if stem in source else []
+        for file_format in FORMATS:
+            if exists(spark, path := f"{source}/{stem}.{file_format}"):
+                return [Export(ingest_records(spark, path, file_format, declared), declared, path, file_format)]
+        return []
+
+    schema = schema or SOURCE_TABLES[name]
+    if (whole := find(name, schema)) or name != "cloud_users":
+        return whole
+    unlisted = subset(schema, [column for column in schema.names if column != "listing"])
+    listings = find("active_cloud_users", unlisted) + find("deleted_cloud_users", unlisted)
+    return listings if len(listings) == 2 else []

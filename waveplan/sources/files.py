@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def file_status(spark: SparkSession, uri: str):
+    """The Hadoop status of one of a DataFrame's `inputFiles`."""
+    file_system, path = resolve(spark, spark._jvm.java.net.URI(uri))
+    return file_system.getFileStatus(path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, path = resolve(spark, folder)

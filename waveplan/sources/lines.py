@@ -3,64 +3,84 @@
 A bad line is never dropped: it keeps its text and origin, so that it can be quarantined and sent back.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waveplan.functions.conversions import quoted
+from waveplan.functions.conversions import literal, quoted
 from waveplan.operators.constraints import REASON
 from waveplan.operators.frames import skew_join
 from waveplan.operators.ordering import number_rows
 from waveplan.schemas import LIST, TEXT, columns, table
+from waveplan.sources.scratch import materialize
 
 # What a parsed CSV line carries besides its fields.
 LINE_EVIDENCE = ("file_name", "line_no", "line_text", REASON)
 
+# The column in which lines that were read from files have their file's column names.
+HEADER = "header"
+
 # One field with the comma before it: quoted, unquoted or empty. Nothing backtracks, so long lines are safe.
 _CSV_FIELD = r',("(?:[^"]++|"")*+"|[^,"][^,]*+|)'
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Spark reads a JSON number as a double, which changes its spelling. So each one outside a string is first wrapped into
+# a string between two marks, made of code points that Unicode reserves for such internal use.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)'
+_NUMBER_START, _NUMBER_END = "\ufdd0\ufdd1", "\ufdd2\ufdd3"
+
 
 def read_lines(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    """Text files as an `extract_lines` table. Large files are split, and their lines still numbered."""
-    text = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("in_block"),
-        F.col("value").alias("line_text"),
+    """Text files as an `extract_lines` table, with the CSV fields of each file's first line in `HEADER`.
+
+    Large files are split. A line's number is its place in its split plus the lines of the splits before, so only
+    one row per split is ever sorted.
+    """
+    text = materialize(
+        spark.read.text(path, lineSep="\n").select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("place"),
+            F.regexp_replace("value", r"\r\z", "").alias("line_text"),
+        )
     )
-    lines = number_rows(text, "line_id", order=["file_name", "block", "in_block"])
-    first_lines = lines.groupBy("file_name").agg(F.min("line_id").alias("first_id"))
-    return skew_join(lines, first_lines, "file_name").select(
-        "line_id",
+    splits = text.groupBy("file_name", "block").agg(F.count("*").alias("lines"), F.min("place").alias("first_place"))
+    splits = number_rows(splits, "split", ["file_name", "block"], sums={"lines_before": F.col("lines")})
+    splits = splits.withColumn("earlier_files", F.min("lines_before").over(Window.partitionBy("file_name")))
+    first_lines = text.join(splits.where("block = 0").selectExpr("first_place AS place"), "place", "left_semi")
+    names = F.expr(f"transform(fields, field -> coalesce({_unquoted('field')}, ''))")
+    headers = first_lines.withColumn("fields", _csv_fields()).select("file_name", names.alias(HEADER))
+    return skew_join(text, materialize(splits.join(headers, "file_name")), ["file_name", "block"]).select(
+        F.expr("lines_before + place - first_place + 1 AS line_id"),
         F.lit(feed).alias("feed"),
         "file_name",
-        (F.col("line_id") - F.col("first_id") + 1).cast("int").alias("line_no"),
+        F.expr("int(lines_before - earlier_files + place - first_place + 1) AS line_no"),
         "line_text",
+        HEADER,
     )
 
 
+def is_data_line() -> Column:
+    """Whether a line of a CSV file is neither its header nor empty."""
+    return F.expr("line_no <> 1 AND line_text <> ''")
+
+
 def parse_csv_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Split data lines into the columns of `schema`, as text, followed by `LINE_EVIDENCE`.
 
-    Headers and empty lines are skipped and empty fields are null. The fields are matched by pattern,
-    since `from_csv` silently closes an open quote and would let a cut-off line through.
+    Fields are taken by name if the lines have a `HEADER`, and otherwise by position. Empty ones are null. They are
+    matched by pattern, since `from_csv` silently closes an open quote and would let a cut-off line through.
     """
-    record = F.concat(F.lit(","), "line_text")
-    split = lines.where("line_no <> 1 AND line_text <> ''").withColumns(
-        {
-            "fields": F.regexp_extract_all(record, F.lit(_CSV_FIELD), 1),
-            "is_well_formed": record.rlike(rf"\A(?:{_CSV_FIELD})*+\z"),
-        }
-    )
+    is_well_formed = F.concat(F.lit(","), "line_text").rlike(rf"\A(?:{_CSV_FIELD})*+\z")
+    split = lines.where(is_data_line()).withColumns({"fields": _csv_fields(), "is_well_formed": is_well_formed})
 
-    def unquoted(field: str) -> str:
-        inside = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-        return f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN {field} LIKE '"%' THEN {inside} ELSE {field} END"""
+    def field(position: int, name: str) -> str:
+        place = f"int(array_position({HEADER}, {literal(name)})) - 1" if HEADER in lines.columns else position
+        return f"{_unquoted(f'get(fields, {place})')} AS {quoted(name)}"
 
     return split.selectExpr(
-        *(f"{unquoted(f'get(fields, {i})')} AS {quoted(name)}" for i, name in enumerate(schema.names)),
+        *(field(position, name) for position, name in enumerate(schema.names)),
         "file_name",
         "line_no",
         "line_text",
@@ -93,9 +113,10 @@ def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
     def member(name: str) -> Column:
-        value = F.col("texts.record")[name]
+        value = _unwrap_numbers(F.col("texts.record")[name])
         if name in lists:
-            value = F.coalesce(F.col("lists.record")[name], F.when(value.isNotNull(), F.array(value)))
+            elements = F.transform(F.col("lists.record")[name], _unwrap_numbers)
+            value = F.coalesce(elements, F.when(value.isNotNull(), F.array(value)))
         return F.when(~F.col("is_corrupt"), value).alias(name)
 
     return parsed.select("line_id", "is_corrupt", *map(member, schema.names), "file_name", "line_no", "line_text")
@@ -104,4 +125,18 @@ def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 def _parse_object(line: Column, members: list) -> Column:
     wrapper = table(columns(table(members), "record"), columns(TEXT, "unread"))
     options = _STRICT_JSON | {"columnNameOfCorruptRecord": "unread"}
-    return F.from_json(F.concat(F.lit('{"record":'), line, F.lit("}")), wrapper, options)
+    wrapped = F.regexp_replace(line, _NEXT_NUMBER, f'$1"{_NUMBER_START}$2{_NUMBER_END}"')
+    return F.from_json(F.concat(F.lit('{"record":'), wrapped, F.lit("}")), wrapper, options)
+
+
+def _unwrap_numbers(text: Column) -> Column:
+    return F.regexp_replace(text, f'"?{_NUMBER_START}|{_NUMBER_END}"?', "")
+
+
+def _csv_fields() -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), "line_text"), F.lit(_CSV_FIELD), 1)
+
+
+def _unquoted(field: str) -> str:
+    inside = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN {field} LIKE '"%' THEN {inside} ELSE {field} END"""
