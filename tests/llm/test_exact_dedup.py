@@ -3,6 +3,7 @@ from collections import defaultdict
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, tuples
 from tests.llm.corpora import corpus, odd_rows, prose
@@ -43,7 +44,7 @@ def test_the_directory_doubles_until_no_bucket_is_overfull_and_a_hot_key_overflo
     assert sorted(slot for slot, _, _ in directory) == list(range(2**index.global_depth))
     assert all(len(slots) == 2 ** (index.global_depth - depth) for (_, depth), slots in slots_of.items())
     assert len({depth for _, depth in slots_of}) > 1
-    assert max(keys for _, keys in tuples(index.entries.select("bucket", "key").distinct().groupBy("bucket").count())) <= 3
+    assert max(keys for _, keys in tuples(index.entries.groupBy("bucket").agg(F.count_distinct("key")))) <= 3
     assert max(size for _, _, size in tuples(index.entries.groupBy("bucket", "page").count())) < 20
 
 

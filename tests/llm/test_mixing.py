@@ -99,7 +99,8 @@ def test_sources_without_a_named_weight_give_nothing(spark):
 
 
 def test_each_key_permutes_every_size_in_its_own_way(spark):
-    places = spark.sql("SELECT key, size, explode(sequence(0, size - 1)) AS at FROM VALUES (1, 1), (1, 97), (2, 97) t(key, size)")
+    sizes = spark.sql("SELECT * FROM VALUES (1, 1), (1, 97), (2, 97) t(key, size)")
+    places = sizes.selectExpr("*", "explode(sequence(0, size - 1)) AS at")
     orders = defaultdict(list)
     for key, length, value in tuples(places.select("key", "size", permute(F.col("at"), F.col("size"), F.col("key")))):
         orders[key, length].append(value)

@@ -7,7 +7,8 @@ from waveplan.llm.queries import embedding_neighbours
 
 
 def frame(spark, rows: list[tuple]):
-    return spark.createDataFrame(rows, "vec_id long, embedding array<float>").selectExpr("*", "1 AS shard", "2 AS score")
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    return vectors.selectExpr("*", "1 AS shard", "2 AS score")
 
 
 def recall(found: list[tuple], vectors: np.ndarray, k: int) -> float:
@@ -62,4 +63,5 @@ def test_the_tree_hands_out_all_points_nearest_first():
 
 
 def test_chi_square_quantiles_match_the_printed_tables():
-    assert [chi_square_quantile(0.95, degrees) for degrees in (1, 6, 12)] == pytest.approx([3.841, 12.592, 21.026], 1e-3)
+    quantiles = [chi_square_quantile(0.95, degrees) for degrees in (1, 6, 12)]
+    assert quantiles == pytest.approx([3.841, 12.592, 21.026], abs=0.001)

@@ -28,20 +28,22 @@ PLAIN_RULES = {
 
 
 def brute_force(text: str | None) -> frozenset:
-    matches = ((kind, match) for kind, (pattern, _) in PLAIN_RULES.items() for match in re.finditer(pattern, text or ""))
+    matches = ((kind, match) for kind, rule in PLAIN_RULES.items() for match in re.finditer(rule[0], text or ""))
     return frozenset((kind, *match.span()) for kind, match in matches if PLAIN_RULES[kind][1](match[0]))
 
 
 def test_entities_are_exactly_the_plain_patterns_checked_matches(spark):
     chance = random.Random(1)
-    pieces = [*"0123456789...  -+@(é😀", "a", "b.c", "10.0.", "255.", "256", "0007", "+49 30 1234", "4111 1111 1111 1111"]
+    pieces = [*"0123456789...  -+@(é😀", "a", "b.c", "10.0.", "255.", "256", "0007"]
+    pieces += ["+49 30 1234", "4111 1111 1111 1111"]
     rows = [(number, "".join(chance.choices(pieces, k=150))) for number in range(300)]
     rows += [(300, "😀 1.2.3.4 x 17 " * 700), (301, "a@b.c+d@e.f 999.1.2.3.4 1.2.3.4.5.6.7.8"), *odd_rows()]
     rows += [(None, ADDRESS), (302, ADDRESS), (302, ADDRESS)]
     found = tuples(sanitise(corpus(spark, rows), min_contexts=10_000).select("doc_id", "spans"))
     spans = [(doc_id, [(span["kind"], span["start"], span["end"]) for span in own]) for doc_id, own in found]
     assert all(len(own) == len(set(own)) for _, own in spans)
-    assert_same_rows([(doc_id, frozenset(own)) for doc_id, own in spans], [(row[0], brute_force(row[1])) for row in rows])
+    expected = [(doc_id, brute_force(text)) for doc_id, text in rows]
+    assert_same_rows([(doc_id, frozenset(own)) for doc_id, own in spans], expected)
     assert {span[0] for _, own in spans for span in own} == set(PLAIN_RULES)
 
 

@@ -28,7 +28,7 @@ WITHOUT_PYTHON = (queries.personal_data_spans, queries.source_mix, queries.exact
 
 def test_every_stages_decisions_reach_the_next(spark):
     clean = [(number, prose(number, 400, name), name, name) for number, name in enumerate(["en", "fr", "de"] * 4)]
-    planted = [(20, "12345 !!!", "en", "en"), (21, clean[0][1].upper(), "en", "en"), (22, f"{clean[1][1]} ", "fr", "fr")]
+    planted = [(20, "123 !!", "en", "en"), (21, clean[0][1].upper(), "en", "en"), (22, f"{clean[1][1]} ", "fr", "fr")]
     docs = corpus(spark, [*clean, *planted, *odd_rows()[:10]])
     columns, ids = docs.dtypes, {}
     for name, stage in corpus_pipeline.STAGES[:-1]:

@@ -42,7 +42,8 @@ def test_shapes_are_exactly_the_plain_patterns_long_matches(spark):
 
 
 def test_the_corpus_teaches_which_values_are_ordinary_words(spark):
-    rows = [(1, "the password is unaufgefordert."), (2, "unaufgefordert " * 3), (3, "😀 pwd: vkqzjxwplmtrbh; token=abc12345")]
+    rows = [(1, "the password is unaufgefordert."), (2, "unaufgefordert " * 3)]
+    rows += [(3, "😀 pwd: vkqzjxwplmtrbh; token=abc12345")]
     masked = scan_secrets(corpus(spark, rows), dictionary_words=1).select("doc_id", "text")
     assert_same_rows(masked, [*rows[:2], (3, "😀 pwd: [SECRET]; [SECRET]")])
 

@@ -77,7 +77,8 @@ def test_no_link_is_lost_in_chains_and_crowds_and_not_all_pairs_are_emitted(spar
             values.add(value)
     values |= {0xABCDEF << 40 | crowded for crowded in range(1024)}
     pairs = all_near_pairs(values, distance)
-    links = [(one % 2**64, other % 2**64) for one, other in tuples(spanning_links(points(spark, values), len(values), distance))]
+    found = spanning_links(points(spark, values), len(values), distance)
+    links = [(one % 2**64, other % 2**64) for one, other in tuples(found)]
     assert components(values, links) == components(values, pairs)
     assert distance == 1 or len(links) < len(pairs) / 5
 

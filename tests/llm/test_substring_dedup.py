@@ -62,7 +62,8 @@ def test_matching_statistics_point_to_the_suffix_just_before(seed):
     for above, start in zip(order, order[1:], strict=False):
         if symbols[start] >= 0:
             within_phrase = symbols[start : symbols.index(-1, start)]
-            assert (pointers[start], lengths[start]) == (above, len(os.path.commonprefix([within_phrase, symbols[above:]])))
+            assert pointers[start] == above
+            assert lengths[start] == len(os.path.commonprefix([within_phrase, symbols[above:]]))
 
 
 def test_repetitive_phrases_add_few_runs():

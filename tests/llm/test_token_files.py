@@ -28,7 +28,7 @@ def test_the_files_give_back_every_documents_ids_in_order(spark, tmp_path, name,
     write_token_files(corpus(spark, ROWS), folder, tokenizer_path(name), end_id, by_word, text_bytes=2000)
     read = sorted(read_token_files(spark, folder).collect(), key=lambda row: row.start)
 
-    expected = [(doc_id, (*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id)) for doc_id, text in ROWS]
+    expected = [(row[0], (*tokenizer.encode(row[1] or "", add_special_tokens=False).ids, end_id)) for row in ROWS]
     assert Counter((row.doc_id, tuple(np.frombuffer(row.ids, "<u4"))) for row in read) == Counter(expected)
     assert [row.doc_id for row in read] == [*sorted(row[0] for row in ROWS if row[0] is not None), None, None]
     assert [row.start for row in read] == np.cumsum([0, *(row.n_tokens for row in read[:-1])]).tolist()
@@ -41,7 +41,8 @@ def test_one_document_is_read_alone_and_files_of_failed_attempts_are_ignored(spa
     (written,) = folder.glob("*.tokens")
     with written.open("rb") as stream:
         file = TokenFile(stream)
-        assert file[1].tolist() == [*Tokenizer.from_file(path).encode("the second one", add_special_tokens=False).ids, 1]
+        second = Tokenizer.from_file(path).encode("the second one", add_special_tokens=False)
+        assert file[1].tolist() == [*second.ids, 1]
         assert file.doc_ids().to_pylist() == [-(2**63), 0, 2**63 - 1]
     (folder / "00000000-00000000-abandoned.tokens").write_bytes(written.read_bytes()[:20])
     assert read_token_files(spark, str(folder)).count() == 3
