@@ -64,7 +64,8 @@ def test_one_row_of_each_group_stays(spark, expected):
     docs = corpus(spark, ROWS)
     kept = drop_near_copies(docs)
     assert kept.dtypes == docs.dtypes
-    assert_same_rows(kept.select("doc_id"), {(row[2],) for row in expected})
+    second_text_under_one_id = (9006,)
+    assert_same_rows(kept.select("doc_id"), [*{(row[2],) for row in expected}, second_text_under_one_id])
 
 
 @pytest.mark.parametrize("distance", [1, 3, 5])
