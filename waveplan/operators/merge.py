@@ -27,17 +27,19 @@ def check_keys(snapshot: DataFrame) -> KeyCheck:
     return KeyCheck(*counts.first())
 
 
-def assign_ids(new_users: DataFrame, last_id: int) -> DataFrame:
-    """Add an `id` to each distinct `guid`, counting on from `last_id` in GUID order without gaps."""
-    return number_rows(new_users, "id", order=["guid"]).withColumn("id", F.col("id") + last_id)
+def assign_ids(inserts: DataFrame, last_id: int) -> DataFrame:
+    """Give the `new` image of stored inserts its `id`, counting on from `last_id` in GUID order without gaps."""
+    numbers = number_rows(inserts.select("object_guid"), "number", order=["object_guid"])
+    numbered = F.col("new").withField("id", F.col("number") + last_id)
+    return inserts.join(numbers, "object_guid").withColumn("new", numbered).drop("number")
 
 
-def sync_changes(master: DataFrame, snapshot: DataFrame, last_id: int) -> DataFrame:
+def sync_changes(master: DataFrame, snapshot: DataFrame) -> DataFrame:
     """One row per GUID on either side: `object_guid`, `merge_action`, `old` and `new` image, and `REASON`.
 
     `snapshot` has passed `check_keys` and been screened against the master's schema. A match keeps its GUID
     spelling and id and takes every other value, nulls too; it is an `UPDATE` even if nothing differs. A row
-    with a reason is a change that must not be made, and it is given no new id.
+    with a reason is a change that must not be made. An `INSERT` has no id until `assign_ids`.
     """
 
     def images(rows: DataFrame, name: str, *more: str) -> DataFrame:
@@ -45,11 +47,8 @@ def sync_changes(master: DataFrame, snapshot: DataFrame, last_id: int) -> DataFr
         image = F.expr(f"struct({', '.join(map(quoted, fields))})")
         return rows.select(key("object_guid").alias("guid"), image.alias(name), *more)
 
-    old, offered = images(master, "old"), images(snapshot, "offered", REASON)
-    joiners = offered.where(F.col(REASON).isNull()).select("guid").join(old, "guid", "left_anti")
-    matched = offered.join(assign_ids(joiners, last_id), "guid", "left").join(old, "guid", "full")
-
-    kept = {"object_guid": "coalesce(old.object_guid, offered.object_guid)", "id": "coalesce(old.id, id)"}
+    matched = images(snapshot, "offered", REASON).join(images(master, "old"), "guid", "full")
+    kept = {"object_guid": "coalesce(old.object_guid, offered.object_guid)", "id": "old.id"}
     new = ", ".join(f"{kept.get(name, f'offered.{quoted(name)}')} AS {quoted(name)}" for name in master.columns)
     return matched.selectExpr(
         "guid AS object_guid",

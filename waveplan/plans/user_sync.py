@@ -14,15 +14,14 @@ from pyspark.sql.types import IntegerType, StructType
 
 from waveplan import schemas
 from waveplan.operators.constraints import screen, valid_rows
-from waveplan.operators.merge import KeyCheck, apply_changes, changed_attributes, check_keys, sync_changes
+from waveplan.operators.merge import KeyCheck, apply_changes, assign_ids, changed_attributes, check_keys, sync_changes
 from waveplan.operators.normalize import DIRECTORY_ORG
 from waveplan.plans import feeds, overviews
 from waveplan.plans.parallel import run_together
 from waveplan.plans.staging import MASTER_TABLE, load_feed
-from waveplan.session import WIDE_TABLE_SETTINGS, default_settings
 from waveplan.sources.deliveries import read_checked
 from waveplan.sources.exports import Source, read_table
-from waveplan.sources.loads import load_initial, load_replace, load_screened
+from waveplan.sources.loads import SecondPass, load_initial, load_replace, load_screened
 from waveplan.sources.scratch import materialize_wide
 from waveplan.sources.warehouse import Target, Version, Warehouse, open_warehouse
 
@@ -57,11 +56,11 @@ def log_changes(
         raise SnapshotRefused(check)
 
     sync_no = master.notes.get("sync_no", 0) + 1
-    with default_settings(warehouse.spark, WIDE_TABLE_SETTINGS):
-        changes = sync_changes(users, screen(snapshot, master.schema), last_id).withColumn("sync_no", F.lit(sync_no))
+    changes = sync_changes(users, screen(snapshot, master.schema)).withColumn("sync_no", F.lit(sync_no))
+    numbering = SecondPass(F.col("merge_action") == "INSERT", partial(assign_ids, last_id=last_id))
     change_log = warehouse.create(CHANGE_LOG, _log_schema(master))
     notes = {"sync_no": sync_no, "last_id_before": last_id, "input": fingerprint}
-    return load_screened(warehouse, change_log, changes, keep=change_log.folders, notes=notes)
+    return load_screened(warehouse, change_log, changes, keep=change_log.folders, notes=notes, second_pass=numbering)
 
 
 def latest_changes(warehouse: Warehouse) -> DataFrame:

@@ -3,8 +3,9 @@
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -32,6 +33,13 @@ class ColumnMismatch(ValueError):
         self.differences = differences
 
 
+class SecondPass(NamedTuple):
+    """Work on the few accepted rows that meet `needed`, done after they are written, so that no input is read twice."""
+
+    needed: Column
+    finish: Callable[[DataFrame], DataFrame]
+
+
 def require_columns(table: str, declared: Sequence[str], offered: Sequence[str], partial: bool = False) -> None:
     """Insist on the same names, each once, case-sensitive and in any order. `partial` lets the input lack some."""
     differences = [] if partial else [(name, "table") for name in declared if name not in offered]
@@ -113,6 +121,7 @@ def load_screened(
     screened: DataFrame,
     keep: Sequence[str] = (),
     notes: dict | None = None,
+    second_pass: SecondPass | None = None,
 ) -> Version:
     """Publish the rows without a `reason` as the table and the others as its quarantine, in one pass.
 
@@ -121,9 +130,10 @@ def load_screened(
     """
     is_accepted = F.col(REASON).isNull()
     evidence = [name for name in screened.columns if name not in version.schema.names]
-    split = screened.withColumns(
-        {name: F.when(~is_accepted, F.col(name)) for name in evidence} | {"accepted": is_accepted}
-    )
+    outcome = is_accepted.cast("string")
+    if second_pass:
+        outcome = F.when(is_accepted & second_pass.needed, "later").otherwise(outcome)
+    split = screened.withColumns({name: F.when(~is_accepted, F.col(name)) for name in evidence} | {"accepted": outcome})
     folder = warehouse.new_data_folder(version.table)
     with default_settings(warehouse.spark, WIDE_TABLE_SETTINGS):
         split.write.partitionBy("accepted").parquet(warehouse.path(folder))
@@ -133,6 +143,8 @@ def load_screened(
         return [part] if exists(warehouse.spark, warehouse.path(part)) else []
 
     accepted, quarantine = written("true"), written("false")
+    if second_pass and (unfinished := written("later")):
+        accepted.append(write_rows(warehouse, version, second_pass.finish(warehouse.scan(version.schema, unfinished))))
     if quarantine:
         log.warning("rows that do not fit %s are quarantined in %s", version.table, warehouse.path(quarantine[0]))
     return warehouse.publish(
