@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from waveplan.llm.corpus import keyed_texts, store
 from waveplan.llm.spans import explode_matches, match_start, replace_spans, text_after, text_before
 from waveplan.operators.frames import skew_join, union_all
+from waveplan.sources.scratch import tidy
 
 TERM_KIND = "term"
 
@@ -64,6 +65,7 @@ DETECTORS = (
 )
 
 
+@tidy
 def sanitise(
     docs: DataFrame,
     detectors: Sequence[Detector] = DETECTORS,

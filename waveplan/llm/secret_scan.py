@@ -5,7 +5,9 @@ language are then cheap to guess, and so "the password is required" or a placeho
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Mapping
+from math import log2
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -49,13 +51,16 @@ COMMON_WORDS = tuple(
     """.split()
 )
 
+# The dynamic program holds a table as long as its input. No password comes near this, but an embedded file may.
+_PART_LENGTH = 4096
+
 _FINDING = pa.struct(
     {
         "kind": pa.string(),
         "start": pa.int32(),
         "end": pa.int32(),
         "guess_bits": pa.float64(),
-        "segments": pa.string(),
+        "attacks": pa.string(),
         "covered": pa.int32(),
         "replacement": pa.string(),
     }
@@ -69,7 +74,7 @@ def scan_secrets(docs: DataFrame, dictionary_words: int = 30000, strong_bits: fl
     that it is a `weak_credential`, unless it is only words and filler, as prose and placeholders are.
 
     Returns for every input row `doc_id`, the masked `text` and its `spans`, ordered by start and then by kind as named
-    here. Those of the last two kinds have their `guess_bits` and the kinds of their `segments`. Spans may overlap. A
+    here. Those of the last two kinds have their `guess_bits` and the `attacks` that find them. Spans may overlap. A
     null text counts as empty; null ids and repeated rows are scanned like any other.
     """
     ranks = rank_words(docs, dictionary_words)
@@ -114,10 +119,21 @@ def _credentials(text: str, ranks: Mapping[str, int], strong_bits: float) -> Ite
         value, (start, end) = match[match.lastindex], match.span(match.lastindex)
         if len(value) <= MIN_WORD or _REFERENCE.match(value):
             continue
-        bits, segments = cheapest_segmentation(value, ranks)
-        if bits >= strong_bits or not all(_is_filler(value, segment) for segment in segments):
-            kind, kinds = "credential" if bits >= strong_bits else "weak_credential", (part.kind for part in segments)
-            yield {"kind": kind, "start": start, "end": end, "guess_bits": bits, "segments": " ".join(kinds)}
+        bits, attacks, only_filler = _judge(value, ranks)
+        if bits >= strong_bits or not only_filler:
+            kind = "credential" if bits >= strong_bits else "weak_credential"
+            yield {"kind": kind, "start": start, "end": end, "guess_bits": bits, "attacks": " ".join(sorted(attacks))}
+
+
+def _judge(value: str, ranks: Mapping[str, int]) -> tuple[float, set[str], bool]:
+    """A value's cost, the kinds of its segments, and whether they are all filler. Long ones are summed by parts."""
+    bits, attacks, only_filler = 0.0, set(), True
+    for part, times in Counter(value[at : at + _PART_LENGTH] for at in range(0, len(value), _PART_LENGTH)).items():
+        part_bits, segments = cheapest_segmentation(part, ranks)
+        bits += part_bits + log2(times)
+        attacks |= {segment.kind for segment in segments}
+        only_filler &= all(_is_filler(part, segment) for segment in segments)
+    return bits, attacks, only_filler
 
 
 def _is_filler(value: str, segment: Segment) -> bool:
