@@ -131,7 +131,7 @@ class Group:
             gains = pull - pull[units, places, None] - price * (leaving[:, None] + joining)
             gains[units, places] = 0
             unit, wave = np.unravel_index(gains.argmax(), gains.shape)
-            if gains[unit, wave] < _HOME_BONUS / 2:
+            if gains[unit, wave] < max(_HOME_BONUS / 2, price * _ROUNDING / 1000):
                 return places[unit_of]
             peers, their_pairs = other[own == unit], pairs[own == unit]
             for place, sign in ((places[unit], -1), (wave, 1)):

@@ -49,13 +49,13 @@ def plan_waves_min_crossing(
     target: Target = None,
     tolerance: float = 0.1,
     levels: int = 4,
-    rounds: int = 4,
+    passes: int = 4,
     group_users: int = 2000,
 ) -> DataFrame:
     """Rebalance the plan's waves to even head counts and volumes, splitting few delegations.
 
-    Starting from the current plan, single users and `levels` sizes of clusters are moved by gain, in up to `rounds`
-    rounds and in tasks of about `group_users` users. Waves come within `tolerance` of even wherever whole mailboxes
+    Starting from the current plan, single users and `levels` sizes of clusters are moved by gain, in up to `passes`
+    passes and in tasks of about `group_users` users. Waves come within `tolerance` of even wherever whole mailboxes
     allow it. A plan that is that even already stays so, and never ends with more split delegations.
 
     Returns each planned user's `current_wave`, new `wave` and `size_bytes`, and how many of their delegations
@@ -71,7 +71,7 @@ def plan_waves_min_crossing(
         waves = F.array(*map(wave_literal, people.metrics["waves"]))
         at_home = people.rows.withColumn("home", F.array_position(waves, F.col("current_wave")).cast("int") - 1)
         members = coarsen(at_home, pairs, levels, bundle_users=group_users // 4)
-        placed = rebalance(members, pairs, wave_count, tolerance, rounds, group_users)
+        placed = rebalance(members, pairs, wave_count, tolerance, passes, group_users)
         placed = placed.withColumn("wave", F.get(waves, "wave"))
 
     ends = resolve_both_ends(pairs, placed.select("guid", "current_wave", "wave"))

@@ -1,6 +1,6 @@
-"""Balanced graph partitioning that starts from the current plan and improves it in rounds.
+"""Balanced graph partitioning that starts from the current plan and improves it in passes.
 
-The delegation graph is first coarsened into nested clusters. In each round Spark then deals the users into groups of
+The delegation graph is first coarsened into nested clusters. In each pass Spark then deals the users into groups of
 bounded size, keeping clusters together, and every group moves its own clusters and users by gain (`moves`). The new
 plan is measured as a whole, and taken only if it is better. All that is collected is two totals for each wave.
 """
@@ -39,7 +39,7 @@ def coarsen(users: DataFrame, pairs: DataFrame, levels: int, bundle_users: int)
 
 
 def rebalance(
-    users: DataFrame, pairs: DataFrame, waves: int, tolerance: float, rounds: int, group_users: int
+    users: DataFrame, pairs: DataFrame, waves: int, tolerance: float, passes: int, group_users: int
 ) -> DataFrame:
     """The users of `coarsen` with a better `wave`, a number from 0 that is at first their `home`.
 
@@ -48,7 +48,7 @@ def rebalance(
     plan = materialize(users.withColumn("wave", F.col("home")))
     balance, badness = _measure(plan, pairs, waves, tolerance)
     groups = -(-int(balance.totals[:, 0].sum()) // group_users)
-    for seed in range(rounds):
+    for seed in range(passes):
         proposal = materialize(_move_in_groups(plan, pairs, balance, groups, seed))
         new_balance, new_badness = _measure(proposal, pairs, waves, tolerance)
         if new_badness >= badness:
@@ -83,7 +83,7 @@ def _measure(plan: DataFrame, pairs: DataFrame, waves: int, tolerance: float) ->
 
 
 def _move_in_groups(plan: DataFrame, pairs: DataFrame, balance: Balance, groups: int, seed: int) -> DataFrame:
-    """One round. Ties that leave a group are added up by wave, so even a hub brings only a bounded list to its task."""
+    """One pass. Ties that leave a group are added up by wave, so even a hub brings only a bounded list to its task."""
     dealt = plan.withColumn("lot", F.pmod(F.xxhash64(F.lit(seed), "bundle"), F.lit(groups)))
     views = union_directions(
         resolve_both_ends(pairs, dealt.select("guid", "lot", "wave")), "trustee_lot = target_lot AS inside", "*"

@@ -77,9 +77,10 @@ def run_staging(
     So a feed is either finished and known to be, or invisible.
     """
     spark = warehouse.spark
+    fingerprints = run_together(spark, [partial(feed.fingerprint, spark, source) for feed in chosen])
     received = run_together(spark, [partial(_receive, warehouse, source, feed) for feed in chosen])
     initialize_database(spark, warehouse)
-    notes = {feed.name: warehouse.create(feed.table, feed.schema).notes for feed in chosen}
+    stored = [warehouse.create(feed.table, feed.schema).notes for feed in chosen]
 
     runs = warehouse.journal(_STAGING_RUNS)
     last = runs.latest()[1] or {"refresh_no": 0, "finished": True}
@@ -88,20 +89,19 @@ def run_staging(
     else:
         run = {"refresh_no": last["refresh_no"], "run_no": last["run_no"] + 1}
 
-    def load_unless_done(feed: Feed, inputs: list[DataFrame], fingerprint: str) -> None:
-        if (notes[feed.name].get("refresh_no"), notes[feed.name].get("input")) != (run["refresh_no"], fingerprint):
-            _load(warehouse, feed, inputs, run | {"input": fingerprint})
-
     runs.append(run | {"finished": False})
-    inputs = {feed.name: tables for feed, tables in zip(chosen, received, strict=True)}
-    loads = [partial(load_unless_done, feed, inputs[feed.name], feed.fingerprint(spark, source)) for feed in chosen]
+    loads = [
+        partial(_load, warehouse, feed, inputs, run | {"input": fingerprint})
+        for feed, inputs, fingerprint, notes in zip(chosen, received, fingerprints, stored, strict=True)
+        if (notes.get("refresh_no"), notes.get("input")) != (run["refresh_no"], fingerprint)
+    ]
     if in_parallel:
         run_together(spark, loads)
     else:
         for load in loads:
             load()
     runs.append(run | {"finished": True})
-    return inputs
+    return {feed.name: inputs for feed, inputs in zip(chosen, received, strict=True)}
 
 
 def refresh_staging(

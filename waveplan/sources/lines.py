@@ -45,13 +45,20 @@ def read_lines(spark: SparkSession, path: str, feed: str) -> DataFrame:
             F.regexp_replace("value", r"\r\z", "").alias("line_text"),
         )
     )
-    splits = text.groupBy("file_name", "block").agg(F.count("*").alias("lines"), F.min("place").alias("first_place"))
-    splits = number_rows(splits, "split", ["file_name", "block"], sums={"lines_before": F.col("lines")})
-    splits = splits.withColumn("earlier_files", F.min("lines_before").over(Window.partitionBy("file_name")))
-    first_lines = text.join(splits.where("block = 0").selectExpr("first_place AS place"), "place", "left_semi")
-    names = F.expr(f"transform(fields, field -> coalesce({_unquoted('field')}, ''))")
-    headers = first_lines.withColumn("fields", _csv_fields()).select("file_name", names.alias(HEADER))
-    return skew_join(text, materialize(splits.join(headers, "file_name")), ["file_name", "block"]).select(
+    splits = (
+        text.withColumn("line_text", F.expr("IF(block = 0, line_text, NULL)"))
+        .groupBy("file_name", "block")
+        .agg(*map(F.expr, ("count(*) AS lines", "min(place) AS first_place", "min_by(line_text, place) AS line_text")))
+    )
+    in_file = Window.partitionBy("file_name")
+    placed = (
+        number_rows(splits, "split", ["file_name", "block"], sums={"lines_before": F.col("lines")})
+        .withColumn("earlier_files", F.min("lines_before").over(in_file))
+        .withColumn("fields", F.max(_csv_fields()).over(in_file))
+        .withColumn(HEADER, F.expr(f"transform(fields, field -> coalesce({_unquoted('field')}, ''))"))
+        .drop("line_text", "fields")
+    )
+    return skew_join(text, materialize(placed), ["file_name", "block"]).select(
         F.expr("lines_before + place - first_place + 1 AS line_id"),
         F.lit(feed).alias("feed"),
         "file_name",
