@@ -37,7 +37,9 @@ _CONTEXT = re.compile(
     rf"{_VALUE}|://[^\s:/@]++:([^\s/@]++)@",
     _ANY_CASE,
 )
-_REFERENCE = re.compile(r"\$[{(A-Z_]|%[(A-Z_]|[<{\[]|[A-Za-z_][\w.]*[(\[]")
+
+# The start of a variable, template or call, which only says where a credential comes from.
+_INDIRECTION = re.compile(r"\$[{(A-Z_]|%[(A-Z_]|[<{\[]|[A-Za-z_][\w.]*[(\[]")
 
 # Every text with a shape or a context contains this, which Arrow can look for in a whole batch at once.
 _HINT = "(?i:pass|pwd|secret|token|credential|key|bearer)|://|AKIA|[0-9a-f]{32}"
@@ -117,7 +119,7 @@ def find_secrets(text: str, ranks: Mapping[str, int], strong_bits: float) -> lis
 def _credentials(text: str, ranks: Mapping[str, int], strong_bits: float) -> Iterator[dict]:
     for match in _CONTEXT.finditer(text):
         value, (start, end) = match[match.lastindex], match.span(match.lastindex)
-        if len(value) <= MIN_WORD or _REFERENCE.match(value):
+        if len(value) <= MIN_WORD or _INDIRECTION.match(value):
             continue
         bits, attacks, only_filler = _judge(value, ranks)
         if bits >= strong_bits or not only_filler:
