@@ -22,13 +22,14 @@ from waveplan.llm.corpus import keyed_texts, row_order, store
 from waveplan.llm.phrases import MIN_ANCHOR_BYTES, phrases_of
 from waveplan.llm.run_length_index import RunLengthIndex
 from waveplan.operators.frames import skew_join, union_all
-from waveplan.sources.scratch import Stored
+from waveplan.sources.scratch import Stored, tidy
 
 _PHRASES_PER_BATCH = 1 << 15
 
 
+@tidy
 def remove_repeats(
-    docs: DataFrame, min_length: int = 100, shard_bytes: int = 1 << 20, anchor_phrases: int = 2048
+    docs: DataFrame, min_length: int = 100, shard_bytes: int = 1 << 19, anchor_phrases: int = 2048
 ) -> DataFrame:
     """Remove each UTF-8 byte that is covered by a string of `min_length` bytes which also starts earlier.
 
@@ -43,12 +44,12 @@ def remove_repeats(
     texts = keyed_texts(docs).selectExpr("row", "binary(text) AS bytes")
     anchor_bytes = sorted({max(int(min_length * share), MIN_ANCHOR_BYTES) for share in (0.32, 0.88, 1)})
     shared = _shared_phrases(texts, min_length, anchor_bytes[0])
-    dictionary = _dictionary(_with_bytes(skew_join(texts, shared.rows, "row"), min_length))
+    occurrences = store(_with_bytes(skew_join(texts, shared.rows, "row"), min_length))
+    dictionary = _dictionary(occurrences.rows)
+    occurrences.discard()
     balanced, size = _split_crowded(dictionary, min_length, anchor_bytes[1:], anchor_phrases)
     firsts = _first_windows(balanced, min_length, shards=size // shard_bytes + 1)
     spans = store(_repeated_spans(shared.rows, firsts, min_length))
-    shared.discard()
-    dictionary.discard()
 
     marked = skew_join(texts, spans.rows.where("size(spans) > 0"), "row", "left")
     marked = marked.withColumn("spans", F.coalesce("spans", F.array()))
