@@ -1,7 +1,7 @@
 """A run-length compressed Burrows-Wheeler transform with sampled run ends, and matching statistics streamed over it.
 
 The index is that of Gagie, Navarro and Prezza (JACM 2020): a few numbers per run of the transform, and no suffix
-array. The streaming follows Boucher et al. ("PHONI", DCC 2021). One task holds one such index, of about a megabyte of
+array. The streaming follows Boucher et al. ("PHONI", DCC 2021). One task holds one such index, of some thousand
 phrases, and streams all of them backwards in step.
 """
 
@@ -33,22 +33,25 @@ class RunLengthIndex:
         suffixes = _sort_suffixes(symbols)
         transform = symbols[suffixes - 1]
         self._separator_rows = suffixes[: len(phrases)].copy()
-        self._heads = np.flatnonzero(np.diff(transform, prepend=0))
-        self._symbols = transform[self._heads]
-        run_lengths = np.diff(self._heads, append=self.size)
-        self._end_samples = suffixes[self._heads + run_lengths - 1]
-        self._end_samples[self._symbols == _SEPARATOR] = self._separator_rows[-1] + 1
+        is_head = np.diff(transform, prepend=0) != 0
+        heads = np.flatnonzero(is_head)
+        self._head_bits = np.packbits(np.pad(is_head, (0, -self.size % 64)), bitorder="little").view("<u8")
+        self._runs_before = np.searchsorted(heads, np.arange(0, self.size, 64))
 
         # Stepping back maps each run to consecutive rows. Sorted by symbol, the runs are in the order of those rows.
-        by_target = np.argsort(self._symbols, kind="stable")
-        self._targets, self._run_above = np.empty_like(by_target), np.empty_like(by_target)
-        self._targets[by_target] = np.cumsum(run_lengths[by_target]) - run_lengths[by_target]
-        self._run_above[by_target] = np.roll(by_target, 1)
+        by_target = np.argsort(transform[heads], kind="stable")
+        first_rows, run_lengths = heads[by_target], np.diff(heads, append=self.size)[by_target]
+        run_symbols, end_samples = transform[first_rows], suffixes[first_rows + run_lengths - 1]
+        end_samples[run_symbols == _SEPARATOR] = self._separator_rows[-1] + 1
+        targets = np.where(run_symbols == _SEPARATOR, -1, np.cumsum(run_lengths) - run_lengths)
+        continues_symbol = np.diff(run_symbols, prepend=0) == 0
+        self._runs = np.empty((len(heads), 4), np.int32)
+        self._runs[by_target] = np.column_stack([first_rows, targets, np.roll(end_samples, 1), continues_symbol])
 
     @property
     def runs(self) -> int:
-        """The number of runs, to which the size of the index is proportional."""
-        return len(self._heads)
+        """The number of runs in the transform."""
+        return len(self._runs)
 
     def matching_statistics(self) -> tuple[np.ndarray, np.ndarray]:
         """For every position, where its longest match with a smaller suffix starts, and its length within a phrase.
@@ -56,22 +59,20 @@ class RunLengthIndex:
         Inside a run the match grows by the symbol that both suffixes have before them. At the head of a run it breaks,
         and the sample at the end of the run that maps just above tells where the new one lies.
         """
-        pointers, lengths = np.zeros(self.size, np.int64), np.zeros(self.size, np.int64)
+        pointers, lengths = np.zeros(self.size, np.int32), np.zeros(self.size, np.int32)
         position = self._separator_rows
         row, pointer, length = np.arange(len(position)), np.roll(position, 1), np.zeros(len(position), np.int64)
         while len(row):
-            run = np.searchsorted(self._heads, row, "right") - 1
-            going = self._symbols[run] != _SEPARATOR
-            run, row, position, pointer, length = (values[going] for values in (run, row, position, pointer, length))
-
-            broken = np.flatnonzero(row == self._heads[run])
-            above = self._run_above[run[broken]]
-            pointer[broken] = self._end_samples[above]
-            at_most = np.where(self._symbols[above] == self._symbols[run[broken]], length[broken], -1)
-            length[broken] = self._common_prefix(position[broken], pointer[broken], at_most)
-
-            row = self._targets[run] + row - self._heads[run]
-            position, pointer, length = position - 1, pointer - 1, length + 1
+            head, target, sample_above, same_symbol = self._runs.take(self._run_of(row), axis=0).T
+            if (finished := target < 0).any():
+                row, position, pointer, length = (values[~finished] for values in (row, position, pointer, length))
+                continue
+            broken = np.flatnonzero(row == head)
+            pointer[broken] = jumps = sample_above[broken].astype(np.int64)
+            at_most = np.where(same_symbol[broken], length[broken], -1)
+            length[broken] = self._common_prefix(position[broken], jumps, at_most)
+
+            row, position, pointer, length = row - head + target, position - 1, pointer - 1, length + 1
             pointers[position], lengths[position] = pointer, length
         return pointers, lengths
 
@@ -90,6 +91,11 @@ class RunLengthIndex:
         np.minimum.at(earliest, chain_end[matched], matched)
         return (self._left_in_phrase >= window) & (earliest[chain_end] == positions)
 
+    def _run_of(self, rows: np.ndarray) -> np.ndarray:
+        """By counting the bits that mark the heads of runs, up to each row."""
+        words = rows >> 6
+        return self._runs_before[words] + np.bitwise_count(self._head_bits[words] << (~rows & 63).view(np.uint64)) - 1
+
     def _common_prefix(self, first: np.ndarray, second: np.ndarray, at_most: np.ndarray) -> np.ndarray:
         """The bytes that two suffixes share. A separator is stored as a zero byte, but must not match one."""
         at_most = np.minimum(at_most, self._left_in_phrase.take(second, mode="clip"))
