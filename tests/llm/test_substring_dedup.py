@@ -74,7 +74,8 @@ def test_repetitive_phrases_add_few_runs():
 
 def test_phrases_tile_the_windows_and_equal_windows_share_an_anchor():
     data, anchors = (prose(1, 300) + "ab" * 400 + prose(1, 200)).encode(), {}
-    starts, windows, own_anchors, _ = cut_phrases(data, 100, 32)
+    offsets, (starts, windows, own_anchors, _) = cut_phrases([b"", data[:99], data, b"short"], 100, 32)
+    assert offsets.tolist() == [0, 0, 0, len(starts), len(starts)]
     assert np.append(starts, len(data) - 99).tolist() == np.cumsum([0, *windows]).tolist()
     assert windows.max() < 200
     for start, anchor in enumerate(np.repeat(own_anchors, windows)):

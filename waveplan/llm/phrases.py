@@ -14,7 +14,7 @@ MIN_ANCHOR_BYTES = 8
 
 _FIELDS = ("start", "windows", "anchor", "sightings")
 _POSITION_BITS = 20
-_WINDOWS_AT_ONCE = 1 << 16
+_WINDOWS_AT_ONCE = 15_000
 _PERIODIC_WINDOWS = 128
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -27,17 +27,31 @@ def phrases_of(data: Column, window: int, anchor_bytes: int) -> Column:
 
     @F.arrow_udf(f"array<struct<{', '.join(f'{name}: long' for name in _FIELDS)}>>")
     def phrases(texts: pa.Array) -> pa.Array:
-        tables = [cut_phrases(text.as_py(), window, anchor_bytes) for text in texts]
-        offsets = np.cumsum([0, *(table.shape[1] for table in tables)], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(_join(tables)), _FIELDS))
+        offsets, table = cut_phrases(texts.to_pylist(), window, anchor_bytes)
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), pa.StructArray.from_arrays(table, _FIELDS))
 
     return phrases(data)
 
 
-def cut_phrases(data: bytes, window: int, anchor_bytes: int) -> np.ndarray:
-    """One text's phrases, a column each. A text shorter than a window has none."""
-    slabs = range(0, len(data) - window + 1, _WINDOWS_AT_ONCE)
-    return _join([_cut_slab(data[at : at + _WINDOWS_AT_ONCE + window - 1], at, window, anchor_bytes) for at in slabs])
+def cut_phrases(texts: list[bytes], window: int, anchor_bytes: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The offset of each text's phrases, and an array for each of their fields. A text under one window has none.
+
+    The texts are cut as one, and the windows that reach across the end of a text are then taken out.
+    """
+    data, bounds = b"".join(texts), np.cumsum([0, *map(len, texts)])
+    slabs = [
+        _cut_slab(data[at : at + _WINDOWS_AT_ONCE + window - 1], at, window, anchor_bytes)
+        for at in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE)
+    ]
+    starts, anchors, sightings = np.concatenate([np.empty((3, 0), np.int64), *slabs], axis=1)
+    limits = np.append(np.maximum(bounds[1:] - window + 1, bounds[:-1]), 0)
+    edges = np.sort(np.concatenate([starts, bounds, limits]))
+    owners = np.searchsorted(bounds, edges, "right") - 1
+    inside = np.flatnonzero((edges < limits[owners])[:-1] & (edges[:-1] < edges[1:]))
+    firsts, owners = edges[inside], owners[inside]
+    parents = np.searchsorted(starts, firsts, "right") - 1
+    table = [firsts - bounds[owners], edges[inside + 1] - firsts, anchors[parents], sightings[parents]]
+    return np.searchsorted(owners, np.arange(len(bounds))), table
 
 
 def eight_byte_words(data: bytes) -> np.ndarray:
@@ -45,11 +59,8 @@ def eight_byte_words(data: bytes) -> np.ndarray:
     return np.ndarray(len(data) - 7, "<u8", data, strides=1)
 
 
-def _join(tables: list[np.ndarray]) -> np.ndarray:
-    return np.concatenate([np.empty((len(_FIELDS), 0), np.int64), *tables], axis=1)
-
-
 def _cut_slab(data: bytes, offset: int, window: int, anchor_bytes: int) -> np.ndarray:
+    """The start, anchor and sightings of each phrase in a stretch that is short enough for the processor's cache."""
     hashes = eight_byte_words(data)
     for step in _doubling_steps(MIN_ANCHOR_BYTES, anchor_bytes):
         hashes = _scramble(hashes[:-step]) + hashes[step:]
@@ -65,9 +76,7 @@ def _cut_slab(data: bytes, offset: int, window: int, anchor_bytes: int) -> np.nd
     begins = _changes(anchors)
     if not begins.all():
         begins |= _changes((starts - np.maximum.accumulate(starts * begins)) // _PERIODIC_WINDOWS)
-    firsts = np.flatnonzero(np.append(begins, True))
-    edges = np.append(starts, len(lowest))[firsts]
-    return np.array([offset + edges[:-1], edges[1:] - edges[:-1], anchors[begins], firsts[1:] - firsts[:-1]])
+    return np.array([offset + starts[begins], anchors[begins], np.diff(np.flatnonzero(begins), append=len(begins))])
 
 
 def _doubling_steps(span: int, wanted: int) -> list[int]:
