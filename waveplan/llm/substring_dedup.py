@@ -25,11 +25,12 @@ from waveplan.operators.frames import skew_join, union_all
 from waveplan.sources.scratch import Stored, tidy
 
 _PHRASES_PER_BATCH = 1 << 15
+_ROW = "row struct<doc_id: long, content: long>"
 
 
 @tidy
 def remove_repeats(
-    docs: DataFrame, min_length: int = 100, shard_bytes: int = 1 << 19, anchor_phrases: int = 2048
+    docs: DataFrame, min_length: int = 100, shard_bytes: int = 1 << 20, anchor_phrases: int = 2048
 ) -> DataFrame:
     """Remove each UTF-8 byte that is covered by a string of `min_length` bytes which also starts earlier.
 
@@ -62,8 +63,9 @@ def _shared_phrases(texts: DataFrame, window: int, anchor_bytes: int) -> Stored:
     phrases = store(texts.select("row", F.inline_outer(phrases_of(F.col("bytes"), window, anchor_bytes))))
     sightings = phrases.rows.groupBy("anchor").agg(F.sum("sightings").alias("sightings"))
     repeated = store(sightings.where("sightings > 1").select("anchor"))
-    candidates = skew_join(phrases.rows, repeated.rows, "anchor", "left_semi")
-    shared = store(candidates.groupBy("row").agg(F.expr("collect_set(struct(start, windows, anchor)) AS phrases")))
+    # Both sides are stored, so adaptive execution can split a hot anchor in this join as it is.
+    candidates = phrases.rows.join(repeated.rows, "anchor", "left_semi").groupBy("row")
+    shared = store(candidates.agg(F.expr("collect_set(struct(start, windows, anchor, sightings)) AS phrases")))
     phrases.discard()
     repeated.discard()
     return shared
@@ -80,16 +82,18 @@ def _with_bytes(docs: DataFrame, window: int) -> DataFrame:
             for some in phrases.to_batches(_PHRASES_PER_BATCH):
                 places = zip(*(some[name].to_numpy().tolist() for name in ("owner", "start", "windows")), strict=True)
                 cut = [texts[owner][start : start + windows + window - 1] for owner, start, windows in places]
-                columns = [batch["row"].take(some["owner"]), some["start"], some["anchor"], pa.array(cut, pa.binary())]
-                yield pa.record_batch(columns, ["row", "start", "anchor", "bytes"])
+                placed = some.drop_columns(["owner", "windows"]).add_column(0, "row", batch["row"].take(some["owner"]))
+                yield placed.append_column("bytes", pa.array(cut, pa.binary()))
 
-    return docs.mapInArrow(cut_out, "row struct<doc_id: long, content: long>, start long, anchor long, bytes binary")
+    return docs.mapInArrow(cut_out, f"{_ROW}, start long, anchor long, sightings long, bytes binary")
 
 
 def _dictionary(phrases: DataFrame) -> Stored:
     """Each different phrase, with the `row` and `start` of its earliest occurrence."""
-    earliest = phrases.groupBy("anchor", "bytes").agg(F.min(row_order().withField("start", F.col("start"))).alias("at"))
-    return store(earliest.select("at.row", "at.start", "anchor", "bytes"), size=F.zeroifnull(F.sum(F.length("bytes"))))
+    earliest = F.min(row_order().withField("start", F.col("start"))).alias("at")
+    entries = phrases.groupBy("anchor", "bytes").agg(earliest, F.max("sightings").alias("sightings"))
+    entries = entries.select("at.row", "at.start", "anchor", "sightings", "bytes")
+    return store(entries, size=F.zeroifnull(F.sum(F.length("bytes"))))
 
 
 def _split_crowded(dictionary: Stored, window: int, anchor_bytes: list[int], limit: int) -> tuple[DataFrame, int]:
@@ -109,6 +113,7 @@ def _split_crowded(dictionary: Stored, window: int, anchor_bytes: list[int], lim
             "row",
             "start + part.start AS start",
             "part.anchor",
+            "part.sightings",
             f"substring(bytes, int(part.start) + 1, int(part.windows) + {window - 1}) AS bytes",
         )
         dictionary = _dictionary(finer)
@@ -117,20 +122,32 @@ def _split_crowded(dictionary: Stored, window: int, anchor_bytes: list[int], lim
 
 
 def _first_windows(dictionary: DataFrame, window: int, shards: int) -> DataFrame:
-    """The ranges of windows, from `start` to before `end` in the document `row`, that occur nowhere earlier."""
+    """The ranges of windows, from `start` to before `end` in the document `row`, that occur nowhere earlier.
+
+    The index needs no phrase whose anchor is seen just once in the dictionary, since none of its windows has a match.
+    """
 
     def search_shard(phrases: pa.Table) -> pa.Table:
-        corpus_order = [(name, "ascending") for name in ("row.doc_id", "row.content", "start")]
-        phrases = phrases.take(pc.sort_indices(phrases.flatten(), corpus_order))
-        index = RunLengthIndex(phrases["bytes"].to_pylist())
-        starts, ends = np.flatnonzero(np.diff(index.first_occurrences(window), prepend=False)).reshape(-1, 2).T
-        owners = np.searchsorted(index.starts, starts, "right") - 1
-        shift = (phrases["start"].to_numpy() - index.starts)[owners]
-        return pa.table({"row": phrases["row"].take(owners), "start": starts + shift, "end": ends + shift})
-
-    sharded = dictionary.select("row", "start", "bytes", F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
-    ranges = "row struct<doc_id: long, content: long>, start long, end long"
-    return sharded.groupBy("shard").applyInArrow(search_shard, ranges)
+        anchor_of = np.unique(phrases["anchor"].to_numpy(), return_inverse=True)[1]
+        can_match = np.bincount(anchor_of, phrases["sightings"].to_numpy())[anchor_of] > 1
+        lone = phrases.filter(~can_match)
+        ends = lone["start"].to_numpy() + pc.binary_length(lone["bytes"]).to_numpy() - window + 1
+        indexed = [_search_index(phrases.filter(can_match), window)] if can_match.any() else []
+        return pa.concat_tables([pa.table({"row": lone["row"], "start": lone["start"], "end": ends}), *indexed])
+
+    sharded = dictionary.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
+    return sharded.groupBy("shard").applyInArrow(search_shard, f"{_ROW}, start long, end long")
+
+
+def _search_index(phrases: pa.Table, window: int) -> pa.Table:
+    """Index phrases in corpus order, and translate the first occurrences in the index back to the documents."""
+    corpus_order = [(name, "ascending") for name in ("row.doc_id", "row.content", "start")]
+    phrases = phrases.take(pc.sort_indices(phrases.flatten(), corpus_order))
+    index = RunLengthIndex(phrases["bytes"].to_pylist())
+    starts, ends = np.flatnonzero(np.diff(index.first_occurrences(window), prepend=False)).reshape(-1, 2).T
+    owners = np.searchsorted(index.starts, starts, "right") - 1
+    shift = (phrases["start"].to_numpy() - index.starts)[owners]
+    return pa.table({"row": phrases["row"].take(owners), "start": starts + shift, "end": ends + shift})
 
 
 def _repeated_spans(shared: DataFrame, firsts: DataFrame, window: int) -> DataFrame:
