@@ -3,13 +3,15 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import corpus, odd_rows, prose
+from waveplan.llm import tokenizing
 from waveplan.llm.elias_fano import EliasFano
 from waveplan.llm.token_files import TokenFile, read_token_files, write_token_files
-from waveplan.llm.tokenizing import WordEncoder
+from waveplan.llm.tokenizing import TextEncoder, WordEncoder
 
 ROWS = [
     *((number * 7919 % 1000, prose(number, number, "fr").title()) for number in range(60)),
@@ -50,6 +52,14 @@ def test_one_document_is_read_alone_and_files_of_failed_attempts_are_ignored(spa
         write_token_files(docs, str(folder), path, end_id=1)
 
 
+def test_remembered_and_forgotten_words_give_the_ids_of_whole_texts(sample, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_CACHED_WORDS", 5000)
+    definition = Tokenizer.from_file(tokenizer_path("word_bpe_49k")).to_str()
+    by_word, whole = WordEncoder(definition), TextEncoder(definition)
+    for batch in pq.read_table(f"{sample}/documents.parquet").to_batches(100)[:3]:
+        assert by_word.encode(batch["text"]) == whole.encode(batch["text"])
+
+
 def test_a_tokenizer_that_keeps_white_space_cannot_go_word_by_word():
     with pytest.raises(ValueError, match="white space"):
         WordEncoder(Tokenizer.from_file(tokenizer_path("byte_bpe_50k")).to_str())
