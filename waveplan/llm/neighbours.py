@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 _LEAF_POINTS = 32
-_LEAVES_AT_ONCE = 64
-_VERIFIED_AT_ONCE = 256
 
-# Added to a squared distance, so that rounding cannot end a search among equal vectors.
-_ROUNDING = 1e-9
+# A search takes leaves and candidates in batches, which grow with the number that it has taken already.
+_FIRST_LEAVES, _LEAF_GROWTH = 16, 6
+_FIRST_CANDIDATES, _MOST_CANDIDATES = 128, 1024
+
+# Added to a squared distance, so that single-precision rounding cannot rule out a vector that is as good.
+_ROUNDING = 1e-4
 
 _ANSWER = pa.schema({"query_id": pa.int64(), "query": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -75,67 +77,75 @@ class KdTree:
     """Points split at the median of their widest axis, down to leaves with bounding boxes."""
 
     def __init__(self, points: np.ndarray):
-        pending, self._leaves = [np.arange(len(points))], []
+        pending, leaves = [np.arange(len(points))], []
         while pending:
             members = pending.pop()
             if len(members) <= _LEAF_POINTS:
-                self._leaves.append(members)
+                leaves.append(members)
                 continue
             half, axis = len(members) // 2, np.ptp(points[members], axis=0).argmax()
             pending += np.split(members[np.argpartition(points[members, axis], half)], [half])
-        self._points = points
-        self._lows = np.stack([points[members].min(axis=0) for members in self._leaves])
-        self._highs = np.stack([points[members].max(axis=0) for members in self._leaves])
+
+        # The leaves are rows of one array. A short one is filled up with repeats, which are given an infinite norm.
+        sizes = np.array([len(members) for members in leaves])
+        self._members = np.stack([np.resize(members, sizes.max()) for members in leaves]).astype(np.int32)
+        self._points = points[self._members]
+        self._norms = np.where(np.arange(sizes.max()) < sizes[:, None], _squared_norms(points)[self._members], np.inf)
+        self._lows, self._highs = self._points.min(axis=1), self._points.max(axis=1)
 
     def nearest_first(self, point: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Batches of points and their squared distances, ascending. Leaves are opened only as they are needed.
 
         A point is handed out once no unopened leaf can hold a nearer one.
         """
-        bounds = _squared_norms(np.clip(point, self._lows, self._highs) - point)
-        leaves = np.argsort(bounds)
-        waiting, distances = np.empty(0, np.int64), np.empty(0)
-        while len(leaves):
-            opened, leaves = np.split(leaves, [_LEAVES_AT_ONCE])
-            members = np.concatenate([self._leaves[leaf] for leaf in opened])
-            waiting = np.append(waiting, members)
-            distances = np.append(distances, _squared_norms(self._points.take(members, axis=0) - point))
-            certain = distances <= (bounds[leaves[0]] if len(leaves) else np.inf)
-            ready = np.flatnonzero(certain)[np.argsort(distances[certain])]
-            for first in range(0, len(ready), _VERIFIED_AT_ONCE):
-                batch = ready[first : first + _VERIFIED_AT_ONCE]
-                yield waiting[batch], distances[batch]
-            waiting, distances = waiting[~certain], distances[~certain]
+        bounds = _squared_norms(np.minimum(np.maximum(point, self._lows), self._highs) - point)
+        order, opened, handed_out = np.argsort(bounds), 0, 0
+        waiting, distances = np.empty(0, np.int32), np.empty(0, bounds.dtype)
+        while opened < len(order):
+            leaves = order[opened : max(_LEAF_GROWTH * opened, _FIRST_LEAVES)]
+            opened += len(leaves)
+            products = self._points.take(leaves, axis=0).reshape(-1, len(point)) @ (2 * point)
+            distances = np.append(distances, self._norms.take(leaves, axis=0).ravel() - products + point @ point)
+            ranked = np.argsort(distances)
+            waiting, distances = np.append(waiting, self._members.take(leaves, axis=0))[ranked], distances[ranked]
+            certain = np.searchsorted(distances, bounds[order[opened]] if opened < len(order) else np.float32("inf"))
+            while size := min(certain, max(handed_out, _FIRST_CANDIDATES), _MOST_CANDIDATES):
+                yield waiting[:size], distances[:size]
+                waiting, distances = waiting[size:], distances[size:]
+                certain, handed_out = certain - size, handed_out + size
 
 
 class ProjectedIndex:
     """One shard's vectors, and a kd-tree over their projections."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, projections: int, seed: int):
-        self._ids, self._vectors = ids, vectors
         in_ball = _into_unit_ball(vectors)
-        self._on_sphere = np.column_stack([in_ball, np.sqrt(np.maximum(1 - _squared_norms(in_ball), 0))])
-        self._projection = np.random.default_rng(seed).standard_normal((self._on_sphere.shape[1], projections))
-        self._tree = KdTree(self._on_sphere @ self._projection)
+        on_sphere = np.column_stack([in_ball, np.sqrt(np.maximum(1 - _squared_norms(in_ball), 0))])
+        self._ids, self._vectors, self._in_ball = ids, vectors, in_ball.astype(np.float32)
+        self._projection = np.random.default_rng(seed).standard_normal((on_sphere.shape[1], projections))
+        self._tree = KdTree((on_sphere @ self._projection).astype(np.float32))
 
     def search(
         self, query: np.ndarray, own_id: int, k: int, critical_ratio: float
     ) -> tuple[np.ndarray, np.ndarray, int]:
-        """The best ids, their scores, and how many vectors were verified before the chi-square test held."""
-        direction = np.append(_into_unit_ball(query[None]), 0)
-        best, scores, verified, reach = np.empty(0, np.int64), np.empty(0), 0, np.inf
-        for members, projected in self._tree.nearest_first(direction @ self._projection):
-            if projected[0] > reach:
+        """The best ids, their scores, and how many vectors were verified before the chi-square test held.
+
+        A candidate's true distance is taken in single precision, and its exact score if that is near enough.
+        """
+        direction = _into_unit_ball(query[None])[0]
+        rounded, point = direction.astype(np.float32), (direction @ self._projection[:-1]).astype(np.float32)
+        best, scores, verified, kth_distance = np.empty(0, np.int64), np.empty(0), 0, np.inf
+        for members, projected in self._tree.nearest_first(point):
+            if projected[0] > critical_ratio * kth_distance:
                 break
             verified += len(members)
-            exact = np.einsum("ij,j->i", self._vectors.take(members, axis=0), query)
-            better = (exact >= (scores[-1] if len(best) == k else -np.inf)) & (self._ids[members] != own_id)
-            if better.any():
-                best, scores = np.append(best, members[better]), np.append(scores, exact[better])
+            near = members[2 - 2 * (self._in_ball.take(members, axis=0) @ rounded) <= kth_distance]
+            if len(near := near[self._ids[near] != own_id]):
+                best, scores = np.append(best, near), np.append(scores, (self._vectors[near] * query).sum(axis=1))
                 top = np.lexsort((self._ids[best], -scores))[:k]
                 best, scores = best[top], scores[top]
                 if len(best) == k:
-                    reach = critical_ratio * (_squared_norms(self._on_sphere[best[-1:]] - direction)[0] + _ROUNDING)
+                    kth_distance = 2 - 2 * (self._in_ball[best[-1]] @ rounded) + _ROUNDING
         return self._ids[best], scores, verified
 
 
