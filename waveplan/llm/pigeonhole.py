@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waveplan.operators.frames import skew_join, with_group_size
+from waveplan.operators.frames import skew_join
 
 BITS = 64
 
@@ -62,7 +62,7 @@ def spanning_links(points: DataFrame, count: int, max_distance: int) -> DataFram
     """
     partitions = group_correlated_bits(points, count, _partition_count(count, max_distance))
     model = _fit_model(points, count, partitions, max_distance)
-    candidates = skew_join(_probes(points, partitions, model), _postings(points, partitions), "cell")
+    candidates = _look_up(_probes(points, partitions, model), _entries(points, partitions))
     near = f"filter(others, other -> other < fingerprint AND bit_count(other ^ fingerprint) <= {max_distance})"
     verified = candidates.selectExpr("fingerprint", f"{near} AS near").where("size(near) > 0")
     return verified.mapInArrow(_spanning_forests, "fingerprint long, other long")
@@ -168,14 +168,24 @@ def _fit_model(points: DataFrame, count: int, partitions: list[list[int]], max_d
     return CandidateModel(count, max_distance, strips, shares)
 
 
-def _postings(points: DataFrame, partitions: list[list[int]]) -> DataFrame:
-    """The index: the fingerprints in each `cell`, a value of one partition. A crowded cell has several rows."""
+def _entries(points: DataFrame, partitions: list[list[int]]) -> DataFrame:
+    """The index: for each partition, every fingerprint's `cell`, which stands for its value there."""
     masks = F.array(*(F.lit(int(_masks(bits, len(bits))[0])).cast("long") for bits in partitions))
-    entries = points.select("fingerprint", F.explode(masks).alias("mask"))
-    entries = entries.selectExpr("fingerprint", "xxhash64(mask, fingerprint & mask) AS cell")
-    block = F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("size") / _POSTING_BLOCK)).alias("block")
-    blocks = with_group_size(entries, "cell", "size").groupBy("cell", block)
-    return blocks.agg(F.collect_list("fingerprint").alias("others")).drop("block")
+    masked = points.select("fingerprint", F.explode(masks).alias("mask"))
+    return masked.selectExpr("fingerprint", "xxhash64(mask, fingerprint & mask) AS cell")
+
+
+def _look_up(probes: DataFrame, entries: DataFrame) -> DataFrame:
+    """Give each probe the `others` in its cell.
+
+    A crowded cell is cut into blocks that are join keys of their own, and a probe visits them one by one. So every
+    shuffled row stands for about the same work, and no task gets all the comparisons of a crowd.
+    """
+    cells = entries.groupBy("cell").agg(F.ceil(F.count("*") / _POSTING_BLOCK).alias("blocks"))
+    placed = skew_join(entries, cells, "cell").withColumn("block", F.pmod(F.xxhash64("fingerprint"), "blocks"))
+    postings = placed.groupBy("cell", "block").agg(F.collect_list("fingerprint").alias("others"))
+    visits = skew_join(probes, cells, "cell").withColumn("block", F.expr("explode(sequence(0L, blocks - 1))"))
+    return skew_join(visits, postings, ["cell", "block"])
 
 
 def _probes(points: DataFrame, partitions: list[list[int]], model: CandidateModel) -> DataFrame:

@@ -15,11 +15,13 @@ from waveplan.graph.components import connected_components
 from waveplan.llm.corpus import keep_rows, row_key, row_order, store, whole_text
 from waveplan.llm.pigeonhole import bits_of, spanning_links
 from waveplan.operators.frames import skew_join
+from waveplan.sources.scratch import tidy
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 65535
 
 
+@tidy
 def find_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Group the documents that a chain of fingerprints with at most `max_distance` differing bits connects.
 
