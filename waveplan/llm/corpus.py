@@ -55,6 +55,11 @@ def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     return one_per_key(docs, row_key()).join(kept.select("row"), "row", "left_semi").select("document.*")
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that each stand for much work. Left to itself, Spark gives so few bytes to a single task."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def store(rows: DataFrame, **metrics: Column) -> Stored:
     """Write a step to the shared checkpoint folder, and free its shuffle files, which no retry needs any more."""
     with default_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waveplan.llm.corpus import WORD, one_per_key, row_key, store, whole_text, word_count
+from waveplan.llm.corpus import WORD, one_per_key, row_key, spread, store, whole_text, word_count
 from waveplan.operators.frames import skew_join
 from waveplan.operators.ordering import number_rows
 
@@ -204,7 +204,7 @@ def _draw_shards(sources: DataFrame, slots: int, shard_blocks: int, seed: int) -
 def _fill_slots(draws: DataFrame, block_words: int, seed: int) -> DataFrame:
     """Give every slot within its source's quota a block. A stream's short last block ends each pass."""
     slots = (
-        draws.where("drawn < quota")
+        spread(draws.where("drawn < quota"), "shard", "stream")
         .selectExpr("*", "explode(sequence(drawn, least(drawn + count, quota) - 1)) AS draw")
         .selectExpr("*", "draw DIV blocks AS epoch", "draw % blocks AS step", f"source_size DIV {block_words} AS whole")
     )

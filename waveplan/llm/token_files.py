@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waveplan.llm.corpus import keyed_texts, store
+from waveplan.llm.corpus import keyed_texts, spread, store
 from waveplan.llm.elias_fano import EliasFano
 from waveplan.llm.tokenizing import TextEncoder, WordEncoder
 from waveplan.operators.ordering import number_rows
@@ -94,9 +94,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 }
             )
 
-    manifest = spark.read.parquet(f"{folder}/manifest")
-    spread = manifest.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "number")
-    return spread.mapInArrow(read_files, "doc_id long, start long, n_tokens long, ids binary")
+    manifest = spread(spark.read.parquet(f"{folder}/manifest"), "number")
+    return manifest.mapInArrow(read_files, "doc_id long, start long, n_tokens long, ids binary")
 
 
 class TokenFile:
