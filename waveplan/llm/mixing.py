@@ -121,7 +121,7 @@ def mix_sources(
     layout = number_rows(sizes.rows, "ordinal", ["row"], ["stream"], sums={"offset": F.col("size")})
     sizes.discard()
     draws = _draw_shards(sources.rows, sources.metrics["slots"], shard_blocks, seed)
-    return Mix(docs, block_words, sources.rows, layout, _fill_slots(draws, block_words, seed))
+    return Mix(docs, block_words, sources.rows, layout, store(_fill_slots(draws, block_words, seed)).rows)
 
 
 def permute(index: Column, size: Column, key: Column) -> Column:
