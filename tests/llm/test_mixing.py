@@ -1,4 +1,5 @@
 from collections import Counter, defaultdict
+from itertools import cycle
 from statistics import mean, variance
 
 import pytest
@@ -21,9 +22,9 @@ def size(text: str | None) -> int:
     return len((text or "").encode().split())
 
 
-def targets_by_resharing(weights: dict) -> dict:
+def targets_by_resharing(weights: dict, rows: list[tuple] = ROWS) -> dict:
     sizes = Counter()
-    for _, text, _, source in ROWS:
+    for _, text, _, source in rows:
         sizes[source] += size(text)
     capped = {}
     while True:
@@ -98,6 +99,14 @@ def test_sources_without_a_named_weight_give_nothing(spark):
     assert_same_rows(found.select("doc_id", "taken"), [(0, 150), (1, 50), (2, 0), (3, 0)])
 
 
+def test_thousands_of_sources_of_very_unequal_size_meet_their_targets(spark):
+    rows = [(number, "word " * (1 + 9000 // (number + 1)), "en", f"host{number}") for number in range(2000)]
+    weights = dict(zip(sorted(row[3] for row in rows), cycle((5, 2, 0.1)), strict=False))
+    found = mix_sources(corpus(spark, rows), (5, 2, 0.1)).taken().collect()
+    assert {row.source: row.target for row in found} == pytest.approx(targets_by_resharing(weights, rows))
+    assert all(abs(row.taken - row.target) <= 0.5 for row in found)
+
+
 def test_each_key_permutes_every_size_in_its_own_way(spark):
     sizes = spark.sql("SELECT * FROM VALUES (1, 1), (1, 97), (2, 97) t(key, size)")
     places = sizes.selectExpr("*", "explode(sequence(0, size - 1)) AS at")

@@ -116,8 +116,11 @@ def mix_sources(
     nothing, and so does a null or empty text. Repeated rows and rows with a null id are documents of their own.
     """
     sizes = store(docs.select(_sourced_row_key(), _stream().alias("stream"), word_count(whole_text()).alias("size")))
-    targets = _targets(sizes.rows.groupBy("stream").agg(F.sum("size").alias("source_size")), weights, share, max_epochs)
+    totals = sizes.rows.groupBy("stream").agg(F.sum("size").alias("source_size"))
+    weighted = store(_with_weights(totals, weights), words=F.zeroifnull(F.sum("source_size")))
+    targets = _targets(weighted.rows, weighted.metrics["words"] * share, max_epochs)
     sources = store(_with_quotas(targets, block_words), slots=F.zeroifnull(F.sum("quota")))
+    weighted.discard()
     layout = number_rows(sizes.rows, "ordinal", ["row"], ["stream"], sums={"offset": F.col("size")})
     sizes.discard()
     draws = _draw_shards(sources.rows, sources.metrics["slots"], shard_blocks, seed)
@@ -143,31 +146,31 @@ def _sourced_row_key() -> Column:
     return row_key(_stream())
 
 
-def _weight(weights: Weights) -> Column:
+def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
     if not weights or min(weights.values() if isinstance(weights, Mapping) else weights) < 0:
         raise ValueError("there must be at least one weight, and none may be negative")
     if isinstance(weights, Mapping):
         named = (F.when(F.col("stream.source").eqNullSafe(name), float(weight)) for name, weight in weights.items())
-        return F.coalesce(*named, F.lit(0.0))
-    position = F.row_number().over(Window.orderBy(F.asc_nulls_last("stream.source"))) - 1
-    return F.get(F.lit([float(weight) for weight in weights]), position % len(weights))
+        return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
+    dealt = F.get(F.lit([float(weight) for weight in weights]), ((F.col("turn") - 1) % len(weights)).cast("int"))
+    return number_rows(sources, "turn", [F.asc_nulls_last("stream.source")]).withColumn("weight", dealt).drop("turn")
 
 
-def _targets(sources: DataFrame, weights: Weights, share: float, max_epochs: int) -> DataFrame:
-    """Add each source's `target`, without iterating. These windows see one row per source.
+def _targets(sources: DataFrame, words: float, max_epochs: int) -> DataFrame:
+    """Each source's `target`: its weight times a common level of words per weight, or its cap if that is lower.
 
-    Take the sources in the order in which they run out. Supposing that just those before a given one are capped
-    gives a level of words per weight. No such guess overshoots, so the highest is the true level.
+    The level rises until no further source runs out. This is Newton's method, so it takes few steps, and each is
+    one aggregate, so there may be as many sources as there are web hosts. Decimal sums do not depend on their order.
     """
-    weighted = sources.withColumns({"weight": _weight(weights), "cap": F.col("source_size") * max_epochs})
-    running_out = Window.orderBy(F.try_divide("cap", "weight"), "stream")
-    everything = running_out.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    capped = F.sum(F.expr("if(weight > 0, cap, 0)")).over(running_out.rowsBetween(Window.unboundedPreceding, -1))
-    last_first = Window.orderBy(F.try_divide("cap", "weight").desc(), F.desc("stream"))
-    left_over = F.sum("source_size").over(everything) * share - F.zeroifnull(capped)
-    levels = weighted.withColumn("level", F.try_divide(left_over, F.sum("weight").over(last_first)))
-    target = F.least("cap", F.zeroifnull(F.max("level").over(everything)) * F.col("weight"))
-    return levels.select("stream", "source_size", target.alias("target"))
+    cap, level = F.col("source_size") * max_epochs, 0.0
+    while True:
+        runs_out = cap <= level * F.col("weight")
+        given, open_weight = sources.where("weight > 0").agg(
+            F.zeroifnull(F.sum(F.when(runs_out, cap))), F.sum(F.when(~runs_out, F.col("weight").cast("decimal(38,20)")))
+        ).first()
+        if not open_weight or (higher := (words - given) / float(open_weight)) <= level:
+            return sources.select("stream", "source_size", F.least(cap, level * F.col("weight")).alias("target"))
+        level = higher
 
 
 def _with_quotas(targets: DataFrame, block_words: int) -> DataFrame:
@@ -177,7 +180,7 @@ def _with_quotas(targets: DataFrame, block_words: int) -> DataFrame:
     )
     quota = f"budget DIV source_size * blocks + (budget % source_size + {block_words - 1}) DIV {block_words}"
     sources = sources.selectExpr("*", f"if(source_size > 0, {quota}, 0) AS quota")
-    return sources.withColumn("first_ticket", F.sum("quota").over(Window.orderBy("stream")) - F.col("quota"))
+    return number_rows(sources, "turn", ["stream"], sums={"first_ticket": F.col("quota")}).drop("turn")
 
 
 def _draw_shards(sources: DataFrame, slots: int, shard_blocks: int, seed: int) -> DataFrame:
