@@ -33,6 +33,13 @@ def test_recall_over_shards_and_blocks_of_vectors_with_unequal_lengths(spark):
     assert recall(tuples(found), vectors, 10) >= 0.95
 
 
+def test_the_size_of_the_query_blocks_does_not_change_the_result(spark):
+    rows = frame(spark, list(enumerate(np.random.default_rng(4).normal(size=(600, 8)).tolist())))
+    queries = rows.where("vec_id % 20 = 0")
+    in_small_blocks = nearest_neighbours(rows, queries, shard_vectors=200, block_queries=2)
+    assert_same_rows(nearest_neighbours(rows, queries, shard_vectors=200), tuples(in_small_blocks))
+
+
 def test_ties_go_to_the_smaller_id_and_unusable_vectors_take_no_part(spark):
     usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0, 1.0]), (4, [-1.0, 0.0]), (4, [-1.0, 0.0])]
     broken = [None, [], [0.0, -0.0], [9.0, None], [9.0, float("nan")], [float("-inf"), 1.0], [9.0, 9.0, 9.0]]

@@ -6,7 +6,8 @@ kd-tree hands out the projected neighbours one batch after another, and each is
 search stops when a better vector would, with the wanted confidence, already have been handed out.
 
 Spark deals the vectors into shards and the queries into blocks. A task searches one shard for one block, and only
-each query's best of that shard are shuffled on.
+each query's best of that shard are shuffled on. Every block costs one more copy of all vectors and of their indexes,
+so blocks are as large as shards, unless that would leave cores idle.
 """
 
 from collections.abc import Iterator
@@ -39,7 +40,7 @@ def nearest_neighbours(
     confidence: float = 0.97,
     projections: int = 12,
     shard_vectors: int = 16384,
-    block_queries: int = 1024,
+    block_queries: int = 16384,
     seed: int = 0,
 ) -> DataFrame:
     """The `k` vectors found with the largest inner product for each query. Both have `vec_id` and `embedding`.
@@ -47,23 +48,23 @@ def nearest_neighbours(
     Returns `query_id`, `rank`, `vec_id` and the exact `score`, ties going to the smaller id. Each true neighbour is
     found with probability `confidence` or more. A query never finds its own id, nor a vector of another length. Rows
     with a null id, and vectors that are null, zero or hold a null or non-finite value, take no part. A repeated
-    vector row is a candidate each time; a repeated query is answered once.
+    vector row is a candidate each time; a repeated query is answered once. `block_queries` never changes the result.
     """
     vectors, queries = _usable(vectors), _usable(queries).distinct()
     shards = max(-(-vectors.count() // shard_vectors), 1)
-    blocks = max(-(-queries.count() // block_queries), 1)
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    blocks = max(-(-queries.count() // block_queries), -(-cores // shards))
     critical_ratio = chi_square_quantile(confidence, projections)
 
     def search_cell(cell: pa.Table) -> pa.Table:
         block, shard = cell.filter(pc.field("asks")), cell.filter(~pc.field("asks")).sort_by("content")
-        answers = [_ANSWER.empty_table()]
-        if len(block) and len(shard):
-            index = ProjectedIndex(shard["vec_id"].to_numpy(), _matrix(shard), projections, seed)
-            for own_id, content, query in zip(block["vec_id"], block["content"], _matrix(block), strict=True):
-                ids, scores, _ = index.search(query, own_id.as_py(), k, critical_ratio)
-                asker = [pa.repeat(own_id, len(ids)), pa.repeat(content, len(ids))]
-                answers.append(pa.table([*asker, ids, scores], schema=_ANSWER))
-        return pa.concat_tables(answers).combine_chunks()
+        if not (len(block) and len(shard)):
+            return _ANSWER.empty_table()
+        index = ProjectedIndex(shard["vec_id"].to_numpy(), _matrix(shard), projections, seed)
+        asked = zip(_matrix(block), block["vec_id"].to_pylist(), strict=True)
+        ids, scores, _ = zip(*(index.search(query, own_id, k, critical_ratio) for query, own_id in asked), strict=True)
+        askers = block.select(["vec_id", "content"]).take(np.repeat(np.arange(len(block)), list(map(len, ids))))
+        return pa.table([*askers.columns, np.concatenate(ids), np.concatenate(scores)], schema=_ANSWER)
 
     asking = queries.withColumns({"asks": F.lit(True), "shard": _each_of(shards), "block": _one_of(blocks)})
     indexed = vectors.withColumns({"asks": F.lit(False), "shard": _one_of(shards), "block": _each_of(blocks)})
