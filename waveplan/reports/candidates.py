@@ -7,15 +7,18 @@ from waveplan.operators.grants import delegation_pairs
 from waveplan.operators.mailboxes import CLOUD_ORG, ONPREM_ORG
 from waveplan.operators.peers import join_peer_summary, peer_counts, peer_lists, peers_across_waves, planned_users
 from waveplan.operators.waves import join_waves, keyed_plan
+from waveplan.plans.parallel import run_together
 from waveplan.reports.inputs import read_recipients, read_staged_stats
 from waveplan.reports.layout import IDENTITY_COLUMNS, OWNER_COLUMNS, mailbox_identity, order_by_wave
 from waveplan.sources.exports import Source, read_tables
 from waveplan.sources.loads import load_replace
+from waveplan.sources.scratch import Stored
 from waveplan.sources.warehouse import Target, Warehouse, open_warehouse
 
 CANDIDATE_TABLE = "candidate_list"
 
 _SIZE_COLUMNS = ("item_count", "total_item_size_in_gb", "deleted_item_count", "total_deleted_item_size_in_gb")
+_DETAIL_COLUMNS = (*IDENTITY_COLUMNS, "eol_recipient_type", "eol_primary_smtp", *_SIZE_COLUMNS)
 _PEER_COLUMNS = ("trustee_and_wave", "trustee_count", "target_and_wave", "target_count")
 
 
@@ -23,20 +26,7 @@ def build_candidate_list(
     spark: SparkSession, source: Source, onprem_org: str = ONPREM_ORG, cloud_org: str = CLOUD_ORG, escape: bool = True
 ) -> DataFrame:
     """The rows of `candidate_list`, in no order and not stored."""
-    users, permissions, plan = read_tables(spark, source, "master_users", "mailbox_permissions", "wave_members")
-    recipients, staged_stats = read_recipients(spark, source), read_staged_stats(spark, source)
-    candidates = mailbox_identity(mailbox.onprem_mailboxes(recipients, onprem_org)).where("op_recipient_type <> ''")
-    # Service accounts have the longest peer lists but no mailbox, so their lists are never built.
-    people = planned_users(users, plan, subjects=candidates.select("guid").distinct())
-    lists = peer_lists(peers_across_waves(delegation_pairs(permissions, self_grants=True), people), escape)
-    return (
-        candidates.transform(mailbox.join_cloud_twin, mailbox.cloud_recipients(recipients, cloud_org))
-        .transform(join_waves, plan)
-        .transform(mailbox.join_mailbox_users, users, *OWNER_COLUMNS, "ms_exch_mailbox_guid")
-        .transform(mailbox.join_mailbox_stats, staged_stats.select("mailbox_guid", *_SIZE_COLUMNS))
-        .transform(join_peer_summary, lists)
-        .select(*IDENTITY_COLUMNS, "eol_recipient_type", "eol_primary_smtp", *_SIZE_COLUMNS, *_PEER_COLUMNS, "wave")
-    )
+    return _combine(_details(spark, source, onprem_org, cloud_org), _lists(spark, source, onprem_org, escape))
 
 
 def read_candidate_list(warehouse: Warehouse) -> DataFrame:
@@ -59,7 +49,17 @@ def candidate_list(
     lists are XML-escaped unless `escape` is false.
     """
     warehouse = open_warehouse(spark, target)
-    load_replace(warehouse, CANDIDATE_TABLE, build_candidate_list(spark, source, onprem_org, cloud_org, escape))
+    # The halves are independent, so one is already running while the other is still being planned.
+    details, lists = run_together(
+        spark,
+        [
+            lambda: Stored(_details(spark, source, onprem_org, cloud_org)),
+            lambda: Stored(_lists(spark, source, onprem_org, escape)),
+        ],
+    )
+    load_replace(warehouse, CANDIDATE_TABLE, _combine(details.rows, lists.rows))
+    details.discard()
+    lists.discard()
     return read_candidate_list(warehouse)
 
 
@@ -77,3 +77,33 @@ def candidate_peer_counts(spark: SparkSession, source: Source) -> DataFrame:
     counts = peer_counts(peers_across_waves(pairs, planned_users(users, plan)))
     user_waves = mailbox.keyed_users(users, "object_guid").join(keyed_plan(plan).distinct(), "guid", "left")
     return join_peer_summary(user_waves, counts).select("object_guid", "wave", "trustee_count", "target_count")
+
+
+def _candidates(recipients: DataFrame, onprem_org: str) -> DataFrame:
+    return mailbox_identity(mailbox.onprem_mailboxes(recipients, onprem_org)).where("op_recipient_type <> ''")
+
+
+def _details(spark: SparkSession, source: Source, onprem_org: str, cloud_org: str) -> DataFrame:
+    """Each candidate with its cloud twin, wave, owner and size."""
+    users, plan = read_tables(spark, source, "master_users", "wave_members")
+    recipients, staged_stats = read_recipients(spark, source), read_staged_stats(spark, source)
+    return (
+        _candidates(recipients, onprem_org)
+        .transform(mailbox.join_cloud_twin, mailbox.cloud_recipients(recipients, cloud_org))
+        .transform(join_waves, plan)
+        .transform(mailbox.join_mailbox_users, users, *OWNER_COLUMNS, "ms_exch_mailbox_guid")
+        .transform(mailbox.join_mailbox_stats, staged_stats.select("mailbox_guid", *_SIZE_COLUMNS))
+        .select("guid", *_DETAIL_COLUMNS, "wave")
+    )
+
+
+def _lists(spark: SparkSession, source: Source, onprem_org: str, escape: bool) -> DataFrame:
+    """The candidates' peer lists. Service accounts have the longest but no mailbox, so theirs are never built."""
+    users, permissions, plan = read_tables(spark, source, "master_users", "mailbox_permissions", "wave_members")
+    subjects = _candidates(read_recipients(spark, source), onprem_org).select("guid").distinct()
+    people = planned_users(users, plan, subjects)
+    return peer_lists(peers_across_waves(delegation_pairs(permissions, self_grants=True), people), escape)
+
+
+def _combine(details: DataFrame, lists: DataFrame) -> DataFrame:
+    return join_peer_summary(details, lists).select(*_DETAIL_COLUMNS, *_PEER_COLUMNS, "wave")
