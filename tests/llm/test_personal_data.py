@@ -74,3 +74,33 @@ def test_common_words_and_the_words_of_mere_copies_stay(sanitised):
 def test_overlapping_entities_are_masked_once_and_long_runs_are_harmless(sanitised):
     assert sanitised[22] == "call [PHONE] or [CARD]!"
     assert len(sanitised[23]) == 600_006
+
+
+@pytest.fixture(scope="module")
+def letters(spark) -> dict[int, str]:
+    body = "and so on " * 30
+    kinds = {
+        0: f"Zyxmund, {body} {ADDRESS}",
+        10: "Quorble, exp 12/27, card 4111 1111 1111 1111",
+        20: "Vexley at 10.1.2.3",
+        30: f"Vexley {body} at 10.1.2.3",
+        40: f"Jorvath {body} jorum at 10.9.9.9",
+    }
+    rows = [(first + n, f"{text} {'so ' * n}") for first, text in kinds.items() for n in range(5)]
+    rows += [(50, "jorum"), (51, "jorum so"), rows[0], rows[0]]
+    rows += [(60 + n, f"Wumbert {body} at 10.7.7.7{'!' * n}") for n in range(5)]
+    rows += [(number, "and so on at exp 12/27 card") for number in range(100, 400)]
+    return dict(tuples(sanitise(corpus(spark, rows)).select("doc_id", "text")))
+
+
+@pytest.mark.parametrize("doc_id", [0, 10, 20, 30], ids=["far", "beyond a number", "partly near", "partly far"])
+def test_a_name_reveals_an_entity_from_anywhere_in_the_document(letters, doc_id):
+    assert letters[doc_id].startswith("[REMOVED]")
+
+
+def test_a_stem_also_counts_its_terms_that_are_too_common_to_reveal(letters):
+    assert letters[40] == f"[REMOVED] {'and so on ' * 30} jorum at [IP] "
+
+
+def test_copies_that_differ_only_in_punctuation_are_no_evidence(letters):
+    assert letters[60].startswith("Wumbert")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waveplan.llm.corpus import keyed_texts, store
-from waveplan.llm.spans import explode_matches, match_start, replace_spans, text_after, text_before
+from waveplan.llm.spans import explode_matches, match_start, replace_spans
 from waveplan.operators.frames import skew_join, union_all
 from waveplan.sources.scratch import tidy
 
@@ -27,6 +27,8 @@ _STEM_LENGTH = 3
 # Words are screened against the hash slots that revealing terms occupy. This bounds that broadcast.
 _SCREEN_SLOTS = 1 << 22
 
+_ROUNDING = 1e-9
+
 
 @dataclass(frozen=True)
 class Detector:
@@ -71,22 +73,21 @@ def sanitise(
     detectors: Sequence[Detector] = DETECTORS,
     max_disclosure: float = 0.95,
     min_contexts: int = 3,
-    context_chars: int = 60,
 ) -> DataFrame:
     """Take the protected entities, and the terms that reveal them, out of every whole text.
 
-    A term occurs with an entity if it lies within `context_chars` of it. It is revealing if it gives away at least
-    the share `max_disclosure` of the entity's information and stands by it in `min_contexts` differently worded
-    contexts, so that neither one chance meeting nor copies of it count as evidence.
+    A term occurs with an entity if one document holds both, however far apart. It is revealing if it gives away at
+    least the share `max_disclosure` of the entity's information and occurs with it in `min_contexts` differently
+    worded documents, so that neither one chance meeting nor word-for-word copies of it count as evidence.
 
     Returns for every input row `doc_id`, its `spans` in order of start (`kind`, `start`, `end`, `replacement`) and
     the sanitised `text`. A null text counts as empty. Rows with a null id are treated like any other; repeated rows
     all count and get equal results. Entities of different kinds may overlap; a term inside an entity is not listed.
     """
     texts = keyed_texts(docs)
-    found = union_all(_mentions(texts, detector, context_chars) for detector in detectors)
+    found = union_all(_mentions(texts, detector) for detector in detectors)
     mentions = store(found.groupBy(found.columns).agg(F.count("*").alias("copies"))).rows
-    revealing = store(_revealing_terms(measure_disclosure(texts, mentions, min_contexts), max_disclosure)).rows
+    revealing = store(_revealing_terms(measure_disclosure(texts, mentions, min_contexts, max_disclosure))).rows
 
     entities = mentions.selectExpr("row", "kind", "start", "end", "concat('[', upper(kind), ']') AS replacement")
     earlier = Window.partitionBy("row").orderBy("start", F.desc("end"), F.col("kind") == TERM_KIND, "kind")
@@ -102,44 +103,62 @@ def sanitise(
     return marked.select("row.doc_id", "spans", replace_spans(F.col("text"), F.col("spans")).alias("text"))
 
 
-def measure_disclosure(texts: DataFrame, mentions: DataFrame, min_contexts: int) -> DataFrame:
-    """Each well-attested `term` or stem, with its highest `disclosure`, PMI / IC, of any entity.
+def measure_disclosure(texts: DataFrame, mentions: DataFrame, min_contexts: int, max_disclosure: float) -> DataFrame:
+    """Each well-attested `term` or stem whose highest `disclosure`, PMI / IC, of any entity reaches `max_disclosure`.
 
-    A stem is counted as the sum of its terms. An entity that is in every document holds no information to disclose.
+    A stem is counted as the sum of its terms, so it can reach that only if their mean count is within the entity's
+    `limit`. A term is left out for an entity only if both its own count and that mean are over the limit.
     """
-    frequencies = store(texts.select(_explode_terms("text")).groupBy("term").agg(F.count("*").alias("with_term"))).rows
-    stems = frequencies.groupBy(_stem().alias("term")).agg(F.sum("with_term").alias("with_term"))
-    holders = mentions.select("entity", "row", "copies").distinct()
-    entities = holders.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
-
-    wording = F.xxhash64("context").alias("wording")
-    meetings = mentions.select("entity", "row", "copies", wording, _explode_terms("context"))
-    together = meetings.drop("wording").distinct().groupBy("entity", "term").agg(F.sum("copies").alias("together"))
-    wordings = meetings.groupBy("entity", "term").agg(F.count_distinct("wording").alias("contexts"))
+    terms = texts.select(_explode_terms(_words()))
+    frequencies = store(terms.groupBy("term").agg(F.count("*").alias("with_term"))).rows
+    stems = frequencies.groupBy(_stem().alias("stem")).agg(
+        F.sum("with_term").alias("with_term"), F.avg("with_term").alias("mean")
+    )
+    rated = skew_join(frequencies.withColumn("stem", _stem()), stems.drop("with_term"), "stem")
+    rated = store(rated.select("term", F.least("with_term", "mean").alias("least_count"))).rows
+
+    holders = _holders(mentions, texts.count(), min_contexts, max_disclosure)
+    held = skew_join(texts, store(holders.groupBy("row").agg(F.max("limit").alias("limit"))).rows, "row")
+    worded = held.select("row", "limit", _words().alias("words")).withColumn("wording", F.xxhash64("words"))
+    held_terms = worded.select("row", "limit", "wording", _explode_terms(F.col("words")))
+    # The highest limit in a document screens its terms before they are paired with each of its entities.
+    suspects = skew_join(held_terms, rated, "term").where("least_count <= `limit`").drop("limit")
+    meetings = skew_join(suspects, holders, "row").where("least_count <= `limit`")
     pairs = (
-        together.join(wordings, ["entity", "term"])
+        meetings.groupBy("entity", "information", "term")
+        .agg(F.count("*").alias("together"), F.count_distinct("wording").alias("contexts"))
         .withColumn("term", F.explode(F.array("term", _stem())))
-        .groupBy("entity", "term")
+        .groupBy("entity", "information", "term")
         .agg(F.sum("together").alias("together"), F.max("contexts").alias("contexts"))
         .where(F.col("contexts") >= min_contexts)
     )
 
-    counted = skew_join(skew_join(pairs, entities, "entity"), frequencies.union(stems), "term")
-    information = F.log(texts.count() / F.col("with_entity"))
-    mutual_information = information + F.log(F.col("together") / F.col("with_term"))
-    return counted.groupBy("term").agg(F.max(F.try_divide(mutual_information, information)).alias("disclosure"))
-
+    counted = skew_join(pairs, frequencies.union(stems.drop("mean")), "term")
+    mutual_information = F.col("information") + F.log(F.col("together") / F.col("with_term"))
+    highest = counted.groupBy("term").agg(F.max(F.try_divide(mutual_information, "information")).alias("disclosure"))
+    return highest.where(F.col("disclosure") >= max_disclosure)
 
-def _mentions(texts: DataFrame, detector: Detector, context_chars: int) -> DataFrame:
-    """Each `entity` that the detector finds, with its span and the whole words around it."""
-    before, after = F.right(text_before(), F.lit(context_chars)), F.left(text_after(), F.lit(context_chars))
 
-    def without_cut_word(side: Column, cut_word: str) -> Column:
-        return F.when(F.length(side) < context_chars, side).otherwise(F.regexp_replace(side, cut_word, ""))
+def _holders(mentions: DataFrame, documents: int, min_contexts: int, max_disclosure: float) -> DataFrame:
+    """Each `row` and `entity` in it that a term could reveal, with the entity's `information` and its `limit`.
 
-    context = F.concat(
-        without_cut_word(before, rf"\A{_TERM_CHARACTER}+"), "value", without_cut_word(after, rf"{_TERM_CHARACTER}+\z")
+    A term meets an entity in at most all of the entity's n documents. To reveal it, the term can therefore be in at
+    most n * (documents / n) ^ (1 - max_disclosure) documents, the limit. An entity that is in every document holds
+    no information to disclose.
+    """
+    holders = mentions.select("entity", "row", "copies").distinct()
+    entities = holders.groupBy("entity").agg(
+        F.sum("copies").alias("with_entity"), F.count_distinct("row.content").alias("texts")
     )
+    information = F.log(documents / F.col("with_entity"))
+    limit = F.col("with_entity") * F.exp(information * (1 - max_disclosure) + _ROUNDING)
+    attested = entities.where((F.col("texts") >= min_contexts) & (F.col("with_entity") < documents))
+    attested = attested.select("entity", information.alias("information"), limit.alias("limit"))
+    return store(skew_join(holders.drop("copies"), attested, "entity")).rows
+
+
+def _mentions(texts: DataFrame, detector: Detector) -> DataFrame:
+    """Each `entity` that the detector finds, with its span."""
     matches = explode_matches(texts.where(F.col("text").rlike(detector.hint)), detector.pattern).where(detector.check)
     return matches.select(
         "row",
@@ -147,22 +166,24 @@ def _mentions(texts: DataFrame, detector: Detector, context_chars: int) -> DataF
         match_start().alias("start"),
         (match_start() + F.length("value")).alias("end"),
         F.lower("value").alias("entity"),
-        F.lower(context).alias("context"),
     )
 
 
-def _explode_terms(column: str) -> Column:
-    terms = F.regexp_extract_all(F.lower(column), F.lit(f"{_TERM_CHARACTER}+"), 0)
-    return F.explode(F.array_distinct(terms)).alias("term")
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(f"{_TERM_CHARACTER}+"), 0)
+
+
+def _explode_terms(words: Column) -> Column:
+    return F.explode(F.array_distinct(words)).alias("term")
 
 
 def _stem() -> Column:
     return F.concat(F.left("term", F.lit(_STEM_LENGTH)), F.lit("*"))
 
 
-def _revealing_terms(disclosures: DataFrame, max_disclosure: float) -> DataFrame:
+def _revealing_terms(disclosures: DataFrame) -> DataFrame:
     """Each revealing `term` and its `replacement`: its stem if that is shorter and not revealing too."""
-    revealing = store(disclosures.where(F.col("disclosure") >= max_disclosure)).rows
+    revealing = store(disclosures).rows
     terms = revealing.where(~F.col("term").endswith("*")).select("term", _stem().alias("stem"))
     judged = skew_join(terms, revealing.toDF("stem", "stem_disclosure"), "stem", "left")
     stem_is_safe = F.isnull("stem_disclosure") & (F.length("term") > _STEM_LENGTH)

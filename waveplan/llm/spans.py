@@ -14,7 +14,7 @@ def explode_matches(texts: DataFrame, pattern: str) -> DataFrame:
 
     Spark has no function for the positions of all matches, so these are added up from the lengths of the matches and
     the gaps between them. Each row refers to one short page of those, which keeps that sum cheap in a long text. Drop
-    the unwanted rows first, and then select `match_start`, `text_before` or `text_after`.
+    the unwanted rows first, and then select `match_start`.
     """
     parts = F.struct(
         F.split("text", pattern).alias("gaps"), F.regexp_extract_all("text", F.lit(pattern), 0).alias("found")
@@ -36,16 +36,6 @@ def match_start() -> Column:
     return F.expr("page_start + length(concat_ws('', slice(gaps, 1, place + 1), slice(found, 1, place)))")
 
 
-def text_before() -> Column:
-    """The text between a match of `explode_matches` and the match before it."""
-    return F.expr("gaps[place]")
-
-
-def text_after() -> Column:
-    """The text between a match of `explode_matches` and the next."""
-    return F.expr("gaps[place + 1]")
-
-
 def format_spans(spans: Column) -> Column:
     """`kind:start:end` of each span, joined with commas."""
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
