@@ -45,6 +45,16 @@ def test_copies_passages_and_periodic_texts_lose_exactly_their_repeats(spark):
     assert_same_rows(found(result), brute_force(rows, 100))
 
 
+@pytest.mark.parametrize("anchor_phrases", [2048, 1])
+def test_repeated_rows_lose_only_their_repeats_wherever_they_lie_in_a_batch(spark, anchor_phrases):
+    chance = random.Random(5)
+    unique, other, short = (chance.randbytes(size).hex() for size in (17_000, 8_000, 1_250))
+    mixed = other + "xyz" * 6_000 + unique[14_000:16_000] + other[:500]
+    rows = [(1, unique)] * 2 + [(2, mixed)] * 3 + [(3, short)] * 8
+    result = remove_repeats(corpus(spark, rows).coalesce(1), anchor_phrases=anchor_phrases)
+    assert_same_rows(found(result), brute_force(rows, 100))
+
+
 def test_a_two_letter_alphabet_crowds_every_anchor_and_changes_nothing(spark):
     chance = random.Random(3)
     rows = [(number, "".join(chance.choices("ab\0", [9, 4, 1], k=chance.randint(0, 300)))) for number in range(60)]

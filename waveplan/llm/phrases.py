@@ -36,7 +36,8 @@ def phrases_of(data: Column, window: int, anchor_bytes: int) -> Column:
 def cut_phrases(texts: list[bytes], window: int, anchor_bytes: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """The offset of each text's phrases, and an array for each of their fields. A text under one window has none.
 
-    The texts are cut as one, and the windows that reach across the end of a text are then taken out.
+    The texts are cut as one, and the windows that reach across the end of a text are then taken out. A run of
+    windows with one anchor may be divided at places that depend on the other texts; no window's anchor does.
     """
     data, bounds = b"".join(texts), np.cumsum([0, *map(len, texts)])
     slabs = [

@@ -154,23 +154,35 @@ def _repeated_spans(shared: DataFrame, firsts: DataFrame, window: int) -> DataFr
     """Each document's `spans` of bytes under the windows that are in a shared phrase but not first occurrences."""
 
     @F.arrow_udf("array<struct<start: long, end: long>>")
-    def spans(edge_lists: pa.Array) -> pa.Array:
-        found = [_cover(edges.values.to_numpy(), window) for edges in edge_lists]
+    def spans(starts: pa.Array, ends: pa.Array, first_edges: pa.Array) -> pa.Array:
+        documents = zip(starts, ends, first_edges, strict=True)
+        found = [_cover(*(places.values.to_numpy() for places in lists), window) for lists in documents]
         return pa.array(found, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})))
 
     first_edges = firsts.groupBy("row").agg(F.flatten(F.collect_list(F.array("start", "end"))).alias("first_edges"))
     ends = F.transform("phrases", lambda phrase: phrase.start + phrase.windows)
-    edges = F.concat("phrases.start", ends, F.coalesce("first_edges", F.array()))
-    return shared.join(first_edges, "row", "left").select("row", spans(edges).alias("spans"))
+    repeated = spans("phrases.start", ends, F.coalesce("first_edges", F.array()))
+    return shared.join(first_edges, "row", "left").select("row", repeated.alias("spans"))
 
 
-def _cover(edges: np.ndarray, window: int) -> list[tuple[int, int]]:
-    """First ranges lie inside shared ones, so their difference has the edges that occur an odd number of times."""
-    places, times = np.unique(edges, return_counts=True)
+def _cover(starts: np.ndarray, ends: np.ndarray, first_edges: np.ndarray, window: int) -> list[tuple[int, int]]:
+    """The bytes under the shared ranges of windows, less the first ones.
+
+    Repeated rows may be cut at different places, so shared ranges can overlap. First ranges never do, and lie inside
+    the union of the shared ones. The difference from that union has the edges that occur an odd number of times.
+    """
+    places, times = np.unique(np.concatenate([*_union(starts, ends), first_edges]), return_counts=True)
     places = places[times % 2 == 1]
-    starts, ends = places[0::2], places[1::2] + window - 1
-    touching = np.flatnonzero(starts[1:] <= ends[:-1])
-    return list(zip(np.delete(starts, touching + 1).tolist(), np.delete(ends, touching).tolist(), strict=True))
+    starts, ends = _union(places[0::2], places[1::2] + window - 1)
+    return list(zip(starts.tolist(), ends.tolist(), strict=True))
+
+
+def _union(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ranges in order, with those that touch or overlap joined."""
+    starts, ends = np.sort(starts), np.sort(ends)
+    gaps = np.ones(len(starts) + 1, bool)
+    gaps[1:-1] = starts[1:] > ends[:-1]
+    return starts[gaps[:-1]], ends[gaps[1:]]
 
 
 def _without_spans(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
