@@ -96,6 +96,45 @@ def test_credentials_are_told_from_prose_and_placeholders(text, expected):
     assert [(span["kind"], text[span["start"] : span["end"]]) for span in spans] == expected
 
 
+def credentials(text: str) -> list[str]:
+    return [text[span["start"] : span["end"]] for span in find_secrets(text, RANKS, 48) if "guess_bits" in span]
+
+
+@pytest.mark.parametrize("context", ['password="{}"', "pwd={} and more", "db://app:{}@host"])
+@pytest.mark.parametrize(
+    "value",
+    [*(f"{first}Xk9!vT2#qLm" for first in "$%<{["), "Xk9(vT2#qLm", "Xk9[vT2]qLm", "{Xk9!vT2#qLm}", "$Xk9vT2qLm"],
+)
+def test_a_password_that_only_starts_like_a_reference_is_found(context, value):
+    assert credentials(context.format(value)) == [value]
+
+
+@pytest.mark.parametrize("context", ['pwd="{}"', "pwd={} and more", "connect(pwd={});"])
+@pytest.mark.parametrize(
+    "value",
+    [
+        *["$DB_PASS_2", "$DbPass", "${DB_PASS}", "%DB_PASS%", "%(db_pass)s", "$(cat /run/pw)", "${HEAD}-${TAIL}"],
+        *["{{ vault.db }}", "${{ env.DB }}", "{db_pass}", "<your own one>", "[FILTERED]"],
+        *["ask()", "os.environ['DB']", "read(open(path), 'db').strip()"],
+    ],
+)
+def test_a_whole_variable_template_or_call_is_no_credential(context, value):
+    assert credentials(context.format(value)) == []
+
+
+@pytest.mark.parametrize(
+    "context", ["db://app:{}@host", "pwd={}", "run --password {} now", "secret: {}", 'the password is "{}"']
+)
+@pytest.mark.parametrize("value", ["sunshine", "dragon-monkey", "adminadmin"])
+def test_plain_words_are_a_credential_where_the_context_is_certain(context, value):
+    assert credentials(context.format(value)) == [value]
+
+
+@pytest.mark.parametrize("text", ["the secret: summer is near", "the password is default", "db://app:password@host"])
+def test_prose_and_placeholder_words_are_no_credential(text):
+    assert credentials(text) == []
+
+
 def test_a_very_long_value_is_scored_whole():
     value = "".join(random.Random(1).choices("abcXYZ019#", k=20_000))
     assert [(span["start"], span["end"]) for span in find_secrets(f"pwd={value}", RANKS, 48)] == [(4, 20_004)]

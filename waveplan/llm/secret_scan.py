@@ -38,8 +38,21 @@ _CONTEXT = re.compile(
     _ANY_CASE,
 )
 
-# The start of a variable, template or call, which only says where a credential comes from.
-_INDIRECTION = re.compile(r"\$[{(A-Z_]|%[(A-Z_]|[<{\[]|[A-Za-z_][\w.]*[(\[]")
+# Variables, templates and calls, which only say where a credential comes from.
+_VARIABLE = r"\$(?:[A-Z_][A-Z0-9_]*+(?![a-z])|[A-Z_][A-Za-z_]*+(?::\w++)?)|%[A-Z_]\w*+%|%\(\w++\)s"
+_FIELD = r"\x20*+[A-Za-z_.][\w.\x20|/:-]*+"
+_TEMPLATE = rf"\$?\{{\{{{_FIELD}\}}\}}|\$?\{{{_FIELD}\}}|\$\({_FIELD}\)|<{_FIELD}>|\[{_FIELD}\]"
+_ARGUMENT = r"""[\w.,=\x20]|"[^"\n]*+"|'[^'\n]*+'"""
+_ARGUMENTS = rf"(?:{_ARGUMENT}|\((?:{_ARGUMENT})*+\)|\[(?:{_ARGUMENT})*+\])*+"
+_CALL = rf"[A-Za-z_][\w.]*+(?:(?:\({_ARGUMENTS}\)|\[{_ARGUMENTS}\])(?:\.[A-Za-z_]\w*+)*+)++"
+_REFERENCE = rf"(?:{_VARIABLE}|{_TEMPLATE}|{_CALL})"
+_INDIRECTION = re.compile(rf"{_REFERENCE}(?:[-_.:/+]?{_REFERENCE})*+[)\]}}]*+")
+
+# Contexts that ordinary sentences have as well: "the password is required", "the secret: nobody knows".
+_PROSE = re.compile(
+    r"""pass(?:word|phrase)\x20is:?\x20[^"']|(?<![\w.-])(?:secret|token|credential):\x20++\w++,?\x20\w""",
+    re.IGNORECASE,
+)
 
 # Every text with a shape or a context contains this, which Arrow can look for in a whole batch at once.
 _HINT = "(?i:pass|pwd|secret|token|credential|key|bearer)|://|AKIA|[0-9a-f]{32}"
@@ -53,6 +66,14 @@ COMMON_WORDS = tuple(
     """.split()
 )
 
+# Words that stand in for a credential, as in "your_key_here".
+_PLACEHOLDER_WORDS = frozenset(
+    """
+    password passwd passphrase pass pwd secret credential key token api access private value string changeme change
+    example sample dummy placeholder redacted hidden your here enter insert none null undefined true false required todo
+    """.split()
+)
+
 # The dynamic program holds a table as long as its input. No password comes near this, but an embedded file may.
 _PART_LENGTH = 4096
 
@@ -73,7 +94,8 @@ def scan_secrets(docs: DataFrame, dictionary_words: int = 30000, strong_bits: fl
     """Find and mask the secrets in every whole text.
 
     Besides the `SHAPES`, a value in a credential context is a `credential` if it takes `strong_bits` to guess. Below
-    that it is a `weak_credential`, unless it is only words and filler, as prose and placeholders are.
+    that it is a `weak_credential`, unless it is a placeholder, or only words where the context may be prose. A value
+    that is wholly a variable, template or call is no credential.
 
     Returns for every input row `doc_id`, the masked `text` and its `spans`, ordered by start and then by kind as named
     here. Those of the last two kinds have their `guess_bits` and the `attacks` that find them. Spans may overlap. A
@@ -119,26 +141,34 @@ def find_secrets(text: str, ranks: Mapping[str, int], strong_bits: float) -> lis
 def _credentials(text: str, ranks: Mapping[str, int], strong_bits: float) -> Iterator[dict]:
     for match in _CONTEXT.finditer(text):
         value, (start, end) = match[match.lastindex], match.span(match.lastindex)
-        if len(value) <= MIN_WORD or _INDIRECTION.match(value):
+        if len(value) <= MIN_WORD or _is_indirect(text, start, end):
             continue
-        bits, attacks, only_filler = _judge(value, ranks)
+        bits, attacks, only_filler = _judge(value, ranks, in_prose=bool(_PROSE.match(text, match.start())))
         if bits >= strong_bits or not only_filler:
             kind = "credential" if bits >= strong_bits else "weak_credential"
             yield {"kind": kind, "start": start, "end": end, "guess_bits": bits, "attacks": " ".join(sorted(attacks))}
 
 
-def _judge(value: str, ranks: Mapping[str, int]) -> tuple[float, set[str], bool]:
+def _is_indirect(text: str, start: int, end: int) -> bool:
+    """Whether references cover all of a value. They may run on, as a bare value stops at a space, quote or bracket."""
+    found = _INDIRECTION.match(text, start)
+    return bool(found) and (found.end() == end if text[start - 1] in "\"'" else found.end() >= end)
+
+
+def _judge(value: str, ranks: Mapping[str, int], in_prose: bool) -> tuple[float, set[str], bool]:
     """A value's cost, the kinds of its segments, and whether they are all filler. Long ones are summed by parts."""
     bits, attacks, only_filler = 0.0, set(), True
     for part, times in Counter(value[at : at + _PART_LENGTH] for at in range(0, len(value), _PART_LENGTH)).items():
         part_bits, segments = cheapest_segmentation(part, ranks)
         bits += part_bits + log2(times)
         attacks |= {segment.kind for segment in segments}
-        only_filler &= all(_is_filler(part, segment) for segment in segments)
+        only_filler &= all(_is_filler(part, segment, in_prose) for segment in segments)
     return bits, attacks, only_filler
 
 
-def _is_filler(value: str, segment: Segment) -> bool:
-    """Whether a segment is a plainly spelt word, repeated letters, or only punctuation."""
-    piece = value[segment.start : segment.end]
-    return (segment.kind in ("word", "repeat") and piece.isalpha()) or not any(map(str.isalnum, piece))
+def _is_filler(value: str, segment: Segment, in_prose: bool) -> bool:
+    """Whether a segment is punctuation, a placeholder word or one repeated letter; in prose, any word or repeat."""
+    piece = value[segment.start : segment.end].lower()
+    if segment.kind in ("word", "repeat") and piece.isalpha():
+        return in_prose or piece in _PLACEHOLDER_WORDS or len(set(piece)) == 1
+    return not any(map(str.isalnum, piece))
