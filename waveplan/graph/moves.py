@@ -2,7 +2,8 @@
 
 The group sees everyone else as standing still, and answers for its own share of each wave's room: with g groups, its
 changes to a wave's load count g times. As the penalty on uneven loads is convex, groups that each do no harm to the
-balance in that view do none together.
+balance in that view do none together. Moves that need more than that share are only proposed, to be admitted against
+the room that the waves really have.
 """
 
 import sys
@@ -46,6 +47,12 @@ class Balance:
         """How far each wave is from even."""
         return self.in_waves(self.totals - self.totals.mean(axis=0))
 
+    def room(self) -> np.ndarray:
+        """For each wave, the heads and bytes that it can take in, and those it can give up, within the tolerance."""
+        even = self.totals.mean(axis=0)
+        slack, surplus = even * (self.tolerance + _ROUNDING / 2), self.totals - even
+        return np.maximum(np.hstack([slack - surplus, slack + surplus]), 0)
+
     def penalty(self, deviations: np.ndarray) -> np.ndarray:
         """0 for a wave within the tolerance, and growing ever faster beyond it."""
         excess = np.maximum(np.abs(deviations) - (self.tolerance + _ROUNDING), 0)
@@ -93,6 +100,26 @@ class Group:
         best = pa.array(min(no_less_even, key=self._badness), pa.int32())
         return self._users.drop_columns(["ties", "wave"]).append_column("wave", best)
 
+    def proposals(self) -> pa.Table:
+        """The users who would gain by a `new_wave`, with their `move` and its `gain` per head.
+
+        Movers who are tied to each other make one move, so its gain holds whichever of the group's others are made.
+        """
+        waves = self._settle(self._start, _SCHEDULES[0][-1] * self._balance.price)
+        moved, (own, other) = waves != self._start, self._ends
+        gains = self._pull[self._everyone, waves] - self._pull[self._everyone, self._start]
+        mended = (waves[own] == waves[other]).astype(int) - (self._start[own] == self._start[other])
+        np.add.at(gains, own, moved[own] * mended * self._pairs / (1 + moved[other]))
+
+        leaders, (own, other) = self._everyone.copy(), self._ends[:, moved[own] & moved[other]]
+        while (leaders[own] > leaders[other]).any():
+            np.minimum.at(leaders, own, leaders[other])
+        gains = np.bincount(leaders, gains)[leaders] / np.bincount(leaders)[leaders]
+        users = self._users.select(["guid", "size_bytes", "wave"])
+        users = users.append_column("new_wave", pa.array(waves, pa.int32()))
+        users = users.append_column("move", users["guid"].take(leaders)).append_column("gain", pa.array(gains))
+        return users.filter(gains > _ROUNDING)
+
     def _deviations(self, waves: np.ndarray) -> np.ndarray:
         deviations, moved = self._balance.deviations(), waves != self._start
         np.add.at(deviations, waves[moved], self._loads[moved])

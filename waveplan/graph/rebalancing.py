@@ -1,17 +1,20 @@
 """Balanced graph partitioning that starts from the current plan and improves it in passes.
 
 The delegation graph is first coarsened into nested clusters. In each pass Spark then deals the users into groups of
-bounded size, keeping clusters together, and every group moves its own clusters and users by gain (`moves`). The new
-plan is measured as a whole, and taken only if it is better. All that is collected is two totals for each wave.
+bounded size, keeping clusters together, and every group moves its own clusters and users by gain (`moves`) within its
+share of each wave's room. The room that is left goes to the best moves that any group proposes. Each new plan is
+measured as a whole, and taken only if it is better. All that is collected is two totals for each wave.
 """
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from waveplan.graph.moves import Balance, Group
-from waveplan.operators.frames import skew_join, with_group_size
+from waveplan.operators.frames import skew_join, union_all, with_group_size
 from waveplan.operators.grants import resolve_both_ends, resolve_endpoint, union_directions
 from waveplan.sources.scratch import materialize
 
@@ -48,12 +51,16 @@ def rebalance(
     plan = materialize(users.withColumn("wave", F.col("home")))
     balance, badness = _measure(plan, pairs, waves, tolerance)
     groups = -(-int(balance.totals[:, 0].sum()) // group_users)
+    steps = (_move_in_groups, _move_into_free_room) if groups > 1 else (_move_in_groups,)
     for seed in range(passes):
-        proposal = materialize(_move_in_groups(plan, pairs, balance, groups, seed))
-        new_balance, new_badness = _measure(proposal, pairs, waves, tolerance)
-        if new_badness >= badness:
+        before = badness
+        for step in steps:
+            proposal = materialize(step(plan, pairs, balance, groups, seed))
+            new_balance, new_badness = _measure(proposal, pairs, waves, tolerance)
+            if new_badness < badness:
+                plan, balance, badness = proposal, new_balance, new_badness
+        if badness == before:
             break
-        plan, balance, badness = proposal, new_balance, new_badness
     return plan
 
 
@@ -83,7 +90,61 @@ def _measure(plan: DataFrame, pairs: DataFrame, waves: int, tolerance: float) ->
 
 
 def _move_in_groups(plan: DataFrame, pairs: DataFrame, balance: Balance, groups: int, seed: int) -> DataFrame:
-    """One pass. Ties that leave a group are added up by wave, so even a hub brings only a bounded list to its task."""
+    """The plan after every group has made the moves that fit its share of the room."""
+
+    def improve(users: pa.Table) -> pa.Table:
+        return Group(users.drop_columns("lot"), balance, groups).improved()
+
+    return _deal(plan, pairs, groups, seed).applyInArrow(improve, plan.schema)
+
+
+def _move_into_free_room(plan: DataFrame, pairs: DataFrame, balance: Balance, groups: int, seed: int) -> DataFrame:
+    """The plan after every group has proposed moves as if all room were its own, and those that fit are made."""
+
+    def propose(users: pa.Table) -> pa.Table:
+        return Group(users, balance, groups=1).proposals()
+
+    columns = ("guid", "size_bytes", "wave", "wave AS new_wave", "guid AS move", "double(NULL) AS gain")
+    movers = materialize(_deal(plan, pairs, groups, seed).applyInArrow(propose, plan.selectExpr(*columns).schema))
+    moved = movers.join(_admit(movers, balance), "move", "left_semi").select("guid", "new_wave")
+    return plan.join(moved, "guid", "left").withColumn("wave", F.coalesce("new_wave", "wave")).select(plan.columns)
+
+
+def _admit(movers: DataFrame, balance: Balance) -> DataFrame:
+    """Each `move` that fits all its waves, by running sums in order of gain.
+
+    Room that a move frees, or that a refused one had claimed, is offered again until no waiting move fits.
+    """
+    ends = movers.selectExpr("move", "gain", "size_bytes", "stack(2, wave, -1, new_wave, 1) AS (wave, sign)")
+    waiting = ends.groupBy("move", "gain", "wave").agg(
+        F.sum("sign").alias("heads"), F.expr("sum(sign * size_bytes::decimal(28,0)) AS bytes")
+    )
+    claims = [F.greatest(sign * F.col(load), F.lit(0)) for sign in (1, -1) for load in ("heads", "bytes")]
+    so_far = Window.partitionBy("wave").orderBy(F.desc("gain"), "move").rowsBetween(Window.unboundedPreceding, 0)
+
+    def fit(amounts: list[Column]) -> Column:
+        within = F.array(*(amount <= F.col("room")[at] for at, amount in enumerate(amounts)))
+        return F.min(F.array_min(within)).over(Window.partitionBy("move"))
+
+    admitted = []
+    while True:
+        room = F.from_json(F.lit(str(balance.room().tolist())), "array<array<double>>")[F.col("wave")]
+        alone = waiting.withColumn("room", room).withColumn("fits", fit(claims))
+        summed = alone.withColumn("sums", F.array(*(F.sum(F.when(F.col("fits"), c)).over(so_far) for c in claims)))
+        in_turn = F.col("fits") & fit([F.col("sums")[at] for at in range(len(claims))])
+        judged = materialize(summed.withColumn("fits", in_turn).drop("room", "sums"))
+        admitted.append(judged.where("fits"))
+        changes = admitted[-1].groupBy("wave").agg(F.sum("heads"), F.sum("bytes")).collect()
+        if not changes:
+            return union_all(admitted).select("move")
+        totals = balance.totals.copy()
+        for wave, *amounts in changes:
+            totals[wave] += np.array(amounts, float)
+        waiting, balance = judged.where("NOT fits"), replace(balance, totals=totals)
+
+
+def _deal(plan: DataFrame, pairs: DataFrame, groups: int, seed: int) -> GroupedData:
+    """The groups. Ties that leave one are added up by wave, so even a hub brings only a bounded list to its task."""
     dealt = plan.withColumn("lot", F.pmod(F.xxhash64(F.lit(seed), "bundle"), F.lit(groups)))
     views = union_directions(
         resolve_both_ends(pairs, dealt.select("guid", "lot", "wave")), "trustee_lot = target_lot AS inside", "*"
@@ -94,8 +155,4 @@ def _move_in_groups(plan: DataFrame, pairs: DataFrame, balance: Balance, groups:
         F.expr("IF(inside, NULL, IF(role = 'Target', trustee_wave, target_wave)) AS peer_wave"),
     ).agg(F.count("*").alias("pairs"))
     lists = ties.groupBy("guid").agg(F.collect_list(F.struct("peer", "peer_wave", "pairs")).alias("ties"))
-
-    def improve(users: pa.Table) -> pa.Table:
-        return Group(users.drop_columns("lot"), balance, groups).improved()
-
-    return dealt.join(lists, "guid", "left").groupBy("lot").applyInArrow(improve, plan.schema)
+    return dealt.join(lists, "guid", "left").groupBy("lot")
