@@ -12,6 +12,7 @@ from tests.builders import account, frame, grant, guid, lines, member, recipient
 from tests.comparison import assert_same_rows, tuples
 from waveplan import schemas
 from waveplan.cli import main
+from waveplan.operators.merge import changed_attributes
 from waveplan.plans import user_sync
 from waveplan.plans.consolidation import DIRECTORIES_TABLE, consolidate_directories
 from waveplan.plans.cycle import planning_cycle
@@ -136,6 +137,13 @@ def test_only_real_differences_are_previewed(spark):
     )
 
 
+def test_comparing_attributes_broadcasts_neither_side(spark):
+    before, after = (frame(spark, "master_users", [user("a", city=city), user("b")]) for city in ("Oslo", "Bergen"))
+    changes = changed_attributes(before, after, ["city", "notes"])
+    assert changes.collect() == [("a", "city", "Oslo", "Bergen")]
+    assert "Broadcast" not in changes._jdf.queryExecution().executedPlan().toString()
+
+
 def test_no_organization_deletes_anothers_users(spark, warehouse):
     records = [
         {"object_guid": guid(1), "city": "claimed by the head office"},

@@ -71,7 +71,9 @@ def changed_attributes(master: DataFrame, snapshot: DataFrame, attributes: list[
         values = ", ".join(as_text(quoted(column), rows.schema[column].dataType) for column in attributes)
         return rows.select(key("object_guid").alias("guid"), "object_guid", F.expr(f"array({values})").alias(name))
 
-    changed = texts(master, "old").join(texts(snapshot, "new").drop("object_guid"), "guid").where("old <> new")
+    # Spark sizes an array as if it had one element, and would broadcast all users with all their attributes.
+    old, new = texts(master, "old").hint("merge"), texts(snapshot, "new").drop("object_guid")
+    changed = old.join(new, "guid").where("old <> new")
     names = ", ".join(map(literal, attributes))
     return changed.selectExpr(
         "object_guid", f"inline(arrays_zip(array({names}), old, new)) AS (attribute, old_value, new_value)"
