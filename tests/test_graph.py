@@ -11,7 +11,7 @@ import pytest
 
 from tests.builders import grant, member, tables
 from tests.comparison import assert_same_rows, sql_rows, tuples
-from waveplan.graph import adjacency, propagation
+from waveplan.graph import adjacency, propagation, rebalancing
 from waveplan.graph.chains import chain_ends
 from waveplan.graph.closure import transitive_closure
 from waveplan.graph.components import connected_components
@@ -20,7 +20,7 @@ from waveplan.graph.hierarchy import descendant_totals
 from waveplan.graph.planning import PROPOSAL_TABLE, plan_waves_by_cluster, plan_waves_min_crossing
 from waveplan.graph.similarity import similar_sets
 from waveplan.sources.files import list_names
-from waveplan.sources.scratch import new_folder
+from waveplan.sources.scratch import materialize, new_folder
 from waveplan.sql_fragments import DELEGATIONS, FIRST_WAVES
 
 
@@ -211,6 +211,23 @@ def test_teams_that_are_scattered_over_the_waves_are_brought_together(spark):
     assert rebalanced(spark, waves, pairs, group_users=160)[1] == 0
 
 
+def test_rebalancing_keeps_guid_text_out_of_its_passes_and_counts_mutual_delegations_twice(spark, monkeypatch):
+    layouts = []
+
+    def record(rows):
+        layouts.append(rows.schema.simpleString())
+        return materialize(rows)
+
+    monkeypatch.setattr(rebalancing, "materialize", record)
+    plan = [member("a", 1), member("b", 2)]
+    grants = [grant("a", "b"), grant("a", "b"), grant("B", "a"), grant("a", "unplanned")]
+    source = tables(spark, wave_members=plan, mailbox_permissions=grants, master_users=[], mailbox_stats=[])
+    proposal = plan_waves_min_crossing(spark, source, levels=1, passes=1)
+    assert_same_rows(proposal.select("object_guid", "split_before", "split_after"), [("a", 2, 2), ("b", 2, 2)])
+    assert layouts
+    assert not any("string" in layout for layout in layouts)
+
+
 def test_rebalancing_evens_out_the_waves_and_splits_fewer_delegations(spark, sample):
     current = dict(sql_rows(f"WITH {FIRST_WAVES} FROM first_waves", sample))
     pairs = sql_rows(f"WITH {DELEGATIONS} SELECT DISTINCT trustee, target FROM delegations", sample)

@@ -67,28 +67,29 @@ class Balance:
 class Group:
     """One of `groups` groups. Waves are given by their position in the plan's list of waves.
 
-    `users` has `guid`, `clusters`, `home`, `wave`, `size_bytes` and `ties`, a list of `pairs` with either a `peer` in
-    the group or all other peers in a `peer_wave`.
+    `users` has `guid`, `clusters`, `home`, `wave` and `size_bytes`. `ties` has the `pairs` of a `guid` with either a
+    `peer` in the group, given from one of the two ends, or all other peers in a `peer_wave`.
     """
 
-    def __init__(self, users: pa.Table, balance: Balance, groups: int):
+    def __init__(self, users: pa.Table, ties: pa.Table, balance: Balance, groups: int):
         self._users, self._balance, self._groups = users.sort_by("guid"), balance, groups
         self._start, self._everyone = self._users["wave"].to_numpy(), np.arange(len(users))
         clusters = self._users["clusters"].combine_chunks().flatten().dictionary_encode().indices
         self._levels = clusters.to_numpy().reshape(len(users), -1).T[::-1]
         self._loads = groups * balance.in_waves(np.column_stack([np.ones(len(users)), self._users["size_bytes"]]))
 
-        lists = self._users["ties"].combine_chunks()
-        ties = pa.Table.from_struct_array(lists.flatten()).append_column("user", pc.list_parent_indices(lists))
+        ties = ties.append_column("user", pc.index_in(ties["guid"], self._users["guid"]))
         inside, outside = (ties.filter(pc.field(name).is_valid()) for name in ("peer", "peer_wave"))
-        self._ends = np.array([inside["user"], pc.index_in(inside["peer"], self._users["guid"])], np.int64)
-        self._pairs = inside["pairs"].to_numpy()
+        ends = np.array([inside["user"], pc.index_in(inside["peer"], self._users["guid"])], np.int64)
+        ends = np.hstack([ends, ends[::-1]])
+        in_order = np.lexsort(ends[::-1])
+        self._ends, self._pairs = ends[:, in_order], np.tile(inside["pairs"].to_numpy(), 2)[in_order]
         self._pull = np.zeros((len(users), len(balance.totals)))
         self._pull[outside["user"].to_numpy(), outside["peer_wave"].to_numpy()] = outside["pairs"].to_numpy()
         self._pull[self._everyone, self._users["home"].to_numpy()] += _HOME_BONUS
 
     def improved(self) -> pa.Table:
-        """The users, without their ties, in the best waves found. Those are never worse or less even than now."""
+        """The users in the best waves found. Those are never worse or less even than now."""
         candidates = [self._start]
         for schedule in _SCHEDULES:
             waves = self._start
@@ -98,7 +99,7 @@ class Group:
         penalties = [self._balance.penalty(self._deviations(waves)).sum() for waves in candidates]
         no_less_even = (waves for waves, penalty in zip(candidates, penalties, strict=True) if penalty <= penalties[0])
         best = pa.array(min(no_less_even, key=self._badness), pa.int32())
-        return self._users.drop_columns(["ties", "wave"]).append_column("wave", best)
+        return self._users.drop_columns("wave").append_column("wave", best)
 
     def proposals(self) -> pa.Table:
         """The users who would gain by a `new_wave`, with their `move` and its `gain` per head.

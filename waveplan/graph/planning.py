@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from waveplan import schemas
 from waveplan.functions.text import key
 from waveplan.graph.components import connected_components
-from waveplan.graph.rebalancing import coarsen, rebalance
+from waveplan.graph.rebalancing import coarsen, join_ends, merge_links, rebalance
 from waveplan.operators.frames import skew_join
-from waveplan.operators.grants import delegation_pairs, mailbox_links, resolve_both_ends, union_directions
+from waveplan.operators.grants import delegation_pairs, mailbox_links, union_directions
 from waveplan.operators.mailboxes import keyed_users, mailbox_usage
 from waveplan.operators.ordering import number_rows
 from waveplan.operators.waves import first_waves, wave_literal
@@ -64,25 +64,27 @@ def plan_waves_min_crossing(
     permissions, plan, users, stats = read_tables(
         spark, source, "mailbox_permissions", "wave_members", "master_users", "mailbox_stats"
     )
-    people = Stored(_sized_plan(plan, users, stats), waves=F.sort_array(F.collect_set("current_wave")))
-    pairs = materialize(resolve_both_ends(delegation_pairs(permissions), people.rows.select("guid"), "left_semi"))
+    people = Stored(_numbered(_sized_plan(plan, users, stats)), waves=F.sort_array(F.collect_set("current_wave")))
+    pairs = join_ends(delegation_pairs(permissions), people.rows.selectExpr("object_guid AS guid", "guid AS number"))
+    links = materialize(merge_links(pairs.withColumn("pairs", F.lit(1)), "number"))
     placed = people.rows.withColumn("wave", F.col("current_wave"))
     if (wave_count := len(people.metrics["waves"])) > 1:
         waves = F.array(*map(wave_literal, people.metrics["waves"]))
         at_home = people.rows.withColumn("home", F.array_position(waves, F.col("current_wave")).cast("int") - 1)
-        members = coarsen(at_home, pairs, levels, bundle_users=group_users // 4)
-        placed = rebalance(members, pairs, wave_count, tolerance, passes, group_users)
-        placed = placed.withColumn("wave", F.get(waves, "wave"))
+        members = coarsen(at_home.where("object_guid IS NOT NULL"), links, levels, bundle_users=group_users // 4)
+        placed = rebalance(members, links, wave_count, tolerance, passes, group_users)
+        chosen = placed.select("guid", F.get(waves, "wave").alias("wave"))
+        placed = materialize(people.rows.join(chosen.hint("merge"), "guid"))
 
-    ends = resolve_both_ends(pairs, placed.select("guid", "current_wave", "wave"))
+    ends = join_ends(links, placed.select("guid", "current_wave", "wave"))
     splits = union_directions(
         ends,
-        "trustee_current_wave <> target_current_wave AS split_before",
-        "trustee_wave <> target_wave AS split_after",
+        "IF(trustee_current_wave <> target_current_wave, pairs, 0) AS split_before",
+        "IF(trustee_wave <> target_wave, pairs, 0) AS split_after",
     )
-    counts = splits.groupBy("guid").agg(*(F.count_if(name).alias(name) for name in ("split_before", "split_after")))
-    proposal = placed.join(counts, "guid", "left").fillna(0, ["split_before", "split_after"])
-    columns = ("guid AS object_guid", "current_wave", "wave", "size_bytes", "split_before", "split_after")
+    counts = splits.groupBy("guid").agg(*(F.sum(name).alias(name) for name in ("split_before", "split_after")))
+    proposal = placed.join(counts.hint("merge"), "guid", "left").fillna(0, ["split_before", "split_after"])
+    columns = ("object_guid", "current_wave", "wave", "size_bytes", "split_before", "split_after")
     return _propose(spark, target, proposal.selectExpr(*columns))
 
 
@@ -94,6 +96,11 @@ def _sized_plan(plan: DataFrame, users: DataFrame, stats: DataFrame) -> DataFram
     return sized.selectExpr("guid", "wave AS current_wave", "coalesce(size, 0) AS size_bytes")
 
 
+def _numbered(people: DataFrame) -> DataFrame:
+    """Keep each GUID as `object_guid`, and let its rank be the key: that sorts alike, in a fraction of the bytes."""
+    return number_rows(people.withColumnRenamed("guid", "object_guid"), "guid", ["object_guid"])
+
+
 def _propose(spark: SparkSession, target: Target, plan: DataFrame) -> DataFrame:
     plan = materialize(plan)
     warehouse = open_warehouse(spark, target)

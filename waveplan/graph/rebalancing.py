@@ -4,59 +4,78 @@ The delegation graph is first coarsened into nested clusters. In each pass Spark
 bounded size, keeping clusters together, and every group moves its own clusters and users by gain (`moves`) within its
 share of each wave's room. The room that is left goes to the best moves that any group proposes. Each new plan is
 measured as a whole, and taken only if it is better. All that is collected is two totals for each wave.
+
+Every pass shuffles the graph again, so it is kept small: a user's `guid` is a number here, two users have one link
+whichever way their delegations run, and a link within a group goes to its task without a join.
 """
 
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
 from waveplan.graph.moves import Balance, Group
-from waveplan.operators.frames import skew_join, union_all, with_group_size
-from waveplan.operators.grants import resolve_both_ends, resolve_endpoint, union_directions
+from waveplan.operators.frames import skew_join, union_all
+from waveplan.operators.grants import resolve_both_ends, union_directions
 from waveplan.sources.scratch import materialize
 
 
-def coarsen(users: DataFrame, pairs: DataFrame, levels: int, bundle_users: int) -> DataFrame:
-    """Add each user's nested `clusters`, from the user alone upwards, and the largest within `bundle_users`: `bundle`.
+def join_ends(links: DataFrame, keyed: DataFrame) -> DataFrame:
+    """`resolve_both_ends` that never broadcasts. Stored numbers are so compact that millions of rows look small."""
+    return resolve_both_ends(links, keyed.hint("merge"))
+
+
+def merge_links(ends: DataFrame, by: str) -> DataFrame:
+    """One link for any two values of `by` that `join_ends` found, the smaller as `trustee`, with all their `pairs`."""
+    one, other = F.col(f"trustee_{by}"), F.col(f"target_{by}")
+    ordered = (F.least(one, other).alias("trustee"), F.greatest(one, other).alias("target"))
+    return ends.where(one != other).groupBy(*ordered).agg(F.sum("pairs").alias("pairs"))
+
+
+def coarsen(users: DataFrame, links: DataFrame, levels: int, bundle_users: int) -> DataFrame:
+    """Each user's nested `clusters`, from the user alone upwards, and the largest within `bundle_users`: `bundle`.
 
-    At each level, every cluster joins the one to which it is most closely tied.
+    At each level, every cluster joins the one to which it is most closely tied. Users keep `home` and `size_bytes`.
+    What is left to chance is drawn from `object_guid`, so it does not change with the numbering.
     """
-    ties = union_directions(pairs).withColumn("pairs", F.lit(1))
-    nested = users.withColumns({"cluster": F.col("guid"), "clusters": F.array("guid")})
-    for _ in range(levels):
-        ties = materialize(ties.where("guid <> peer").groupBy("guid", "peer").agg(F.sum("pairs").alias("pairs")))
-        leaders = materialize(_closest_leaders(ties))
-        ties = resolve_endpoint(skew_join(ties, leaders, "guid"), leaders, "peer")
-        ties = ties.selectExpr("leader AS guid", "peer_leader AS peer", "pairs")
-        nested = skew_join(nested, leaders.toDF("cluster", "leader"), "cluster", "left")
+    names = users.select("guid", "object_guid")
+    nested = users.selectExpr("guid", "home", "size_bytes", "guid AS cluster", "array(guid) AS clusters")
+    for level in range(levels):
+        leaders = materialize(_closest_leaders(links, names))
+        if level + 1 < levels:
+            links = materialize(merge_links(join_ends(links, leaders), "leader"))
+        nested = skew_join(nested, leaders.toDF("cluster", "leader").hint("merge"), "cluster", "left")
         nested = nested.withColumn("cluster", F.coalesce("leader", "cluster")).drop("leader")
         nested = nested.withColumn("clusters", F.concat("clusters", F.array("cluster")))
 
     nested = materialize(nested.drop("cluster"))
-    memberships = nested.select("guid", F.posexplode("clusters")).selectExpr("guid", "struct(pos, col) AS bundle")
-    fitting = with_group_size(memberships, "bundle", "size").where(F.col("size") <= max(bundle_users, 1))
-    return nested.join(fitting.groupBy("guid").agg(F.xxhash64(F.max("bundle")).alias("bundle")), "guid")
+    memberships = nested.select("guid", F.posexplode("clusters").alias("level", "leader"))
+    small = memberships.groupBy("level", "leader").count().where(F.col("count") <= max(bundle_users, 1))
+    bundles = small.join(names.toDF("leader", "name").hint("merge"), "leader")
+    bundles = bundles.select("level", "leader", F.xxhash64("level", "name").alias("bundle"))
+    fitting = skew_join(memberships, bundles.hint("merge"), ["level", "leader"])
+    return nested.join(fitting.groupBy("guid").agg(F.max_by("bundle", "level").alias("bundle")).hint("merge"), "guid")
 
 
 def rebalance(
-    users: DataFrame, pairs: DataFrame, waves: int, tolerance: float, passes: int, group_users: int
+    users: DataFrame, links: DataFrame, waves: int, tolerance: float, passes: int, group_users: int
 ) -> DataFrame:
     """The users of `coarsen` with a better `wave`, a number from 0 that is at first their `home`.
 
     A plan that is within the tolerance stays within it, and never ends with more split `pairs` than it had.
     """
     plan = materialize(users.withColumn("wave", F.col("home")))
-    balance, badness = _measure(plan, pairs, waves, tolerance)
+    links = materialize(join_ends(links, plan.select("guid", "bundle")))
+    balance, badness = _measure(plan, links, waves, tolerance)
     groups = -(-int(balance.totals[:, 0].sum()) // group_users)
     steps = (_move_in_groups, _move_into_free_room) if groups > 1 else (_move_in_groups,)
     for seed in range(passes):
         before = badness
         for step in steps:
-            proposal = materialize(step(plan, pairs, balance, groups, seed))
-            new_balance, new_badness = _measure(proposal, pairs, waves, tolerance)
+            proposal = materialize(step(plan, links, balance, groups, seed))
+            new_balance, new_badness = _measure(proposal, links, waves, tolerance)
             if new_badness < badness:
                 plan, balance, badness = proposal, new_balance, new_badness
         if badness == before:
@@ -64,50 +83,55 @@ def rebalance(
     return plan
 
 
-def _closest_leaders(ties: DataFrame) -> DataFrame:
+def _closest_leaders(links: DataFrame, names: DataFrame) -> DataFrame:
     """Each `guid` and the `leader` that four steps to the closest peer bring it to.
 
     A tie counts relative to all ties of its two ends, so a hub is nobody's closest peer while there is another. Such
     steps end by going back and forth between two nodes, of which the smaller leads.
     """
-    totals = ties.groupBy("guid").agg(F.sum("pairs").cast("double").alias("total"))
-    rated = resolve_endpoint(skew_join(ties, totals, "guid"), totals, "peer")
-    closeness = "struct(pairs / sqrt(total * peer_total), xxhash64(guid) ^ xxhash64(peer), peer)"
-    once = materialize(rated.groupBy("guid").agg(F.expr(f"max({closeness}).peer AS first")))
-    twice = skew_join(once, once.toDF("first", "second"), "first").select("guid", "first", "second")
-    onwards = skew_join(twice, twice.toDF("second", "third", "fourth"), "second")
+    totals = union_directions(links, "pairs").groupBy("guid").agg(F.sum("pairs").cast("double").alias("total"))
+    nodes = materialize(totals.join(names.selectExpr("guid", "xxhash64(object_guid) AS draw").hint("merge"), "guid"))
+    rated = union_directions(
+        join_ends(links, nodes),
+        "pairs / sqrt(trustee_total * target_total) AS closeness",
+        "trustee_draw ^ target_draw AS draw",
+    )
+    once = materialize(rated.groupBy("guid").agg(F.expr("max(struct(closeness, draw, peer)).peer AS first")))
+    twice = skew_join(once, once.toDF("first", "second").hint("merge"), "first").select("guid", "first", "second")
+    onwards = skew_join(twice, twice.toDF("second", "third", "fourth").hint("merge"), "second")
     return onwards.select("guid", F.least("third", "fourth").alias("leader"))
 
 
-def _measure(plan: DataFrame, pairs: DataFrame, waves: int, tolerance: float) -> tuple[Balance, tuple]:
+def _measure(plan: DataFrame, links: DataFrame, waves: int, tolerance: float) -> tuple[Balance, tuple]:
     totals = np.zeros((waves, 2))
     for wave, *amounts in plan.groupBy("wave").agg(F.count("*"), F.expr("sum(size_bytes::decimal(28,0))")).collect():
         totals[wave] = amounts
-    ends = resolve_both_ends(pairs, plan.select("guid", "wave"))
-    count, splits = ends.selectExpr("count(*)", "count_if(trustee_wave <> target_wave)").first()
-    balance = Balance(totals, count, tolerance)
-    return balance, balance.badness(balance.deviations(), splits)
+    ends = join_ends(links, plan.select("guid", "wave"))
+    count, splits = ends.selectExpr("sum(pairs)", "sum(IF(trustee_wave <> target_wave, pairs, 0))").first()
+    balance = Balance(totals, count or 0, tolerance)
+    return balance, balance.badness(balance.deviations(), splits or 0)
 
 
-def _move_in_groups(plan: DataFrame, pairs: DataFrame, balance: Balance, groups: int, seed: int) -> DataFrame:
+def _move_in_groups(plan: DataFrame, links: DataFrame, balance: Balance, groups: int, seed: int) -> DataFrame:
     """The plan after every group has made the moves that fit its share of the room."""
 
-    def improve(users: pa.Table) -> pa.Table:
-        return Group(users.drop_columns("lot"), balance, groups).improved()
+    def improve(users: pa.Table, ties: pa.Table) -> pa.Table:
+        return Group(users.drop_columns("lot"), ties, balance, groups).improved()
 
-    return _deal(plan, pairs, groups, seed).applyInArrow(improve, plan.schema)
+    return _deal(plan, links, groups, seed).applyInArrow(improve, plan.schema)
 
 
-def _move_into_free_room(plan: DataFrame, pairs: DataFrame, balance: Balance, groups: int, seed: int) -> DataFrame:
+def _move_into_free_room(plan: DataFrame, links: DataFrame, balance: Balance, groups: int, seed: int) -> DataFrame:
     """The plan after every group has proposed moves as if all room were its own, and those that fit are made."""
 
-    def propose(users: pa.Table) -> pa.Table:
-        return Group(users, balance, groups=1).proposals()
+    def propose(users: pa.Table, ties: pa.Table) -> pa.Table:
+        return Group(users, ties, balance, groups=1).proposals()
 
     columns = ("guid", "size_bytes", "wave", "wave AS new_wave", "guid AS move", "double(NULL) AS gain")
-    movers = materialize(_deal(plan, pairs, groups, seed).applyInArrow(propose, plan.selectExpr(*columns).schema))
-    moved = movers.join(_admit(movers, balance), "move", "left_semi").select("guid", "new_wave")
-    return plan.join(moved, "guid", "left").withColumn("wave", F.coalesce("new_wave", "wave")).select(plan.columns)
+    movers = materialize(_deal(plan, links, groups, seed).applyInArrow(propose, plan.selectExpr(*columns).schema))
+    moved = movers.join(_admit(movers, balance).hint("merge"), "move", "left_semi").select("guid", "new_wave")
+    placed = plan.join(moved.hint("merge"), "guid", "left")
+    return placed.withColumn("wave", F.coalesce("new_wave", "wave")).select(plan.columns)
 
 
 def _admit(movers: DataFrame, balance: Balance) -> DataFrame:
@@ -143,16 +167,22 @@ def _admit(movers: DataFrame, balance: Balance) -> DataFrame:
         waiting, balance = judged.where("NOT fits"), replace(balance, totals=totals)
 
 
-def _deal(plan: DataFrame, pairs: DataFrame, groups: int, seed: int) -> GroupedData:
-    """The groups. Ties that leave one are added up by wave, so even a hub brings only a bounded list to its task."""
-    dealt = plan.withColumn("lot", F.pmod(F.xxhash64(F.lit(seed), "bundle"), F.lit(groups)))
-    views = union_directions(
-        resolve_both_ends(pairs, dealt.select("guid", "lot", "wave")), "trustee_lot = target_lot AS inside", "*"
-    )
-    ties = views.groupBy(
+def _deal(plan: DataFrame, links: DataFrame, groups: int, seed: int) -> PandasCogroupedOps:
+    """Each group's users and ties. Ties that leave it are added up by wave, so even a hub brings a bounded number."""
+
+    def lot(bundle: str) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), bundle), F.lit(groups))
+
+    dealt = links.withColumns({"trustee_lot": lot("trustee_bundle"), "target_lot": lot("target_bundle")})
+    inside = dealt.where("trustee_lot = target_lot")
+    inside = inside.selectExpr("trustee_lot AS lot", "trustee AS guid", "target AS peer", "pairs")
+    leaving = union_directions(
+        join_ends(dealt.where("trustee_lot <> target_lot"), plan.select("guid", "wave")), "*"
+    ).selectExpr(
+        "IF(role = 'Target', target_lot, trustee_lot) AS lot",
         "guid",
-        F.expr("IF(inside, peer, NULL) AS peer"),
-        F.expr("IF(inside, NULL, IF(role = 'Target', trustee_wave, target_wave)) AS peer_wave"),
-    ).agg(F.count("*").alias("pairs"))
-    lists = ties.groupBy("guid").agg(F.collect_list(F.struct("peer", "peer_wave", "pairs")).alias("ties"))
-    return dealt.join(lists, "guid", "left").groupBy("lot")
+        "IF(role = 'Target', trustee_wave, target_wave) AS peer_wave",
+        "pairs",
+    )
+    outside = leaving.groupBy("lot", "guid", "peer_wave").agg(F.sum("pairs").alias("pairs"))
+    return plan.withColumn("lot", lot("bundle")).groupBy("lot").cogroup(union_all([inside, outside]).groupBy("lot"))
