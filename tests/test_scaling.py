@@ -9,12 +9,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tests.builders import guid
 from tests.comparison import assert_same_rows, tuples
 from waveplan.catalog import TOPICS
+from waveplan.functions.guids import pack_guid, unpack_guid
 from waveplan.graph.adjacency import Adjacency
 from waveplan.graph.similarity import similar_sets
+from waveplan.operators import frames
 from waveplan.operators.frames import skew_join, with_group_size
 from waveplan.operators.ordering import SLICE, number_rows, slice_in_order, with_preceding
+from waveplan.operators.waves import edges_in_wave
+from waveplan.plans.rescan import merge_rescan
 from waveplan.reports.candidates import build_candidate_list, candidate_list
 from waveplan.reports.history import wave_assignment_history
 from waveplan.reports.progress import manager_rollup
@@ -51,6 +56,11 @@ def physical_plan(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def returned_and_shuffled(rows: DataFrame) -> tuple[int, float]:
+    returned = len(rows.collect())
+    return returned, sum(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", physical_plan(rows))))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_hot_key_is_split_in_a_join_against_an_aggregate(skewed, how):
     totals = skewed.groupBy("key").count().where("key <> 'hub'" if how == "left_anti" else "true")
@@ -94,6 +104,39 @@ def test_a_batch_looks_its_users_up_without_shuffling_the_table(shuffling):
     assert touched(table, table.limit(0), "guid").isEmpty()
 
 
+def test_a_rescan_does_not_shuffle_the_grants_of_other_mailboxes(shuffling):
+    stored = shuffling.range(5000).selectExpr("id", "string(id % 1000) AS target_object_guid")
+    returned, shuffled = returned_and_shuffled(merge_rescan(stored, stored.where("id < 10")))
+    assert returned == 5000 - 50 + 10
+    assert 0 < shuffled < 200
+
+
+def test_the_edges_of_a_wave_are_found_without_shuffling_all_others(shuffling):
+    edges = shuffling.range(5000).selectExpr("id", "string(id % 1000) AS peer")
+    members = shuffling.range(10).selectExpr("string(id) AS guid")
+    returned, shuffled = returned_and_shuffled(edges_in_wave(edges, members, "peer"))
+    assert returned == 50
+    assert 0 < shuffled < 200
+
+
+@pytest.mark.parametrize(("join", "how"), [("with_keys", "left_semi"), ("without_keys", "left_anti")])
+def test_keys_that_share_a_slot_are_told_apart(spark, monkeypatch, join, how):
+    monkeypatch.setattr(frames, "KEY_SLOTS", 8)
+    rows = spark.range(200).selectExpr("string(nullif(id % 50, 0)) AS key", "id % 100 AS value")
+    keys = rows.where("value % 50 < 4").select("key")
+    assert_same_rows(getattr(frames, join)(rows, keys, "key"), rows.join(keys, "key", how))
+
+
+def test_a_packed_guid_is_short_and_any_other_text_survives_packing(spark):
+    texts = [guid(1), guid(1).upper(), guid(1) + "\n", guid(1).replace("-", ""), "sixteen letters.", "é📦", "", None]
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    packed = pack_guid(F.col("text"))
+    assert_same_rows(
+        rows.select("text", unpack_guid(packed), F.octet_length(packed).eqNullSafe(16)),
+        [(text, text, text == guid(1)) for text in texts],
+    )
+
+
 def test_group_sizes_need_no_task_per_group(skewed):
     assert largest_task_share(with_group_size(skewed, "key", "size")) < 0.06
 

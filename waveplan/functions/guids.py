@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _GUID_TEXT = r"\A\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
+_CANONICAL_TEXT = _GUID_TEXT.replace(r"\p{XDigit}", "[0-9a-f]")
 
 # The first eight bytes in hex. They form three fields of 4, 2 and 2 bytes, each stored little-endian.
 _LEADING_BYTES = "^" + "(..)" * 8
@@ -20,6 +21,19 @@ def guid_from_bytes(raw: Column) -> Column:
     return F.when(F.octet_length(raw) == 16, text)
 
 
+def pack_guid(text: Column) -> Column:
+    """A short form for shuffles: 16 bytes for a canonical GUID. Any other text keeps its own bytes, behind 17 zeros."""
+    digits = F.unhex(F.replace(text, F.lit("-"), F.lit("")))
+    return F.when(text.rlike(_CANONICAL_TEXT), digits).otherwise(F.concat(F.lit(bytes(17)), text.cast("binary")))
+
+
+def unpack_guid(packed: Column) -> Column:
+    """The very text that `pack_guid` was given."""
+    digits = F.lower(F.hex(packed))
+    text = F.concat_ws("-", *(digits.substr(*field) for field in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))))
+    return F.when(F.octet_length(packed) == 16, text).otherwise(F.substr(packed, F.lit(18)).cast("string"))
+
+
 def cloud_anchor(guid: Column) -> Column:
     """The immutable id that links a cloud account to this directory GUID; null if it is malformed."""
     digits = F.replace(canonical_guid(guid), F.lit("-"), F.lit(""))

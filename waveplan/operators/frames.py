@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from waveplan.functions.conversions import literal
 from waveplan.functions.text import key
 
+# Keys are hashed into this many slots. That bounds a broadcast of the slots in use, however many keys there are.
+KEY_SLOTS = 2**22
+
 
 def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join like `DataFrame.join`, where one key may hold a large share of `rows`.
@@ -24,6 +27,17 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
     return rows.select("*", key_hash).join(other.select("*", key_hash), [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def with_keys(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """A semi join that shuffles only the rows that share a hash slot with one of the `keys`."""
+    return skew_join(_join_slots(rows, keys, on, "left_semi"), keys, on, "left_semi")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """An anti join that shuffles only the rows that share a hash slot with one of the `keys`. It reads `rows` twice."""
+    near_misses = skew_join(_join_slots(rows, keys, on, "left_semi"), keys, on, "left_anti")
+    return near_misses.unionByName(_join_slots(rows, keys, on, "left_anti"))
+
+
 def block_join(left: DataFrame, right: DataFrame, on: str, block_rows: int = 256) -> DataFrame:
     """An inner join in which one key may give far more pairs than it has rows.
 
@@ -81,3 +95,8 @@ def count_rows(label: str, tables: Mapping[str, Mapping[str, DataFrame]]) -> Dat
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, repeats kept. Columns are matched by name; absent ones are null."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
+
+
+def _join_slots(rows: DataFrame, keys: DataFrame, on: str, how: str) -> DataFrame:
+    slot = F.xxhash64(on).bitwiseAND(KEY_SLOTS - 1).alias("_slot")
+    return rows.select("*", slot).join(F.broadcast(keys.select(slot).distinct()), "_slot", how).drop("_slot")

@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waveplan.functions.guids import pack_guid
 from waveplan.functions.text import key
 from waveplan.operators.frames import count_by_text, skew_join
 
@@ -102,11 +103,16 @@ def delegation_edges(permissions: DataFrame, types: Sequence[str] = DELEGATION_T
     )
 
 
-def delegation_pairs(permissions: DataFrame, self_grants: bool = False) -> DataFrame:
-    """Each `trustee` and `target` with a delegation between them, once, with their `grant_count`."""
+def delegation_pairs(permissions: DataFrame, self_grants: bool = False, packed: bool = False) -> DataFrame:
+    """Each `trustee` and `target` with a delegation between them, once, with their `grant_count`.
+
+    If `packed`, both have the short form of `pack_guid`.
+    """
     edges = delegation_edges(permissions)
     if not self_grants:
         edges = edges.where("trustee <> target")
+    if packed:
+        edges = edges.withColumns({role: pack_guid(F.col(role)) for role in ("trustee", "target")})
     return edges.groupBy("trustee", "target").agg(F.count("*").alias("grant_count"))
 
 

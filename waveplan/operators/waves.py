@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waveplan.functions.text import key
-from waveplan.operators.frames import skew_join
+from waveplan.operators.frames import skew_join, with_keys
 from waveplan.schemas import WAVE
 
 MAX_WAVE = Decimal("9.99")
@@ -66,7 +66,7 @@ def join_waves(keyed: DataFrame, plan: DataFrame) -> DataFrame:
 
 def edges_in_wave(edges: DataFrame, members: DataFrame, end: str) -> DataFrame:
     """The edges whose column `end` is one of the `wave_members`."""
-    return skew_join(edges, members.toDF(end), end, "left_semi")
+    return with_keys(edges, members.toDF(end), end)
 
 
 def edges_outside_wave(edges: DataFrame, members: DataFrame, end: str) -> DataFrame:

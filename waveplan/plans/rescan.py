@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waveplan.functions.text import key
-from waveplan.operators.frames import skew_join
+from waveplan.operators.frames import without_keys
 from waveplan.plans import feeds
 from waveplan.plans.staging import load_feed
 from waveplan.schemas import PERMISSIONS
@@ -19,7 +19,7 @@ GRANT_TABLE = "mailbox_permissions"
 def merge_rescan(stored: DataFrame, rescan: DataFrame) -> DataFrame:
     """The stored grants of mailboxes that were not rescanned, and all grants of the rescan."""
     target = key("target_object_guid").alias("target")
-    others = skew_join(stored.select("*", target), rescan.select(target).distinct(), "target", "left_anti")
+    others = without_keys(stored.select("*", target), rescan.select(target).distinct(), "target")
     return others.drop("target").unionByName(rescan)
 
 

@@ -1,7 +1,9 @@
 """The candidate list, and its cross-wave peers in detail and in short."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from waveplan.functions.guids import pack_guid, unpack_guid
 from waveplan.operators import mailboxes as mailbox
 from waveplan.operators.grants import delegation_pairs
 from waveplan.operators.mailboxes import CLOUD_ORG, ONPREM_ORG
@@ -101,8 +103,9 @@ def _lists(spark: SparkSession, source: Source, onprem_org: str, escape: bool) -
     """The candidates' peer lists. Service accounts have the longest but no mailbox, so theirs are never built."""
     users, permissions, plan = read_tables(spark, source, "master_users", "mailbox_permissions", "wave_members")
     subjects = _candidates(read_recipients(spark, source), onprem_org).select("guid").distinct()
-    people = planned_users(users, plan, subjects)
-    return peer_lists(peers_across_waves(delegation_pairs(permissions, self_grants=True), people), escape)
+    people = planned_users(users, plan, subjects).withColumn("guid", pack_guid(F.col("guid")))
+    peers = peers_across_waves(delegation_pairs(permissions, self_grants=True, packed=True), people)
+    return peer_lists(peers, escape).withColumn("guid", unpack_guid(F.col("guid")))
 
 
 def _combine(details: DataFrame, lists: DataFrame) -> DataFrame:
